@@ -1,0 +1,50 @@
+"""Working space that outlives any executor.
+
+Intermediate results go below the shared folder that the cluster names in ``spark.checkpoint.dir``.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.sources import storage
+
+_handed_out: list[str] = []
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder that nothing else uses."""
+    folder = storage.child(_shared_root(spark), f"tallymill-{purpose}-{uuid.uuid4().hex}")
+    _handed_out.append(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table.
+
+    This cuts the lineage like a checkpoint. Being Parquet, the table also lets later steps prune
+    columns and tells the planner its true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. Results that read them become invalid."""
+    while _handed_out:
+        file_system, folder = storage.resolve(spark, _handed_out.pop())
+        file_system.delete(folder, True)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
+    return context.getCheckpointDir()

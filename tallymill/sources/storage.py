@@ -1,0 +1,45 @@
+"""Folder operations on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+# Writer options under which Spark replaces a whole folder and marks it as complete, whatever the
+# session's own defaults are.
+WHOLE_FOLDER_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
+
+def child(root: object, *names: str) -> str:
+    """The path of ``names`` below ``root``, which may be a URI."""
+    return "/".join([str(root).rstrip("/"), *names])
+
+
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that serves ``path``, and the path as a Hadoop object."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    return hadoop_path.getFileSystem(configuration), hadoop_path
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names an existing file, as opposed to a folder or nothing."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` ran to its end."""
+    return is_file(spark, child(folder, "_SUCCESS"))
+
+
+def labelled_folders(spark: SparkSession, folder: str, key: str) -> dict[str, str]:
+    """The paths of the subfolders named ``key=label``, by label; none if ``folder`` is missing."""
+    file_system, hadoop_path = resolve(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return {}
+    names = (status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    prefix = f"{key}="
+    return {
+        name.removeprefix(prefix): child(folder, name) for name in names if name.startswith(prefix)
+    }
