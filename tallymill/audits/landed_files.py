@@ -59,8 +59,9 @@ def csv_schema_inference(spark: SparkSession, source: Source) -> DataFrame:
     headers = file_headers(lines).withColumn("names", split_plain(F.col("header"), ","))
     widths = headers.select("file_name", F.size("names").alias("width"))
     whole = F.when(F.size("fields") == F.col("width"), F.col("fields"))
+    records = lines.where((F.col("line_no") > 1) & (line_text() != ""))
     values = (
-        lookup(lines.where("line_no > 1"), widths, "file_name", "inner")
+        lookup(records, widths, "file_name", "inner")
         .withColumn("fields", split_record(line_text()))
         .select("file_name", F.posexplode(whole).alias("position", "text"))
     )

@@ -1,12 +1,13 @@
 """The silver table that holds each web order once, cleaned and in its latest state."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans.orders import clean_orders, current_orders
 from tallymill.sources.lake import Lake, Published
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.state import VersionedTable
+from tallymill.sources.tables import Source, open_tables
 
 QUARANTINE_FOLDER = "quarantine/orders_without_id"
 
@@ -72,3 +73,12 @@ class OrderBook:
     def read(self) -> DataFrame:
         """One cleaned row per order, with the time of its state last."""
         return clean_orders(self.table.read(), keep=["updated_at"])
+
+
+def merge_customer_orders(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Merge one export of order states into the table that holds each order once and current."""
+    book = OrderBook(Lake(spark, output))
+    book.load(open_tables(spark, source)["customer_orders"])
+    return book.read()

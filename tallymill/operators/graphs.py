@@ -79,6 +79,7 @@ def roll_up(nodes: DataFrame, links: DataFrame, amounts: Sequence[str]) -> DataF
     aggregation, and paths are traced only among the others.
     """
     links = links.where("start != end").distinct()
+    sums = [sum_or_zero(name).alias(name) for name in (*amounts, "members")]
     described = stack(
         [
             nodes.withColumn("members", F.lit(1)),
@@ -88,7 +89,7 @@ def roll_up(nodes: DataFrame, links: DataFrame, amounts: Sequence[str]) -> DataF
     )
     graph = materialize(
         described.groupBy("node").agg(
-            *(F.sum(name).alias(name) for name in (*amounts, "members")),
+            *sums,
             F.expr("count(parent) = 1 AND count(is_parent) = 0").alias("is_leaf"),
             F.min("parent").alias("parent"),
         )
@@ -99,7 +100,6 @@ def roll_up(nodes: DataFrame, links: DataFrame, amounts: Sequence[str]) -> DataF
         return rows.select(F.col(to).alias("node"), *amounts, "members", depth.alias("depth"))
 
     def total(*credits: DataFrame) -> DataFrame:
-        sums = (sum_or_zero(name).alias(name) for name in (*amounts, "members"))
         return stack(credits).groupBy("node").agg(*sums, F.max("depth").alias("depth"))
 
     own = credit(graph.where("NOT is_leaf"), "node", F.lit(0))
@@ -108,7 +108,7 @@ def roll_up(nodes: DataFrame, links: DataFrame, amounts: Sequence[str]) -> DataF
     paths = shortest_paths(lookup(links, by_start.select("start"), "start", "inner"))
     passed_up = credit(lookup(paths, by_start, "start"), "end", F.col("depth") + F.col("steps"))
     teams = stack([total(inner, passed_up), credit(leaves, "node", F.lit(0))])
-    return teams.join(graph.where("members IS NULL"), "node", "left_anti")
+    return teams.join(graph.where("members = 0"), "node", "left_anti")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

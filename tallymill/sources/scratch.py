@@ -5,6 +5,8 @@ Intermediate results go below the shared folder that the cluster names in ``spar
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,11 +34,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. Results that read them become invalid."""
-    while _handed_out:
-        file_system, folder = storage.resolve(spark, _handed_out.pop())
-        file_system.delete(folder, True)
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this process made during it.
+
+    Results are read lazily from these folders, so they have to be used up inside the block.
+    """
+    made_before = len(_handed_out)
+    try:
+        yield
+    finally:
+        while len(_handed_out) > made_before:
+            file_system, folder = storage.resolve(spark, _handed_out.pop())
+            file_system.delete(folder, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -5,6 +5,7 @@ Every job, report and model takes a ``source`` and asks it for tables by name:
 * ``/data/in`` or ``parquet:/data/in`` holds ``<name>.parquet`` files or folders;
 * ``csv:/data/in`` and ``tsv:/data/in`` hold ``<name>.csv`` files or folders;
 * ``catalog:sales`` is a database of the session's catalog;
+* ``landed:/data/in`` holds raw files in one folder per feed, read as the table ``landed_lines``;
 * a :class:`Tables` object allows further options, and a dict supplies DataFrames directly.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources import storage
 from tallymill.sources.delimited import Dialect, read_delimited, schema_from_header
+from tallymill.sources.landed import read_landed_lines
 from tallymill.sources.schemas import SCHEMAS, ddl, standard_name
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
@@ -134,6 +136,19 @@ class CatalogTables(Tables):
         return self.spark.table(f"{self.database}.{name}")
 
 
+class LandingArea(Tables):
+    """Raw files that have not been loaded yet."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark)
+        self.root = root
+
+    def _open(self, name: str) -> DataFrame:
+        if name != "landed_lines":
+            raise ValueError(f"a landing area holds only landed_lines, not {name}")
+        return read_landed_lines(self.spark, self.root)
+
+
 class GivenTables(Tables):
     """DataFrames that the caller already has."""
 
@@ -148,8 +163,10 @@ class GivenTables(Tables):
 Source = str | os.PathLike | Tables | Mapping[str, DataFrame]
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables that ``source`` describes."""
+def open_tables(
+    spark: SparkSession, source: Source, infer_types: bool = False, multiline: bool = False
+) -> Tables:
+    """The tables that ``source`` describes. The two options apply to delimited files."""
     if isinstance(source, Tables):
         return source
     if isinstance(source, Mapping):
@@ -157,8 +174,10 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     kind, place = split_location(source)
     if kind == "catalog":
         return CatalogTables(spark, place)
+    if kind == "landed":
+        return LandingArea(spark, place)
     if kind in SEPARATORS:
-        return DelimitedTables(spark, place, SEPARATORS[kind])
+        return DelimitedTables(spark, place, SEPARATORS[kind], infer_types, multiline)
     return ParquetTables(spark, place)
 
 
@@ -166,7 +185,7 @@ def split_location(location: str | os.PathLike) -> tuple[str, str]:
     """A location's kind and the rest of it. A bare path or URI is of kind ``parquet``."""
     location = os.fspath(location)
     kind, colon, place = location.partition(":")
-    if colon and kind in ("parquet", "catalog", *SEPARATORS):
+    if colon and kind in ("parquet", "catalog", "landed", *SEPARATORS):
         return kind, place
     return "parquet", location
 

@@ -1,6 +1,7 @@
 """Running a caller's SQL over inputs under names that the caller chooses."""
 
 import os
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
@@ -11,6 +12,9 @@ from tallymill.sources.tables import SEPARATORS, split_location
 
 Input = DataFrame | str | os.PathLike
 
+# Temporary views belong to the session, so threads that share one must take turns naming them.
+_naming = threading.Lock()
+
 
 def open_input(spark: SparkSession, location: Input, multiline: bool = False) -> DataFrame:
     """One input: a DataFrame, a Parquet path, ``csv:path``, ``tsv:path`` or ``catalog:db.table``.
@@ -33,7 +37,7 @@ def run_sql(spark: SparkSession, statement: str, inputs: Mapping[str, Input]) ->
     The names exist only while the statement is analysed. Afterwards the session has the
     temporary views that it had before.
     """
-    with ExitStack() as views:
+    with _naming, ExitStack() as views:
         for name, location in inputs.items():
             views.enter_context(_named(open_input(spark, location), name))
         return spark.sql(statement)
