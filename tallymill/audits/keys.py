@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.money import or_zero, sum_or_zero
 from tallymill.operators.columns import as_doubles, stack
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, narrowed
 from tallymill.plans.star import DIMENSIONS, Dimension
 from tallymill.sources.tables import Source, Tables, open_tables
 
@@ -70,19 +71,23 @@ def territory_offset_audit(
     )
 
 
-def _key_usage(tables: Tables, dimension: Dimension) -> DataFrame:
-    by_key = tables["fact_sales"].groupBy(F.col(dimension.key).alias("fact_key"))
-    return by_key.agg(F.count("*").alias("line_count"), F.sum("sales").alias("total_sales"))
+def _keyed_lines(tables: Tables, dimension: Dimension) -> DataFrame:
+    return tables["fact_sales"].select(F.col(dimension.key).alias("fact_key"), "sales")
+
+
+def _usage(lines: DataFrame) -> DataFrame:
+    totals = (F.count("*").alias("line_count"), F.sum("sales").alias("total_sales"))
+    return lines.groupBy("fact_key").agg(*totals)
 
 
 def _orphans(tables: Tables, dimension: Dimension) -> DataFrame:
     known = tables[dimension.table].select(dimension.fact_key().alias("fact_key")).distinct()
-    orphans = _key_usage(tables, dimension).join(known, "fact_key", "left_anti")
+    orphans = _usage(_keyed_lines(tables, dimension)).join(known, "fact_key", "left_anti")
     return orphans.select(F.lit(dimension.table).alias("dimension"), "*")
 
 
 def _fanout(tables: Tables, dimension: Dimension) -> DataFrame:
-    rows = tables[dimension.table].dropna(subset=dimension.key)
+    rows = tables[dimension.table].where(present(*dimension.key))
     repeated = (
         rows.groupBy(rows.columns)
         .agg(F.count("*").alias("copies"))
@@ -91,8 +96,9 @@ def _fanout(tables: Tables, dimension: Dimension) -> DataFrame:
         .where("row_count > 1")
         .withColumn("fact_key", dimension.fact_key())
     )
+    usage = _usage(narrowed(_keyed_lines(tables, dimension), repeated, "fact_key"))
     lines, surplus = or_zero("line_count"), F.col("row_count") - 1
-    return repeated.join(_key_usage(tables, dimension), "fact_key", "left").select(
+    return repeated.join(usage, "fact_key", "left").select(
         F.lit(dimension.table).alias("dimension"),
         F.col(dimension.key).alias("dimension_key"),
         "row_count",

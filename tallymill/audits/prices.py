@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.labels import first_match
 from tallymill.operators.columns import as_doubles
 from tallymill.operators.joins import lookup
@@ -16,7 +17,7 @@ def unit_price_outliers(spark: SparkSession, source: Source, factor: int = 3) ->
 
     Products whose median is not positive have no meaningful scale and are passed over.
     """
-    priced = open_tables(spark, source)["sales_csv"].dropna(subset=["productkey", "unitprice"])
+    priced = open_tables(spark, source)["sales_csv"].where(present("productkey", "unitprice"))
     medians = materialize(exact_medians(priced, "productkey", "unitprice").where("median > 0"))
     price, median = F.col("unitprice"), F.col("median")
     direction = first_match([(price > median * factor, "high"), (price * factor < median, "low")], None)
@@ -29,4 +30,4 @@ def unit_price_outliers(spark: SparkSession, source: Source, factor: int = 3) ->
         F.col("value_count").alias("priced_lines"),
         direction.alias("direction"),
     )
-    return as_doubles(outliers.dropna(subset="direction"))
+    return as_doubles(outliers.where(present("direction")))

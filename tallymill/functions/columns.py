@@ -1,4 +1,7 @@
-"""Accepting either a column or its name, as Spark's own functions do."""
+"""Small helpers for naming columns in expressions."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +12,8 @@ ColumnOrName = Column | str
 def column(value: ColumnOrName) -> Column:
     """``value`` as a column."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches a file scan."""
+    return reduce(and_, map(F.isnotnull, names))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.plans.orders import clean_orders, current_orders
 from tallymill.sources.lake import Lake, Published
 from tallymill.sources.schemas import SCHEMAS
@@ -53,7 +54,7 @@ class OrderBook:
 
     def merge(self, batch: DataFrame, version: int | None = None) -> None:
         """Insert new orders, and update those for which the batch has a later state."""
-        states = batch.select(*STATE_COLUMNS).dropna(subset="order_id")
+        states = batch.select(*STATE_COLUMNS).where(present("order_id"))
         as_exported = {name: F.col(kept) for name, kept in _EXPORTED.items()}
         stored = self.table.read_parts_of(states).withColumns(as_exported).select(*STATE_COLUMNS)
         latest = current_orders(stored.unionByName(states))

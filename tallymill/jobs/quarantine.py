@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.dates import EARLY_PLACEHOLDER
 from tallymill.functions.labels import all_matches
 from tallymill.functions.text import trimmed
@@ -27,15 +28,15 @@ def line_rules() -> dict[str, Column]:
 
     A return, with quantity and sales both negative, breaks none of them.
     """
-    day, quantity = F.col("orderdate"), F.col("quantity")
+    day, quantity, sales = F.col("orderdate"), F.col("quantity"), F.col("sales")
     return {
         "missing_order_number": trimmed("salesordernumber").isNull(),
         "bad_order_date": (
             day.isNull() | (day <= EARLY_PLACEHOLDER) | (day > F.col("loaded_at").cast("date"))
         ),
-        "missing_key": _any_null("productkey", "resellerkey", "employeekey", "salesterritorykey"),
-        "missing_measure": _any_null("quantity", "sales", "cost"),
-        "sign_mismatch": F.signum(quantity) * F.signum("sales") < 0,
+        "missing_key": ~present("productkey", "resellerkey", "employeekey", "salesterritorykey"),
+        "missing_measure": ~present("quantity", "sales", "cost"),
+        "sign_mismatch": ((quantity > 0) & (sales < 0)) | ((quantity < 0) & (sales > 0)),
         "zero_quantity": quantity == 0,
     }
 
@@ -46,12 +47,13 @@ def split_sales_lines(lines: DataFrame, lake: Lake) -> tuple[Published, Publishe
     Returns the two receipts and the number of lines that break each rule.
     """
     rules = line_rules()
-    judged = lines.withColumn("reasons", all_matches(rules))
+    faulty = reduce(or_, rules.values()).eqNullSafe(True)
+    explained = lines.where(faulty).withColumn("reasons", all_matches(rules))
     breaches = Observation()
-    counts = (F.count_if(F.find_in_set(F.lit(name), "reasons") > 0).alias(name) for name in rules)
+    counts = (F.count_if(broken).alias(name) for name, broken in rules.items())
     outputs = {
-        ACCEPTED_FOLDER: judged.where("reasons = ''").drop("reasons"),
-        QUARANTINE_FOLDER: judged.where("reasons != ''").observe(breaches, *counts),
+        ACCEPTED_FOLDER: lines.where(~faulty),
+        QUARANTINE_FOLDER: explained.observe(breaches, *counts),
     }
     accepted, quarantined = side_by_side(
         lake.spark, lambda folder: lake.write_parquet(outputs[folder], folder), outputs
@@ -73,7 +75,3 @@ def sales_line_quarantine(
     for rule, count in breaches.items():
         log.info("%d sales lines break the rule %s", count, rule)
     return as_doubles(quarantined.read())
-
-
-def _any_null(*names: str) -> Column:
-    return reduce(or_, map(F.isnull, names))

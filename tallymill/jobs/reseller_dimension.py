@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.labels import first_match
 from tallymill.operators.columns import stack
 from tallymill.sources.lake import Lake
@@ -43,7 +44,7 @@ def merge_names(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         (name.eqNullSafe(previous), "unchanged"),
     ]
     return (
-        entries.dropna(subset="resellerkey")
+        entries.where(present("resellerkey"))
         .groupBy("resellerkey")
         .agg(
             name.alias("reseller"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.dates import month_label, month_start
 from tallymill.functions.money import sum_or_zero
 from tallymill.operators.columns import as_doubles, stack
@@ -31,7 +32,7 @@ def load_totals(lines: DataFrame) -> DataFrame:
     """What each nightly load adds to each month and territory. Undated lines are left out."""
     late, sales = is_late(), F.col("sales")
     return (
-        lines.dropna(subset="orderdate")
+        lines.where(present("orderdate"))
         .groupBy(month_start("orderdate").alias("month_start"), "salesterritorykey", "loaded_at")
         .agg(
             F.count_if(~late).alias("closed_lines"),

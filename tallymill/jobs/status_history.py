@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.text import ascii_lower
 from tallymill.operators.ordered import value_runs
 from tallymill.sources.lake import Lake
@@ -16,7 +17,7 @@ def status_intervals(states: DataFrame) -> DataFrame:
     that comes back later starts a new interval.
     """
     moments = (
-        states.dropna(subset=["order_id", "updated_at", "status"])
+        states.where(present("order_id", "updated_at", "status"))
         .groupBy("order_id", "updated_at")
         .agg(F.min(ascii_lower(F.trim("status"))).alias("status"))
     )

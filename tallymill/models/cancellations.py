@@ -36,12 +36,10 @@ class Histories:
         """Count the cancellations among closed orders."""
         outcome = F.col("cancelled").cast("int")
         rate, amount = closed.agg(F.avg(outcome), F.avg("log_amount")).first()
-        groups = {
-            group: closed.groupBy(group).agg(
-                F.count("*").alias(f"{group}_orders"), F.sum(outcome).alias(f"{group}_cancelled")
-            )
-            for group in HISTORY_SMOOTHING
-        }
+        groups = {}
+        for group in HISTORY_SMOOTHING:
+            counts = closed.groupBy(group).agg(F.count("*"), F.sum(outcome))
+            groups[group] = counts.toDF(group, f"{group}_orders", f"{group}_cancelled")
         return cls(rate or 0.0, amount or 0.0, groups)
 
     def with_features(self, orders: DataFrame, are_counted: bool) -> DataFrame:
@@ -93,9 +91,8 @@ def order_cancellation_risk(
 
 def _fit_probability(training: DataFrame) -> Column:
     """Fit the regression and return it as a plain expression over ``features``."""
-    examples = training.select(
-        array_to_vector("features").alias("features"), F.col("cancelled").cast("int").alias("label")
-    )
+    stored = materialize(training.select("features", F.col("cancelled").cast("int").alias("label")))
+    examples = stored.withColumn("features", array_to_vector("features"))
     model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
     terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -33,10 +33,10 @@ class CostModel:
     @classmethod
     def fit(cls, lines: DataFrame) -> "CostModel":
         """Learn from lines that have a cost, in one pass that sums per product and year."""
-        sums = []
+        cost, sums = F.abs(F.col("cost").cast("double")), []
         for name, size in _line_sizes().items():
             sums.append(F.sum(size).alias(name))
-            sums.append(F.sum(F.when(size.isNotNull(), F.abs("cost"))).alias(f"{name}_cost"))
+            sums.append(F.sum(F.when(size.isNotNull(), cost)).alias(f"{name}_cost"))
         cells = materialize(lines.groupBy("productkey", _year().alias("year")).agg(*sums))
 
         rates = [ratio(F.sum(f"{name}_cost"), F.sum(name)).alias(f"per_{name}") for name in _BASES]
@@ -84,8 +84,8 @@ def missing_cost_estimates(
 
 def _line_sizes() -> dict[str, Column]:
     """A line's size on each basis; null where the line does not tell."""
-    sizes = (F.nullifzero(F.col("quantity").cast("long")), F.nullifzero("sales"), F.lit(1))
-    return {name: F.abs(size) for name, size in zip(_BASES, sizes, strict=True)}
+    sizes = zip(_BASES, (F.col("quantity"), F.col("sales"), F.lit(1)), strict=True)
+    return {name: F.nullifzero(F.abs(size.cast("double"))) for name, size in sizes}
 
 
 def _year() -> Column:

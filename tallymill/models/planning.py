@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.dates import EARLY_PLACEHOLDER, is_real_date, month_start
 from tallymill.functions.money import or_zero, ratio, round_half_up, sum_or_zero
 from tallymill.functions.text import ascii_lower, trimmed
@@ -31,7 +32,7 @@ def territory_sales_forecast(
     Beside the forecast stand the actual sales, as far as they are known, and a naive baseline:
     the mean of the last twelve months.
     """
-    lines = open_tables(spark, source)["fact_sales"].dropna(subset=["salesterritorykey", "sales"])
+    lines = open_tables(spark, source)["fact_sales"].where(present("salesterritorykey", "sales"))
     monthly = materialize(
         lines.where(F.col("orderdate") > EARLY_PLACEHOLDER)
         .groupBy("salesterritorykey", month_start("orderdate").alias("month_start"))
@@ -106,7 +107,7 @@ def _track_records(tables: Tables, monthly: DataFrame, curve: SalesCurve) -> Dat
     titles = tables["salesperson_csv"].select("employeekey", "title")
     return (
         stack([titles, monthly.where(offset < 0)])
-        .dropna(subset="employeekey")
+        .where(present("employeekey"))
         .groupBy("employeekey")
         .agg(
             F.min(ascii_lower(trimmed("title"))).alias("peer_group"),

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.operators.columns import stack
 from tallymill.operators.joins import lookup
 from tallymill.operators.ordered import running_totals
@@ -37,7 +38,7 @@ def reseller_product_recommendations(
     """
     purchases = (
         open_tables(spark, source)["fact_sales"]
-        .dropna(subset=_PAIR)
+        .where(present(*_PAIR))
         .where((F.col("quantity") > 0) & (F.col("orderdate") < learned_before))
     )
     history = materialize(

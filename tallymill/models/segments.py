@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.dates import EARLY_PLACEHOLDER
 from tallymill.functions.money import finite
 from tallymill.sources.scratch import materialize
@@ -26,7 +27,7 @@ def customer_behavior_clusters(
     day = F.col("order_date")
     customers = materialize(
         open_tables(spark, source)["customer_orders"]
-        .dropna(subset=["order_id", "customer_id"])
+        .where(present("order_id", "customer_id"))
         .where((finite("order_amount") > 0) & (day > EARLY_PLACEHOLDER) & (day < as_of))
         .groupBy("customer_id")
         .agg(

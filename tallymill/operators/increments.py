@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.columns import stack
-from tallymill.operators.sizing import planner_broadcasts
+from tallymill.operators.joins import narrowed
 
 
 def add_totals(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,10 +23,8 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     likely copies while they are scanned, and the rest of the history is never shuffled.
     """
     columns = arrived.columns
-    digest = F.xxhash64(*columns)
-    digests = arrived.select(digest.alias("_digest")).distinct()
-    if planner_broadcasts(digests):
-        stored = stored.join(digests, digest == F.col("_digest"), "left_semi")
-    both = stack([arrived, stored.withColumn("_stored", F.lit(True))])
+    digest = {"_digest": F.xxhash64(*columns)}
+    likely_copies = narrowed(stored.withColumns(digest), arrived.withColumns(digest), "_digest")
+    both = stack([arrived, likely_copies.withColumn("_stored", F.lit(True))])
     counted = both.groupBy(*columns).agg(F.count("_stored").alias("_stored"))
     return counted.where("_stored = 0").drop("_stored")

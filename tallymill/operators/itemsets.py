@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.operators.columns import stack
 from tallymill.operators.joins import lookup, star_join
 from tallymill.operators.ranking import top_per_group
@@ -46,7 +47,7 @@ class Baskets:
     ) -> "Baskets":
         """Group rows into baskets. Nulls are left out and an item counts once per basket."""
         no_prefix = F.array().cast(f"array<{rows.schema[item].dataType.simpleString()}>")
-        members = rows.dropna(subset=[basket, item]).select(no_prefix, basket, item)
+        members = rows.where(present(basket, item)).select(no_prefix, basket, item)
         return _gather(members.toDF(*_BASKET, "item"), narrow_width, may_be_wide=True)
 
     def count(self) -> int:
@@ -131,7 +132,7 @@ def _tiled_meetings(members: DataFrame, tile_width: int) -> DataFrame:
     every_tile = F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
     firsts = sized.select(*_BASKET, own_tile.alias("tile"), F.col("item").alias("first"))
     seconds = sized.select(*_BASKET, every_tile.alias("tile"), F.col("item").alias("second"))
-    met = firsts.join(seconds.hint("shuffle_merge"), [*_BASKET, "tile"])
+    met = firsts.join(seconds.hint("merge"), [*_BASKET, "tile"])
     return met.where("first < second").drop("tile")
 
 

@@ -17,7 +17,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.sizing import measures_small, planner_broadcasts
+from tallymill.functions.columns import present
+from tallymill.operators.sizing import fits_broadcast
 
 # A key with fewer rows than this is no burden to one task.
 HOT_KEY_ROWS = 100_000
@@ -44,9 +45,7 @@ def lookup(
     inputs. If ``rows`` is expensive, ``keys_like`` names a cheaper frame with similar key counts.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if planner_broadcasts(table):
-        return rows.join(table, keys, how)
-    if measures_small(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how, keys_like)
 
@@ -59,6 +58,15 @@ def fan_out(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
     return lookup(rows, table, on, keys_like=rows.limit(0))
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Leave out the rows whose key is not among the ``wanted``, if that needs no shuffle.
+
+    This only saves a later step some work. When the wanted keys are too many, all rows stay.
+    """
+    keys = wanted.select(key).distinct()
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
 def star_join(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, Keys]]) -> DataFrame:
     """Left-join each ``(table, key)`` to the fact. No fact row is lost."""
     joined = fact
@@ -78,15 +86,16 @@ def salted_join(
     """A shuffle join in which no task receives all rows of a hot key, null included."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = _fingerprint(rows, table, keys)
-    table = table.dropna(subset=keys)
+    table = table.where(present(*keys))
     hot_left = _hot_keys(rows if keys_like is None else keys_like, key, hot_key_rows, tasks)
     hot_right = _hot_keys(table, key, hot_key_rows, tasks) - hot_left
+    # The merge hints keep Spark from broadcasting exploded rows, whose size it underestimates.
     if not hot_left and not hot_right:
-        return rows.join(table, keys, how)
+        return rows.join(table.hint("merge"), keys, how)
 
     left = rows.withColumn(_SALT, _salts(key, hot_left, hot_right, tasks))
     right = table.withColumn(_SALT, _salts(key, hot_right, hot_left, tasks))
-    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [*keys, _SALT], how)
+    joined = left.join(right.withColumn(_MATCHED, F.lit(True)).hint("merge"), [*keys, _SALT], how)
     if hot_right:
         # These keys are known to have partners, so a copy that met none is not an unmatched row.
         joined = joined.where(F.col(_MATCHED).isNotNull() | ~key.isin(*hot_right))

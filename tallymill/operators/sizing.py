@@ -11,20 +11,21 @@ _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
 
 
-def planner_broadcasts(table: DataFrame) -> bool:
-    """Whether Spark's own estimate is within its broadcast threshold. This starts no job."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _broadcast_threshold(table)
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is small enough to be sent to every executor.
 
-
-def measures_small(table: DataFrame) -> bool:
-    """Whether the table's rows, counted and weighed by a job, are few enough to broadcast.
-
-    The planner overestimates filtered and aggregated tables by orders of magnitude. One pass over
-    the smaller side of a join is cheap next to a needless shuffle of the larger side.
+    If Spark's own estimate is within ``spark.sql.autoBroadcastJoinThreshold``, that settles it
+    without a job. But Spark overestimates filtered and aggregated tables by orders of magnitude,
+    so any other table is weighed: one pass over the smaller side of a join is cheap next to a
+    needless shuffle of the larger side. With broadcasts switched off, nothing fits.
     """
-    limit = min(_broadcast_threshold(table) * _COMPRESSION_ALLOWANCE, _MAX_BROADCAST_BYTES)
-    return limit > 0 and measured_bytes(table) <= limit
+    session_settings = table.sparkSession._jsparkSession.sessionState().conf()
+    threshold = session_settings.autoBroadcastJoinThreshold()
+    if threshold <= 0:
+        return False
+    if int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold:
+        return True
+    return measured_bytes(table) <= min(threshold * _COMPRESSION_ALLOWANCE, _MAX_BROADCAST_BYTES)
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -40,7 +41,3 @@ def _variable_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, ArrayType | MapType | StructType):
         return F.zeroifnull(F.octet_length(F.to_json(field.name))) * (_FIELD_BYTES // 2)
     return F.lit(0)
-
-
-def _broadcast_threshold(table: DataFrame) -> int:
-    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.dates import month_start
 from tallymill.functions.money import percent_of, sum_or_zero, target_variance
 from tallymill.operators.columns import stack
@@ -59,7 +60,7 @@ def overall_totals(sales: DataFrame, targets: DataFrame) -> DataFrame:
         [sales.select("employeekey", "sales", "cost"), targets.select("employeekey", "target")]
     )
     return (
-        entries.dropna(subset="employeekey")
+        entries.where(present("employeekey"))
         .groupBy("employeekey")
         .agg(
             sum_or_zero("sales").alias("actual_sales"),
@@ -80,7 +81,7 @@ def monthly_totals(sales: DataFrame, targets: DataFrame) -> DataFrame:
         ]
     )
     return (
-        entries.dropna(subset=["employeekey", "month_start"])
+        entries.where(present("employeekey", "month_start"))
         .groupBy("employeekey", "month_start")
         .agg(sum_or_zero("sales").alias("actual_sales"), F.sum("target").alias("target"))
     )

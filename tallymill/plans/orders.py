@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.vocabulary import country_name, filled_category, value_tier
 from tallymill.operators.ranking import first_per_group
 
@@ -45,4 +46,4 @@ def current_orders(states: DataFrame) -> DataFrame:
     arrival, and choosing among earlier choices gives the same row as choosing among all states.
     """
     newest_first = [F.desc_nulls_last("updated_at"), *map(F.asc_nulls_last, _TIE_BREAKERS)]
-    return first_per_group(states.dropna(subset="order_id"), ["order_id"], newest_first)
+    return first_per_group(states.where(present("order_id")), ["order_id"], newest_first)

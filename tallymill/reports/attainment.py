@@ -6,6 +6,7 @@ The windows here run over one employee's months or years, which the calendar bou
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.dates import month_number
 from tallymill.functions.money import percent_of, sum_or_zero
 from tallymill.operators.columns import as_doubles
@@ -78,7 +79,7 @@ def salesperson_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     yearly = materialize(
         tables["fact_sales"]
-        .dropna(subset=["employeekey", "orderdate"])
+        .where(present("employeekey", "orderdate"))
         .groupBy(F.year("orderdate").alias("order_year"), "employeekey")
         .agg(
             F.count_distinct("salesordernumber").alias("distinct_orders"),
@@ -107,7 +108,7 @@ def team_performance_rollup(spark: SparkSession, source: Source) -> DataFrame:
     of reporting lines all have the same team.
     """
     tables = open_tables(spark, source)
-    staff = tables["salesperson_csv"].dropna(subset="employeekey")
+    staff = tables["salesperson_csv"].where(present("employeekey"))
     totals = overall_totals(tables["sales_csv"], tables["targets_csv"])
     people = (
         staff.select("employeekey")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.dates import is_real_date, month_number, month_start
 from tallymill.functions.money import finite, round_half_up
 from tallymill.functions.vocabulary import HIGH_VALUE, LOW_VALUE, MEDIUM_VALUE, value_tier
@@ -15,7 +16,7 @@ def customer_value_segments(spark: SparkSession, source: Source) -> DataFrame:
     amount = finite("order_amount")
     customers = (
         current_orders(open_tables(spark, source)["customer_orders"])
-        .dropna(subset="customer_id")
+        .where(present("customer_id"))
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("order_count"),

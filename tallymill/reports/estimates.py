@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.dates import month_start
 from tallymill.functions.money import finite
 from tallymill.operators import sketches
@@ -63,7 +64,7 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """For each order date, the estimated customers who ordered in the trailing 30 and 365 days."""
     daily = materialize(
         open_tables(spark, source)["customer_orders"]
-        .dropna(subset=["order_date", "customer_id"])
+        .where(present("order_date", "customer_id"))
         .groupBy("order_date")
         .agg(F.count("*").alias("order_rows"), sketches.distinct_sketch("customer_id").alias("seen"))
     )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.labels import all_matches
 from tallymill.functions.text import simplified, trimmed
 from tallymill.functions.vocabulary import COUNTRY_SPELLINGS, standard_country
@@ -86,7 +87,7 @@ def _respelled(
         _uses(places, part, areas)
         .groupBy("area", simplified(written).alias("key"))
         .agg(F.struct((-F.sum("uses")).alias("rarity"), usual.alias("usual")).alias("choice"))
-        .dropna(subset="key")
+        .where(present("key"))
     )
     if correct_slips:
         spellings = _without_slips(materialize(spellings))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.labels import first_match
 from tallymill.functions.money import mean, or_zero, percent_of, profit, ratio, sum_or_zero
 from tallymill.operators.columns import as_doubles
@@ -73,10 +74,10 @@ def top_products_by_country(spark: SparkSession, source: Source, count: int = 10
     """The best-selling product names of each category in each country, with their share of it."""
     tables = open_tables(spark, source)
     market = ["Country", "ProductCategory"]
-    lines = weighted_lines(tables["fact_sales"].dropna(subset="sales"), tables, [*market, "Product"])
+    lines = weighted_lines(tables["fact_sales"].where(present("sales")), tables, [*market, "Product"])
     # As fields of a struct, null countries and categories match each other in the join below.
     products = materialize(
-        lines.dropna(subset="Product")
+        lines.where(present("Product"))
         .groupBy(*market, "Product")
         .agg(weighted_sum(F.col("sales")).alias("total_sales"))
     ).withColumn("market", F.struct(market))
@@ -93,7 +94,7 @@ def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Products with positive sales, ranked and classed A, B or C by cumulative revenue."""
     products = (
         open_tables(spark, source)["sales_csv"]
-        .dropna(subset="productkey")
+        .where(present("productkey"))
         .groupBy("productkey")
         .agg(F.sum("sales").alias("total_sales"))
         .where("total_sales > 0")

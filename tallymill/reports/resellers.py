@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.money import or_zero, profit, rounded_sum, sum_or_zero
 from tallymill.functions.text import simplified, trimmed
 from tallymill.functions.vocabulary import region_group, standard_country, standard_region_group
@@ -73,7 +74,7 @@ def reseller_trailing_sales(spark: SparkSession, source: Source, days: int = 90)
     """
     daily = (
         open_tables(spark, source)["fact_sales"]
-        .dropna(subset=["resellerkey", "orderdate"])
+        .where(present("resellerkey", "orderdate"))
         .groupBy("resellerkey", "orderdate")
         .agg(sum_or_zero("sales").alias("day_sales"), F.count("*").alias("day_lines"))
         .withColumn("day", F.unix_date("orderdate"))
@@ -104,7 +105,7 @@ def reseller_duplicate_clusters(spark: SparkSession, source: Source) -> DataFram
     digits, differ by at most one character, or if a chain of such links connects them.
     """
     tables = open_tables(spark, source)
-    resellers = tables["reseller_csv"].dropna(subset="resellerkey")
+    resellers = tables["reseller_csv"].where(present("resellerkey"))
     components = connected_components(_same_business_links(resellers))
     sales = tables["fact_sales"].groupBy("resellerkey").agg(F.sum("sales").alias("sales"))
     members = materialize(

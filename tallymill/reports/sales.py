@@ -5,6 +5,7 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.dates import month_number, month_start
 from tallymill.functions.money import or_zero, percent_of, profit, rounded_sum
 from tallymill.functions.vocabulary import value_tier
@@ -44,7 +45,7 @@ def monthly_sales_growth(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     series = ["Country", "ProductCategory"]
     monthly = (
-        weighted_lines(tables["fact_sales"].dropna(subset="orderdate"), tables, series)
+        weighted_lines(tables["fact_sales"].where(present("orderdate")), tables, series)
         .groupBy(*series, month_start("orderdate").alias("month_start"))
         .agg(or_zero(weighted_sum(F.col("sales"))).alias("total_sales"))
     )
@@ -63,7 +64,7 @@ def sales_order_totals(spark: SparkSession, source: Source) -> DataFrame:
     """One row per order number, with its date, size, value, profit and value tier."""
     orders = (
         open_tables(spark, source)["fact_sales"]
-        .dropna(subset="salesordernumber")
+        .where(present("salesordernumber"))
         .groupBy("salesordernumber")
         .agg(
             F.min("orderdate").alias("orderdate"),

@@ -17,7 +17,7 @@ _handed_out: list[str] = []
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that nothing else uses."""
-    folder = storage.child(_shared_root(spark), f"tallymill-{purpose}-{uuid.uuid4().hex}")
+    folder = storage.child(shared_root(spark), f"tallymill-{purpose}-{uuid.uuid4().hex}")
     _handed_out.append(folder)
     return folder
 
@@ -30,7 +30,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.option(storage.SUCCESS_MARKER_OPTION, False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -49,7 +49,8 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             file_system.delete(folder, True)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that names none gets a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:

@@ -8,7 +8,8 @@ A table can be divided into parts, such as months. A job then reads and writes o
 its new rows touch, so its cost follows the size of the change and not that of the history.
 """
 
-from collections.abc import Collection, Iterator, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -22,8 +23,8 @@ _PART = "part"
 _WHOLE = ""
 
 
-class AppendOnlyTable:
-    """A Parquet table in which every commit adds rows.
+class CommittedTable(ABC):
+    """A Parquet table made of numbered commits, for one writer at a time.
 
     ``types`` are the stored columns. ``part`` computes a row's part from them: a number or a short
     label, never null, with at most some thousands of values.
@@ -77,10 +78,13 @@ class AppendOnlyTable:
             folder = storage.child(self.root, f"{_VERSION}={version}")
             self._write(conform(rows, self.types), folder)
 
-    def _live(self) -> Iterator[tuple[str, str]]:
-        """Each folder that readers see, with its part."""
-        for version in self.versions():
-            yield from self._commits[version].items()
+    @abstractmethod
+    def _live(self) -> Iterable[tuple[str, str]]:
+        """The part and path of each folder that readers see."""
+
+    def _written(self) -> list[tuple[str, str]]:
+        """The part and path of each folder of a complete commit, oldest first."""
+        return [entry for version in self.versions() for entry in self._commits[version].items()]
 
     def _folders_by_part(self, folder: str) -> dict[str, str]:
         if self._part is None:
@@ -99,6 +103,13 @@ class AppendOnlyTable:
         writer.options(**storage.WHOLE_FOLDER_OPTIONS).parquet(folder, mode="overwrite")
 
 
+class AppendOnlyTable(CommittedTable):
+    """A table in which every commit adds rows."""
+
+    def _live(self) -> Iterable[tuple[str, str]]:
+        return self._written()
+
+
 class AppendOnlyCsvTable(AppendOnlyTable):
     """An undivided append-only table of CSV files with headers."""
 
@@ -112,13 +123,13 @@ class AppendOnlyCsvTable(AppendOnlyTable):
         write_delimited(rows, folder)
 
 
-class VersionedTable(AppendOnlyTable):
+class VersionedTable(CommittedTable):
     """A table in which a commit replaces the parts that it has rows for, or all if undivided."""
 
     def superseded(self) -> list[str]:
         """The folders that later commits replaced, for a retention policy to expire."""
         live = {folder for _, folder in self._live()}
-        return [folder for _, folder in super()._live() if folder not in live]
+        return [folder for _, folder in self._written() if folder not in live]
 
-    def _live(self) -> Iterator[tuple[str, str]]:
-        yield from dict(super()._live()).items()
+    def _live(self) -> Iterable[tuple[str, str]]:
+        return dict(self._written()).items()

@@ -2,12 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # Writer options under which Spark replaces a whole folder and marks it as complete, whatever the
 # session's own defaults are.
-WHOLE_FOLDER_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+WHOLE_FOLDER_OPTIONS = {"partitionOverwriteMode": "static", SUCCESS_MARKER_OPTION: "true"}
 
 
 def child(root: object, *names: str) -> str:

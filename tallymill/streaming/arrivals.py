@@ -36,6 +36,8 @@ def arriving(tables: Tables, name: str, columns: Sequence[str], pace: Pace = DRA
     if layout is None:
         raise ValueError(f"{name} can only be streamed from a folder of Parquet or CSV files")
     reader = tables.spark.readStream.format(layout.format).schema(layout.schema)
+    # By default Spark ignores a file that was last modified a week before the newest one seen.
+    reader = reader.option("maxFileAge", "36500d")
     if pace.files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     path = layout.path

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import present
 from tallymill.functions.dates import month_label, month_start
 from tallymill.functions.money import sum_or_zero
 from tallymill.operators.columns import as_doubles
@@ -28,7 +29,7 @@ _PROGRESS_TYPES = {
 def positive_targets(targets: DataFrame) -> DataFrame:
     """The summed target of each employee and month, where it is above zero."""
     return (
-        targets.dropna(subset=["employeekey", "targetmonth"])
+        targets.where(present("employeekey", "targetmonth"))
         .groupBy("employeekey", month_start("targetmonth").alias("month_start"))
         .agg(F.sum("target").alias("target"))
         .where("target > 0")

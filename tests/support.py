@@ -1,6 +1,5 @@
 """Building small input tables and comparing results."""
 
-import math
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -94,7 +94,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
-    return sorted(rows, key=_sort_key)
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
@@ -102,9 +102,18 @@ def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    for got, wanted in zip(rows_of(actual), rows_of(expected)):
-        assert all(map(_same_value, got, wanted)), f"got {got}, expected {wanted}"
     assert actual.num_rows == expected.num_rows
+    doubles = [field.name for field in expected.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(expected.column_names, key=doubles.count)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in expected.column_names:
+        got, wanted = actual[name], expected[name]
+        if name in doubles:
+            assert got.is_null().equals(wanted.is_null()), name
+            np.testing.assert_allclose(got, wanted, rtol=1e-12, atol=1e-9, err_msg=name)
+        elif not got.equals(wanted):
+            row = next(n for n in range(len(got)) if got[n] != wanted[n])
+            assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
 
 
 def plan_of(result: DataFrame) -> str:
@@ -121,21 +130,3 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
-
-
-def _sort_key(row: tuple) -> list[tuple]:
-    def place(value) -> tuple:
-        if value is None:
-            return (0,)
-        if isinstance(value, float):
-            return (2,) if math.isnan(value) else (1, float(f"{value:.12g}"))
-        return (1, value)
-
-    return [place(value) for value in row]
-
-
-def _same_value(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        both_nan = math.isnan(got) and math.isnan(wanted)
-        return both_nan or math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-9)
-    return got == wanted

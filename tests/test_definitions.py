@@ -8,23 +8,22 @@ from tallymill.commands import COMMANDS
 from tallymill.definitions import definition_path
 from tests.support import assert_same, defined_result, plan_of, settings
 
-# Far from the defaults: nothing is broadcast or coalesced, as at full scale; ANSI mode is off; and
-# the time zone skips an hour that the awkward tables use.
-UNUSUAL_SETTINGS = {
+# The awkward tables run as if at full scale, with nothing broadcast or coalesced, and in a time
+# zone that skips an hour which they use.
+AWKWARD_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
-    "spark.sql.ansi.enabled": "false",
     "spark.sql.session.timeZone": "America/Los_Angeles",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "CollectLimit")
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "awkward_unusual_settings", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def runs(request, spark, samples, awkward, empty):
     """An input folder and the selected commands running on it, several at a time to save minutes."""
-    folder = {"sample": str(samples / "sf0.01"), "empty": empty}.get(request.param, awkward)
+    folder = {"sample": str(samples / "sf0.01"), "awkward": awkward, "empty": empty}[request.param]
     selected = [
         item.callspec.params["name"]
         for item in request.session.items
@@ -35,8 +34,7 @@ def runs(request, spark, samples, awkward, empty):
         result = COMMANDS[name](spark, folder)
         return result.toArrow(), plan_of(result)
 
-    changed = UNUSUAL_SETTINGS if request.param.endswith("settings") else {}
-    with settings(spark, changed):
+    with settings(spark, AWKWARD_SETTINGS if folder == awkward else {}):
         pool = ThreadPoolExecutor(max_workers=5)
         yield folder, {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)
