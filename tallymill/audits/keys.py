@@ -25,7 +25,7 @@ def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
 def dimension_fanout_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The keys that a dimension repeats, with the lines and sales that each adds to silver.
 
-    Every dimension is judged alone. ``distinct_rows`` of 1 marks plain copies, which are safe to
+    Every dimension is counted alone. ``distinct_rows`` of 1 marks plain copies, which are safe to
     remove; more means that the rows contradict each other.
     """
     tables = open_tables(spark, source)
@@ -56,8 +56,13 @@ def territory_offset_audit(
         .groupBy("resellerkey")
         .agg(F.collect_set("country").alias("reseller_countries"))
     )
-    trade = tables["fact_sales"].groupBy(F.col("salesterritorykey").alias("territory"), "resellerkey")
-    tried = trade.count().join(resellers, "resellerkey", "left").withColumn("key_offset", each_offset)
+    tried = (
+        tables["fact_sales"]
+        .groupBy(F.col("salesterritorykey").alias("territory"), "resellerkey")
+        .count()
+        .join(resellers, "resellerkey", "left")
+        .withColumn("key_offset", each_offset)
+    )
     lines = F.col("count")
     agrees = F.arrays_overlap("region_countries", "reseller_countries")
     return (
@@ -87,7 +92,7 @@ def _orphans(tables: Tables, dimension: Dimension) -> DataFrame:
 
 
 def _fanout(tables: Tables, dimension: Dimension) -> DataFrame:
-    rows = tables[dimension.table].where(present(*dimension.key))
+    rows = tables[dimension.table].where(present(dimension.key))
     repeated = (
         rows.groupBy(rows.columns)
         .agg(F.count("*").alias("copies"))

@@ -20,7 +20,7 @@ def unit_price_outliers(spark: SparkSession, source: Source, factor: int = 3) ->
     priced = open_tables(spark, source)["sales_csv"].where(present("productkey", "unitprice"))
     medians = materialize(exact_medians(priced, "productkey", "unitprice").where("median > 0"))
     price, median = F.col("unitprice"), F.col("median")
-    direction = first_match([(price > median * factor, "high"), (price * factor < median, "low")], None)
+    directions = [(price > median * factor, "high"), (price * factor < median, "low")]
     outliers = lookup(priced, medians, "productkey", "inner").select(
         "salesordernumber",
         "productkey",
@@ -28,6 +28,6 @@ def unit_price_outliers(spark: SparkSession, source: Source, factor: int = 3) ->
         price,
         median.alias("median_price"),
         F.col("value_count").alias("priced_lines"),
-        direction.alias("direction"),
+        first_match(directions, None).alias("direction"),
     )
     return as_doubles(outliers.where(present("direction")))

@@ -1,6 +1,6 @@
 -- Per territory and key offset, the lines that find a region and those whose countries agree.
 WITH tried AS (SELECT *, unnest([0, 1]) AS key_offset FROM fact_sales),
-judged AS (
+compared AS (
     SELECT salesterritorykey, key_offset,
            EXISTS (
                FROM dim_region
@@ -15,5 +15,5 @@ judged AS (
 )
 SELECT salesterritorykey, key_offset, count(*) AS line_count,
        count(*) FILTER (is_matched) AS matched_lines, count(*) FILTER (agrees) AS agreeing_lines
-FROM judged
+FROM compared
 GROUP BY ALL

@@ -78,7 +78,7 @@ def _add_input(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--input",
         required=True,
-        help="a folder of Parquet tables, csv:FOLDER, tsv:FOLDER, landed:FOLDER or catalog:DATABASE",
+        help="a Parquet FOLDER, csv:FOLDER, tsv:FOLDER, landed:FOLDER or catalog:DATABASE",
     )
     parser.add_argument("--infer-types", action="store_true", help="infer the types of CSV input")
     parser.add_argument("--multiline", action="store_true", help="any CSV value may span lines")
@@ -145,10 +145,11 @@ def _named_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
     keywords = {name: getattr(arguments, name) for name in _settings(command)}
     if "pace" in parameters:
         keywords["pace"] = Pace(arguments.interval, arguments.files_per_batch)
+    tables = _tables(spark, arguments)
     if "output" in parameters:
-        command(spark, _tables(spark, arguments), output=arguments.output, **keywords)
+        command(spark, tables, output=arguments.output, **keywords)
     else:
-        _deliver(command(spark, _tables(spark, arguments), **keywords), arguments.command, arguments)
+        _deliver(command(spark, tables, **keywords), arguments.command, arguments)
 
 
 def _deliver(result: DataFrame, name: str, arguments: argparse.Namespace) -> None:

@@ -1,7 +1,6 @@
 """Input tables read or copied as they are, for handing to other teams and tools."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.jobs.silver import CLEAN_ORDERS
 from tallymill.operators.columns import as_doubles
@@ -45,8 +44,5 @@ def written_order_counts(
 ) -> DataFrame:
     """Publish the cleaned orders and return the row counts that were taken during the writes."""
     receipts = CLEAN_ORDERS.run(open_tables(spark, source), Lake(spark, output))
-    counts = [
-        F.struct(F.lit(each.folder).alias("folder"), F.lit(each.row_count).cast("long").alias("row_count"))
-        for each in receipts
-    ]
-    return spark.range(1).select(F.inline(F.array(counts)))
+    counts = [(receipt.folder, receipt.row_count) for receipt in receipts]
+    return spark.createDataFrame(counts, "folder string, row_count bigint")

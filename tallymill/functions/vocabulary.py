@@ -69,7 +69,7 @@ def region_group(country: ColumnOrName) -> Column:
 def standard_country(
     country: ColumnOrName, spellings: Mapping[str, Sequence[str]] = COUNTRY_SPELLINGS
 ) -> Column:
-    """The standard name, whatever the padding and ASCII case. Unknown countries are only trimmed."""
+    """The standard name, whatever the padding and ASCII case. Other countries are only trimmed."""
     country = trimmed(country)
     folded = {
         name: [spelling.lower() for spelling in (name, *others)]

@@ -45,12 +45,9 @@ def check_inputs(tables: Tables, *needs: Mapping[str, Sequence[str]]) -> None:
     Spark would sum a text column by casting it, and without ANSI mode it would silently skip
     amounts such as ``$1,200.50``. Measures therefore have to arrive as numbers.
     """
-    problems = [
-        problem
-        for need in needs
-        for table, columns in need.items()
-        for problem in _problems(tables, table, columns)
-    ]
+    wanted = [entry for need in needs for entry in need.items()]
+    by_table = side_by_side(tables.spark, lambda entry: _problems(tables, *entry), wanted)
+    problems = [problem for found in by_table for problem in found]
     if problems:
         raise InputError("; ".join(dict.fromkeys(problems)))
 

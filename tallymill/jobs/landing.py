@@ -37,15 +37,10 @@ def load_feed(lines: DataFrame, feed: Feed, lake: Lake) -> Load:
     parsed = feeds.parse_lines(feeds.bind_headers(lines, feed), feed)
     parsed = materialize(parsed.observe(tally, F.count_if(F.isnull("reason")).alias("accepted")))
     rejects = parsed.where("reason IS NOT NULL").select(*LOCATION, "reason", "raw_line")
-    load = Load(
-        accepted=parsed.where("reason IS NULL").drop("reason", "raw_line"),
-        accepted_count=tally.get["accepted"],
-        rejected=lake.write_parquet(rejects, f"quarantine/landed_{feed.name}"),
-    )
-    log.info(
-        "%s: accepted %d lines, rejected %d", feed.name, load.accepted_count, load.rejected.row_count
-    )
-    return load
+    rejected = lake.write_parquet(rejects, f"quarantine/landed_{feed.name}")
+    accepted_count = tally.get["accepted"]
+    log.info("%s: accepted %d lines, rejected %d", feed.name, accepted_count, rejected.row_count)
+    return Load(parsed.where("reason IS NULL").drop("reason", "raw_line"), accepted_count, rejected)
 
 
 def landed_orders_to_silver(

@@ -8,6 +8,7 @@ from tallymill.jobs.job import check_inputs, side_by_side
 from tallymill.jobs.refresh import run_jobs
 from tallymill.jobs.silver import ENRICH_SALES, STAR_INPUTS
 from tallymill.operators.columns import as_doubles, stack
+from tallymill.operators.sizing import spread
 from tallymill.plans.summaries import SUMMARY_GROUPS
 from tallymill.sources.delimited import write_delimited
 from tallymill.sources.lake import Lake, Published
@@ -20,7 +21,7 @@ def export_raw_files(tables: Tables, raw_root: str) -> None:
     raw = DelimitedTables(tables.spark, raw_root)
 
     def export(name: str) -> None:
-        write_delimited(tables[name].select(*STAR_INPUTS[name]), raw.path(name))
+        write_delimited(spread(tables[name].select(*STAR_INPUTS[name])), raw.path(name))
 
     side_by_side(tables.spark, export, STAR_INPUTS)
 

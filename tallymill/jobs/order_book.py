@@ -59,7 +59,8 @@ class OrderBook:
         stored = self.table.read_parts_of(states).withColumns(as_exported).select(*STATE_COLUMNS)
         latest = current_orders(stored.unionByName(states))
         both_spellings = latest.withColumns({kept: F.col(name) for name, kept in _EXPORTED.items()})
-        self.table.commit(clean_orders(both_spellings, ["updated_at", *_EXPORTED.values()]), version)
+        cleaned = clean_orders(both_spellings, keep=["updated_at", *_EXPORTED.values()])
+        self.table.commit(cleaned, version)
 
     def quarantine(self, batch: DataFrame) -> Published:
         """Store the rows without an order id in a folder named after the batch's content.

@@ -21,7 +21,7 @@ _SCALE = 1000
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The labels of column ``label`` that can be predicted, with their shares of the training rows."""
+    """The values of the column ``label`` that can be predicted, with their shares in training."""
 
     label: str
     priors: dict[str, float]
@@ -39,7 +39,8 @@ class NaiveBayes:
         That is the log of the label's share among the rows with the value over its overall share.
         The rows are topped up with ``smoothing`` typical ones, so a rare value says little.
         """
-        numbered = training.withColumn("_label", F.array_position(self._labels(), F.col(self.label)))
+        position = F.array_position(self._labels(), F.col(self.label))
+        numbered = training.withColumn("_label", position)
         per_label = (
             f"bigint({_SCALE} * log1p(count_if(_label = {number}) / {smoothing * prior:e}))"
             for number, prior in enumerate(self.priors.values(), start=1)

@@ -49,7 +49,8 @@ class CostModel:
         """The lines with ``estimated_cost``, which is never null and never uses their own cost."""
         sizes, year = _line_sizes(), _year()
         latest_first = sorted(self.year_levels.items(), reverse=True)
-        sizes["units"] *= first_match(((year >= since, level) for since, level in latest_first), 1.0)
+        levels = ((year >= since, level) for since, level in latest_first)
+        sizes["units"] *= first_match(levels, 1.0)
         own = {name: sizes[name] * F.col(f"per_{name}") for name in _BASES}
         overall = {name: sizes[name] * F.lit(self.overall[f"per_{name}"]) for name in _BASES}
         magnitude = F.coalesce(

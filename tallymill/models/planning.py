@@ -20,7 +20,7 @@ from tallymill.sources.tables import Source, Tables, open_tables
 PEER_MONTHS = 2
 # A target lies this far above expected sales for someone who met past targets exactly.
 BASE_STRETCH = 0.05
-# The stretch moves by this share of past over- or underachievement, between none and twice the base.
+# The stretch moves by this share of past over- or underachievement, by at most its base.
 ATTAINMENT_RESPONSE = 0.25
 
 
@@ -103,7 +103,8 @@ def sales_target_proposal(
 def _track_records(tables: Tables, monthly: DataFrame, curve: SalesCurve) -> DataFrame:
     """Everyone on the staff list or with a history: title, level and last year's attainment."""
     offset = month_offset(curve.start)
-    judged = (offset >= -12) & (F.col("target") > 0)
+    had_target = (offset >= -12) & (F.col("target") > 0)
+    sold, planned = (F.sum(F.when(had_target, F.col(name))) for name in ("sales", "target"))
     titles = tables["salesperson_csv"].select("employeekey", "title")
     return (
         stack([titles, monthly.where(offset < 0)])
@@ -111,9 +112,7 @@ def _track_records(tables: Tables, monthly: DataFrame, curve: SalesCurve) -> Dat
         .groupBy("employeekey")
         .agg(
             F.min(ascii_lower(trimmed("title"))).alias("peer_group"),
-            ratio(*(F.sum(F.when(judged, F.col(name))) for name in ("sales", "target"))).alias(
-                "past_attainment"
-            ),
+            ratio(sold, planned).alias("past_attainment"),
         )
         .join(curve.levels(monthly, "employeekey"), "employeekey", "left")
     )

@@ -31,7 +31,7 @@ _PAIR = ["resellerkey", "productkey"]
 def reseller_product_recommendations(
     spark: SparkSession, source: Source, count: int = 10, learned_before: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """For each reseller, the ``count`` most promising products that it had not bought by the cutoff.
+    """For each reseller, the ``count`` most promising products that it has not bought yet.
 
     Where its staples suggest too few, the most widely bought products fill the list, so it is
     short only if the reseller has bought nearly everything. Those fillers score below zero.
@@ -42,7 +42,9 @@ def reseller_product_recommendations(
         .where((F.col("quantity") > 0) & (F.col("orderdate") < learned_before))
     )
     history = materialize(
-        purchases.groupBy(_PAIR).agg(F.count("*").alias("lines"), F.max("orderdate").alias("latest"))
+        purchases.groupBy(_PAIR).agg(
+            F.count("*").alias("lines"), F.max("orderdate").alias("latest")
+        )
     )
     offers = stack([_companion_offers(history), _popular_offers(history, count)])
     candidates = (

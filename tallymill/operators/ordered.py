@@ -84,8 +84,9 @@ def running_totals(
     totals: list[Column] = []
     for name, amount in amounts.items():
         before, after = or_zero(f"_before_{name}"), or_zero(f"_after_{name}")
-        totals.append((before + or_zero(F.sum(amount).over(so_far))).alias(f"running_{name}"))
-        totals.append((before + or_zero(F.sum(amount).over(whole)) + after).alias(f"overall_{name}"))
+        running = before + or_zero(F.sum(amount).over(so_far))
+        overall = before + or_zero(F.sum(amount).over(whole)) + after
+        totals += [running.alias(f"running_{name}"), overall.alias(f"overall_{name}")]
     return cut.attach(cut.rows, carried).select(*rows.columns, *totals)
 
 

@@ -1,4 +1,4 @@
-"""Size checks that decide how a join is carried out."""
+"""Size checks that decide how work is distributed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ _COMPRESSION_ALLOWANCE = 8
 _MAX_BROADCAST_BYTES = 512 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
+# Less input than this is not worth a task of its own.
+_MIN_TASK_BYTES = 512 * 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -23,11 +25,29 @@ def fits_broadcast(table: DataFrame) -> bool:
     threshold = session_settings.autoBroadcastJoinThreshold()
     if threshold <= 0:
         return False
-    if int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold:
+    if estimated_bytes(table) <= threshold:
         return True
     return measured_bytes(table) <= min(threshold * _COMPRESSION_ALLOWANCE, _MAX_BROADCAST_BYTES)
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal a scan's rows out over the cores if its files would leave most of them idle.
+
+    That is so for a single night's file or one that cannot be split, and it pays ahead of costly
+    work per row, such as encoding wide output. A large table is returned as it is.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, estimated_bytes(scanned) // _MIN_TASK_BYTES)
+    if tasks > 2 and scanned.rdd.getNumPartitions() < tasks / 2:
+        return scanned.repartition(tasks, *scanned.columns)
+    return scanned
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's estimate of the table's size. For files, that is their size on disk."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def measured_bytes(table: DataFrame) -> int:
     """Roughly how much memory the table's rows take in a hash table."""
     fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("long")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import profit
 from tallymill.operators.joins import star_join
+from tallymill.operators.sizing import spread
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.tables import Tables
 
@@ -71,7 +72,8 @@ def enrich(
     lines: DataFrame, tables: Tables, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
     """Sales lines with their profit, and with names in place of keys."""
-    named = star_join(lines, ((each.rows(tables), each.key) for each in dimensions))
+    needed = lines.select(*map(str.lower, LINE_COLUMNS), *(each.key for each in dimensions))
+    named = star_join(spread(needed), ((each.rows(tables), each.key) for each in dimensions))
     return named.select(
         *(F.col(name.lower()).alias(name) for name in LINE_COLUMNS),
         profit().alias("Profit"),

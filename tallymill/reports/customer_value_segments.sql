@@ -13,6 +13,7 @@ SELECT customer_id, count(*) AS order_count,
        sum(order_amount) FILTER (isfinite(order_amount)) AS total_amount,
        avg(order_amount) FILTER (isfinite(order_amount)) AS mean_amount,
        CASE WHEN round(mean_amount, 6) >= 300 THEN 'High Value'
-            WHEN round(mean_amount, 6) >= 100 THEN 'Medium Value' ELSE 'Low Value' END AS customer_segment
+            WHEN round(mean_amount, 6) >= 100 THEN 'Medium Value'
+            ELSE 'Low Value' END AS customer_segment
 FROM current_orders WHERE customer_id IS NOT NULL
 GROUP BY customer_id

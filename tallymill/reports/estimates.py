@@ -66,7 +66,9 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
         open_tables(spark, source)["customer_orders"]
         .where(present("order_date", "customer_id"))
         .groupBy("order_date")
-        .agg(F.count("*").alias("order_rows"), sketches.distinct_sketch("customer_id").alias("seen"))
+        .agg(
+            F.count("*").alias("order_rows"), sketches.distinct_sketch("customer_id").alias("seen")
+        )
     )
     active = sketches.trailing_distinct(daily, "order_date", "seen", ACTIVITY_DAYS)
     return daily.drop("seen").join(active, "order_date")

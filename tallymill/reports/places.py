@@ -37,7 +37,7 @@ AGREEMENT = 2 / 3
 
 CITY, STATE, COUNTRY = "city", "state_province", "country"
 
-# The address parts that delimit an area. Of several areas, an address is judged within the first
+# The address parts that delimit an area. Of several areas, an address is checked within the first
 # whose parts it has.
 Area = Sequence[str]
 _WORLD: Area = ()
@@ -99,7 +99,7 @@ def _respelled(
 
 
 def _without_slips(spellings: DataFrame) -> DataFrame:
-    """The spellings, each slip with the ``choice`` of its commonest neighbour in place of its own."""
+    """The spellings, with each slip's ``choice`` replaced by that of its commonest neighbour."""
     uses, neighbour_uses = -F.col("choice.rarity"), -F.col("neighbour.rarity")
     slips = one_edit_neighbours(spellings, ["area"], "key", "choice").where(
         (neighbour_uses > uses)

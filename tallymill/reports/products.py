@@ -74,20 +74,22 @@ def top_products_by_country(spark: SparkSession, source: Source, count: int = 10
     """The best-selling product names of each category in each country, with their share of it."""
     tables = open_tables(spark, source)
     market = ["Country", "ProductCategory"]
-    lines = weighted_lines(tables["fact_sales"].where(present("sales")), tables, [*market, "Product"])
-    # As fields of a struct, null countries and categories match each other in the join below.
+    lines = tables["fact_sales"].where(present("sales"))
     products = materialize(
-        lines.where(present("Product"))
+        weighted_lines(lines, tables, [*market, "Product"])
+        .where(present("Product"))
         .groupBy(*market, "Product")
         .agg(weighted_sum(F.col("sales")).alias("total_sales"))
-    ).withColumn("market", F.struct(market))
-    markets = products.groupBy("market").agg(F.sum("total_sales").alias("market_sales"))
-    best_first = [F.desc("total_sales"), "Product"]
-    leaders = top_per_group(products, market, best_first, count, "sales_rank")
-    share = ratio("total_sales", "market_sales").alias("sales_share")
-    return as_doubles(
-        leaders.join(markets, "market").select(*market, "sales_rank", "Product", "total_sales", share)
     )
+    leaders = top_per_group(
+        products, market, [F.desc("total_sales"), "Product"], count, "sales_rank"
+    )
+    # As fields of a struct, null countries and categories match each other in the join.
+    key = F.struct(market).alias("market")
+    markets = products.groupBy(key).agg(F.sum("total_sales").alias("market_sales"))
+    share = ratio("total_sales", "market_sales").alias("sales_share")
+    compared = leaders.select("*", key).join(markets, "market")
+    return as_doubles(compared.select(*market, "sales_rank", "Product", "total_sales", share))
 
 
 def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:

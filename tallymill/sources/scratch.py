@@ -50,7 +50,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session that names none gets a temporary one."""
+    """The session's checkpoint folder. Only a local session without any gets a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:

@@ -1,7 +1,6 @@
 """Streams over arriving sales lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_label
 from tallymill.functions.money import round_half_up

@@ -68,7 +68,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     draw = random.Random(seed)
     tables = {}
     for table, types in ALL_SCHEMAS.items():
-        pools = {name: VALUES.get(name) or BY_TYPE.get(kind, AMOUNTS) for name, kind in types.items()}
+        pools = {name: VALUES.get(name) or BY_TYPE.get(types[name], AMOUNTS) for name in types}
         if table == "fact_sales":
             pools["loaded_at"] = MOMENTS
         if table == "reseller_csv":
@@ -97,7 +97,8 @@ def _landed_files(feed: Feed, draw: random.Random) -> list[tuple]:
 
     header = join(names)
     damaged = ["", "\r", header, line(names[1:]), line([*names, "more"]), join([""] * len(names))]
-    damaged += [each for text in [*BAD_FIELDS, '"' + 'long ""' * 2000 + '"'] for each in spoiled(text)]
+    long_remark = '"' + 'long ""' * 2000 + '"'
+    damaged += [each for text in [*BAD_FIELDS, long_remark] for each in spoiled(text)]
     return [
         *file("plain.csv", names),
         *file("reordered.csv", names[::-1]),
@@ -106,7 +107,7 @@ def _landed_files(feed: Feed, draw: random.Random) -> list[tuple]:
         *file("short.csv", names[1:]),
         *file("first line lost.csv", names)[1:],
         *landed_file(feed.name, "damaged.csv", header, *damaged),
-        *landed_file(feed.name, "windows.csv", f"\ufeff{header}\r", line(names) + "\r", line(names)),
+        *landed_file(feed.name, "crlf.csv", f"\ufeff{header}\r", line(names) + "\r", line(names)),
         *landed_file(feed.name, "header only.csv", header),
         *landed_file(feed.name, "headerless.csv", line(names), line(names)),
         *landed_file(feed.name, "lower case.csv", header.swapcase(), line(names)),

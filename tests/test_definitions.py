@@ -22,7 +22,7 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython",
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def runs(request, spark, samples, awkward, empty):
-    """An input folder and the selected commands running on it, several at a time to save minutes."""
+    """An input folder and the selected commands running on it, several at a time for speed."""
     folder = {"sample": str(samples / "sf0.01"), "awkward": awkward, "empty": empty}[request.param]
     selected = [
         item.callspec.params["name"]

@@ -87,12 +87,14 @@ def test_region_groups_know_only_the_export_spellings(spark):
 def test_standard_country_folds_ascii_case_only(spark):
     with_kelvin_sign = "U\u212a"
     cases = {" usa ": "United States", "japan ": "japan", " ": None}
-    check(spark, vocabulary.standard_country, "string", cases | {with_kelvin_sign: with_kelvin_sign})
+    cases[with_kelvin_sign] = with_kelvin_sign
+    check(spark, vocabulary.standard_country, "string", cases)
 
 
 def test_label_rules_are_the_callers_choice(spark):
     floors = {"some": 1, "many": 10}
-    check(spark, lambda n: labels.tier(n, floors, "none"), "int", {0: "none", 9: "some", 10: "many"})
+    cases = {0: "none", 9: "some", 10: "many"}
+    check(spark, lambda count: labels.tier(count, floors, "none"), "int", cases)
     check(spark, lambda value: labels.recode(value, {}), "string", {"as it was": "as it was"})
 
 

@@ -51,5 +51,6 @@ def test_sets_of_every_size(baskets, contents):
 def test_a_basket_with_the_whole_catalogue_is_counted_but_not_expanded(spark):
     """Its twenty billion pairs would never finish."""
     everything = spark.range(200_000).selectExpr("'placeholder' AS name", "id AS key")
-    few = frame(spark, [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", 3)], name="string", key="bigint")
-    assert rows_of(Baskets.of(everything.union(few), "name", "key").frequent_pairs(3)) == [(1, 2, 3)]
+    lines = [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", 3)]
+    rows = everything.union(frame(spark, lines, name="string", key="bigint"))
+    assert rows_of(Baskets.of(rows, "name", "key").frequent_pairs(3)) == [(1, 2, 3)]

@@ -49,7 +49,7 @@ def test_a_named_job_writes_only_its_own_folders_and_reports_them(spark, lake, i
     orders = {"customer_orders": inputs["customer_orders"]}
     with caplog.at_level(logging.INFO, "tallymill"):
         run_jobs(open_tables(spark, orders), lake, ["cleaned_customer_orders"])
-    assert folders_of(lake) == {"silver/cleaned_customer_orders", "silver/cleaned_customer_orders_csv"}
+    assert folders_of(lake) == {f"silver/cleaned_customer_orders{end}" for end in ("", "_csv")}
     assert caplog.text.count(f"wrote {orders['customer_orders'].count()} rows") == 2
     assert "job cleaned_customer_orders completed" in caplog.text
 

@@ -157,8 +157,9 @@ def test_proposed_targets_fit_a_held_out_year_better_than_the_year_before_does(s
 
 def test_a_new_hire_gets_the_level_of_peers_and_achievers_get_more_stretch(spark, tables):
     months = [date(2024, month, 1) for month in range(1, 13)]
+    titles = {1: "Agent", 2: "AGENT", 3: "agent", 4: "Lead"}
     source = tables(
-        salesperson_csv=[(1, 0, "", "Agent"), (2, 0, "", "AGENT"), (3, 0, "", "agent"), (4, 0, "", "Lead")],
+        salesperson_csv=[{"employeekey": key, "title": title} for key, title in titles.items()],
         sales_csv=[
             {"employeekey": key, "orderdate": month, "sales": amount}
             for key, amount in ((1, 1000), (2, 1000), (4, 9000))
@@ -206,7 +207,7 @@ def test_every_reseller_gets_ten_new_products_or_all_that_are_left(spark, tables
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_clusters_are_compact(spark, samples, scale):
     rows = table(customer_behavior_clusters(spark, samples / scale))
-    points = np.column_stack([np.log(rows.order_count), np.log(rows.mean_amount), rows.recency_days])
+    points = np.column_stack([np.log(rows[["order_count", "mean_amount"]]), rows.recency_days])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(rows.cluster_id) == set(range(5))
     means = pd.DataFrame(points).groupby(rows.cluster_id).mean().to_numpy()

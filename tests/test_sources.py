@@ -17,11 +17,12 @@ from tallymill.sources.tables import open_tables, split_location
 from tallymill.sources.views import run_sql
 from tests.support import assert_same, frame, in_order, rows_of, settings
 
-ODD_TEXTS = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#é"]
+ODD_TEXTS = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "#é"]
+LINE_BREAKS = ["a\nb", "a\r\nb", "\r"]
 
 
 def test_csv_output_keeps_every_value_for_this_and_other_readers(spark, lake):
-    pairs = list(product(ODD_TEXTS, repeat=2))
+    pairs = list(product(ODD_TEXTS + LINE_BREAKS, repeat=2))
     published = lake.write_csv(frame(spark, pairs, a="string", b="string"), "layer/texts")
     assert published.row_count == len(pairs)
     assert rows_of(published.read()) == in_order(pairs)
@@ -58,7 +59,8 @@ def test_an_unfinished_dataset_is_not_read(spark, lake):
 
 
 def test_declared_types_bind_by_header_name(spark, tmp_path):
-    (tmp_path / "fact_sales.csv").write_text("Sales,Note,OrderDate,SalesOrderNumber\n1.5,007,2025-01-31,0042\n")
+    text = "Sales,Note,OrderDate,SalesOrderNumber\n1.5,007,2025-01-31,0042\n"
+    (tmp_path / "fact_sales.csv").write_text(text)
     lines = open_tables(spark, f"csv:{tmp_path}")["fact_sales"]
     assert lines.columns == ["sales", "note", "orderdate", "salesordernumber"]
     assert rows_of(lines) == [(Decimal("1.5"), "007", date(2025, 1, 31), "0042")]

@@ -19,7 +19,8 @@ def test_the_least_neighbour_is_the_least_label_within_one_edit(spark):
     draw = random.Random(5)
     texts = {"".join(draw.choices("abé\U0001d49c", k=draw.randint(1, 7))) for _ in range(260)}
     for size in (63, 64, 900):
-        texts |= {"z" * size, "z" * size + "q", "z" * 30 + "w" + "z" * (size - 31), "qq" + "z" * size}
+        long = "z" * size
+        texts |= {long, long + "q", long[:30] + "w" + long[31:], "qq" + long}
     rows = [(draw.choice("NS"), text, n) for n, text in enumerate(sorted(texts))]
 
     linked = one_edit_neighbours(

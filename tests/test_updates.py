@@ -27,7 +27,8 @@ def test_ties_across_batches_are_broken_on_the_exported_spelling(spark, lake):
     """``US`` sorts before ``USA``, but ``United States`` would sort after it."""
     book = OrderBook(lake)
     for country in ("US", "USA"):
-        book.merge(frame(spark, [{"order_id": 1, "country": country}], **SCHEMAS["customer_orders"]))
+        state = {"order_id": 1, "country": country}
+        book.merge(frame(spark, [state], **SCHEMAS["customer_orders"]))
     assert rows_of(book.read(), "country") == [("United States",)]
 
 
@@ -62,9 +63,7 @@ def test_the_reseller_dimension_survives_a_stop_and_a_repeated_export(spark, lak
 
 def test_late_lines_reopen_only_their_month_and_count_once(spark, lake):
     def post(*entries):
-        lines = [
-            {"orderdate": day, "loaded_at": loaded, "sales": sales} for day, loaded, sales in entries
-        ]
+        lines = [{"orderdate": day, "loaded_at": at, "sales": sales} for day, at, sales in entries]
         MonthlyBooks(lake).post(frame(spark, lines, **SCHEMAS["fact_sales"]))
 
     def february_files():
