@@ -49,10 +49,9 @@ def territory_offset_audit(
         .groupBy(F.try_add("salesterritorykey", "key_offset").alias("territory"), "key_offset")
         .agg(F.collect_set("country").alias("region_countries"))
     )
+    addresses = tables["reseller_csv"].selectExpr("resellerkey", "country_region AS country")
     resellers = (
-        tables["reseller_csv"]
-        .selectExpr("resellerkey", "country_region AS country")
-        .join(regions, "country", "left_semi")
+        lookup(addresses, regions.select("country").distinct(), "country", "inner")
         .groupBy("resellerkey")
         .agg(F.collect_set("country").alias("reseller_countries"))
     )

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallymill.audits import keys, landed_files, prices, profile, reconciliation
+from tallymill.audits import keys, landed_files, prices, profile, reconciliation, timeliness
 from tallymill.extracts import columns, lookups, totals, transfers
 from tallymill.jobs import (
     adhoc,
@@ -24,6 +24,7 @@ from tallymill.models import cancellations, categories, costs, planning, recomme
 from tallymill.reports import (
     attainment,
     baskets,
+    bridges,
     customers,
     estimates,
     places,
@@ -79,6 +80,7 @@ SECTIONS: dict[str, tuple[Command, ...]] = {
         landed_files.landed_file_audit,
         landed_files.csv_schema_inference,
         prices.unit_price_outliers,
+        timeliness.sales_arrival_lag,
         profile.input_column_profile,
         profile.country_vocabulary_audit,
         reconciliation.layer_reconciliation,
@@ -96,6 +98,7 @@ SECTIONS: dict[str, tuple[Command, ...]] = {
         customers.customer_value_segments,
         customers.order_segment_crosstab,
         customers.customer_cohort_retention,
+        customers.order_status_transitions,
         estimates.approx_distinct_by_territory,
         estimates.approx_order_amount_quantiles,
         estimates.approx_dominant_sales_keys,
@@ -112,6 +115,9 @@ SECTIONS: dict[str, tuple[Command, ...]] = {
         sales.sales_summary_cube,
         sales.monthly_sales_growth,
         sales.sales_order_totals,
+        sales.enriched_sales_without_fanout,
+        bridges.price_volume_bridge,
+        bridges.reseller_revenue_bridge,
     ),
     "models": (
         cancellations.order_cancellation_risk,

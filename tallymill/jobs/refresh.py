@@ -68,10 +68,11 @@ def run_jobs(tables: Tables, lake: Lake, names: Collection[str] = JOB_NAMES) ->
 
 
 def refresh_all_datasets(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, job: str | None = None
 ) -> DataFrame:
-    """Run all six jobs and report the number of records that each output folder then holds."""
-    results = run_jobs(open_tables(spark, source), Lake(spark, output))
+    """Run all six jobs, or the named one, and count the records that each folder then holds."""
+    names = JOB_NAMES if job is None else [job]
+    results = run_jobs(open_tables(spark, source), Lake(spark, output), names)
     return stack(_stored_count(folder) for result in results for folder in result.outputs)
 
 

@@ -1,36 +1,12 @@
 """The history of web orders as validity intervals."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymill.functions.columns import present
-from tallymill.functions.text import ascii_lower
-from tallymill.operators.ordered import value_runs
+from tallymill.plans.orders import status_intervals
 from tallymill.sources.lake import Lake
 from tallymill.sources.tables import Source, open_tables
 
 
-def status_intervals(states: DataFrame) -> DataFrame:
-    """One row for each stretch of time that an order spent in one status.
-
-    Statuses are trimmed and lower-cased. Of several set at one moment, the least counts. A status
-    that comes back later starts a new interval.
-    """
-    moments = (
-        states.where(present("order_id", "updated_at", "status"))
-        .groupBy("order_id", "updated_at")
-        .agg(F.min(ascii_lower(F.trim("status"))).alias("status"))
-    )
-    return value_runs(moments, "order_id", "updated_at", "status").selectExpr(
-        "order_id",
-        "CAST(run_no AS int) AS version_no",
-        "status",
-        "run_start AS valid_from",
-        "run_end AS valid_to",
-        "run_end IS NULL AS is_current",
-    )
-
-
 def order_status_history(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from tallymill.sources.tables import Source, open_tables
 ORDER_FEATURES = {"customer_id": 4.0, "amount_band": 20.0}
 # Each band of amounts is about a fifth higher than the one before.
 BANDS_PER_LOG_UNIT = 5
-WORD_SMOOTHING = 8.0
+WORD_SMOOTHING = 2.0
 # Every product whose key is a multiple of this is kept out of training, to measure the model by.
 HOLD_OUT_EVERY = 5
 

@@ -1,13 +1,14 @@
 """Looking ahead: sales forecasts per territory and target proposals per employee."""
 
 from datetime import date
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import present
 from tallymill.functions.dates import EARLY_PLACEHOLDER, is_real_date, month_start
-from tallymill.functions.money import or_zero, ratio, round_half_up, sum_or_zero
+from tallymill.functions.money import mean, or_zero, ratio, round_half_up, sum_or_zero
 from tallymill.functions.text import ascii_lower, trimmed
 from tallymill.models.seasons import SalesCurve, month_offset
 from tallymill.operators.columns import as_doubles, stack
@@ -22,6 +23,8 @@ PEER_MONTHS = 2
 BASE_STRETCH = 0.05
 # The stretch moves by this share of past over- or underachievement, by at most its base.
 ATTAINMENT_RESPONSE = 0.25
+# A target keeps at least this share of last year's, however little was sold.
+TARGET_FLOOR = 0.5
 
 
 def territory_sales_forecast(
@@ -66,8 +69,9 @@ def sales_target_proposal(
 
     ``expected_sales`` is the employee's own level, drawn towards that of peers with the same title
     where their history is short, on the company's curve of growth and seasons. The target adds a
-    stretch of up to ten percent that rises with last year's attainment. A history starts with the
-    first sale or target. By default ``year`` is the one after the latest sale.
+    stretch of up to ten percent that rises with last year's attainment, and is never cut by more
+    than half. ``past_target`` is last year's monthly mean. A history starts with the first sale or
+    target. By default ``year`` is the one after the latest sale.
     """
     tables = open_tables(spark, source)
     monthly = materialize(
@@ -89,22 +93,25 @@ def sales_target_proposal(
     expected = F.greatest(level * F.col("curve"), F.lit(0.0))
     earned = (F.coalesce("past_attainment", F.lit(1.0)) - 1) * ATTAINMENT_RESPONSE
     stretch = BASE_STRETCH + F.least(F.greatest(earned, F.lit(-BASE_STRETCH)), F.lit(BASE_STRETCH))
+    season = F.col("curve") / fmean(curve.values[month] for month in range(12))
+    floor = F.col("past_target") * season * TARGET_FLOOR
     return curve.ahead(_with_peer_level(employees), 12).select(
         "employeekey",
         "month_start",
         "peer_group",
         own_months.alias("history_months"),
+        "past_target",
         "past_attainment",
         round_half_up(expected).alias("expected_sales"),
-        round_half_up(expected * (1 + stretch)).alias("proposed_target"),
+        round_half_up(F.greatest(expected * (1 + stretch), floor)).alias("proposed_target"),
     )
 
 
 def _track_records(tables: Tables, monthly: DataFrame, curve: SalesCurve) -> DataFrame:
-    """Everyone on the staff list or with a history: title, level and last year's attainment."""
+    """Everyone on the staff list or with a history: title, level and last year's targets."""
     offset = month_offset(curve.start)
     had_target = (offset >= -12) & (F.col("target") > 0)
-    sold, planned = (F.sum(F.when(had_target, F.col(name))) for name in ("sales", "target"))
+    sold, planned = (F.when(had_target, F.col(name)) for name in ("sales", "target"))
     titles = tables["salesperson_csv"].select("employeekey", "title")
     return (
         stack([titles, monthly.where(offset < 0)])
@@ -112,7 +119,8 @@ def _track_records(tables: Tables, monthly: DataFrame, curve: SalesCurve) -> Dat
         .groupBy("employeekey")
         .agg(
             F.min(ascii_lower(trimmed("title"))).alias("peer_group"),
-            ratio(sold, planned).alias("past_attainment"),
+            mean(planned).alias("past_target"),
+            ratio(F.sum(sold), F.sum(planned)).alias("past_attainment"),
         )
         .join(curve.levels(monthly, "employeekey"), "employeekey", "left")
     )

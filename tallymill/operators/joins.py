@@ -11,7 +11,7 @@ Spark's adaptive skew handling does not replace the second step. It skips joins
 aggregate, and it cannot split the right side of a left join.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,7 @@ _SIGHTINGS = 200
 _SALT = "_salt"
 _MATCHED = "_matched"
 
-Keys = str | Sequence[str]
+Keys = str | list[str]
 JoinType = Literal["left", "inner"]
 
 
@@ -44,10 +44,9 @@ def lookup(
     A large table makes this run small jobs over both sides at once, so pass stored or cheap
     inputs. If ``rows`` is expensive, ``keys_like`` names a cheaper frame with similar key counts.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how, keys_like)
+        return rows.join(F.broadcast(table), on, how)
+    return salted_join(rows, table, on, how, keys_like)
 
 
 def fan_out(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
@@ -68,34 +67,45 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def star_join(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, Keys]]) -> DataFrame:
-    """Left-join each ``(table, key)`` to the fact. No fact row is lost."""
-    joined = fact
+    """Left-join each ``(table, key)`` to the fact. No fact row is lost.
+
+    The large tables are joined first, so that the small ones' columns pass through no shuffle.
+    """
+    joined, small = fact, []
     for table, key in dimensions:
-        joined = lookup(joined, table, key, keys_like=fact)
+        if fits_broadcast(table):
+            small.append((table, key))
+        else:
+            joined = salted_join(joined, table, key, keys_like=fact)
+    for table, key in small:
+        joined = joined.join(F.broadcast(table), key, "left")
     return joined
 
 
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
-    keys: list[str],
+    on: Keys,
     how: JoinType = "left",
     keys_like: DataFrame | None = None,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """A shuffle join in which no task receives all rows of a hot key, null included."""
+    keys = [on] if isinstance(on, str) else on
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = _fingerprint(rows, table, keys)
     table = table.where(present(*keys))
     hot_left = _hot_keys(rows if keys_like is None else keys_like, key, hot_key_rows, tasks)
     hot_right = _hot_keys(table, key, hot_key_rows, tasks) - hot_left
-    # The merge hints keep Spark from broadcasting exploded rows, whose size it underestimates.
+    if how == "inner":
+        # Otherwise Spark may broadcast ``rows``, whose size it underestimates after an explode.
+        table = table.hint("merge")
     if not hot_left and not hot_right:
-        return rows.join(table.hint("merge"), keys, how)
+        return rows.join(table, keys, how)
 
     left = rows.withColumn(_SALT, _salts(key, hot_left, hot_right, tasks))
     right = table.withColumn(_SALT, _salts(key, hot_right, hot_left, tasks))
-    joined = left.join(right.withColumn(_MATCHED, F.lit(True)).hint("merge"), [*keys, _SALT], how)
+    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [*keys, _SALT], how)
     if hot_right:
         # These keys are known to have partners, so a copy that met none is not an unmatched row.
         joined = joined.where(F.col(_MATCHED).isNotNull() | ~key.isin(*hot_right))

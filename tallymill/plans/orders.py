@@ -1,4 +1,4 @@
-"""Web shop orders: cleaning them, and finding each order's current state."""
+"""Web shop orders: cleaning them, and finding each order's current state and its history."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import present
+from tallymill.functions.text import ascii_lower
 from tallymill.functions.vocabulary import country_name, filled_category, value_tier
+from tallymill.operators.ordered import value_runs
 from tallymill.operators.ranking import first_per_group
 
 ORDER_COLUMNS = (
@@ -47,3 +49,24 @@ def current_orders(states: DataFrame) -> DataFrame:
     """
     newest_first = [F.desc_nulls_last("updated_at"), *map(F.asc_nulls_last, _TIE_BREAKERS)]
     return first_per_group(states.where(present("order_id")), ["order_id"], newest_first)
+
+
+def status_intervals(states: DataFrame) -> DataFrame:
+    """One row for each stretch of time that an order spent in one status.
+
+    Statuses are trimmed and lower-cased. Of several set at one moment, the least counts. A status
+    that comes back later starts a new interval.
+    """
+    moments = (
+        states.where(present("order_id", "updated_at", "status"))
+        .groupBy("order_id", "updated_at")
+        .agg(F.min(ascii_lower(F.trim("status"))).alias("status"))
+    )
+    return value_runs(moments, "order_id", "updated_at", "status").selectExpr(
+        "order_id",
+        "CAST(run_no AS int) AS version_no",
+        "status",
+        "run_start AS valid_from",
+        "run_end AS valid_to",
+        "run_end IS NULL AS is_current",
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import profit
 from tallymill.operators.joins import star_join
+from tallymill.operators.ranking import first_per_group
 from tallymill.operators.sizing import spread
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.tables import Tables
@@ -81,6 +82,12 @@ def enrich(
     )
 
 
+def unambiguous(dimension: Dimension, tables: Tables) -> DataFrame:
+    """The dimension's table with one row per key: the first by its attributes, nulls last."""
+    order = [F.asc_nulls_last(name) for name in dimension.attributes.values()]
+    return first_per_group(tables[dimension.table], [dimension.key], order)
+
+
 def weighted_lines(lines: DataFrame, tables: Tables, attributes: Collection[str]) -> DataFrame:
     """Sales lines with only the named attributes, and how many enriched rows each stands for.
 

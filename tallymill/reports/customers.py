@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import present
 from tallymill.functions.dates import is_real_date, month_number, month_start
-from tallymill.functions.money import finite, round_half_up
+from tallymill.functions.money import finite, mean, round_half_up
 from tallymill.functions.vocabulary import HIGH_VALUE, LOW_VALUE, MEDIUM_VALUE, value_tier
-from tallymill.plans.orders import clean_orders, current_orders
+from tallymill.plans.orders import clean_orders, current_orders, status_intervals
+from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 
@@ -67,3 +68,19 @@ def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("cohort_size", cohort_size)
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
+
+
+def order_status_transitions(spark: SparkSession, source: Source) -> DataFrame:
+    """How often orders move from one status to another, and after how many hours on average.
+
+    A null ``to_status`` counts the orders that are still in the status.
+    """
+    intervals = materialize(status_intervals(open_tables(spark, source)["customer_orders"]))
+    following = intervals.selectExpr("order_id", "version_no - 1 version_no", "status to_status")
+    # Unlike timestamp_diff, subtraction does not apply the session's daylight saving rules.
+    seconds = (F.col("valid_to") - F.col("valid_from")).cast("bigint")
+    return (
+        intervals.join(following, ["order_id", "version_no"], "left")
+        .groupBy(F.col("status").alias("from_status"), "to_status")
+        .agg(F.count("*").alias("interval_count"), (mean(seconds) / 3600).alias("mean_hours"))
+    )

@@ -10,11 +10,21 @@ from tallymill.functions.dates import month_number, month_start
 from tallymill.functions.money import or_zero, percent_of, profit, rounded_sum
 from tallymill.functions.vocabulary import value_tier
 from tallymill.operators.columns import as_doubles
-from tallymill.plans.star import weighted_lines, weighted_sum
+from tallymill.plans.star import DIMENSIONS, enrich, unambiguous, weighted_lines, weighted_sum
 from tallymill.plans.summaries import SUMMARY_GROUPS, subtotals
 from tallymill.sources.tables import Source, open_tables
 
 
+def enriched_sales_without_fanout(spark: SparkSession, source: Source) -> DataFrame:
+    """Enriched sales with exactly one row per sales line, so that totals equal those of the fact.
+
+    Where a dimension repeats a key, one of its rows stands for it.
+    """
+    tables = open_tables(spark, source)
+    resolved = open_tables(spark, {each.table: unambiguous(each, tables) for each in DIMENSIONS})
+    return as_doubles(enrich(tables["fact_sales"], resolved))
+
+
 def sales_summary_cube(spark: SparkSession, source: Source) -> DataFrame:
     """The three gold summaries crossed, with every subtotal and the grand total.
 

@@ -152,10 +152,16 @@ def test_proposed_targets_fit_a_held_out_year_better_than_the_year_before_does(s
     errors = rows[["expected_sales", "year_before"]].sub(rows.actual, axis=0).abs().sum()
     assert errors.expected_sales < 0.85 * errors.year_before
     assert rows.proposed_target.sum() == pytest.approx(rows.actual.sum(), rel=0.15)
-    assert rows.proposed_target.between(rows.expected_sales, rows.expected_sales * 1.1 + 0.02).all()
+    assert (rows.proposed_target >= rows.expected_sales).all()
+    monthly_mean = rows.groupby("month_start").expected_sales.transform("mean")
+    season = monthly_mean / rows.expected_sales.mean()
+    ceiling = np.fmax(rows.expected_sales * 1.1, rows.past_target * season / 2)
+    assert (rows.proposed_target <= ceiling + 0.02).all()
 
 
-def test_a_new_hire_gets_the_level_of_peers_and_achievers_get_more_stretch(spark, tables):
+def test_targets_follow_attainment_peers_and_the_floor(spark, tables):
+    """1 beat the target, 2 missed it, 3 is a new hire, and 5 had targets but sold nothing."""
+    goals = {1: 500, 2: 1500, 5: 4000}
     months = [date(2024, month, 1) for month in range(1, 13)]
     titles = {1: "Agent", 2: "AGENT", 3: "agent", 4: "Lead"}
     source = tables(
@@ -165,12 +171,12 @@ def test_a_new_hire_gets_the_level_of_peers_and_achievers_get_more_stretch(spark
             for key, amount in ((1, 1000), (2, 1000), (4, 9000))
             for month in months
         ],
-        targets_csv=[(key, goal, month) for key, goal in ((1, 500), (2, 2000)) for month in months],
+        targets_csv=[(key, goal, month) for key, goal in goals.items() for month in months],
     )
     proposal = table(sales_target_proposal(spark, source))
     assert set(proposal.month_start) == {month.replace(year=2025) for month in months}
     yearly = proposal.groupby("employeekey").proposed_target.sum()
-    assert list(yearly[[1, 2, 3]]) == pytest.approx([13_200, 12_000, 12_600])
+    assert list(yearly[[1, 2, 3, 5]]) == pytest.approx([13_200, 12_000, 12_600, 24_000])
 
 
 def test_recommendations_get_more_hits_than_the_best_sellers(spark, sample):
