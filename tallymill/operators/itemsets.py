@@ -64,7 +64,8 @@ class Baskets:
 
     def frequent_pairs(self, min_support: int) -> DataFrame:
         """``first`` < ``second`` and their ``support``, where it is at least ``min_support``."""
-        return _frequent(_meetings(self, min_support), min_support).drop("prefix")
+        frequent, _ = _count_pairs(self, min_support)
+        return frequent.drop("prefix")
 
     def frequent_sets(self, min_support: int) -> DataFrame:
         """Each sorted array of two or more ``items`` whose ``support`` reaches ``min_support``."""
@@ -75,8 +76,7 @@ class Baskets:
 def _levels(baskets: Baskets, min_support: int) -> Iterator[DataFrame]:
     """The frequent sets of two items, then of three, and so on until there are none."""
     while True:
-        meetings = _meetings(baskets, min_support)
-        frequent = materialize(_frequent(meetings, min_support))
+        frequent, meetings = _count_pairs(baskets, min_support)
         yield frequent
         if frequent.isEmpty():
             return
@@ -100,28 +100,38 @@ def _gather(members: DataFrame, narrow_width: int, may_be_wide: bool) -> Baskets
     return Baskets(materialize(narrow), wide, narrow_width)
 
 
-def _frequent(meetings: DataFrame, min_support: int) -> DataFrame:
-    counted = meetings.groupBy(_PAIR).agg(F.count("*").alias("support"))
-    return counted.where(F.col("support") >= min_support)
+def _count_pairs(baskets: Baskets, min_support: int) -> tuple[DataFrame, DataFrame]:
+    """The stored table of frequent pairs, and meetings that include all of theirs.
 
-
-def _meetings(baskets: Baskets, min_support: int) -> DataFrame:
-    """``(prefix, basket, first, second)`` rows, complete for every pair that is frequent."""
+    A meeting is a ``(prefix, basket, first, second)`` row: one pair in one basket.
+    """
+    is_frequent = F.col("support") >= min_support
     later_items = F.slice("items", F.col("place") + 2, F.size("items"))
     seen = baskets.narrow.select("*", F.posexplode("items").alias("place", "first")).select(
         *_BASKET, "first", F.explode(later_items).alias("second")
     )
     if baskets.wide is None:
-        return seen
+        return materialize(_support(seen).where(is_frequent)), seen
 
-    widest_first = [F.desc("width"), "basket"]
-    ranked = top_per_group(
-        _with_width(baskets.wide), ["prefix", "item"], widest_first, min_support - 1, "place"
-    )
-    withheld = materialize(ranked.select(*_BASKET, "item"))
+    withheld = _widest_memberships(baskets.wide, min_support - 1)
     remaining = materialize(baskets.wide.join(withheld, [*_BASKET, "item"], "left_anti"))
     seen = stack([seen, _tiled_meetings(remaining, baskets.narrow_width)])
-    return stack([seen, _withheld_meetings(seen, withheld, baskets.wide, min_support)])
+    candidates = _candidates(materialize(_support(seen)), withheld, min_support)
+    confirmed = _confirmed_meetings(candidates, baskets.wide)
+    counts = stack([candidates, _support(confirmed)]).groupBy(_PAIR)
+    frequent = counts.agg(F.sum("support").alias("support")).where(is_frequent)
+    return materialize(frequent), stack([seen, confirmed])
+
+
+def _support(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(_PAIR).agg(F.count("*").alias("support"))
+
+
+def _widest_memberships(wide: DataFrame, count: int) -> DataFrame:
+    """For each item, its rows in the ``count`` widest baskets that hold it."""
+    widest_first = [F.desc("width"), "basket"]
+    ranked = top_per_group(_with_width(wide), ["prefix", "item"], widest_first, count, "place")
+    return materialize(ranked.select(*_BASKET, "item"))
 
 
 def _tiled_meetings(members: DataFrame, tile_width: int) -> DataFrame:
@@ -136,18 +146,18 @@ def _tiled_meetings(members: DataFrame, tile_width: int) -> DataFrame:
     return met.where("first < second").drop("tile")
 
 
-def _withheld_meetings(
-    seen: DataFrame, withheld: DataFrame, wide: DataFrame, min_support: int
-) -> DataFrame:
-    """The further meetings of seen pairs, in baskets from which either item was withheld."""
+def _candidates(pairs: DataFrame, withheld: DataFrame, min_support: int) -> DataFrame:
+    """The pairs that can be frequent, with the ``unchecked`` baskets withheld from either item."""
     lists = withheld.groupBy("prefix", "item").agg(F.collect_list("basket"))
-    pairs = star_join(
-        materialize(_frequent(seen, 1)),
-        ((lists.toDF("prefix", end, f"{end}_withheld"), ["prefix", end]) for end in _ENDS),
-    )
+    sides = ((lists.toDF("prefix", end, f"{end}_withheld"), ["prefix", end]) for end in _ENDS)
     unchecked = F.array_union(*(F.coalesce(f"{end}_withheld", F.array()) for end in _ENDS))
-    hopeful = pairs.where(F.col("support") + F.size(unchecked) >= min_support)
-    probes = materialize(hopeful.select(*_PAIR, F.explode(unchecked).alias("basket")))
+    listed = star_join(pairs, sides).select(*_PAIR, "support", unchecked.alias("unchecked"))
+    return materialize(listed.where(F.col("support") + F.size("unchecked") >= min_support))
+
+
+def _confirmed_meetings(candidates: DataFrame, wide: DataFrame) -> DataFrame:
+    """The meetings in those unchecked baskets that do hold both items."""
+    probes = candidates.select(*_PAIR, F.explode("unchecked").alias("basket"))
     confirmed = probes
     for end in _ENDS:
         held = wide.withColumnRenamed("item", end)

@@ -18,13 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import present
-from tallymill.operators.sizing import fits_broadcast
+from tallymill.operators.sizing import estimated_bytes, fits_broadcast
 
 # A key with fewer rows than this is no burden to one task.
 HOT_KEY_ROWS = 100_000
 # How many rows of a key of that size the sample of keys should hold.
 _SIGHTINGS = 200
+# An input too small to hold a hot key at this many bytes per row is not even sampled.
+_MIN_ROW_BYTES = 4
+# Salts reach tasks by hashing, so several per task make for a more even load.
+_SALTS_PER_TASK = 4
 
+_LOT = "_lot"
 _SALT = "_salt"
 _MATCHED = "_matched"
 
@@ -71,15 +76,19 @@ def star_join(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, Keys]]) ->
 
     The large tables are joined first, so that the small ones' columns pass through no shuffle.
     """
-    joined, small = fact, []
-    for table, key in dimensions:
-        if fits_broadcast(table):
-            small.append((table, key))
-        else:
-            joined = salted_join(joined, table, key, keys_like=fact)
-    for table, key in small:
-        joined = joined.join(F.broadcast(table), key, "left")
-    return joined
+    small, large = [], []
+    for table, on in dimensions:
+        (small if fits_broadcast(table) else large).append((table, _listed(on)))
+    joined = fact
+    if large:
+        # Lots are drawn once, or each shuffle would lump together what the one before had dealt.
+        all_keys = (key for _, keys in large for key in keys)
+        joined = fact.withColumn(_LOT, F.hash(F.spark_partition_id(), *all_keys))
+    for table, keys in large:
+        joined = salted_join(joined, table, keys, keys_like=fact, lot=F.col(_LOT))
+    for table, keys in small:
+        joined = joined.join(F.broadcast(table), keys, "left")
+    return joined.drop(_LOT)
 
 
 def salted_join(
@@ -88,10 +97,16 @@ def salted_join(
     on: Keys,
     how: JoinType = "left",
     keys_like: DataFrame | None = None,
+    lot: Column | None = None,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """A shuffle join in which no task receives all rows of a hot key, null included."""
-    keys = [on] if isinstance(on, str) else on
+    """A shuffle join in which no task receives all rows of a hot key, null included.
+
+    Such rows are dealt out by their ``lot``, by default the number of their input partition. That
+    separates even identical rows, and unlike a random number it comes out the same when a task is
+    run again after the loss of an executor.
+    """
+    keys = _listed(on)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = _fingerprint(rows, table, keys)
     table = table.where(present(*keys))
@@ -103,15 +118,21 @@ def salted_join(
     if not hot_left and not hot_right:
         return rows.join(table, keys, how)
 
-    left = rows.withColumn(_SALT, _salts(key, hot_left, hot_right, tasks))
-    right = table.withColumn(_SALT, _salts(key, hot_right, hot_left, tasks))
-    joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [*keys, _SALT], how)
+    partition, count = F.spark_partition_id(), tasks * _SALTS_PER_TASK
+    left_salts = _salts(key, partition if lot is None else lot, hot_left, hot_right, count)
+    right_salts = _salts(key, partition, hot_right, hot_left, count)
+    right = table.withColumn(_SALT, right_salts).withColumn(_MATCHED, F.lit(True))
+    joined = rows.withColumn(_SALT, left_salts).join(right, [*keys, _SALT], how)
     if hot_right:
         # These keys are known to have partners, so a copy that met none is not an unmatched row.
         joined = joined.where(F.col(_MATCHED).isNotNull() | ~key.isin(*hot_right))
     return joined.drop(_SALT, _MATCHED)
 
 
+def _listed(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else on
+
+
 def _fingerprint(rows: DataFrame, table: DataFrame, keys: list[str]) -> Column:
     """One number per key, equal on both sides even where their key types differ."""
     common = rows.select(keys).union(table.select(keys)).schema
@@ -120,26 +141,26 @@ def _fingerprint(rows: DataFrame, table: DataFrame, keys: list[str]) -> Column:
 
 
 def _hot_keys(rows: DataFrame, key: Column, hot_key_rows: int, tasks: int) -> set[int]:
-    """The fingerprints of the most frequent keys, estimated from a sample.
+    """The fingerprints of the large keys that hold half of one task's even share or more.
 
-    The estimate affects only the balance, never the result. A key outside the first ``tasks``
-    holds less than one task's even share, which bounds the list.
+    There can be only two such keys per task. They are estimated from a sample, which affects the
+    balance but never the result.
     """
+    if estimated_bytes(rows) < hot_key_rows * _MIN_ROW_BYTES:
+        return set()
     fraction = min(1.0, _SIGHTINGS / hot_key_rows)
-    seen = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    hot = seen.where(F.col("count") >= hot_key_rows * fraction)
-    return {row.key for row in hot.orderBy(F.desc("count")).take(tasks)}
-
+    seen = rows.select(key.alias("key")).sample(fraction, seed=0).rollup("key").count()
+    large = seen.where(F.col("count") >= hot_key_rows * fraction)
+    counts = dict(large.orderBy(F.desc("count")).take(2 * tasks + 1))
+    total = counts.pop(None, 0)
+    return {fingerprint for fingerprint, count in counts.items() if 2 * tasks * count >= total}
 
-def _salts(key: Column, dealt: set[int], copied: set[int], tasks: int) -> Column:
-    """One salt for each row of a ``dealt`` key, every salt for a ``copied`` key, else salt 0.
 
-    Dealing by input partition separates even identical rows, and a task that is retried after
-    the loss of an executor deals its rows the same way again.
-    """
+def _salts(key: Column, lot: Column, dealt: set[int], copied: set[int], count: int) -> Column:
+    """One salt for each row of a ``dealt`` key, every salt for a ``copied`` key, else salt 0."""
     salts = (
-        F.when(key.isin(*dealt), F.array(F.spark_partition_id() % tasks))
-        .when(key.isin(*copied), F.sequence(F.lit(0), F.lit(tasks - 1)))
+        F.when(key.isin(*dealt), F.array(F.pmod(lot, count)))
+        .when(key.isin(*copied), F.sequence(F.lit(0), F.lit(count - 1)))
         .otherwise(F.array(F.lit(0)))
     )
     return F.explode(salts)

@@ -3,16 +3,20 @@
 Two texts are one insertion, deletion or replacement apart exactly when they fit a common pattern
 ``prefix?suffix`` in which the gap stands for one character or none. Grouping by pattern therefore
 brings them together, and all texts of a pattern are within one edit of each other.
+
+A text has two patterns per character, so the search starts coarsely: a text's patterns are spelled
+out only in a quarter outside of which it agrees with some other text.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName
 from tallymill.operators.joins import lookup
 
+_SEGMENTS = 4
 # A longer pattern is shuffled as its SHA-256 digest, which has this length.
 _DIGEST_LENGTH = 64
 
@@ -29,33 +33,40 @@ def one_edit_neighbours(
     ``texts`` must be cheap to read and have one row per scope and non-null text. The texts of a
     group then differ in a single character, so no group can outgrow the alphabet.
     """
-    candidates = _sharing_a_half(texts, scope, F.col(text))
-    gaps = candidates.withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(text))))
-    gaps = gaps.withColumn("_covers", F.explode(F.lit([0, 1])))
-    gaps = gaps.where(F.col("_gap") + F.col("_covers") <= F.length(text))
-    rest = F.concat(F.left(text, "_gap"), F.substr(text, F.expr("_gap + _covers + 1")))
-    short = F.length(text) - F.col("_covers") < _DIGEST_LENGTH
-    patterns = gaps.withColumn("_rest", F.when(short, rest).otherwise(F.sha2(rest, 256)))
-    alike = Window.partitionBy(*scope, "_gap", "_rest")
-    grouped = patterns.select(
-        *texts.columns,
-        F.min(label).over(alike).alias("neighbour"),
-        F.count("*").over(alike).alias("_members"),
+    length, gap, covers = F.length(text), F.col("_gap"), F.col("_covers")
+    rest = F.concat(F.left(text, gap), F.substr(text, gap + covers + 1))
+    compact_rest = F.when(length - covers < _DIGEST_LENGTH, rest).otherwise(F.sha2(rest, 256))
+    alike = Window.partitionBy(*scope, "_outside", "_gap", "_rest")
+    return (
+        _contested_segments(texts, scope, text)
+        .withColumn("_gap", F.explode(F.sequence("_start", "_end")))
+        .withColumn("_covers", F.explode(F.lit([0, 1])))
+        .where(gap + covers <= length)
+        .withColumn("_rest", compact_rest)
+        .select(
+            *texts.columns,
+            F.min(label).over(alike).alias("neighbour"),
+            F.count("*").over(alike).alias("_members"),
+        )
+        .where("_members > 1")
+        .drop("_members")
     )
-    return grouped.where("_members > 1").drop("_members")
 
 
-def _sharing_a_half(texts: DataFrame, scope: Sequence[str], text: Column) -> DataFrame:
-    """The texts that could have a neighbour, so that most never need their patterns spelled out.
+def _contested_segments(texts: DataFrame, scope: Sequence[str], text: str) -> DataFrame:
+    """Each text with the ``_start`` and ``_end`` of each segment in which an edit may lie.
 
-    One edit leaves the first or the last half of the shorter text intact. Each text offers both
-    halves twice: as the shorter of a pair, and as the longer.
+    Segments are measured on the shorter text of a pair, so each text takes part twice: as the
+    shorter one, and as the longer. ``_outside`` is a hash of all that lies outside the segment.
     """
-    halves = [
-        F.xxhash64(*scope, F.lit(side), shorter, cut(text, F.shiftright(shorter, 1)))
-        for shorter in (F.length(text), F.length(text) - 1)
-        for side, cut in enumerate((F.left, F.right))
-    ]
-    offered = texts.withColumn("_half", F.explode(F.array(halves)))
-    shared = offered.groupBy("_half").count().where("count > 1").select("_half")
-    return lookup(offered, shared, "_half", "inner").select(texts.columns).distinct()
+    size, segment = F.col("_size"), F.col("_segment")
+    before, after = F.left(text, "_start"), F.right(text, size - F.col("_end"))
+    segments = (
+        texts.withColumn("_size", F.explode(F.array(F.length(text), F.length(text) - 1)))
+        .withColumn("_segment", F.explode(F.lit(list(range(_SEGMENTS)))))
+        .withColumn("_start", (size * segment / _SEGMENTS).cast("int"))
+        .withColumn("_end", (size * (segment + 1) / _SEGMENTS).cast("int"))
+        .withColumn("_outside", F.xxhash64(*scope, size, segment, before, after))
+    )
+    shared = segments.groupBy("_outside").count().where("count > 1").select("_outside")
+    return lookup(segments, shared, "_outside", "inner")
