@@ -9,6 +9,7 @@ _COMPRESSION_ALLOWANCE = 8
 _MAX_BROADCAST_BYTES = 512 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
+_SCAN_TASK_BYTES = 4 * 1024 * 1024
 # Less input than this is not worth a task of its own.
 _MIN_TASK_BYTES = 512 * 1024
 
@@ -31,15 +32,15 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Deal a scan's rows out over the cores if its files would leave most of them idle.
+    """Deal a small table's rows out over the cores, ahead of costly work such as a wide write.
 
-    That is so for a single night's file or one that cannot be split, and it pays ahead of costly
-    work per row, such as encoding wide output. A large table is returned as it is.
+    Spark gives a scan one task per four megabytes at most, so a single night's file would leave
+    most cores idle. A table that keeps half of them busy is returned as it is, without a shuffle.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, estimated_bytes(scanned) // _MIN_TASK_BYTES)
-    if tasks > 2 and scanned.rdd.getNumPartitions() < tasks / 2:
-        return scanned.repartition(tasks, *scanned.columns)
+    cores, size = scanned.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scanned)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    if tasks > 2 and size / _SCAN_TASK_BYTES < cores / 2:
+        return scanned.repartition(tasks)
     return scanned
 
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Sketches are aggregated per day or month. The default starts sorting at 128 groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Jobs that work in passes or batches generate the same code again; the default forgets it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -40,6 +40,8 @@ class Dialect:
             "nullValue": _UNUSED_NULL_MARKER if self.keep_empty_text else "",
             "enforceSchema": False,
             "mode": "FAILFAST",
+            # A parser that skips unused columns would not notice missing or surplus fields.
+            "columnPruning": False,
         }
 
 

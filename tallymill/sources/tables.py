@@ -101,23 +101,24 @@ class DelimitedTables(Tables):
 
     def layout(self, name: str) -> FileLayout:
         options = self._dialect(name).read_options()
-        return FileLayout(self.path(name), "csv", self._declared_schema(name), options)
+        return FileLayout(self.path(name), "csv", self._schema(name), options)
 
     def path(self, name: str) -> str:
         """The file or folder that holds a table. Tab-separated exports are named ``.csv`` too."""
         return storage.child(self.root, f"{name}.csv")
 
     def _open(self, name: str) -> DataFrame:
-        schema = None if self.infer_types else self._declared_schema(name)
-        return read_delimited(self.spark, self.path(name), schema, self._dialect(name))
+        return read_delimited(self.spark, self.path(name), self._schema(name), self._dialect(name))
 
     def _dialect(self, name: str) -> Dialect:
         return Dialect(self.separator, self.multiline or name not in _SINGLE_LINE_TABLES)
 
-    def _declared_schema(self, name: str) -> str:
-        types = SCHEMAS[name]
+    def _schema(self, name: str) -> str:
+        path, dialect, types = self.path(name), self._dialect(name), SCHEMAS[name]
         try:
-            return schema_from_header(self.spark, self.path(name), types, self._dialect(name))
+            if self.infer_types:
+                return read_delimited(self.spark, path, dialect=dialect).schema.toDDL()
+            return schema_from_header(self.spark, path, types, dialect)
         except AnalysisException as error:
             # A folder in which no file has arrived yet has no header to follow.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":

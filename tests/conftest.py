@@ -11,6 +11,15 @@ from tallymill.sources.scratch import scratch_space
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 
+# Tuned for thousands of short queries, on which the JVM's optimising compiler is wasted.
+JVM_OPTIONS = (
+    "-Xms3g",
+    "-XX:+UseParallelGC",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:TieredStopAtLevel=1",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -19,10 +28,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # The tests run many short queries, on which the JVM's second compiler is wasted.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -81,14 +81,22 @@ def test_tab_separated_export_with_windows_line_ends(spark, tmp_path):
     assert rows_of(staff) == [(1, "Zoë Vélu", "Lead, North"), (2, "Bo Ek", "Agent")]
 
 
-@pytest.mark.parametrize("second_file", ["target,employeekey\n5,2\n", "employeekey,target\n2,$5\n"])
-def test_swapped_columns_and_unreadable_amounts_fail_the_read(spark, tmp_path, second_file):
+@pytest.mark.parametrize(
+    "second_file",
+    [
+        pytest.param("target,employeekey\n5,2\n", id="swapped_columns"),
+        pytest.param("employeekey,target\n2,$5\n", id="amount_as_text"),
+        pytest.param("employeekey,target\n2\n", id="missing_field"),
+        pytest.param("employeekey,target\n2,1,500\n", id="surplus_field"),
+    ],
+)
+def test_a_file_that_does_not_fit_fails_the_read(spark, tmp_path, second_file):
     folder = tmp_path / "targets_csv.csv"
     folder.mkdir()
     (folder / "a.csv").write_text("employeekey,target\n1,100\n")
     (folder / "b.csv").write_text(second_file)
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
-        open_tables(spark, f"csv:{tmp_path}")["targets_csv"].collect()
+        open_tables(spark, f"csv:{tmp_path}")["targets_csv"].select("target").collect()
 
 
 def test_files_are_registered_in_the_catalog_and_survive_its_cleanup(spark, tmp_path):
