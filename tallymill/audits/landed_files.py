@@ -3,14 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.fields import PARSERS, split_outside_quotes, split_plain, split_record
+from tallymill.functions.fields import (
+    narrowest_type,
+    split_outside_quotes,
+    split_plain,
+    split_record,
+)
 from tallymill.functions.labels import fill_null, first_match
+from tallymill.functions.money import or_zero
 from tallymill.operators.joins import lookup
 from tallymill.plans.feeds import FEEDS, file_headers, line_text
 from tallymill.sources.tables import Source, open_tables
 
-# The types that inference tries, narrowest first. What fits none of them is a string.
-INFERRED_TYPES = ("int", "bigint", "double", "date")
+# The column types that inference tries, in order, and the types of values that each can hold.
+# A column that fits none of them is a string.
+COLUMN_TYPES = {
+    "int": ["int"],
+    "bigint": ["int", "bigint"],
+    "double": ["int", "bigint", "double"],
+    "date": ["date"],
+}
 
 
 def landed_file_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,22 +77,28 @@ def csv_schema_inference(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("fields", split_record(line_text()))
         .select("file_name", F.posexplode(whole).alias("position", "text"))
     )
-    text = F.col("text")
-    tallies = values.groupBy("file_name", "position").agg(
-        F.count_if(text != "").alias("value_count"),
-        F.count_if(text == "").alias("null_count"),
-        *(F.count(PARSERS[kind](text)).alias(kind) for kind in INFERRED_TYPES),
+    tallies = (
+        values.groupBy("file_name", "position", narrowest_type(F.col("text")).alias("type"))
+        .count()
+        .groupBy("file_name", "position")
+        .agg(
+            F.collect_set("type").alias("types"),
+            F.expr("sum(count) FILTER (WHERE type IS NOT NULL)").alias("value_count"),
+            F.expr("sum(count) FILTER (WHERE type IS NULL)").alias("null_count"),
+        )
+    )
+    fits = (
+        (F.isnotnull("value_count") & (F.size(F.array_except("types", F.lit(held))) == 0), name)
+        for name, held in COLUMN_TYPES.items()
     )
-    value_count = F.zeroifnull("value_count")
-    fits = (((value_count > 0) & (F.col(kind) == value_count), kind) for kind in INFERRED_TYPES)
     columns = headers.select("file_name", F.posexplode("names").alias("position", "column_name"))
     return columns.join(tallies, ["file_name", "position"], "left").select(
         "file_name",
         (F.col("position") + 1).alias("column_no"),
         "column_name",
         first_match(fits, "string").alias("inferred_type"),
-        value_count.alias("value_count"),
-        F.zeroifnull("null_count").alias("null_count"),
+        or_zero("value_count").alias("value_count"),
+        or_zero("null_count").alias("null_count"),
     )
 
 

@@ -69,6 +69,21 @@ PARSERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
+def narrowest_type(text: Column) -> Column:
+    """The first of int, bigint, double, date and string that the text fits; null if it is empty."""
+    number = (
+        F.when(text.contains("."), "double")
+        .when(text.try_cast("int").isNotNull(), "int")
+        .when(text.try_cast("bigint").isNotNull(), "bigint")
+        .otherwise("double")
+    )
+    return (
+        F.when(_matches(text, _NUMBER), number)
+        .when(PARSERS["date"](text).isNotNull(), "date")
+        .when(text != "", "string")
+    )
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 

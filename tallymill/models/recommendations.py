@@ -22,6 +22,8 @@ from tallymill.sources.tables import Source, open_tables
 # The size of the model: staples per reseller, and the products that each staple points to.
 STAPLES = 8
 COMPANIONS = 20
+# A single vote is chance. Most pairs have just that, so this also spares most of a shuffle.
+MIN_VOTES = 2
 # Votes are divided by a staple's followers plus this, so that a handful of them say little.
 VOTE_SMOOTHING = 5
 
@@ -68,7 +70,8 @@ def _companion_offers(history: DataFrame) -> DataFrame:
     votes = lookup(history, staples, "resellerkey", "inner").groupBy("staple", "productkey").count()
     # Every follower bought the staple itself, so it leads its list with their number.
     most_voted = [F.desc("count"), F.col("productkey") != F.col("staple"), "productkey"]
-    leading = top_per_group(votes, ["staple"], most_voted, COMPANIONS + 1, "place")
+    supported = votes.where(F.col("count") >= MIN_VOTES)
+    leading = top_per_group(supported, ["staple"], most_voted, COMPANIONS + 1, "place")
     followers = F.max("count").over(Window.partitionBy("staple"))
     # As decimals, affinities add up to the same score in any order.
     affinity = (F.col("count") / (followers + VOTE_SMOOTHING)).cast("decimal(8,7)")
