@@ -112,9 +112,8 @@ def salted_join(
     table = table.where(present(*keys))
     hot_left = _hot_keys(rows if keys_like is None else keys_like, key, hot_key_rows, tasks)
     hot_right = _hot_keys(table, key, hot_key_rows, tasks) - hot_left
-    if how == "inner":
-        # Otherwise Spark may broadcast ``rows``, whose size it underestimates after an explode.
-        table = table.hint("merge")
+    # Without the hint Spark would still broadcast a side whose size it underestimates.
+    table = table.hint("merge")
     if not hot_left and not hot_right:
         return rows.join(table, keys, how)
 

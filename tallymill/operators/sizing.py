@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-# A measured size is uncompressed, whereas Spark's threshold is meant for compressed file sizes.
-_COMPRESSION_ALLOWANCE = 8
+# Spark's threshold is meant for compressed files. A table may measure this many times as much in
+# memory, and it has to be estimated at this many times less to be taken on trust.
+_COMPRESSION_ALLOWANCE = 12
 _MAX_BROADCAST_BYTES = 512 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
@@ -17,16 +18,16 @@ _MIN_TASK_BYTES = 512 * 1024
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is small enough to be sent to every executor.
 
-    If Spark's own estimate is within ``spark.sql.autoBroadcastJoinThreshold``, that settles it
-    without a job. But Spark overestimates filtered and aggregated tables by orders of magnitude,
-    so any other table is weighed: one pass over the smaller side of a join is cheap next to a
-    needless shuffle of the larger side. With broadcasts switched off, nothing fits.
+    The limit follows ``spark.sql.autoBroadcastJoinThreshold``, so with broadcasts switched off
+    nothing fits. Spark's estimate is far too high for filtered or aggregated tables and too low
+    for well compressed ones. Any table that is not plainly tiny is therefore weighed by a job,
+    which is cheap next to a needless shuffle of the join's other side.
     """
     session_settings = table.sparkSession._jsparkSession.sessionState().conf()
     threshold = session_settings.autoBroadcastJoinThreshold()
     if threshold <= 0:
         return False
-    if estimated_bytes(table) <= threshold:
+    if estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= threshold:
         return True
     return measured_bytes(table) <= min(threshold * _COMPRESSION_ALLOWANCE, _MAX_BROADCAST_BYTES)
 

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import profit
-from tallymill.operators.joins import star_join
+from tallymill.operators.joins import narrowed, star_join
 from tallymill.operators.ranking import first_per_group
-from tallymill.operators.sizing import spread
+from tallymill.operators.sizing import estimated_bytes, spread
 from tallymill.sources.schemas import SCHEMAS
-from tallymill.sources.tables import Tables
+from tallymill.sources.tables import Tables, open_tables
 
 COPIES = "copies"
 
@@ -82,6 +82,22 @@ def enrich(
     )
 
 
+def dimensions_for(lines: DataFrame, tables: Tables) -> Tables:
+    """The dimensions, each that outweighs a batch of lines cut down to the batch's keys.
+
+    A stream would otherwise shuffle every large dimension in full for each small batch.
+    """
+
+    def needed(dimension: Dimension) -> DataFrame:
+        table = tables[dimension.table]
+        if estimated_bytes(table) <= estimated_bytes(lines):
+            return table
+        used = lines.select(F.col(dimension.key).alias("_key"))
+        return narrowed(table.withColumn("_key", dimension.fact_key()), used, "_key").drop("_key")
+
+    return open_tables(tables.spark, {each.table: needed(each) for each in DIMENSIONS})
+
+
 def unambiguous(dimension: Dimension, tables: Tables) -> DataFrame:
     """The dimension's table with one row per key: the first by its attributes, nulls last."""
     order = [F.asc_nulls_last(name) for name in dimension.attributes.values()]

@@ -6,6 +6,7 @@ is reported only if both it and the year before have lines.
 """
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """
     change = F.col("current_sales") - F.col("previous_sales")
     continued = F.expr("previous_quantity > 0 AND current_quantity > 0")
-    volume = F.expr("double(previous_sales) * (current_quantity / previous_quantity - 1)")
+    valued = F.expr("double(previous_sales) * (current_quantity / previous_quantity - 1)")
+    # In whole cents, the effects add up exactly and in any order.
+    volume = F.floor(valued * 100 + 0.5) * Decimal("0.01")
     effects = {
         "volume_effect": F.when(continued, volume),
         "price_effect": F.when(continued, change - volume),

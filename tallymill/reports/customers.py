@@ -50,14 +50,15 @@ def order_segment_crosstab(spark: SparkSession, source: Source) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Of the customers who first ordered in each month, how many order in each later month.
 
-    Both windows hold one row per month, however often a customer orders or a cohort has members.
+    The calendar bounds both a customer's set of months and a cohort's window, however many orders
+    or members they have.
     """
-    orders = open_tables(spark, source)["customer_orders"]
     active = (
-        orders.where(F.isnotnull("customer_id") & is_real_date("order_date"))
-        .select("customer_id", month_start("order_date").alias("month"))
-        .distinct()
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        open_tables(spark, source)["customer_orders"]
+        .where(present("customer_id") & is_real_date("order_date"))
+        .groupBy("customer_id")
+        .agg(F.collect_set(month_start("order_date")).alias("months"))
+        .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
     )
     months_since = month_number("month") - month_number("cohort_month")
     # The whole cohort is active in its first month, so no later count is larger.

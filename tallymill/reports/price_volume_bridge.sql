@@ -12,13 +12,14 @@ paired AS (
            sum(quantity) FILTER (y < order_year) AS earlier_units,
            sum(quantity) FILTER (y = order_year) AS later_units,
            CASE WHEN earlier_units > 0 AND later_units > 0
-                THEN earlier::DOUBLE * (later_units / earlier_units - 1) END AS volume
+                THEN earlier::DOUBLE * (later_units / earlier_units - 1) END AS valued,
+           floor(valued * 100 + 0.5)::DECIMAL(30, 0) * 0.01 AS volume
     FROM compared JOIN lines ON y IN (order_year - 1, order_year)
     GROUP BY order_year, productkey
 )
 SELECT order_year, sum(earlier)::DOUBLE AS previous_sales,
-       coalesce(sum(volume), 0) AS volume_effect,
-       coalesce(sum(later - earlier - volume), 0) AS price_effect,
+       coalesce(sum(volume), 0)::DOUBLE AS volume_effect,
+       coalesce(sum(later - earlier - volume), 0)::DOUBLE AS price_effect,
        sum(if(volume IS NULL, later - earlier, 0))::DOUBLE AS range_effect,
        sum(later)::DOUBLE AS current_sales
 FROM paired

@@ -70,13 +70,17 @@ class CommittedTable(ABC):
         return self.read(self.parts_of(rows) if self.versions() else ())
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store ``rows`` as ``version``, by default the next. A complete version is left alone."""
-        versions = self.versions()
-        if version is None:
-            version = max(versions, default=-1) + 1
-        if version not in versions:
-            folder = storage.child(self.root, f"{_VERSION}={version}")
-            self._write(conform(rows, self.types), folder)
+        """Store ``rows`` as the next version. Naming the latest ``version`` again does nothing.
+
+        Any other number means that the table and its stream's checkpoint no longer belong
+        together, and going on would lose or double rows.
+        """
+        latest = max(self.versions(), default=-1)
+        if version == latest:
+            return
+        if version not in (None, latest + 1):
+            raise ValueError(f"{self.root} expects version {latest + 1} next, not {version}")
+        self._write(conform(rows, self.types), storage.child(self.root, f"{_VERSION}={latest + 1}"))
 
     @abstractmethod
     def _live(self) -> Iterable[tuple[str, str]]:

@@ -6,7 +6,13 @@ from tallymill.functions.dates import month_label
 from tallymill.functions.money import round_half_up
 from tallymill.operators.columns import as_doubles
 from tallymill.operators.increments import add_totals, unseen_rows
-from tallymill.plans.star import ENRICHED_TYPES, FACT_COLUMNS, enrich, weighted_lines
+from tallymill.plans.star import (
+    ENRICHED_TYPES,
+    FACT_COLUMNS,
+    dimensions_for,
+    enrich,
+    weighted_lines,
+)
 from tallymill.plans.summaries import (
     PRODUCT_SUMMARY_COLUMNS,
     finish_product_summary,
@@ -46,7 +52,7 @@ def stream_enriched_sales(
     silver = AppendOnlyTable(spark, lake.path("silver/streamed_enriched_sales"), ENRICHED_TYPES)
 
     def append(batch: DataFrame, number: int) -> None:
-        silver.commit(enrich(batch, tables), number)
+        silver.commit(enrich(batch, dimensions_for(batch, tables)), number)
 
     follow(arriving(tables, "fact_sales", FACT_COLUMNS, pace), append, lake, "enriched_sales", pace)
     return as_doubles(silver.read())
@@ -65,8 +71,8 @@ def stream_daily_sales_by_region(
 
     def add(batch: DataFrame, number: int) -> None:
         dated = batch.withColumnRenamed("orderdate", "OrderDate")
-        arrived = subtotals(weighted_lines(dated, tables, ["Region", "Country"]), group)
-        gold.commit(add_totals(gold.read(), arrived, group), number)
+        lines = weighted_lines(dated, dimensions_for(batch, tables), ["Region", "Country"])
+        gold.commit(add_totals(gold.read(), subtotals(lines, group), group), number)
 
     follow(arriving(tables, "fact_sales", FACT_COLUMNS, pace), add, lake, "daily_sales", pace)
     return as_doubles(gold.read().withColumn("total_sales", round_half_up("total_sales")))

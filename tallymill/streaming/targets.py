@@ -67,7 +67,8 @@ def stream_target_reached(
         spark, lake.path("gold/target_progress"), _PROGRESS_TYPES, target_month
     )
     # Version 0 shows every target before any sale, so batch N becomes version N + 1.
-    progress.commit(target_progress(targets, daily.read(parts=())), version=0)
+    if not progress.versions():
+        progress.commit(target_progress(targets, daily.read(parts=())))
 
     def update(batch: DataFrame, number: int) -> None:
         arrived = batch.groupBy(_EMPLOYEE_DAY).agg(F.sum("sales").alias("sales"))

@@ -60,6 +60,16 @@ def test_only_tables_that_pass_the_size_check_are_broadcast(spark):
         assert narrowed(rows, large.where("b < 20"), "key").count() == 20
 
 
+def test_a_small_file_that_is_huge_in_memory_is_not_broadcast(spark, tmp_path):
+    copies = spark.range(40_000, numPartitions=1).selectExpr("id key", "repeat('x', 2000) name")
+    copies.write.parquet(str(tmp_path / "copies"))
+    table = spark.read.parquet(str(tmp_path / "copies"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        rows = keyed(spark, 10, "id", "a")
+        assert "Broadcast" in plan_of(rows.join(table, "key", "left"))
+        assert "Broadcast" not in plan_of(lookup(rows, table, "key"))
+
+
 def test_nothing_fits_when_broadcasts_are_off(spark, no_broadcasts):
     assert not fits_broadcast(spark.range(1))
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 from tallymill.plans.employees import performance
 from tallymill.plans.orders import clean_orders
 from tallymill.plans.resellers import reseller_geography
-from tallymill.plans.star import REGION, enrich, weighted_lines
+from tallymill.plans.star import REGION, dimensions_for, enrich, weighted_lines
 from tallymill.plans.summaries import product_summary, summarize
 from tallymill.reports.resellers import reseller_trailing_sales
 from tallymill.sources.tables import open_tables
@@ -80,6 +80,16 @@ def test_large_dimensions_that_add_no_column_leave_the_fact_unshuffled(spark, sa
         assert "SortMergeJoin" not in plan_of(weighted_lines(star["fact_sales"], star, ["Country"]))
 
 
+def test_a_small_batch_does_not_shuffle_large_dimensions(spark, samples, tables):
+    star = open_tables(spark, samples / "sf0.1")
+    lines = star["fact_sales"].limit(20).toArrow().to_pylist()
+    batch = open_tables(spark, tables(fact_sales=lines))["fact_sales"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        enriched = enrich(batch, dimensions_for(batch, star))
+        assert "SortMergeJoin" not in plan_of(enriched)
+    assert_same(enriched, enrich(batch, star).toArrow())
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, awkward):
     plan = plan_of(reseller_trailing_sales(spark, awkward))
     assert "ReadSchema: struct<orderdate:date,resellerkey:bigint,sales:decimal(18,4)>" in plan

@@ -45,3 +45,12 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path, stock):
     for version in (0, 1, 1):
         table.commit(stock(("a", version)), version)
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
+
+
+@pytest.mark.parametrize("version", [0, 3], ids=["checkpoint_lost", "commit_lost"])
+def test_a_batch_out_of_sequence_is_refused(spark, tmp_path, stock, version):
+    table = AppendOnlyTable(spark, str(tmp_path), TYPES)
+    table.commit(stock())
+    table.commit(stock())
+    with pytest.raises(ValueError, match="expects version 2"):
+        table.commit(stock(), version)
