@@ -1,6 +1,7 @@
 """Input tables read or copied as they are, for handing to other teams and tools."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.jobs.silver import CLEAN_ORDERS
 from tallymill.operators.columns import as_doubles
@@ -44,5 +45,7 @@ def written_order_counts(
 ) -> DataFrame:
     """Publish the cleaned orders and return the row counts that were taken during the writes."""
     receipts = CLEAN_ORDERS.run(open_tables(spark, source), Lake(spark, output))
-    counts = [(receipt.folder, receipt.row_count) for receipt in receipts]
-    return spark.createDataFrame(counts, "folder string, row_count bigint")
+    folders = F.lit([receipt.folder for receipt in receipts])
+    counts = F.lit([receipt.row_count for receipt in receipts]).cast("array<bigint>")
+    listed = F.explode(F.map_from_arrays(folders, counts)).alias("folder", "row_count")
+    return spark.range(1, numPartitions=1).select(listed)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import ColumnOrName, column
 
 _EXACT = "decimal(28,6)"
+_LARGEST_WITH_CENTS = 2.0**53 / 100
 
 
 def round_half_up(amount: ColumnOrName, scale: int = 2) -> Column:
@@ -73,6 +74,17 @@ def finite(amount: ColumnOrName) -> Column:
     return F.when(F.abs(amount) < float("inf"), column(amount))
 
 
+def finite_sum(amount: ColumnOrName) -> Column:
+    """The sum of a group's finite floating-point amounts; null if it has none.
+
+    Whole cents are summed apart from what is left over. Doubles hold whole numbers exactly, so
+    ordinary prices give the same total in whatever order tasks and batches add them.
+    """
+    amount = finite(amount)
+    cents = F.when(F.abs(amount) < _LARGEST_WITH_CENTS, F.rint(amount * 100)).otherwise(0.0)
+    return F.sum(cents) / 100 + F.sum(amount - cents / 100)
+
+
 def log_amount(amount: ColumnOrName) -> Column:
     """The natural logarithm of a finite, positive amount; null for any other."""
     return F.ln(finite(amount))

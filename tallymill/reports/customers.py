@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import present
 from tallymill.functions.dates import is_real_date, month_number, month_start
-from tallymill.functions.money import finite, mean, round_half_up
+from tallymill.functions.money import finite, finite_sum, mean, ratio, round_half_up
 from tallymill.functions.vocabulary import HIGH_VALUE, LOW_VALUE, MEDIUM_VALUE, value_tier
 from tallymill.plans.orders import clean_orders, current_orders, status_intervals
 from tallymill.sources.scratch import materialize
@@ -14,7 +14,7 @@ from tallymill.sources.tables import Source, open_tables
 
 def customer_value_segments(spark: SparkSession, source: Source) -> DataFrame:
     """One value tier per customer, from the mean amount of their orders in their current state."""
-    amount = finite("order_amount")
+    total = finite_sum("order_amount")
     customers = (
         current_orders(open_tables(spark, source)["customer_orders"])
         .where(present("customer_id"))
@@ -23,8 +23,8 @@ def customer_value_segments(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("order_count"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
-            F.sum(amount).alias("total_amount"),
-            F.avg(amount).alias("mean_amount"),
+            total.alias("total_amount"),
+            ratio(total, F.count(finite("order_amount"))).alias("mean_amount"),
         )
     )
     # Rounding keeps floating-point noise from moving a mean of exactly 100 or 300 down a tier.
@@ -42,7 +42,7 @@ def order_segment_crosstab(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if(segment == MEDIUM_VALUE).alias("medium_value_orders"),
             F.count_if(segment == LOW_VALUE).alias("low_value_orders"),
             F.count_distinct("customer_id").alias("customers"),
-            F.sum(finite("order_amount")).alias("total_amount"),
+            finite_sum("order_amount").alias("total_amount"),
         )
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.money import finite, sum_or_zero
+from tallymill.functions.money import finite_sum, or_zero
 from tallymill.jobs.order_book import STATE_COLUMNS, OrderBook, order_bucket
 from tallymill.plans.orders import ORDER_COLUMNS, clean_orders
 from tallymill.sources.lake import CSV_SUFFIX, Lake
@@ -71,11 +71,11 @@ def stream_order_status_totals(
         changed = book.table.read(book.table.parts_in(number))
         recounted = changed.groupBy(order_bucket().alias("bucket"), *_GROUP).agg(
             F.count("*").alias("order_count"),
-            sum_or_zero(finite("order_amount")).alias("total_amount"),
+            or_zero(finite_sum("order_amount")).alias("total_amount"),
         )
         by_bucket.commit(recounted, number)
-        sums = (F.sum(name).alias(name) for name in _TOTALS)
-        gold.commit(by_bucket.read().groupBy(*_GROUP).agg(*sums), number)
+        sums = F.sum("order_count"), finite_sum("total_amount")
+        gold.commit(by_bucket.read().groupBy(*_GROUP).agg(*sums).toDF(*gold.types), number)
 
     states = arriving(tables, "customer_orders", STATE_COLUMNS, pace)
     follow(states, update, lake, "order_status_totals", pace)

@@ -53,6 +53,15 @@ def test_finite_drops_nan_and_infinities(spark):
     check(spark, money.finite, "double", {"nan": None, "inf": None, "-inf": None, -2.5: -2.5})
 
 
+@pytest.mark.parametrize(
+    ("amounts", "total"),
+    [([0.1] * 10, 1.0), ([0.001, 2.5, "nan"], 2.501), ([1e308, -1], 1e308), (["inf", None], None)],
+)
+def test_float_sums_are_exact_for_cents_and_right_for_all_else(spark, amounts, total):
+    rows = frame(spark, [(amount,) for amount in amounts], amount="double")
+    assert rows.agg(money.finite_sum("amount")).first()[0] == total
+
+
 def test_only_null_categories_are_filled(spark):
     check(spark, vocabulary.filled_category, "string", {None: "Unknown", "": "", " ": " "})
 
