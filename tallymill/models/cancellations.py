@@ -93,6 +93,7 @@ def _fit_probability(training: DataFrame) -> Column:
     """Fit the regression and return it as a plain expression over ``features``."""
     stored = materialize(training.select("features", F.col("cancelled").cast("int").alias("label")))
     examples = stored.withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
+    # Scaling a nearly constant feature up would magnify the trace of each order's own outcome.
+    model = LogisticRegression(regParam=1e-4, tol=1e-5, standardization=False).fit(examples)
     terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -5,7 +5,7 @@ Two texts are one insertion, deletion or replacement apart exactly when they fit
 brings them together, and all texts of a pattern are within one edit of each other.
 
 A text has two patterns per character, so the search starts coarsely: a text's patterns are spelled
-out only in a quarter outside of which it agrees with some other text.
+out only in a segment outside of which it agrees with some other text.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import ColumnOrName
 from tallymill.operators.joins import lookup
 
-_SEGMENTS = 4
 # A longer pattern is shuffled as its SHA-256 digest, which has this length.
 _DIGEST_LENGTH = 64
 
@@ -57,15 +56,17 @@ def _contested_segments(texts: DataFrame, scope: Sequence[str], text: str) -> Da
     """Each text with the ``_start`` and ``_end`` of each segment in which an edit may lie.
 
     Segments are measured on the shorter text of a pair, so each text takes part twice: as the
-    shorter one, and as the longer. ``_outside`` is a hash of all that lies outside the segment.
+    shorter one, and as the longer. Their number is the square root of the length, which balances
+    this step against the next. ``_outside`` is a hash of all that lies outside the segment.
     """
     size, segment = F.col("_size"), F.col("_segment")
+    count = F.ceil(F.sqrt(F.greatest(size, F.lit(1))))
     before, after = F.left(text, "_start"), F.right(text, size - F.col("_end"))
     segments = (
         texts.withColumn("_size", F.explode(F.array(F.length(text), F.length(text) - 1)))
-        .withColumn("_segment", F.explode(F.lit(list(range(_SEGMENTS)))))
-        .withColumn("_start", (size * segment / _SEGMENTS).cast("int"))
-        .withColumn("_end", (size * (segment + 1) / _SEGMENTS).cast("int"))
+        .withColumn("_segment", F.explode(F.sequence(F.lit(0), count - 1)))
+        .withColumn("_start", (size * segment / count).cast("int"))
+        .withColumn("_end", (size * (segment + 1) / count).cast("int"))
         .withColumn("_outside", F.xxhash64(*scope, size, segment, before, after))
     )
     shared = segments.groupBy("_outside").count().where("count > 1").select("_outside")

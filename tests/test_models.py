@@ -103,6 +103,14 @@ def test_cancellation_risk_ranks_well_and_is_calibrated(spark, sample):
     assert closed.cancel_probability.mean() == pytest.approx(closed.cancelled.mean(), abs=0.01)
 
 
+def test_a_feature_that_all_orders_share_does_not_leak_their_outcome(spark, samples):
+    """With one country, its history less an order's own outcome tells nothing but that outcome."""
+    orders = open_tables(spark, samples / "sf0.01")["customer_orders"]
+    domestic = {"customer_orders": orders.withColumn("country", F.lit("US"))}
+    closed = table(order_cancellation_risk(spark, domestic)).dropna(subset="cancelled")
+    assert closed.cancel_probability.mean() == pytest.approx(closed.cancelled.mean(), abs=0.02)
+
+
 def test_cancellation_risk_is_a_probability_for_odd_orders_and_one_sided_history(
     spark, awkward, tables
 ):

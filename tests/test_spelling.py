@@ -34,6 +34,14 @@ def test_the_least_neighbour_is_the_least_label_within_one_edit(spark):
     assert rows_of(linked.groupBy("label").min("neighbour")) == expected
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    text = "".join(random.Random(6).choices("abcdefgh", k=60_000))
+    variants = [text, text[:45_000] + "é" + text[45_001:], text[:-2] + "xy"]
+    rows = frame(spark, enumerate(variants), label="int", text="string")
+    linked = one_edit_neighbours(rows, [], "text", "label")
+    assert set(rows_of(linked.drop("text"))) == {(0, 0), (1, 0)}
+
+
 def test_addresses_are_repaired_only_where_the_neighbours_leave_no_doubt(spark, tables):
     # All places and their misspellings are made up for the test.
     usual = ("Velmouth", "Ostrava Vale", "Norway")
