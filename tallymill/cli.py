@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.commands import COMMANDS, Command
@@ -38,6 +39,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (InputError, IncompleteDatasetError, RefreshError) as error:
         log.error("%s", error)
         return 1
+    except AnalysisException as error:
+        log.error("%s", error.getMessage())
+        return 1
     return 0
 
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tallymill.sources import storage
 from tallymill.sources.scratch import scratch_folder
 from tallymill.sources.tables import CatalogTables, FileLayout, Tables
 
@@ -16,7 +17,8 @@ def register_table(spark: SparkSession, qualified_name: str, layout: FileLayout)
     # Parquet describes itself. Declaring its schema would hide missing columns behind nulls.
     schema = None if layout.format == "parquet" else StructType.fromDDL(layout.schema)
     options = {name: str(value) for name, value in layout.options.items()}
-    spark.catalog.createTable(qualified_name, layout.path, layout.format, schema, **options)
+    path = storage.absolute(spark, layout.path)
+    spark.catalog.createTable(qualified_name, path, layout.format, schema, **options)
 
 
 @contextmanager

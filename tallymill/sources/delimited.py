@@ -4,13 +4,12 @@ Spark's defaults escape quotes with a backslash and trim values on writing. The
 every value survive a round trip and let other tools read the files.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.sources.schemas import ddl, standard_name
 from tallymill.sources.storage import WHOLE_FOLDER_OPTIONS
 
 # Spark reads a quoted empty field as null unless some other text is named as the null marker.
@@ -60,16 +59,14 @@ def read_delimited(
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def schema_from_header(
-    spark: SparkSession, path: str, types: Mapping[str, str], dialect: Dialect = PLAIN
-) -> str:
-    """The declared ``types`` in the order of the file's header; undeclared columns are text.
-
-    Spark binds a schema by position, so exports that order their columns differently, or have
-    more or fewer of them, need the schema arranged to match.
-    """
-    header = spark.read.options(**dialect.read_options()).csv(path).columns
-    return ddl({name: types.get(standard_name(name), "string") for name in header} or types)
+def read_header(spark: SparkSession, path: str, dialect: Dialect = PLAIN) -> list[str]:
+    """The column names of a file or folder; none if no file has arrived in the folder yet."""
+    try:
+        return spark.read.options(**dialect.read_options()).csv(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []
 
 
 def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:

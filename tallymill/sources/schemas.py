@@ -68,8 +68,11 @@ MEASURES = frozenset({"quantity", "unitprice", "sales", "cost", "target", "order
 
 
 def standard_name(name: str) -> str:
-    """An export's column name as the jobs spell it: ``State-Province`` is ``state_province``."""
-    return name.lower().replace("-", "_")
+    """An export's column name as the jobs spell it.
+
+    ``State-Province`` becomes ``state_province`` and ``Unit Price`` becomes ``unitprice``.
+    """
+    return name.lower().replace("-", "_").replace(" ", "")
 
 
 def ddl(types: Mapping[str, str]) -> str:

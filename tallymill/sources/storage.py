@@ -21,6 +21,12 @@ def resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so that it means the same everywhere."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names an existing file, as opposed to a folder or nothing."""
     file_system, hadoop_path = resolve(spark, path)

@@ -12,13 +12,12 @@ Every job, report and model takes a ``source`` and asks it for tables by name:
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources import storage
-from tallymill.sources.delimited import Dialect, read_delimited, schema_from_header
+from tallymill.sources.delimited import Dialect, read_delimited, read_header
 from tallymill.sources.landed import read_landed_lines
 from tallymill.sources.schemas import SCHEMAS, ddl, standard_name
 
@@ -80,7 +79,9 @@ class ParquetTables(Tables):
 class DelimitedTables(Tables):
     """A folder with one delimited file or folder per table.
 
-    Columns bind by header name and take their declared types, unless ``infer_types`` is set.
+    Columns bind by header name and take their declared types, unless ``infer_types`` is set. A
+    file whose header has tabs and no ``separator`` is read as tab-separated.
+
     Tables of names and addresses may have line breaks inside values. ``multiline`` allows them in
     the transaction tables too, which should then come as many files.
     """
@@ -100,30 +101,29 @@ class DelimitedTables(Tables):
         self.multiline = multiline
 
     def layout(self, name: str) -> FileLayout:
-        options = self._dialect(name).read_options()
-        return FileLayout(self.path(name), "csv", self._schema(name), options)
+        schema, dialect = self._describe(name)
+        return FileLayout(self.path(name), "csv", schema, dialect.read_options())
 
     def path(self, name: str) -> str:
         """The file or folder that holds a table. Tab-separated exports are named ``.csv`` too."""
         return storage.child(self.root, f"{name}.csv")
 
     def _open(self, name: str) -> DataFrame:
-        return read_delimited(self.spark, self.path(name), self._schema(name), self._dialect(name))
-
-    def _dialect(self, name: str) -> Dialect:
-        return Dialect(self.separator, self.multiline or name not in _SINGLE_LINE_TABLES)
-
-    def _schema(self, name: str) -> str:
-        path, dialect, types = self.path(name), self._dialect(name), SCHEMAS[name]
-        try:
-            if self.infer_types:
-                return read_delimited(self.spark, path, dialect=dialect).schema.toDDL()
-            return schema_from_header(self.spark, path, types, dialect)
-        except AnalysisException as error:
-            # A folder in which no file has arrived yet has no header to follow.
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return ddl(types)
+        return read_delimited(self.spark, self.path(name), *self._describe(name))
+
+    def _describe(self, name: str) -> tuple[str, Dialect]:
+        """The table's schema, in the order of its header since Spark binds by position."""
+        path, declared = self.path(name), SCHEMAS.get(name, {})
+        dialect = Dialect(self.separator, self.multiline or name not in _SINGLE_LINE_TABLES)
+        header = read_header(self.spark, path, dialect)
+        if len(header) == 1 and "\t" in header[0]:
+            dialect = replace(dialect, separator="\t")
+            header = read_header(self.spark, path, dialect)
+        if not header:
+            return ddl(declared), dialect
+        if self.infer_types:
+            return read_delimited(self.spark, path, dialect=dialect).schema.toDDL(), dialect
+        return ddl({each: declared.get(standard_name(each), "string") for each in header}), dialect
 
 
 class CatalogTables(Tables):

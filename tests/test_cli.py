@@ -29,6 +29,11 @@ def test_missing_inputs_end_with_a_message_and_a_failing_status(tmp_path, lake,
     assert "fact_sales cannot be read" in caplog.text
 
 
+def test_a_mistake_in_sql_ends_with_a_message_and_a_failing_status(caplog):
+    assert main(["sql", "SELECT * FROM nowhere"]) == 1
+    assert "`nowhere` cannot be found" in caplog.text
+
+
 def test_a_report_takes_its_settings_as_options(tables, lake):
     source = tables(targets_csv=[(1, 10, "2025-01-01"), (1, 10, "2025-02-01")])
     report = ["target_miss_streaks", "--min-months", "2"]

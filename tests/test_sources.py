@@ -1,6 +1,7 @@
 """Reading inputs and writing outputs. All names and files here are made up for the tests."""
 
 import csv
+import os
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -68,16 +69,17 @@ def test_declared_types_bind_by_header_name(spark, tmp_path):
     assert rows_of(inferred) == [(1.5, 7, date(2025, 1, 31), 42)]
 
 
-def test_hyphenated_headers_get_standard_names(spark, tmp_path):
-    (tmp_path / "reseller_csv.csv").write_text('ResellerKey,State-Province\n1,"two\nlines"\n')
+def test_spaced_and_hyphenated_headers_get_standard_names(spark, tmp_path):
+    (tmp_path / "reseller_csv.csv").write_text('Reseller Key,State-Province\n1,"two\nlines"\n')
     resellers = open_tables(spark, f"csv:{tmp_path}")["reseller_csv"]
     assert resellers.first().asDict() == {"resellerkey": 1, "state_province": "two\nlines"}
 
 
-def test_tab_separated_export_with_windows_line_ends(spark, tmp_path):
+@pytest.mark.parametrize("kind", ["tsv", "csv"])
+def test_tab_separated_export_with_windows_line_ends(spark, tmp_path, kind):
     text = "\ufeffEmployeeKey\tSalesperson\tTitle\r\n1\tZoë Vélu\tLead, North\r\n2\tBo Ek\tAgent"
     (tmp_path / "salesperson_csv.csv").write_bytes(text.encode())
-    staff = open_tables(spark, f"tsv:{tmp_path}")["salesperson_csv"]
+    staff = open_tables(spark, f"{kind}:{tmp_path}")["salesperson_csv"]
     assert rows_of(staff) == [(1, "Zoë Vélu", "Lead, North"), (2, "Bo Ek", "Agent")]
 
 
@@ -102,7 +104,8 @@ def test_a_file_that_does_not_fit_fails_the_read(spark, tmp_path, second_file):
 def test_files_are_registered_in_the_catalog_and_survive_its_cleanup(spark, tmp_path):
     file = tmp_path / "targets_csv.csv"
     file.write_text("EmployeeKey,Target\n1,100\n")
-    with catalogued(open_tables(spark, f"csv:{tmp_path}"), ["targets_csv"]) as registered:
+    relative = open_tables(spark, f"csv:{os.path.relpath(tmp_path)}")
+    with catalogued(relative, ["targets_csv"]) as registered:
         by_name = open_tables(spark, f"catalog:{registered.database}")
         assert rows_of(by_name["targets_csv"]) == [(1, 100)]
     assert not spark.catalog.databaseExists(registered.database)
