@@ -65,10 +65,13 @@ def fan_out(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Leave out the rows whose key is not among the ``wanted``, if that needs no shuffle.
 
-    This only saves a later step some work. When the wanted keys are too many, all rows stay.
+    This only saves a later step some work. If the wanted keys are too many, or the rows so few
+    that there is little to save, all rows stay.
     """
-    keys = wanted.select(key).distinct()
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+    keys = wanted.select(key)
+    if estimated_bytes(keys) < estimated_bytes(rows) and fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return rows
 
 
 def star_join(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, Keys]]) -> DataFrame:

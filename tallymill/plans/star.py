@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import profit
 from tallymill.operators.joins import narrowed, star_join
 from tallymill.operators.ranking import first_per_group
-from tallymill.operators.sizing import estimated_bytes, spread
+from tallymill.operators.sizing import spread
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.tables import Tables, open_tables
 
@@ -89,11 +89,9 @@ def dimensions_for(lines: DataFrame, tables: Tables) -> Tables:
     """
 
     def needed(dimension: Dimension) -> DataFrame:
-        table = tables[dimension.table]
-        if estimated_bytes(table) <= estimated_bytes(lines):
-            return table
-        used = lines.select(F.col(dimension.key).alias("_key"))
-        return narrowed(table.withColumn("_key", dimension.fact_key()), used, "_key").drop("_key")
+        table = tables[dimension.table].withColumn("_key", dimension.fact_key())
+        used = lines.withColumn("_key", F.col(dimension.key))
+        return narrowed(table, used, "_key").drop("_key")
 
     return open_tables(tables.spark, {each.table: needed(each) for each in DIMENSIONS})
 
