@@ -8,7 +8,7 @@ from tallymill.functions.labels import first_match
 from tallymill.operators.columns import as_doubles
 from tallymill.operators.joins import lookup
 from tallymill.operators.ordered import exact_medians
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 

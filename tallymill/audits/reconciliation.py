@@ -9,9 +9,9 @@ from tallymill.jobs.gold import publish_summaries, store_enriched_sales, summary
 from tallymill.jobs.silver import ENRICHED_SALES_FOLDER
 from tallymill.operators.columns import as_doubles, stack
 from tallymill.plans.summaries import SUMMARY_GROUPS
+from tallymill.scratch import materialize
 from tallymill.sources.lake import Lake
 from tallymill.sources.schemas import TOTAL
-from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 

@@ -14,9 +14,9 @@ from tallymill.commands import COMMANDS, Command
 from tallymill.jobs.job import InputError
 from tallymill.jobs.layered import run_layers
 from tallymill.jobs.refresh import JOB_NAMES, RefreshError, run_jobs
+from tallymill.scratch import scratch_space
 from tallymill.session import start_session
 from tallymill.sources.lake import IncompleteDatasetError, Lake
-from tallymill.sources.scratch import scratch_space
 from tallymill.sources.tables import Tables, open_tables
 from tallymill.sources.views import open_input, run_sql
 from tallymill.streaming.arrivals import Pace

@@ -11,8 +11,8 @@ from tallymill.plans import feeds
 from tallymill.plans.feeds import LOCATION, Feed
 from tallymill.plans.orders import ORDER_COLUMNS, clean_orders
 from tallymill.plans.summaries import product_summary
+from tallymill.scratch import materialize
 from tallymill.sources.lake import Lake, Published
-from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 log = logging.getLogger(__name__)

@@ -8,9 +8,9 @@ from tallymill.functions.dates import month_label, month_start
 from tallymill.functions.money import sum_or_zero
 from tallymill.operators.columns import as_doubles, stack
 from tallymill.operators.ranking import first_per_group
+from tallymill.scratch import materialize
 from tallymill.sources.lake import Lake
 from tallymill.sources.schemas import TOTAL
-from tallymill.sources.scratch import materialize
 from tallymill.sources.state import VersionedTable
 from tallymill.sources.tables import Source, open_tables
 

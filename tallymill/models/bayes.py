@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 
 # The model chooses among this many of the most frequent labels. The rest are stray spellings.
 MAX_LABELS = 32

@@ -12,7 +12,7 @@ from tallymill.functions.money import log_amount
 from tallymill.functions.vocabulary import standard_country
 from tallymill.operators.joins import star_join
 from tallymill.plans.orders import current_orders
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 CANCELLED = "Cancelled"

@@ -10,7 +10,7 @@ from tallymill.functions.text import ascii_lower, trimmed, words
 from tallymill.functions.vocabulary import UNKNOWN_CATEGORY
 from tallymill.models.bayes import NaiveBayes
 from tallymill.operators.joins import lookup, star_join
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 # The features of an order, and how many typical orders each value's own are topped up with.

@@ -11,7 +11,7 @@ from tallymill.functions.labels import first_match
 from tallymill.functions.money import ratio
 from tallymill.operators.columns import as_doubles
 from tallymill.operators.joins import lookup
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 # What a cost can be proportional to, from the best predictor to the worst.

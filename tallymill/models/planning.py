@@ -14,7 +14,7 @@ from tallymill.models.seasons import SalesCurve, month_offset
 from tallymill.operators.columns import as_doubles, stack
 from tallymill.operators.joins import lookup
 from tallymill.plans.employees import monthly_totals
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, Tables, open_tables
 
 # The peers' typical level counts as much as this many months of an employee's own history.

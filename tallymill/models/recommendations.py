@@ -16,7 +16,7 @@ from tallymill.operators.columns import stack
 from tallymill.operators.joins import lookup
 from tallymill.operators.ordered import running_totals
 from tallymill.operators.ranking import top_per_group
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 # The size of the model: staples per reseller, and the products that each staple points to.

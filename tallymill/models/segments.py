@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import present
 from tallymill.functions.dates import EARLY_PLACEHOLDER
 from tallymill.functions.money import finite
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 # A spread this small is floating-point noise in a value that is the same for everyone.

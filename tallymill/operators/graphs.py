@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import sum_or_zero
 from tallymill.operators.columns import stack
 from tallymill.operators.joins import lookup, star_join
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 
 # Paths are joined to paths only while that makes at most this many rows per known path.
 _MAX_JOIN_GROWTH = 4

@@ -24,7 +24,7 @@ from tallymill.functions.columns import present
 from tallymill.operators.columns import stack
 from tallymill.operators.joins import lookup, star_join
 from tallymill.operators.ranking import top_per_group
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 
 NARROW_WIDTH = 256
 

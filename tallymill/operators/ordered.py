@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import ColumnOrName
 from tallymill.functions.money import or_zero
 from tallymill.operators.joins import lookup
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 
 _SLICE = "_slice"
 

@@ -13,7 +13,7 @@ from tallymill.operators.columns import as_doubles
 from tallymill.operators.graphs import roll_up
 from tallymill.operators.ordered import ranks_descending
 from tallymill.plans.employees import against_target, employee_names, monthly_totals, overall_totals
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.itemsets import Baskets
 from tallymill.operators.joins import star_join
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 

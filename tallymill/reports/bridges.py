@@ -15,7 +15,7 @@ from tallymill.functions.columns import present
 from tallymill.functions.dates import is_real_date
 from tallymill.functions.money import sum_or_zero
 from tallymill.operators.columns import as_doubles
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 _MEASURES = ("sales", "quantity")

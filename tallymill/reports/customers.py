@@ -8,7 +8,7 @@ from tallymill.functions.dates import is_real_date, month_number, month_start
 from tallymill.functions.money import finite, finite_sum, mean, ratio, round_half_up
 from tallymill.functions.vocabulary import HIGH_VALUE, LOW_VALUE, MEDIUM_VALUE, value_tier
 from tallymill.plans.orders import clean_orders, current_orders, status_intervals
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 

@@ -9,7 +9,7 @@ from tallymill.functions.money import finite
 from tallymill.operators import sketches
 from tallymill.plans.orders import clean_orders
 from tallymill.plans.star import DIMENSIONS
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}

@@ -16,7 +16,7 @@ from tallymill.functions.vocabulary import COUNTRY_SPELLINGS, standard_country
 from tallymill.operators.columns import stack
 from tallymill.operators.joins import lookup
 from tallymill.operators.spelling import one_edit_neighbours
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 # The standard country names, with the local names and further codes that resellers also write.

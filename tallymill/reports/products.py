@@ -10,7 +10,7 @@ from tallymill.operators.columns import as_doubles
 from tallymill.operators.ordered import running_totals
 from tallymill.operators.ranking import top_per_group
 from tallymill.plans.star import COPIES, weighted_lines, weighted_sum
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 # A product is of the first class whose percentage of all sales its predecessors have not reached.

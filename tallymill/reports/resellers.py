@@ -12,7 +12,7 @@ from tallymill.operators.graphs import connected_components
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import first_per_group
 from tallymill.operators.spelling import one_edit_neighbours
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
 

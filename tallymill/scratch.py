@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources import storage
+from tallymill import storage
 
 _handed_out: list[str] = []
 

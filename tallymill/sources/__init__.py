@@ -1 +1 @@
-"""Everything that touches storage: inputs, outputs, stored state and scratch space."""
+"""Reading inputs, publishing outputs, and keeping tables between runs."""

@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.sources import storage
-from tallymill.sources.scratch import scratch_folder
+from tallymill import storage
+from tallymill.scratch import scratch_folder
 from tallymill.sources.tables import CatalogTables, FileLayout, Tables
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.sources.storage import WHOLE_FOLDER_OPTIONS
+from tallymill.storage import WHOLE_FOLDER_OPTIONS
 
 # Spark reads a quoted empty field as null unless some other text is named as the null marker.
 _UNUSED_NULL_MARKER = "\x00null\x00"

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.sources import storage
+from tallymill import storage
+from tallymill.scratch import scratch_folder
 from tallymill.sources.delimited import LOSSLESS, read_delimited, write_delimited
-from tallymill.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 

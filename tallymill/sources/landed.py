@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill import storage
 from tallymill.operators.joins import lookup
-from tallymill.sources import storage
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 
 _BLOCK = ["file_name", "block_start"]
 

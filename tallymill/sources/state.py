@@ -13,8 +13,8 @@ from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallymill import storage
 from tallymill.operators.columns import conform
-from tallymill.sources import storage
 from tallymill.sources.delimited import LOSSLESS, read_delimited, write_delimited
 from tallymill.sources.schemas import ddl
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources import storage
+from tallymill import storage
 from tallymill.sources.delimited import Dialect, read_delimited, read_header
 from tallymill.sources.landed import read_landed_lines
 from tallymill.sources.schemas import SCHEMAS, ddl, standard_name

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallymill.sources import storage
+from tallymill import storage
 from tallymill.sources.lake import Lake
 from tallymill.sources.tables import Tables, with_standard_names
 

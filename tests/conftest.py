@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallymill.scratch import scratch_space
 from tallymill.session import start_session
 from tallymill.sources.lake import Lake
-from tallymill.sources.scratch import scratch_space
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 

@@ -11,9 +11,9 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from tallymill.scratch import materialize, scratch_space, shared_root
 from tallymill.sources.catalog import catalogued
 from tallymill.sources.lake import IncompleteDatasetError
-from tallymill.sources.scratch import materialize, scratch_space, shared_root
 from tallymill.sources.tables import open_tables, split_location
 from tallymill.sources.views import run_sql
 from tests.support import assert_same, frame, in_order, rows_of, settings
