@@ -24,7 +24,7 @@ def totals_by_territory_and_employee(spark: SparkSession, source: Source) -> Dat
 def products_by_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Lines, sales and profit per product key, largest sales first and missing sales last."""
     totals = _fact_totals(spark, source, ["productkey"], *sales_measures("sales", profit()))
-    return totals.orderBy(largest_first())
+    return totals.orderBy(largest_first(["productkey"]))
 
 
 def lines_by_day(spark: SparkSession, source: Source) -> DataFrame:

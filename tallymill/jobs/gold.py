@@ -26,8 +26,9 @@ def publish_summaries(lake: Lake, names: Iterable[str] = SUMMARY_GROUPS) -> list
     enriched = lake.read_parquet(ENRICHED_SALES_FOLDER)
 
     def publish(name: str) -> tuple[Published, Published]:
-        totals = summarize(enriched, SUMMARY_GROUPS[name])
-        return lake.write_both(totals, summary_folder(name), order=[largest_first()])
+        group = SUMMARY_GROUPS[name]
+        totals = summarize(enriched, group)
+        return lake.write_both(totals, summary_folder(name), order=largest_first(group))
 
     return [receipt for pair in side_by_side(lake.spark, publish, names) for receipt in pair]
 
@@ -61,4 +62,4 @@ def _trial_summary(spark: SparkSession, source: Source, name: str) -> DataFrame:
     lake = Lake(spark)
     store_enriched_sales(open_tables(spark, source), lake)
     parquet, _ = publish_summaries(lake, [name])
-    return as_doubles(parquet.read()).orderBy(largest_first())
+    return as_doubles(parquet.read()).orderBy(largest_first(SUMMARY_GROUPS[name]))

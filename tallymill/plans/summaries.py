@@ -38,9 +38,12 @@ def summarize(enriched: DataFrame, group: Sequence[str]) -> DataFrame:
     return enriched.groupBy(*group).agg(*sales_measures("Sales", "Profit"))
 
 
-def largest_first() -> Column:
-    """The order in which summaries are published."""
-    return F.desc_nulls_last("total_sales")
+def largest_first(group: Sequence[str]) -> list[Column]:
+    """The order in which summaries are published.
+
+    The group breaks ties, so reruns agree and a very common total is not sorted by a single task.
+    """
+    return [F.desc_nulls_last("total_sales"), *map(F.asc, group)]
 
 
 def subtotals(weighted: DataFrame, group: Sequence[ColumnOrName]) -> DataFrame:

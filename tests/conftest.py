@@ -13,7 +13,7 @@ from tests.support import settings, write_tables
 
 # Tuned for thousands of short queries, on which the JVM's optimising compiler is wasted.
 JVM_OPTIONS = (
-    "-Xms3g",
+    "-XX:InitialRAMPercentage=10",
     "-XX:+UseParallelGC",
     "-XX:MetaspaceSize=512m",
     "-XX:ReservedCodeCacheSize=512m",

@@ -65,7 +65,9 @@ def write_tables(folder: Path, **rows: Rows) -> str:
 def deliver(folder: Path, rows: pa.Table) -> None:
     """Let one more file arrive in a table's folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{uuid.uuid4().hex}.parquet")
+    hidden_until_complete = folder / ".arriving"
+    pq.write_table(rows, hidden_until_complete)
+    hidden_until_complete.rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def landed_file(feed: str, name: str, *lines: str) -> list[tuple]:

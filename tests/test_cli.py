@@ -1,9 +1,10 @@
-"""The command line, run inside the tests' Spark session."""
+"""The command line, run inside the tests' Spark session. The files are made up for the tests."""
 
 import pytest
 
 from tallymill.cli import build_parser, main
 from tallymill.commands import COMMANDS
+from tallymill.plans.feeds import ORDERS_FEED, SALES_FEED
 from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -24,6 +25,34 @@ def test_a_named_job_runs_from_csv_files(tmp_path, lake):
     assert cleaned == [("Unknown", "Germany", "High Value")]
 
 
+def test_layers_are_built_from_hand_written_exports(tmp_path, lake):
+    exports = {
+        "fact_sales": f"{','.join(SALES_FEED.columns)}\nSO1,2025-01-31,1,1,1,1,2,10.50,4\n",
+        "dim_product": "ProductKey,Product,Category\n1,Wok,Cookware\n",
+        "dim_region": 'SalesTerritoryKey,Region,Country\n0,"Export, Overseas",""\n',
+        "dim_reseller": "ResellerKey,Reseller\n",
+        "dim_salesperson": "EmployeeKey\tSalesperson\r\n1\tSeller One",
+    }
+    for name, text in exports.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    assert main(["layers", "--raw", str(tmp_path), "--output", lake.root]) == 0
+    totals = (1, 10.5, 6.5)
+    assert rows_of(lake.read_parquet("gold/sales_by_rep")) == [("Seller One", *totals)]
+    by_region = rows_of(lake.read_parquet("gold/sales_by_region"))
+    assert by_region == [("Export, Overseas", None, *totals)]
+
+
+def test_a_landing_area_is_loaded(tmp_path, lake):
+    folder = tmp_path / "landing" / "customer_orders"
+    folder.mkdir(parents=True)
+    lines = ["\ufeff" + ",".join(ORDERS_FEED.columns), "1,2,,5,,FR,", "cut short"]
+    (folder / "monday.csv").write_bytes("\r\n".join(lines).encode())
+    source = f"landed:{folder.parent}"
+    assert main(["landed_orders_to_silver", "--input", source, "--output", lake.root]) == 0
+    assert rows_of(lake.read_parquet("silver/landed_customer_orders"), "country") == [("France",)]
+    assert rows_of(lake.read_parquet("quarantine/landed_customer_orders"), "line_no") == [(3,)]
+
+
 def test_missing_inputs_end_with_a_message_and_a_failing_status(tmp_path, lake, caplog):
     assert main(["run", "--input", str(tmp_path), "--output", lake.root]) == 1
     assert "fact_sales cannot be read" in caplog.text

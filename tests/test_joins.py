@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup, narrowed, salted_join
-from tallymill.operators.sizing import fits_broadcast, measured_bytes
+from tallymill.operators.sizing import fits_broadcast, measured_bytes, spread
 from tests.support import assert_same, frame, plan_of, rows_of, settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -77,3 +77,8 @@ def test_nothing_fits_when_broadcasts_are_off(spark, no_broadcasts):
 def test_long_values_count_towards_the_size(spark):
     table = spark.range(3).selectExpr("repeat('é', 5000) AS name", "sequence(1, 1000) AS numbers")
     assert measured_bytes(table) > 3 * (10_000 + 4000)
+
+
+def test_tiny_and_large_tables_are_not_spread(spark):
+    for table in (spark.range(10), spark.range(10**11)):
+        assert spread(table) is table

@@ -1,8 +1,11 @@
 """Streams end up where a batch computation would, whatever the batches and stops on the way."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -104,3 +107,24 @@ def test_a_file_that_keeps_an_old_modification_time_is_not_missed(spark, lake, i
     (restored,) = set(folder.iterdir()) - known
     os.utime(restored, (1_000_000, 1_000_000))
     assert rows_of(sales.update_product_summary(spark, inbox, lake.root), "total_sales") == [(3,)]
+
+
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, lake, inbox):
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not Path(lake.path(f"checkpoints/product_totals/commits/{number}")).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    arrive(inbox, "sales_csv", [{"sales": 1}])
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(interval="200 milliseconds")
+        running = pool.submit(sales.update_product_summary, spark, inbox, lake.root, pace)
+        try:
+            wait_for_batch(0)
+            arrive(inbox, "sales_csv", [{"sales": 2}])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "total_sales") == [(3,)]
