@@ -1,6 +1,6 @@
 """Audits of the keys that tie sales lines to their dimensions.
 
-Each reduces the fact to one row per key before it joins, so a dominant key is a single row there.
+Each reduces the fact to one row per key before any shuffle join, so no key can dominate there.
 """
 
 from collections.abc import Sequence

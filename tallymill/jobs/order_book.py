@@ -45,7 +45,9 @@ class OrderBook:
 
     def __init__(self, lake: Lake, folder: str = "silver/current_customer_orders"):
         self.lake = lake
-        self.table = VersionedTable(lake.spark, lake.path(folder), _STORED_TYPES, order_bucket())
+        self.table = VersionedTable(
+            lake.spark, lake.path(folder), _STORED_TYPES, order_bucket(), files_per_part=16
+        )
 
     def load(self, batch: DataFrame) -> None:
         """Quarantine the batch's rows that have no order id and merge the others."""

@@ -6,7 +6,6 @@ every value survive a round trip and let other tools read the files.
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -59,16 +58,6 @@ def read_delimited(
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def read_header(spark: SparkSession, path: str, dialect: Dialect = PLAIN) -> list[str]:
-    """The column names of a file or folder; none if no file has arrived in the folder yet."""
-    try:
-        return spark.read.options(**dialect.read_options()).csv(path).columns
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return []
-
-
 def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Replace the folder ``path`` with part files that each have a header."""
     rows.write.options(timestampNTZFormat=_MICROSECOND_TIMESTAMP, **WHOLE_FOLDER_OPTIONS).csv(

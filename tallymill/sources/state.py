@@ -12,6 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill import storage
 from tallymill.operators.columns import conform
@@ -20,6 +21,7 @@ from tallymill.sources.schemas import ddl
 
 _VERSION = "version"
 _PART = "part"
+_FILE = "_file"
 _WHOLE = ""
 
 
@@ -27,16 +29,23 @@ class CommittedTable(ABC):
     """A Parquet table made of numbered commits, for one writer at a time.
 
     ``types`` are the stored columns. ``part`` computes a row's part from them: a number or a short
-    label, never null, with at most some thousands of values.
+    label, never null, with at most some thousands of values. Where parts are large and few,
+    ``files_per_part`` lets that many tasks write each, whatever its size.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, types: Mapping[str, str], part: Column | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        types: Mapping[str, str],
+        part: Column | None = None,
+        files_per_part: int = 1,
     ):
         self.spark = spark
         self.root = root
         self.types = dict(types)
         self._part = part
+        self._files_per_part = files_per_part
         self._commits: dict[int, dict[str, str]] = {}
 
     def versions(self) -> list[int]:
@@ -102,8 +111,9 @@ class CommittedTable(ABC):
         writer = rows.write
         if self._part is not None:
             # Rebalancing gathers each part into few files but still splits a very large one.
-            gathered = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
-            writer = gathered.write.partitionBy(_PART)
+            file = F.pmod(F.xxhash64(*rows.columns), self._files_per_part)
+            placed = rows.withColumns({_PART: self._part, _FILE: file})
+            writer = placed.hint("rebalance", _PART, _FILE).drop(_FILE).write.partitionBy(_PART)
         writer.options(**storage.WHOLE_FOLDER_OPTIONS).parquet(folder, mode="overwrite")
 
 

@@ -11,13 +11,14 @@ Every job, report and model takes a ``source`` and asks it for tables by name:
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import storage
-from tallymill.sources.delimited import Dialect, read_delimited, read_header
+from tallymill.sources.delimited import Dialect, read_delimited
 from tallymill.sources.landed import read_landed_lines
 from tallymill.sources.schemas import SCHEMAS, ddl, standard_name
 
@@ -67,7 +68,11 @@ class ParquetTables(Tables):
         self.root = root
 
     def layout(self, name: str) -> FileLayout:
-        return FileLayout(self._path(name), "parquet", ddl(SCHEMAS[name]))
+        # Declaring a column that the files lack would read as nulls instead of failing.
+        declared = SCHEMAS[name]
+        stored = _columns(lambda: self[name]) or declared
+        types = {column: kind for column, kind in declared.items() if column in stored}
+        return FileLayout(self._path(name), "parquet", ddl(types))
 
     def _open(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name))
@@ -102,7 +107,8 @@ class DelimitedTables(Tables):
 
     def layout(self, name: str) -> FileLayout:
         schema, dialect = self._describe(name)
-        return FileLayout(self.path(name), "csv", schema, dialect.read_options())
+        options = dialect.read_options()
+        return FileLayout(self.path(name), "csv", schema or ddl(SCHEMAS[name]), options)
 
     def path(self, name: str) -> str:
         """The file or folder that holds a table. Tab-separated exports are named ``.csv`` too."""
@@ -111,16 +117,20 @@ class DelimitedTables(Tables):
     def _open(self, name: str) -> DataFrame:
         return read_delimited(self.spark, self.path(name), *self._describe(name))
 
-    def _describe(self, name: str) -> tuple[str, Dialect]:
-        """The table's schema, in the order of its header since Spark binds by position."""
+    def _header(self, name: str, dialect: Dialect) -> list[str]:
+        reader = self.spark.read.options(**dialect.read_options())
+        return _columns(lambda: reader.csv(self.path(name)))
+
+    def _describe(self, name: str) -> tuple[str | None, Dialect]:
+        """The table's schema, if it has a header: in that order, since Spark binds by position."""
         path, declared = self.path(name), SCHEMAS.get(name, {})
         dialect = Dialect(self.separator, self.multiline or name not in _SINGLE_LINE_TABLES)
-        header = read_header(self.spark, path, dialect)
+        header = self._header(name, dialect)
         if len(header) == 1 and "\t" in header[0]:
             dialect = replace(dialect, separator="\t")
-            header = read_header(self.spark, path, dialect)
+            header = self._header(name, dialect)
         if not header:
-            return ddl(declared), dialect
+            return None, dialect
         if self.infer_types:
             return read_delimited(self.spark, path, dialect=dialect).schema.toDDL(), dialect
         return ddl({each: declared.get(standard_name(each), "string") for each in header}), dialect
@@ -195,3 +205,13 @@ def with_standard_names(rows: DataFrame) -> DataFrame:
     """The rows with their columns named as the jobs spell them."""
     names = [standard_name(name) for name in rows.columns]
     return rows if names == rows.columns else rows.toDF(*names)
+
+
+def _columns(open_table: Callable[[], DataFrame]) -> list[str]:
+    """A table's column names; none if no file has arrived in its folder yet."""
+    try:
+        return open_table().columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []

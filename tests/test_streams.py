@@ -8,7 +8,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.state import CommittedTable
@@ -98,6 +98,13 @@ def test_csv_files_are_streamed_into_a_folder_that_starts_empty(spark, lake, inb
     assert rows_of(summary) == [(7, 30, 2, 2, 15)]
 
 
+def test_files_that_lack_a_needed_column_are_not_read_as_nulls(spark, lake, inbox):
+    rows = arrow_table(SCHEMAS["sales_csv"], [{"productkey": 7}])
+    deliver(inbox / "sales_csv.parquet", rows.drop_columns("unitprice"))
+    with pytest.raises(AnalysisException, match="unitprice"):
+        sales.update_product_summary(spark, inbox, lake.root)
+
+
 def test_a_file_that_keeps_an_old_modification_time_is_not_missed(spark, lake, inbox):
     folder = inbox / "sales_csv.parquet"
     arrive(inbox, "sales_csv", [{"sales": 1}])
