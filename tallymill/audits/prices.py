@@ -17,15 +17,14 @@ def unit_price_outliers(spark: SparkSession, source: Source, factor: int = 3) ->
 
     Products whose median is not positive have no meaningful scale and are passed over.
     """
-    priced = open_tables(spark, source)["sales_csv"].where(present("productkey", "unitprice"))
+    own = ("salesordernumber", "productkey", "orderdate", "unitprice")
+    lines = open_tables(spark, source)["sales_csv"].select(*own)
+    priced = lines.where(present("productkey", "unitprice"))
     medians = materialize(exact_medians(priced, "productkey", "unitprice").where("median > 0"))
     price, median = F.col("unitprice"), F.col("median")
     directions = [(price > median * factor, "high"), (price * factor < median, "low")]
     outliers = lookup(priced, medians, "productkey", "inner").select(
-        "salesordernumber",
-        "productkey",
-        "orderdate",
-        price,
+        *own,
         median.alias("median_price"),
         F.col("value_count").alias("priced_lines"),
         first_match(directions, None).alias("direction"),

@@ -16,18 +16,20 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType
 
 from tallymill.functions.columns import present
 from tallymill.operators.sizing import estimated_bytes, fits_broadcast
 
 # A key with fewer rows than this is no burden to one task.
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 5_000
 # How many rows of a key of that size the sample of keys should hold.
-_SIGHTINGS = 200
+_SIGHTINGS = 50
 # An input too small to hold a hot key at this many bytes per row is not even sampled.
 _MIN_ROW_BYTES = 4
 # Salts reach tasks by hashing, so several per task make for a more even load.
 _SALTS_PER_TASK = 4
+_STABLE_TYPES = (IntegralType, DecimalType, StringType, DateType)
 
 _LOT = "_lot"
 _SALT = "_salt"
@@ -85,8 +87,8 @@ def star_join(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, Keys]]) ->
     joined = fact
     if large:
         # Lots are drawn once, or each shuffle would lump together what the one before had dealt.
-        all_keys = (key for _, keys in large for key in keys)
-        joined = fact.withColumn(_LOT, F.hash(F.spark_partition_id(), *all_keys))
+        all_keys = sorted({key for _, keys in large + small for key in keys})
+        joined = fact.withColumn(_LOT, _lot(fact.select(all_keys)))
     for table, keys in large:
         joined = salted_join(joined, table, keys, keys_like=fact, lot=F.col(_LOT))
     for table, keys in small:
@@ -105,9 +107,7 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join in which no task receives all rows of a hot key, null included.
 
-    Such rows are dealt out by their ``lot``, by default the number of their input partition. That
-    separates even identical rows, and unlike a random number it comes out the same when a task is
-    run again after the loss of an executor.
+    Such rows are dealt out by lot. ``lot`` names one that ``rows`` already carry.
     """
     keys = _listed(on)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -120,9 +120,9 @@ def salted_join(
     if not hot_left and not hot_right:
         return rows.join(table, keys, how)
 
-    partition, count = F.spark_partition_id(), tasks * _SALTS_PER_TASK
-    left_salts = _salts(key, partition if lot is None else lot, hot_left, hot_right, count)
-    right_salts = _salts(key, partition, hot_right, hot_left, count)
+    count = tasks * _SALTS_PER_TASK
+    left_salts = _salts(key, _lot(rows) if lot is None else lot, hot_left, hot_right, count)
+    right_salts = _salts(key, _lot(table), hot_right, hot_left, count)
     right = table.withColumn(_SALT, right_salts).withColumn(_MATCHED, F.lit(True))
     joined = rows.withColumn(_SALT, left_salts).join(right, [*keys, _SALT], how)
     if hot_right:
@@ -135,6 +135,17 @@ def _listed(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else on
 
 
+def _lot(rows: DataFrame) -> Column:
+    """A number that scatters rows by their content, and identical ones by their input partition.
+
+    Unlike a random number, it comes out the same when a task is run again after the loss of an
+    executor. Floating-point and nested values are left out, since a rerun may compute them in
+    another order.
+    """
+    stable = (field.name for field in rows.schema if isinstance(field.dataType, _STABLE_TYPES))
+    return F.hash(F.spark_partition_id(), *stable)
+
+
 def _fingerprint(rows: DataFrame, table: DataFrame, keys: list[str]) -> Column:
     """One number per key, equal on both sides even where their key types differ."""
     common = rows.select(keys).union(table.select(keys)).schema

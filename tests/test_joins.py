@@ -45,10 +45,10 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, no_broadcasts, hot):
         assert largest_share(lookup(rows, table, "key")) < 0.35
 
 
-def test_a_hot_key_of_the_table_is_spread(spark, no_broadcasts):
-    rows, table = keyed(spark, 1000, "id", "a"), keyed(spark, 300_000, "7", "b")
+def test_a_hot_key_in_one_partition_of_the_table_is_spread(spark, no_broadcasts):
+    rows, table = keyed(spark, 1000, "id", "a"), keyed(spark, 300_000, "7", "b").coalesce(1)
     with settings(spark, UNCOALESCED):
-        assert largest_share(lookup(rows, table, "key")) < 0.5
+        assert largest_share(lookup(rows, table, "key")) < 0.3
 
 
 def test_only_tables_that_pass_the_size_check_are_broadcast(spark):
