@@ -22,7 +22,7 @@ JVM_OPTIONS = (
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = start_session(
         "tallymill-tests",
         {
@@ -30,6 +30,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
