@@ -40,7 +40,10 @@ def customer_behavior_clusters(
         return customers.withColumn("cluster_id", F.lit(0))
     coordinates = [F.ln("order_count"), F.ln("mean_amount"), F.col("recency_days")]
     points = customers.withColumn("point", _standardized(customers, coordinates))
-    kmeans = KMeans(k=clusters, featuresCol="point", predictionCol="cluster_id", tol=0.02, seed=1)
+    # The default solver fails when there are too few customers to give every cluster a centre.
+    kmeans = KMeans(
+        k=clusters, featuresCol="point", predictionCol="cluster_id", tol=0.02, seed=1, solver="row"
+    )
     return kmeans.fit(points).transform(points).drop("point")
 
 

@@ -31,7 +31,7 @@ def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
     continued = F.expr("previous_quantity > 0 AND current_quantity > 0")
     valued = F.expr("double(previous_sales) * (current_quantity / previous_quantity - 1)")
     # In whole cents, the effects add up exactly and in any order.
-    volume = F.floor(valued * 100 + 0.5) * Decimal("0.01")
+    volume = F.rint(valued * 100).cast("decimal(30,0)") * Decimal("0.01")
     effects = {
         "volume_effect": F.when(continued, volume),
         "price_effect": F.when(continued, change - volume),

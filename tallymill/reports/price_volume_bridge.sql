@@ -13,7 +13,7 @@ paired AS (
            sum(quantity) FILTER (y = order_year) AS later_units,
            CASE WHEN earlier_units > 0 AND later_units > 0
                 THEN earlier::DOUBLE * (later_units / earlier_units - 1) END AS valued,
-           floor(valued * 100 + 0.5)::DECIMAL(30, 0) * 0.01 AS volume
+           round_even(valued * 100, 0)::DECIMAL(30, 0) * 0.01 AS volume
     FROM compared JOIN lines ON y IN (order_year - 1, order_year)
     GROUP BY order_year, productkey
 )

@@ -235,3 +235,10 @@ def test_customers_who_are_all_alike_share_one_cluster(spark, tables):
     orders += [orders[0], (9, 9, None, "nan", None, None, "2025-12-30")]
     clusters = customer_behavior_clusters(spark, tables(customer_orders=orders))
     assert rows_of(clusters) == [(n, 1, 0.1, 2, 0) for n in range(7)]
+
+
+@pytest.mark.parametrize("customers", [1, 2])
+def test_fewer_customers_than_clusters_each_get_their_own(spark, tables, customers):
+    orders = [(n, n, None, 10 + n, None, None, "2025-12-30") for n in range(customers)]
+    clusters = customer_behavior_clusters(spark, tables(customer_orders=orders))
+    assert len(set(rows_of(clusters, "cluster_id"))) == customers
