@@ -77,6 +77,8 @@ def landed_file(feed: str, name: str, *lines: str) -> list[tuple]:
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of each input table."""
     connection = duckdb.connect()
+    # Parquet statistics leave NaN out, so DuckDB would conclude from them that none is large.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for name in ALL_SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return connection
