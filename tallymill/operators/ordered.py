@@ -8,7 +8,7 @@ of a slice can continue in another, so that table has at most two rows per slice
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName
@@ -16,6 +16,9 @@ from tallymill.functions.money import or_zero
 from tallymill.operators.joins import lookup
 from tallymill.scratch import materialize
 
+# A group of up to this many rows is no burden to the task that sorts it.
+WINDOW_ROWS = 10_000
+
 _SLICE = "_slice"
 
 
@@ -90,6 +93,53 @@ def running_totals(
     return cut.attach(cut.rows, carried).select(*rows.columns, *totals)
 
 
+def with_neighbours(
+    rows: DataFrame,
+    group: str,
+    order: Sequence[ColumnOrName],
+    value: str,
+    slices: int | None = None,
+    window_rows: int = WINDOW_ROWS,
+) -> DataFrame:
+    """Add ``position`` from 1 within the group, ``previous_<value>`` and ``next_<value>``.
+
+    ``value`` must not be null, so a null neighbour marks the group's end. The rows are sliced only
+    if some group has more than ``window_rows``; otherwise one plain window does.
+    """
+
+    def described(frame: DataFrame, window: WindowSpec, *carried: Column) -> DataFrame:
+        rows_before, value_before, value_after = carried
+        return frame.select(
+            *rows.columns,
+            (F.row_number().over(window) + rows_before).cast("long").alias("position"),
+            F.coalesce(F.lag(value).over(window), value_before).alias(f"previous_{value}"),
+            F.coalesce(F.lead(value).over(window), value_after).alias(f"next_{value}"),
+        )
+
+    if rows.groupBy(group).count().where(F.col("count") > window_rows).isEmpty():
+        whole_group = Window.partitionBy(group).orderBy(*order)
+        return described(rows, whole_group, F.lit(0), F.lit(None), F.lit(None))
+    cut = _Slices(rows, group, order, slices)
+    carried = (
+        cut.border_rows()
+        .withColumn("_place", F.row_number().over(cut.within))
+        .groupBy(*cut.keys)
+        .agg(
+            F.count("*").alias("_rows"),
+            F.min_by(value, "_place").alias("_first"),
+            F.max_by(value, "_place").alias("_last"),
+        )
+        .select(
+            *cut.keys,
+            F.sum("_rows").over(cut.earlier).alias("_rows_before"),
+            F.lag("_last").over(cut.across).alias("_before"),
+            F.lead("_first").over(cut.across).alias("_after"),
+        )
+    )
+    beyond = or_zero("_rows_before"), F.col("_before"), F.col("_after")
+    return described(cut.attach(cut.rows, carried), cut.within, *beyond)
+
+
 def ranks_descending(
     rows: DataFrame, group: str, value: str, rank: str, slices: int | None = None
 ) -> DataFrame:
