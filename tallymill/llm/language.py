@@ -1,12 +1,14 @@
 """Language identification by compression.
 
 Each language is represented by a sample of its text, used as a raw-content Zstandard dictionary.
-A text belongs to the language whose dictionary makes it smallest.
+A text belongs to the language whose dictionary makes it smallest. A short text with no clear winner
+gets a second, closer look, because its few whole words may be in no dictionary.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -24,7 +26,12 @@ MAX_MODEL_CHARS = 32 << 20
 EXCERPT_CHARS = 256
 # A long text would soon serve as its own dictionary, so it is compressed block by block.
 _BLOCK_BYTES = 2048
-_LEVEL = 5
+# Zstandard stores a tiny block raw, whatever it matches, unless this lead-in makes it worth coding.
+_LEAD_IN = bytes(32)
+# The level, and how often each byte is written. Doubling lets matches of two or three letters pay.
+_QUICK, _CLOSE = (5, 1), (16, 2)
+_CLEAR_MARGIN = 0.1
+_SHORT_BYTES = 512
 
 # Digits and signs of ASCII say little about a language, and neither does the kind of white space.
 _SIGNS = bytes(code for code in range(128) if not (chr(code).isalpha() or chr(code).isspace()))
@@ -94,20 +101,18 @@ def _classified(
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 
     def classify(portions: Iterator[pa.Array]) -> Iterator[list[tuple]]:
-        coders = {language: _coder(content) for language, content in shared.value.items()}
-        unaided = _coder(b"")
+        quick, close = _Contest(shared.value, *_QUICK), _Contest(shared.value, *_CLOSE)
 
         def verdict(letters: bytes) -> tuple:
-            sizes = sorted((_size(coder, letters), language) for language, coder in coders.items())
-            best, language = sizes[0]
-            second = min([_size(unaided, letters), *(size for size, _ in sizes[1:2])])
-            margin = max(1 - best / second, 0.0)
+            language, margin = quick.winner(letters)
+            if margin < _CLEAR_MARGIN and len(letters) <= _SHORT_BYTES:
+                language, margin = close.winner(letters)
             return language, margin, margin < min_margin
 
         for texts in portions:
             has_letter = pc.match_substring_regex(texts, r"\p{L}").to_pylist()
             yield [
-                (verdict(letters) if readable and coders else (UNDETERMINED, 0.0, True),)
+                (verdict(letters) if readable and shared.value else (UNDETERMINED, 0.0, True),)
                 for letters, readable in zip(_normalised(texts), has_letter)
             ]
 
@@ -120,13 +125,37 @@ def _normalised(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
         yield b" " + each.translate(_SPACES, _SIGNS) + b" "
 
 
-def _coder(content: bytes) -> zstandard.ZstdCompressor:
-    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(
-        _LEVEL, dictionary if content else None, write_content_size=False, write_dict_id=False
-    )
-
-
-def _size(coder: zstandard.ZstdCompressor, data: bytes) -> int:
-    starts = range(0, len(data), _BLOCK_BYTES)
-    return sum(len(coder.compress(data[start : start + _BLOCK_BYTES])) for start in starts)
+class _Contest:
+    """One compressor per language, and one without a dictionary."""
+
+    def __init__(self, dictionaries: Dictionaries, level: int, stretch: int):
+        self._level, self._stretch = level, stretch
+        self._coders = {name: self._coder(content) for name, content in dictionaries.items()}
+        self._unaided = self._coder(b"")
+
+    def winner(self, letters: bytes) -> tuple[str, float]:
+        """The language that compresses best, and the share of the runner-up's size it saves."""
+        data = self._stretched(letters)
+        blocks = [_LEAD_IN + data[at : at + _BLOCK_BYTES] for at in range(0, len(data), _BLOCK_BYTES)]
+
+        def size(coder: zstandard.ZstdCompressor) -> int:
+            return sum(len(coder.compress(block)) for block in blocks)
+
+        (best, language), *others = sorted((size(x), name) for name, x in self._coders.items())
+        second, _ = min([*others, (size(self._unaided), UNDETERMINED)])
+        return language, max(1 - best / second, 0.0)
+
+    def _stretched(self, data: bytes) -> bytes:
+        return data if self._stretch == 1 else np.frombuffer(data, "u1").repeat(self._stretch).tobytes()
+
+    def _coder(self, content: bytes) -> zstandard.ZstdCompressor:
+        raw = zstandard.ZstdCompressionDict(self._stretched(content), zstandard.DICT_TYPE_RAWCONTENT)
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            self._level,
+            source_size=_BLOCK_BYTES,
+            dict_size=len(raw),
+            format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+            write_content_size=False,
+        )
+        raw.precompute_compress(compression_params=settings)
+        return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
