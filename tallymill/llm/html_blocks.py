@@ -46,21 +46,23 @@ class Element:
     def span(self) -> range:
         return range(self.first, self.end)
 
-    @property
-    def is_hidden(self) -> bool:
-        style = self.attributes.get("style")
-        return "hidden" in self.attributes or bool(style and _INVISIBLE_STYLE.search(style))
-
 
 @dataclass
 class Block:
-    """A run of text with single spaces, the share of it that links, and the element around it."""
+    """A run of text with single spaces, its links and their share of it, and its element."""
 
     text: str
+    links: int
     link_density: float
     element: Element
 
 
+def is_hidden(attributes: dict[str, str | None]) -> bool:
+    """Whether an element's own attributes keep it from being shown."""
+    style = attributes.get("style")
+    return "hidden" in attributes or bool(style and _INVISIBLE_STYLE.search(style))
+
+
 def split_page(html: str) -> tuple[list[Block], list[Element]]:
     """A page's blocks and elements in order; the first element is the page. Any text is a page."""
     reader = _Reader()
@@ -78,7 +80,8 @@ class _Reader(HTMLParser):
         self.elements = [Element("html", {}, None, 0)]
         self._stack = self.elements[:]
         self._open, self._silenced = Counter(), Counter()
-        self._parts, self._linked_parts, self._in_link = [], [], False
+        self._in_link = False
+        self._start_block()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _SILENT:
@@ -89,6 +92,9 @@ class _Reader(HTMLParser):
             self._begin(tag, dict(attrs))
         elif tag == "a":
             self._in_link = "href" in dict(attrs)
+            self._links += self._in_link
+        elif tag == "span" and (self._hidden_spans or is_hidden(dict(attrs))):
+            self._hidden_spans += 1
         elif tag == "br":
             self._parts.append(" ")
 
@@ -97,6 +103,8 @@ class _Reader(HTMLParser):
             self._silenced -= Counter([tag])
         elif tag == "a":
             self._in_link = False
+        elif tag == "span" and self._hidden_spans:
+            self._hidden_spans -= 1
         elif tag in _BLOCKS:
             self._flush()
             self._in_link = False
@@ -104,7 +112,7 @@ class _Reader(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._silenced:
+        if not (self._silenced or self._hidden_spans):
             self._parts.append(data)
             if self._in_link:
                 self._linked_parts.append(data)
@@ -139,5 +147,9 @@ class _Reader(HTMLParser):
             text = " ".join(words)
             linked = sum(map(len, "".join(self._linked_parts).split()))
             visible = len(text) - len(words) + 1
-            self.blocks.append(Block(text, linked / visible, self._stack[-1]))
+            self.blocks.append(Block(text, self._links, linked / visible, self._stack[-1]))
+        self._start_block()
+
+    def _start_block(self) -> None:
         self._parts, self._linked_parts = [], []
+        self._links = self._hidden_spans = 0

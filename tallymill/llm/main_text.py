@@ -5,12 +5,13 @@ second gives every undecided block the label of its nearest decided neighbours (
 "Removing Boilerplate and Duplicate Content from Web Corpora", 2011).
 
 Adverts, notices and reader comments are often flawless prose, so the first pass also heeds what the
-markup says about a block's place. Where a page marks its article, the article's edges count as good
+markup says about a block's place. Where the article can be located, its edges count as good
 neighbours, and it survives even if it is one line or a table.
 """
 
 import re
 import string
+from collections import Counter
 from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass
 from itertools import accumulate
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallymill.llm.batches import annotate
-from tallymill.llm.html_blocks import Block, Element, split_page
+from tallymill.llm.html_blocks import Block, Element, is_hidden, split_page
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -72,7 +73,8 @@ class BlockRules:
     def label(self, block: Block, in_article: bool = False) -> str:
         """``GOOD`` or ``BAD`` where the block speaks for itself, else ``LIKELY`` or ``OPEN``."""
         if block.link_density > self.max_link_density:
-            return BAD
+            is_linked_line = block.links == 1 and block.element.tag in ("p", *_HEADINGS)
+            return OPEN if in_article and is_linked_line else BAD
         if len(block.text) < self.short:
             return OPEN if in_article or "©" not in block.text else BAD
         words = [word.strip(string.punctuation) for word in block.text.lower().split()]
@@ -190,7 +192,7 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
             element.parent in found
             or element.tag in _FURNITURE_TAGS
             or element.attributes.get("role") in _FURNITURE_ROLES
-            or element.is_hidden
+            or is_hidden(element.attributes)
             or (suspect and not wraps)
         ):
             found.add(element)
@@ -212,6 +214,7 @@ def _articles(
         [each for each in candidates if _is_marked_article(each)],
         _around_headline(headline, blocks, labels),
         [each for each in candidates if any(map(_ARTICLE_NAME.fullmatch, _names(each)))],
+        _richest_containers(blocks, labels),
     )
     for strength, marked in enumerate(map(_outermost, signs)):
         headed = [each for each in marked if headline and headline.first in each.span]
@@ -236,6 +239,19 @@ def _around_headline(
     return [] if len(headline.span) == len(blocks) else [headline]
 
 
+def _richest_containers(blocks: list[Block], labels: list[str]) -> list[Element]:
+    """The container with the most prose, unless that is the page, and others of its kind."""
+    prose = Counter()
+    for block, family, label in zip(blocks, _families(blocks), labels):
+        prose[family] += len(block.text) * (label in (GOOD, LIKELY))
+    richest = max(+prose, key=prose.get, default=None)
+    if richest is None or len(richest.span) in (1, len(blocks)):
+        return []
+    kind = richest.tag, richest.attributes.get("class")
+    alike = (each for each in +prose if (each.tag, each.attributes.get("class")) == kind)
+    return sorted(alike, key=lambda each: (each.first, -each.end))
+
+
 def _outermost(elements: list[Element]) -> list[Element]:
     outer = []
     for element in elements:

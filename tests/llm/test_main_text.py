@@ -33,12 +33,16 @@ LAYOUTS = {
     f"</div><div id=comments><article><p>{OTHER}</p></article></div>",
     "no_hints": f"<div>{MENU}</div><div>{OTHER}</div><div>{BODY}</div><div><h3>2 thoughts</h3>"
     f"<div><p>{OTHER}</p></div></div><div>&copy; 2025</div>",
+    "no_headline": f"<div class=a>{OTHER}</div><div class=b>{BODY.replace('h1', 'h2')}</div>"
+    f"<div class=c><div class=d><b>Bo</b><p>{OTHER}</p></div></div>",
+    "sections": f"{MENU}<div class=s><h2><a href=/>Town news</a></h2><p>{FIRST}<p>Not so.</div>"
+    f"<div class=t>{OTHER}</div><div class=s><p>{SECOND}<p><a href=/e>The end</a>.</div>",
     "layout_table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Imprint | Terms</table>",
     "wrapping_form": f"<form><div class=sidebar-layout>{MENU}<div>{BODY}</div></div></form>",
     "article_header": f"<article><header><h1>Town news</h1></header>{BODY[18:]}"
     f"<form><label>{OTHER}</label><button>Send</button></form>{MENU}</article>",
     "teasers": f"<article><p>{OTHER}</article><article class=tag-cookies>{BODY}</article>",
-    "unseen": f"<title>T</title><style>p{{}}</style><script>a='</p>{OTHER}'</script><!-- {OTHER} -->"
+    "unseen": f"<title>T</title><style>p{{}}</style><script>a='</p>{OTHER}'</script><!-- x -->"
     f"<div>{BODY}<p hidden>{OTHER}<p style='display: none'>x</p><noscript>{OTHER}</noscript></div>",
 }
 
@@ -58,6 +62,7 @@ def test_short_blocks_follow_their_nearest_decided_neighbours():
 def test_references_white_space_and_inline_markup():
     page = "<article><p> A&amp;B&nbsp;\n <b>bo</b>ld<br>&#233;&#x1F600; &lt;p&gt;<p>1 < 2</article>"
     assert main_text(page) == "A&B bold é😀 <p> 1 < 2"
+    assert main_text("<main>a<span hidden>b<span>c</span>d</span>e<span hidden>f<p>g") == "ae g"
 
 
 def test_deep_long_and_broken_pages_are_read_whole():
