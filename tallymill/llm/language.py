@@ -136,7 +136,8 @@ class _Contest:
     def winner(self, letters: bytes) -> tuple[str, float]:
         """The language that compresses best, and the share of the runner-up's size it saves."""
         data = self._stretched(letters)
-        blocks = [_LEAD_IN + data[at : at + _BLOCK_BYTES] for at in range(0, len(data), _BLOCK_BYTES)]
+        starts = range(0, len(data), _BLOCK_BYTES)
+        blocks = [_LEAD_IN + data[start : start + _BLOCK_BYTES] for start in starts]
 
         def size(coder: zstandard.ZstdCompressor) -> int:
             return sum(len(coder.compress(block)) for block in blocks)
@@ -146,10 +147,13 @@ class _Contest:
         return language, max(1 - best / second, 0.0)
 
     def _stretched(self, data: bytes) -> bytes:
-        return data if self._stretch == 1 else np.frombuffer(data, "u1").repeat(self._stretch).tobytes()
+        if self._stretch == 1:
+            return data
+        return np.frombuffer(data, np.uint8).repeat(self._stretch).tobytes()
 
     def _coder(self, content: bytes) -> zstandard.ZstdCompressor:
-        raw = zstandard.ZstdCompressionDict(self._stretched(content), zstandard.DICT_TYPE_RAWCONTENT)
+        stretched = self._stretched(content)
+        raw = zstandard.ZstdCompressionDict(stretched, zstandard.DICT_TYPE_RAWCONTENT)
         settings = zstandard.ZstdCompressionParameters.from_level(
             self._level,
             source_size=_BLOCK_BYTES,

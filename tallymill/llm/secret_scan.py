@@ -143,8 +143,10 @@ def _reported(spans: Column) -> Column:
         same = F.exists(before, lambda x: (x["start"] == span["start"]) & (x["end"] == span["end"]))
         return (span["kind"] != RANDOM) | ~same.eqNullSafe(True)
 
-    fields = "kind", "start", "end", "score"
-    return F.transform(F.filter(spans, is_new), lambda x: F.struct(*(x[f].alias(f) for f in fields)))
+    def published(span: Column) -> Column:
+        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "score")))
+
+    return F.transform(F.filter(spans, is_new), published)
 
 
 def _transitions(value: Column) -> Column:

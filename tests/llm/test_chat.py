@@ -72,7 +72,7 @@ def test_a_conversation_too_long_for_one_window(spark):
 
 
 def test_another_template_can_put_the_end_marker_under_the_loss(spark):
-    bot = Role("<|bot|>", "<|end|>", (START,), may_end=True, loss_on_text=True, loss_on_closing=True)
+    bot = Role("<|bot|>", "<|end|>", (START,), True, loss_on_text=True, loss_on_closing=True)
     turn = format_turns(table(spark, [(1, 0, "bot", "a<|end|>")], FIELDS), Template({"bot": bot}))
     assert turn.first()[2:] == ([("<|bot|>", False), ("a<\\|end|>", True), ("<|end|>", True)], True)
 

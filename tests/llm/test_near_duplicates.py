@@ -52,7 +52,8 @@ def test_registers_agree_as_often_as_the_sets_and_the_estimate_is_sharper(only_a
     unions = [elements(seed, total) for seed in range(400)]
     a = np.array([setsketch.sketch(union[: only_a + shared], 160) for union in unions])
     b = np.array([setsketch.sketch(union[only_a:], 160) for union in unions])
-    joint = setsketch.JointEstimate(a, b, np.full(400, total - only_b), np.full(400, total - only_a))
+    sizes = np.full(400, total - only_b), np.full(400, total - only_a)
+    joint = setsketch.JointEstimate(a, b, *sizes)
     agreement, truth = (a == b).mean(axis=1), shared / total
     assert [agreement.mean(), joint.similarity().mean()] == pytest.approx([truth] * 2, abs=0.01)
     assert (a == b).reshape(-1, 5).all(axis=1).mean() == pytest.approx(truth**5, abs=0.015)
@@ -73,7 +74,8 @@ def test_groups_equal_those_of_all_pairs(spark, no_broadcasts):
         *[story] * 40,
     ]
     texts = [" ".join(words) for words in texts]
-    texts += [None, None, "", "", " \n", "One two", "one\tTWO ", "one two three", "É", "é", "a\xa0b"]
+    texts += [None, None, "", "", " \n", "One two", "one\tTWO ", "one two three"]
+    texts += ["É", "é", "a\xa0b"]
     random.Random(0).shuffle(texts)
     docs = documents(spark, enumerate(texts), "id", "size", "kept", "component_id")
     assert rows_of(near_duplicate_groups(docs, Likeness(4))) == all_pairs_groups(texts, 4)

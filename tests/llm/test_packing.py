@@ -46,7 +46,7 @@ def ids_of(tokenizer, text, end_id):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
 
 
-FRAGMENTS = [*" \n\t\r\xa0\u2003\x85\x1c.'aé×ß日😀1", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\xa0\u2003\x85\x1c.,'aZé×ß日😀1", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
@@ -127,7 +127,8 @@ def test_sequences_spell_the_documents_in_order_however_they_are_partitioned(spa
 def test_cuts_fall_between_sentences_and_a_power_of_two_is_not_padded(spark, tokenizer):
     text = "One two three four five six seven. Eight nine ten one two three four five."
     packed = pack_in_order(documents(spark, [(None, text)]), 12, end_id=0)
-    sequences = (np.frombuffer(ids, "<u4") for _, ids in rows_of(packed, "sequence_id", "input_ids"))
+    rows = rows_of(packed, "sequence_id", "input_ids")
+    sequences = (np.frombuffer(ids, "<u4") for _, ids in rows)
     assert [tokenizer.decode(ids.tolist()) for ids in sequences] == [text[:34], text[34:] + "!!!"]
 
 

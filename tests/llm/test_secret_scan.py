@@ -15,7 +15,11 @@ from tests.llm.support import documents, table
 from tests.support import in_order, plan_of, rows_of
 
 ASSIGN = r"""(?ai:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
+PATTERNS = {
+    "assign": (ASSIGN, 2, 12),
+    "access": ("AKIA[A-Z0-9]+", 0, 18),
+    "hex": ("[0-9a-f]+", 0, 16),
+}
 
 
 @pytest.fixture(scope="module")
