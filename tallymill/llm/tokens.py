@@ -1,6 +1,7 @@
 """Turning texts into token ids, and the table of packed sequences that both packers fill."""
 
 import os
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -16,10 +17,11 @@ from tallymill.llm.batches import distinct_parts, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The text that is packed as one. A pool wastes half a sequence on average.
-POOL_BYTES = 4 << 20
+POOL_BYTES = 2 << 20
 DOCUMENT_OVERHEAD_BYTES = 32
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 1_000
+_MEMORY_BYTES = 48 << 20
+_ENTRY_BYTES = 120
+_WORDS_PER_CALL = 200
 
 PIECES = "array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
 
@@ -85,9 +87,8 @@ class TokenStream:
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode`` without special tokens, then ``end_id``.
 
-    Byte-level BPE never merges a visible character with a space after it. For such a tokenizer
-    texts are cut there, and each different word is encoded once and remembered, which is many
-    times faster. Any other tokenizer gets the whole texts.
+    Byte-level BPE never merges across the end of a word. For such a tokenizer each different word
+    is encoded once and remembered, which is many times faster. Any other gets the whole texts.
     """
 
     def __init__(self, definition: str, end_id: int, dtype: str):
@@ -97,6 +98,7 @@ class Encoder:
         self._end_id, self._dtype = end_id, np.dtype(dtype)
         self._token_bytes = _token_bytes(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
+        self._memory = 0
 
     def encode(self, documents: Sequence[Document]) -> TokenStream:
         doc_ids, texts = zip(*documents)
@@ -110,30 +112,28 @@ class Encoder:
 
     def _by_word(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(pa.array(texts, pa.large_binary()))
-        # Visible for certain: ASCII from "!" to "~", and two-byte characters from U+00C0 on.
-        ends_visible = (data > 0x20) & (data < 0x7F)
-        ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _word_bounds(data, offsets)
         words, indices = distinct_parts(data, cuts)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        unknown = [word for word in words if word not in self._known]
+        coded = list(map(self._known.get, words))
+        unknown = [number for number, ids in enumerate(coded) if ids is None]
         for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        coded = pa.array(list(map(self._known.get, words)), pa.large_binary())
-        ids, ends = flat_bytes(coded.take(indices))
+            numbers = unknown[start : start + _WORDS_PER_CALL]
+            for number, ids in zip(numbers, self._learn([words[number] for number in numbers])):
+                coded[number] = ids
+        ids, ends = flat_bytes(pa.array(coded, pa.large_binary()).take(indices))
         return ids.view(self._dtype), ends[np.searchsorted(cuts, offsets)] // self._dtype.itemsize
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids. Common words come early, so a full memory just takes no more."""
         ids = self._ids([word.decode() for word in words])
         covered = np.cumsum(self._token_bytes[ids])
         bounds = np.searchsorted(covered, np.cumsum([0, *map(len, words)]), side="right")
         raw, edges = ids.tobytes(), (bounds * self._dtype.itemsize).tolist()
-        self._known.update(zip(words, (raw[start:end] for start, end in pairwise(edges))))
+        coded = [raw[start:end] for start, end in pairwise(edges)]
+        if self._memory < _MEMORY_BYTES:
+            self._known.update(zip(words, coded))
+            self._memory += covered[-1] + len(raw) + _ENTRY_BYTES * len(words)
+        return coded
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast(
@@ -142,6 +142,20 @@ class Encoder:
         return np.array(encoding.ids, self._dtype)
 
 
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts meet, a space follows a visible character, or a stop or comma an ASCII letter."""
+    # Visible for certain: ASCII from "!" to "~", and two-byte characters from U+00C0 on.
+    ends_visible = (data > ord(" ")) & (data <= ord("~"))
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    lowered, following = data[:-1] | 0x20, data[1:]
+    is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[1:-1] = ends_visible[:-1] & ((following == ord(" ")) | (following == ord("\n")))
+    is_bound[1:-1] |= is_letter & ((following == ord(".")) | (following == ord(",")))
+    is_bound[offsets] = True
+    return np.flatnonzero(is_bound)
+
+
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     """How many bytes of text each id stands for, if words can be encoded on their own."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
@@ -155,7 +169,7 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(byte in vocabulary for byte in splitter.alphabet())
         and not any(token.lstrip or token.rstrip for token in added.values())
-        and all(token.content.split() == [token.content] for token in added.values())
+        and not any(re.search(r"[\s.,]", token.content) for token in added.values())
     )
     if not separable:
         return None
