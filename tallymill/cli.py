@@ -82,10 +82,13 @@ def _add_input(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--input",
         required=True,
-        help="a Parquet FOLDER, csv:FOLDER, tsv:FOLDER, landed:FOLDER or catalog:DATABASE",
+        action="append",
+        help="a Parquet FOLDER, csv:FOLDER, tsv:FOLDER, landed:FOLDER or catalog:DATABASE; "
+        "if repeated, each table comes from the first that has it",
     )
     parser.add_argument("--infer-types", action="store_true", help="infer the types of CSV input")
     parser.add_argument("--multiline", action="store_true", help="any CSV value may span lines")
+    parser.add_argument("--escape", default='"', help="what precedes a quote inside a CSV value")
 
 
 def _add_result_output(parser: argparse.ArgumentParser) -> None:
@@ -127,7 +130,8 @@ def _named(text: str) -> tuple[str, str]:
 
 
 def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
-    return open_tables(spark, arguments.input, arguments.infer_types, arguments.multiline)
+    options = arguments.infer_types, arguments.multiline, arguments.escape
+    return open_tables(spark, arguments.input, *options)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:

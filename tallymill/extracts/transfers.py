@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.jobs.job import check_inputs
 from tallymill.jobs.silver import CLEAN_ORDERS
 from tallymill.operators.columns import as_doubles
 from tallymill.sources.catalog import catalogued
@@ -17,7 +18,9 @@ def raw_sales_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def catalogued_targets(spark: SparkSession, source: Source) -> DataFrame:
     """The sales targets as a job sees them when it reads by database and table name."""
-    with catalogued(open_tables(spark, source), ["targets_csv"]) as tables:
+    given = open_tables(spark, source)
+    check_inputs(given, {"targets_csv": ["target"]})
+    with catalogued(given, ["targets_csv"]) as tables:
         return as_doubles(tables["targets_csv"])
 
 

@@ -5,11 +5,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import NumericType
 
+from tallymill.scratch import in_this_space
 from tallymill.sources.lake import Lake, Published
 from tallymill.sources.schemas import MEASURES
 from tallymill.sources.tables import Tables
@@ -43,10 +45,13 @@ def check_inputs(tables: Tables, *needs: Mapping[str, Sequence[str]]) -> None:
     """Raise one :class:`InputError` that names every unmet need.
 
     Spark would sum a text column by casting it, and without ANSI mode it would silently skip
-    amounts such as ``$1,200.50``. Measures therefore have to arrive as numbers.
+    amounts such as ``$1,200.50``. Measures therefore have to arrive as numbers. In delimited files
+    that takes one pass over each table's values.
     """
-    wanted = [entry for need in needs for entry in need.items()]
-    by_table = side_by_side(tables.spark, lambda entry: _problems(tables, *entry), wanted)
+    wanted: dict[str, list[str]] = {}
+    for table, columns in (entry for need in needs for entry in need.items()):
+        wanted.setdefault(table, []).extend(columns)
+    by_table = side_by_side(tables.spark, lambda entry: _problems(tables, *entry), wanted.items())
     problems = [problem for found in by_table for problem in found]
     if problems:
         raise InputError("; ".join(dict.fromkeys(problems)))
@@ -56,6 +61,7 @@ def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run an action on a handful of items at once, so that small Spark jobs fill idle cores."""
+    action = in_this_space(action)
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
@@ -72,4 +78,20 @@ def _problems(tables: Tables, table: str, columns: Sequence[str]) -> list[str]:
         for name, kind in types.items()
         if name in columns and name in MEASURES and not isinstance(kind, NumericType)
     ]
-    return missing + not_numeric
+    return missing + not_numeric + _unfit_values(tables, table, columns)
+
+
+def _unfit_values(tables: Tables, table: str, columns: Sequence[str]) -> list[str]:
+    try:
+        misfits = tables.misfits(table, columns)
+    except Py4JJavaError as error:
+        reason = str(error.java_exception.getMessage())
+        if not reason.startswith("[FAILED_READ_FILE"):
+            raise
+        return [f"{table} cannot be read: {reason}"]
+    types = dict(tables[table].dtypes)
+    return [
+        f"{table}.{name} must be {'numeric' if name in MEASURES else types[name]} "
+        f"but holds {example!r}"
+        for name, example in misfits.items()
+    ]

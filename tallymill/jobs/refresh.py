@@ -5,14 +5,13 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs.gold import SUMMARIZE_SALES
 from tallymill.jobs.job import Job, check_inputs, side_by_side
 from tallymill.jobs.silver import CLEAN_ORDERS, ENRICH_SALES
 from tallymill.jobs.transformed import GROUP_RESELLERS, RATE_EMPLOYEES, SUMMARIZE_PRODUCTS
-from tallymill.operators.columns import stack
 from tallymill.sources.lake import Lake, Published
 from tallymill.sources.tables import Source, Tables, open_tables
 
@@ -70,10 +69,11 @@ def run_jobs(tables: Tables, lake: Lake, names: Collection[str] = JOB_NAMES) ->
 def refresh_all_datasets(
     spark: SparkSession, source: Source, output: str | None = None, job: str | None = None
 ) -> DataFrame:
-    """Run all six jobs, or the named one, and count the records that each folder then holds."""
+    """Run all six jobs, or the named one, and report the records that each folder then holds."""
     names = JOB_NAMES if job is None else [job]
     results = run_jobs(open_tables(spark, source), Lake(spark, output), names)
-    return stack(_stored_count(folder) for result in results for folder in result.outputs)
+    receipts = [_receipt(folder) for result in results for folder in result.outputs]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*receipts)))
 
 
 def _run_chain(chain: Sequence[Job], tables: Tables, lake: Lake) -> list[JobResult]:
@@ -92,10 +92,10 @@ def _run_chain(chain: Sequence[Job], tables: Tables, lake: Lake) -> list[JobResu
     return results
 
 
-def _stored_count(published: Published) -> DataFrame:
-    return published.read().select(
+def _receipt(published: Published) -> Column:
+    return F.struct(
         F.lit(published.folder).alias("folder"),
         F.lit(published.dataset).alias("dataset"),
         F.lit(published.format).alias("format"),
-        F.count("*").alias("row_count"),
+        F.lit(published.row_count).cast("long").alias("row_count"),
     )

@@ -6,7 +6,7 @@ their entry points register them there first.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs.job import Job
+from tallymill.jobs.job import Job, check_inputs
 from tallymill.operators.columns import as_doubles
 from tallymill.plans.employees import EMPLOYEE_DETAILS, performance
 from tallymill.plans.resellers import ADDRESS_COLUMNS, reseller_geography
@@ -75,6 +75,8 @@ def _run_from_catalog(
     job: Job, spark: SparkSession, source: Source, output: str | None
 ) -> DataFrame:
     """Run a job with one output and return the rows as stored."""
-    with catalogued(open_tables(spark, source), job.inputs) as tables:
-        (published,) = job.run(tables, Lake(spark, output))
+    given = open_tables(spark, source)
+    check_inputs(given, job.inputs)
+    with catalogued(given, job.inputs) as tables:
+        (published,) = job.publish(tables, Lake(spark, output))
     return as_doubles(published.read())

@@ -5,20 +5,23 @@ Intermediate results go below the shared folder that the cluster names in ``spar
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import storage
 
-_handed_out: list[str] = []
+# The folders made in the innermost scratch space of the running thread.
+_handed_out: ContextVar[list[str]] = ContextVar("handed_out")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that nothing else uses."""
     folder = storage.child(shared_root(spark), f"tallymill-{purpose}-{uuid.uuid4().hex}")
-    _handed_out.append(folder)
+    _handed_out.get([]).append(folder)
     return folder
 
 
@@ -36,26 +39,39 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, the scratch folders that this process made during it.
+    """Remove, at the end of the block, the scratch folders that the block itself made.
 
-    Results are read lazily from these folders, so they have to be used up inside the block.
+    Results are read lazily from these folders, so they have to be used up inside the block. What
+    other threads make meanwhile stays, unless they were given :func:`in_this_space`.
     """
-    made_before = len(_handed_out)
+    made: list[str] = []
+    outer = _handed_out.set(made)
     try:
         yield
     finally:
-        while len(_handed_out) > made_before:
-            file_system, folder = storage.resolve(spark, _handed_out.pop())
+        _handed_out.reset(outer)
+        for path in made:
+            file_system, folder = storage.resolve(spark, path)
             file_system.delete(folder, True)
 
 
+def in_this_space(action: Callable) -> Callable:
+    """``action`` for another thread to call as part of the caller's scratch space."""
+    context = copy_context()
+    return lambda *arguments: context.copy().run(action, *arguments)
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without any gets a temporary one."""
+    """The session's checkpoint folder. Only a session on one machine may go without."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="tallymill-")

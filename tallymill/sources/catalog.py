@@ -9,15 +9,17 @@ from pyspark.sql.types import StructType
 
 from tallymill import storage
 from tallymill.scratch import scratch_folder
-from tallymill.sources.tables import CatalogTables, FileLayout, Tables
+from tallymill.sources.layouts import FileLayout
+from tallymill.sources.schemas import ddl
+from tallymill.sources.tables import CatalogTables, Tables
 
 
 def register_table(spark: SparkSession, qualified_name: str, layout: FileLayout) -> None:
     """Register files as an external table. No data is copied, and dropping it deletes none."""
     # Parquet describes itself. Declaring its schema would hide missing columns behind nulls.
-    schema = None if layout.format == "parquet" else StructType.fromDDL(layout.schema)
+    schema = None if layout.format == "parquet" else StructType.fromDDL(ddl(layout.types))
     options = {name: str(value) for name, value in layout.options.items()}
-    path = storage.absolute(spark, layout.path)
+    path = storage.absolute(spark, *layout.paths)
     spark.catalog.createTable(qualified_name, path, layout.format, schema, **options)
 
 
@@ -26,17 +28,17 @@ def catalogued(tables: Tables, names: Iterable[str]) -> Iterator[Tables]:
     """The named tables as read through the catalog.
 
     File inputs are registered in a database of their own for the length of the block. Any other
-    source is used as it is.
+    source is used as it is, and so are files that one catalog entry cannot describe.
     """
-    layouts = {name: tables.layout(name) for name in names}
-    if None in layouts.values():
+    layouts = {name: tables.present_layouts(name) for name in names}
+    if any(len(found) != 1 for found in layouts.values()):
         yield tables
         return
     spark = tables.spark
     database = f"tallymill_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {database} LOCATION {{at}}", at=scratch_folder(spark, "database"))
     try:
-        for name, layout in layouts.items():
+        for name, (layout,) in layouts.items():
             register_table(spark, f"{database}.{name}", layout)
         yield CatalogTables(spark, database)
     finally:

@@ -22,18 +22,20 @@ class Dialect:
 
     ``multiline`` allows line breaks inside quoted values, at the price of one task per file.
     ``keep_empty_text`` reads a quoted empty field as empty text and only a bare one as null.
+    ``escape`` stands before a quote inside a value; files with Spark's defaults use a backslash.
     """
 
     separator: str = ","
     multiline: bool = False
     keep_empty_text: bool = False
+    escape: str = '"'
 
     def read_options(self) -> dict[str, object]:
         """Reader options. A record or header that does not fit the schema fails the job."""
         return {
             "header": True,
             "sep": self.separator,
-            "escape": '"',
+            "escape": self.escape,
             "multiLine": self.multiline,
             "nullValue": _UNUSED_NULL_MARKER if self.keep_empty_text else "",
             "enforceSchema": False,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill import storage
-from tallymill.scratch import scratch_folder
+from tallymill.scratch import materialize, scratch_folder
 from tallymill.sources.delimited import LOSSLESS, read_delimited, write_delimited
 
 log = logging.getLogger(__name__)
@@ -49,6 +49,9 @@ class Lake:
 
     Every write replaces its folder, including whatever a stopped run left there, so a rerun ends
     with exactly one copy. Rows are counted while they are written, not by a second pass.
+
+    Rows that replace a complete dataset are first computed into scratch space. A job that fails on
+    its input or in its logic therefore leaves the dataset as it was.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -59,18 +62,18 @@ class Lake:
         """The full path of a folder such as ``gold/sales_by_rep``."""
         return storage.child(self.root, folder)
 
-    def write_parquet(self, rows: DataFrame, folder: str) -> Published:
-        """Replace ``folder`` with Parquet files."""
-        counted, tally = _counted(rows)
+    def write_parquet(
+        self, rows: DataFrame, folder: str, order: Sequence[Column] = ()
+    ) -> Published:
+        """Replace ``folder`` with Parquet files, sorted by ``order``."""
+        counted, tally = _counted(_arranged(self._staged(rows, folder), order))
         writer = counted.write.options(**storage.WHOLE_FOLDER_OPTIONS)
         writer.parquet(self.path(folder), mode="overwrite")
         return self._receipt(folder, "parquet", rows.schema, tally)
 
     def write_csv(self, rows: DataFrame, folder: str) -> Published:
         """Replace ``folder`` with CSV files that have headers."""
-        counted, tally = _counted(rows)
-        write_delimited(counted, self.path(folder))
-        return self._receipt(folder, "csv", rows.schema, tally)
+        return self._write_csv(self._staged(rows, folder), folder)
 
     def write_both(
         self, rows: DataFrame, folder: str, order: Sequence[Column] = ()
@@ -80,12 +83,8 @@ class Lake:
         The CSV copy is made from the stored Parquet, so the rows are computed once and the two
         copies cannot differ.
         """
-
-        def arranged(frame: DataFrame) -> DataFrame:
-            return frame.orderBy(*order) if order else frame
-
-        parquet = self.write_parquet(arranged(rows), folder)
-        return parquet, self.write_csv(arranged(parquet.read()), folder + CSV_SUFFIX)
+        parquet = self.write_parquet(rows, folder, order)
+        return parquet, self._write_csv(_arranged(parquet.read(), order), folder + CSV_SUFFIX)
 
     def read_parquet(self, folder: str) -> DataFrame:
         """A dataset that another job published. A half-written one is refused."""
@@ -94,12 +93,24 @@ class Lake:
             raise IncompleteDatasetError(f"{path} is missing or incomplete; run its job first")
         return self.spark.read.parquet(path)
 
+    def _staged(self, rows: DataFrame, folder: str) -> DataFrame:
+        return materialize(rows) if storage.is_complete(self.spark, self.path(folder)) else rows
+
+    def _write_csv(self, rows: DataFrame, folder: str) -> Published:
+        counted, tally = _counted(rows)
+        write_delimited(counted, self.path(folder))
+        return self._receipt(folder, "csv", rows.schema, tally)
+
     def _receipt(self, folder: str, kind: str, schema: StructType, tally: Observation) -> Published:
         row_count = tally.get["row_count"]
         log.info("wrote %d rows to %s", row_count, self.path(folder))
         return Published(self, folder, kind, schema, row_count)
 
 
+def _arranged(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    return rows.orderBy(*order) if order else rows
+
+
 def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     tally = Observation()
     return rows.observe(tally, F.count("*").alias("row_count")), tally

@@ -6,37 +6,32 @@ Every job, report and model takes a ``source`` and asks it for tables by name:
 * ``csv:/data/in`` and ``tsv:/data/in`` hold ``<name>.csv`` files or folders;
 * ``catalog:sales`` is a database of the session's catalog;
 * ``landed:/data/in`` holds raw files in one folder per feed, read as the table ``landed_lines``;
-* a :class:`Tables` object allows further options, and a dict supplies DataFrames directly.
+* a :class:`Tables` object allows further options, and a dict supplies DataFrames directly;
+* a list of sources takes each table from the first that has it.
 """
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import storage
-from tallymill.sources.delimited import Dialect, read_delimited
+from tallymill.operators.columns import stack
+from tallymill.sources.delimited import Dialect
 from tallymill.sources.landed import read_landed_lines
-from tallymill.sources.schemas import SCHEMAS, ddl, standard_name
+from tallymill.sources.layouts import FileLayout, like_files
+from tallymill.sources.schemas import MEASURES, SCHEMAS, standard_name
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
 
 # Exports of keys, codes and amounts. They are large and hold no line breaks inside values, so
 # many tasks can share one file.
 _SINGLE_LINE_TABLES = frozenset({"fact_sales", "sales_csv", "customer_orders", "targets_csv"})
-
-
-@dataclass(frozen=True)
-class FileLayout:
-    """All that a catalog or a stream needs to know to read one table's files."""
-
-    path: str
-    format: str
-    schema: str
-    options: Mapping[str, object] = field(default_factory=dict)
+# Order cleaning fills a missing category but leaves an empty one, so the two must stay apart.
+_TABLES_WITH_EMPTY_TEXT = frozenset({"customer_orders"})
 
 
 class Tables(ABC):
@@ -52,9 +47,22 @@ class Tables(ABC):
         return self._opened[name]
 
     def layout(self, name: str) -> FileLayout | None:
-        """The files behind a table, or None if the source does not address files."""
+        """How to read a table's present and future files; None if the source addresses none."""
         return None
 
+    def present_layouts(self, name: str) -> list[FileLayout]:
+        """How to read the files that are there now, which may differ among each other."""
+        layout = self.layout(name)
+        return [layout] if layout else []
+
+    def misfits(self, name: str, columns: Collection[str]) -> dict[str, str]:
+        """For each of the columns that holds text not of its type, an example."""
+        return {}
+
+    @abstractmethod
+    def __contains__(self, name: str) -> bool:
+        """Whether the source has a table of this name."""
+
     @abstractmethod
     def _open(self, name: str) -> DataFrame:
         """The table with its columns named as stored."""
@@ -72,7 +80,10 @@ class ParquetTables(Tables):
         declared = SCHEMAS[name]
         stored = _columns(lambda: self[name]) or declared
         types = {column: kind for column, kind in declared.items() if column in stored}
-        return FileLayout(self._path(name), "parquet", ddl(types))
+        return FileLayout((self._path(name),), "parquet", types)
+
+    def __contains__(self, name: str) -> bool:
+        return storage.exists(self.spark, self._path(name))
 
     def _open(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name))
@@ -84,11 +95,11 @@ class ParquetTables(Tables):
 class DelimitedTables(Tables):
     """A folder with one delimited file or folder per table.
 
-    Columns bind by header name and take their declared types, unless ``infer_types`` is set. A
-    file whose header has tabs and no ``separator`` is read as tab-separated.
+    Columns bind by the names in each file's own header and take their declared types, unless
+    ``infer_types`` is set. A file whose header has tabs and no ``separator`` is tab-separated.
 
-    Tables of names and addresses may have line breaks inside values. ``multiline`` allows them in
-    the transaction tables too, which should then come as many files.
+    Tables of names and addresses may have line breaks inside values, and ``multiline`` allows them
+    in the transaction tables too. Only a file that does have one is left to a single task.
     """
 
     def __init__(
@@ -98,42 +109,71 @@ class DelimitedTables(Tables):
         separator: str = ",",
         infer_types: bool = False,
         multiline: bool = False,
+        escape: str = '"',
     ):
         super().__init__(spark)
         self.root = root
-        self.separator = separator
         self.infer_types = infer_types
-        self.multiline = multiline
-
-    def layout(self, name: str) -> FileLayout:
-        schema, dialect = self._describe(name)
-        options = dialect.read_options()
-        return FileLayout(self.path(name), "csv", schema or ddl(SCHEMAS[name]), options)
+        self.dialect = Dialect(separator, multiline, escape=escape)
+        self._surveyed: dict[str, list[FileLayout]] = {}
 
     def path(self, name: str) -> str:
         """The file or folder that holds a table. Tab-separated exports are named ``.csv`` too."""
         return storage.child(self.root, f"{name}.csv")
 
-    def _open(self, name: str) -> DataFrame:
-        return read_delimited(self.spark, self.path(name), *self._describe(name))
+    def layout(self, name: str) -> FileLayout:
+        return self._describe(name, [self.path(name)], self._dialect(name))
 
-    def _header(self, name: str, dialect: Dialect) -> list[str]:
-        reader = self.spark.read.options(**dialect.read_options())
-        return _columns(lambda: reader.csv(self.path(name)))
+    def present_layouts(self, name: str) -> list[FileLayout]:
+        if name not in self._surveyed:
+            path, dialect = self.path(name), self._dialect(name)
+            groups = like_files(self.spark, path, dialect)
+            self._surveyed[name] = [
+                self._describe(name, files, replace(dialect, multiline=spans_lines))
+                for files, spans_lines in groups
+            ]
+        return self._surveyed[name]
 
-    def _describe(self, name: str) -> tuple[str | None, Dialect]:
-        """The table's schema, if it has a header: in that order, since Spark binds by position."""
-        path, declared = self.path(name), SCHEMAS.get(name, {})
-        dialect = Dialect(self.separator, self.multiline or name not in _SINGLE_LINE_TABLES)
-        header = self._header(name, dialect)
+    def misfits(self, name: str, columns: Collection[str]) -> dict[str, str]:
+        found = (layout.misfits(self.spark, columns) for layout in self.present_layouts(name))
+        return {column: example for each in found for column, example in each.items()}
+
+    def __contains__(self, name: str) -> bool:
+        return storage.exists(self.spark, self.path(name))
+
+    def _open(self, name: str) -> DataFrame:
+        parts = [with_standard_names(x.load(self.spark.read)) for x in self.present_layouts(name)]
+        if not parts:
+            return self.spark.read.csv(self.path(name))
+        # A column that some files lack is missing from the table. It is not filled with nulls.
+        shared = [each for each in parts[0].columns if all(each in part.columns for part in parts)]
+        return stack(part.drop(*set(part.columns).difference(shared)) for part in parts)
+
+    def _dialect(self, name: str) -> Dialect:
+        return replace(
+            self.dialect,
+            multiline=self.dialect.multiline or name not in _SINGLE_LINE_TABLES,
+            keep_empty_text=name in _TABLES_WITH_EMPTY_TEXT,
+        )
+
+    def _describe(self, name: str, paths: list[str], dialect: Dialect) -> FileLayout:
+        """The layout of files with one header: in its order, since Spark binds by position."""
+
+        def read(some: list[str], **options: object) -> DataFrame:
+            return self.spark.read.options(**dialect.read_options() | options).csv(some)
+
+        header, declared = _columns(lambda: read(paths[:1])), SCHEMAS.get(name, {})
         if len(header) == 1 and "\t" in header[0]:
             dialect = replace(dialect, separator="\t")
-            header = self._header(name, dialect)
-        if not header:
-            return None, dialect
-        if self.infer_types:
-            return read_delimited(self.spark, path, dialect=dialect).schema.toDDL(), dialect
-        return ddl({each: declared.get(standard_name(each), "string") for each in header}), dialect
+            header = _columns(lambda: read(paths[:1]))
+        types = {each: declared.get(standard_name(each), "string") for each in header or declared}
+        if self.infer_types and header:
+            types = dict(read(paths, inferSchema=True, nullValue="").dtypes)
+        # Where a quoted empty field is not null, Spark's reader would fail on it in a typed column.
+        checked = declared.keys() if dialect.keep_empty_text else MEASURES
+        typed = (each for each, kind in types.items() if kind != "string")
+        strict = (each for each in typed if standard_name(each) in checked)
+        return FileLayout(tuple(paths), "csv", types, dialect.read_options(), tuple(strict))
 
 
 class CatalogTables(Tables):
@@ -143,6 +183,9 @@ class CatalogTables(Tables):
         super().__init__(spark)
         self.database = database
 
+    def __contains__(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+
     def _open(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{name}")
 
@@ -154,8 +197,11 @@ class LandingArea(Tables):
         super().__init__(spark)
         self.root = root
 
+    def __contains__(self, name: str) -> bool:
+        return name == "landed_lines"
+
     def _open(self, name: str) -> DataFrame:
-        if name != "landed_lines":
+        if name not in self:
             raise ValueError(f"a landing area holds only landed_lines, not {name}")
         return read_landed_lines(self.spark, self.root)
 
@@ -167,28 +213,65 @@ class GivenTables(Tables):
         super().__init__(spark)
         self.frames = frames
 
+    def __contains__(self, name: str) -> bool:
+        return name in self.frames
+
     def _open(self, name: str) -> DataFrame:
         return self.frames[name]
 
 
-Source = str | os.PathLike | Tables | Mapping[str, DataFrame]
+class CombinedTables(Tables):
+    """Several sources, such as files and a catalog. A table comes from the first that has it."""
+
+    def __init__(self, spark: SparkSession, sources: Sequence[Tables]):
+        super().__init__(spark)
+        self.sources = sources
+
+    def layout(self, name: str) -> FileLayout | None:
+        return self._holder(name).layout(name)
+
+    def present_layouts(self, name: str) -> list[FileLayout]:
+        return self._holder(name).present_layouts(name)
+
+    def misfits(self, name: str, columns: Collection[str]) -> dict[str, str]:
+        return self._holder(name).misfits(name, columns)
+
+    def __contains__(self, name: str) -> bool:
+        return any(name in source for source in self.sources)
+
+    def _open(self, name: str) -> DataFrame:
+        return self._holder(name)[name]
+
+    def _holder(self, name: str) -> Tables:
+        *earlier, last = self.sources
+        return next((source for source in earlier if name in source), last)
+
+
+Source = str | os.PathLike | Tables | Mapping[str, DataFrame] | list
 
 
 def open_tables(
-    spark: SparkSession, source: Source, infer_types: bool = False, multiline: bool = False
+    spark: SparkSession,
+    source: Source,
+    infer_types: bool = False,
+    multiline: bool = False,
+    escape: str = '"',
 ) -> Tables:
-    """The tables that ``source`` describes. The two options apply to delimited files."""
+    """The tables that ``source`` describes. The options apply to delimited files."""
     if isinstance(source, Tables):
         return source
     if isinstance(source, Mapping):
         return GivenTables(spark, source)
+    if isinstance(source, list):
+        opened = [open_tables(spark, each, infer_types, multiline, escape) for each in source]
+        return CombinedTables(spark, opened)
     kind, place = split_location(source)
     if kind == "catalog":
         return CatalogTables(spark, place)
     if kind == "landed":
         return LandingArea(spark, place)
     if kind in SEPARATORS:
-        return DelimitedTables(spark, place, SEPARATORS[kind], infer_types, multiline)
+        return DelimitedTables(spark, place, SEPARATORS[kind], infer_types, multiline, escape)
     return ParquetTables(spark, place)
 
 

@@ -1,5 +1,8 @@
 """Folder operations on any file system that Spark can reach."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -33,6 +36,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return is_file(spark, child(folder, "_SUCCESS"))
@@ -48,3 +57,20 @@ def labelled_folders(spark: SparkSession, folder: str, key: str) -> dict[str, st
     return {
         name.removeprefix(prefix): child(folder, name) for name in names if name.startswith(prefix)
     }
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears complete or not at all."""
+    file_system, final = resolve(spark, path)
+    draft = final.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(final) or not file_system.rename(draft, final):
+        raise FileExistsError(f"could not create {path}; is another writer at work?")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()

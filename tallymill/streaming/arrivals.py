@@ -6,11 +6,12 @@ memory, survives the loss of any executor, and is read only in the parts that a
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from tallymill import storage
+from tallymill.scratch import in_this_space
 from tallymill.sources.lake import Lake
 from tallymill.sources.tables import Tables, with_standard_names
 
@@ -35,17 +36,16 @@ def arriving(tables: Tables, name: str, columns: Sequence[str], pace: Pace = DRA
     layout = tables.layout(name)
     if layout is None:
         raise ValueError(f"{name} can only be streamed from a folder of Parquet or CSV files")
-    reader = tables.spark.readStream.format(layout.format).schema(layout.schema)
     # By default Spark ignores a file that was last modified a week before the newest one seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = tables.spark.readStream.option("maxFileAge", "36500d")
     if pace.files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    path = layout.path
+    (path,) = layout.paths
     if storage.is_file(tables.spark, path):
         # A file stream wants a folder or a pattern, so a lone file is given as a pattern.
         folder, _, file_name = path.rpartition("/")
-        path = storage.child(folder, f"{{{file_name}}}")
-    return with_standard_names(reader.options(**layout.options).load(path)).select(*columns)
+        layout = replace(layout, paths=(storage.child(folder, f"{{{file_name}}}"),))
+    return with_standard_names(layout.load(reader)).select(*columns)
 
 
 def follow(
@@ -63,7 +63,7 @@ def follow(
     """
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(in_this_space(handle))
         .option("checkpointLocation", lake.path(f"checkpoints/{name}"))
         .trigger(**trigger)
         .start()

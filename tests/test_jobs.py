@@ -15,6 +15,7 @@ from tallymill.jobs.job import InputError
 from tallymill.jobs.refresh import RefreshError, refresh_all_datasets, run_jobs
 from tallymill.operators.columns import as_doubles
 from tallymill.plans.feeds import ORDERS_FEED, SALES_FEED
+from tallymill.sources.catalog import catalogued
 from tallymill.sources.delimited import write_delimited
 from tallymill.sources.lake import IncompleteDatasetError
 from tallymill.sources.schemas import SCHEMAS
@@ -177,3 +178,46 @@ def test_the_salesperson_separator_is_an_argument(spark, tables):
     source = tables(landed_lines=landed_file("salesperson", "a.csv", header, '1|2|"Bo|\t|'))
     scanned = landing.salesperson_tsv_scan(spark, source, separator="|")
     assert rows_of(scanned) == [("salesperson/a.csv", 2, 1, 2, '"Bo', "\t", None)]
+
+
+@pytest.mark.parametrize("amount", ["$1,200.50", "12,50"])
+def test_a_csv_measure_that_is_no_number_is_named_before_any_write(spark, lake, tmp_path, amount):
+    header = "salesordernumber,productkey,quantity,unitprice,sales"
+    (tmp_path / "sales_csv.csv").write_text(f'{header}\nSO1,1,1,5,5\nSO2,1,1,5,"{amount}"\n')
+    for infer_types in (False, True):
+        exports = open_tables(spark, f"csv:{tmp_path}", infer_types)
+        with pytest.raises(InputError, match="sales_csv.sales must be numeric") as raised:
+            transformed.sales_summary_by_product(spark, exports, lake.root)
+        assert infer_types or amount in str(raised.value)
+    assert not folders_of(lake)
+
+
+def test_a_failed_run_leaves_the_published_folders_as_they_were(spark, lake, inputs):
+    silver.cleaned_customer_orders(spark, inputs, lake.root)
+    published = set(Path(lake.root).rglob("*"))
+    failing = inputs["customer_orders"].withColumn("status", F.raise_error("stop").cast("string"))
+    with pytest.raises(RefreshError):
+        run_jobs(open_tables(spark, {"customer_orders": failing}), lake, [silver.CLEAN_ORDERS.name])
+    assert set(Path(lake.root).rglob("*")) == published
+
+
+def test_cleaning_the_csv_copy_of_cleaned_orders_changes_nothing(spark, samples, tmp_path):
+    cleaned = silver.cleaned_customer_orders(spark, samples / "sf0.01")
+    assert not cleaned.where("category = ''").isEmpty()
+    write_delimited(cleaned, str(tmp_path / "customer_orders.csv"))
+    assert_same(silver.cleaned_customer_orders(spark, f"csv:{tmp_path}"), cleaned.toArrow())
+
+
+def test_quoted_empty_fields_of_orders_are_empty_text_or_else_null(spark, tmp_path):
+    record = ",".join(['""'] * len(ORDERS_FEED.columns))
+    (tmp_path / "customer_orders.csv").write_text(f"{','.join(ORDERS_FEED.columns)}\n{record}\n")
+    cleaned = silver.cleaned_customer_orders(spark, f"csv:{tmp_path}")
+    assert rows_of(cleaned) == [(None, None, "", None, "", "", None, "Low Value")]
+
+
+def test_one_run_reads_some_tables_from_files_and_others_from_the_catalog(spark, tables, tmp_path):
+    (tmp_path / "targets_csv.csv").write_text("employeekey,target\n1,80\n")
+    stored = open_tables(spark, tables(sales_csv=[{"employeekey": 1, "sales": 100}]))
+    with catalogued(stored, ["sales_csv", "salesperson_csv"]) as registered:
+        sources = [f"csv:{tmp_path}", f"catalog:{registered.database}"]
+        assert rows_of(transformed.employee_performance(spark, sources), "variance") == [(20,)]

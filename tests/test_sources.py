@@ -2,6 +2,7 @@
 
 import csv
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -10,8 +11,10 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tallymill.scratch import materialize, scratch_space, shared_root
+from tallymill.scratch import in_this_space, materialize, scratch_space, shared_root
 from tallymill.sources.catalog import catalogued
 from tallymill.sources.lake import IncompleteDatasetError
 from tallymill.sources.tables import open_tables, split_location
@@ -83,22 +86,53 @@ def test_tab_separated_export_with_windows_line_ends(spark, tmp_path, kind):
     assert rows_of(staff) == [(1, "Zoë Vélu", "Lead, North"), (2, "Bo Ek", "Agent")]
 
 
+def targets_in_two_files(spark, tmp_path, second_file):
+    folder = tmp_path / "targets_csv.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("employeekey,target\n1,100\n")
+    (folder / "b [1+1].csv").write_text(second_file)
+    return open_tables(spark, f"csv:{tmp_path}")["targets_csv"]
+
+
 @pytest.mark.parametrize(
-    "second_file",
+    "record, complaint",
     [
-        pytest.param("target,employeekey\n5,2\n", id="swapped_columns"),
-        pytest.param("employeekey,target\n2,$5\n", id="amount_as_text"),
-        pytest.param("employeekey,target\n2\n", id="missing_field"),
-        pytest.param("employeekey,target\n2,1,500\n", id="surplus_field"),
+        pytest.param("2,$5", r"target must be .* but holds \$5", id="amount_as_text"),
+        pytest.param('2,"12,50"', "target must be .* but holds 12,50", id="decimal_comma"),
+        pytest.param("2", "FAILED_READ_FILE", id="missing_field"),
+        pytest.param("2,1,500", "FAILED_READ_FILE", id="surplus_field"),
     ],
 )
-def test_a_file_that_does_not_fit_fails_the_read(spark, tmp_path, second_file):
-    folder = tmp_path / "targets_csv.csv"
+def test_a_file_that_does_not_fit_fails_the_read(spark, tmp_path, record, complaint):
+    targets = targets_in_two_files(spark, tmp_path, f"employeekey,target\n{record}\n")
+    with pytest.raises((Py4JJavaError, PySparkException), match=complaint):
+        targets.select("target").collect()
+
+
+def test_each_file_binds_by_its_own_header(spark, tmp_path):
+    targets = targets_in_two_files(spark, tmp_path, "Target,Note,Employee Key\n5,late,2\n")
+    assert rows_of(targets, "employeekey", "target") == [(1, 100), (2, 5)]
+
+
+def test_a_large_file_is_split_unless_a_value_in_it_spans_lines(spark, tmp_path):
+    folder, filler = tmp_path / "fact_sales.csv", "x" * 300
     folder.mkdir()
-    (folder / "a.csv").write_text("employeekey,target\n1,100\n")
-    (folder / "b.csv").write_text(second_file)
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
-        open_tables(spark, f"csv:{tmp_path}")["targets_csv"].select("target").collect()
+    names = {"plain": f'a, "b" {filler}', "broken": f'a\n"b"\r\n{filler}'}
+    for file, name in names.items():
+        with (folder / file).open("w", newline="") as out:
+            records = [("SalesOrderNumber", "Sales"), *[(name, 1)] * 4000]
+            csv.writer(out, lineterminator="\n").writerows(records)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        lines = open_tables(spark, f"csv:{tmp_path}", multiline=True)["fact_sales"]
+        by_task = lines.withColumn("task", F.spark_partition_id()).groupBy("salesordernumber")
+        found = rows_of(by_task.agg(F.sum("sales"), F.count_distinct("task") > 3))
+    assert found == [(names["broken"], 4000, False), (names["plain"], 4000, True)]
+
+
+def test_quotes_may_be_escaped_with_a_backslash(spark, tmp_path):
+    (tmp_path / "dim_reseller.csv").write_text('ResellerKey,Reseller\n1,"The \\"Pan\\", Ltd"\n')
+    resellers = open_tables(spark, f"csv:{tmp_path}", escape="\\")["dim_reseller"]
+    assert rows_of(resellers) == [(1, 'The "Pan", Ltd')]
 
 
 def test_files_are_registered_in_the_catalog_and_survive_its_cleanup(spark, tmp_path):
@@ -161,8 +195,10 @@ def test_scratch_space_removes_only_what_was_made_inside_it(spark):
         return [Path(uri.removeprefix("file://")) for uri in rows.inputFiles()]
 
     earlier = files(materialize(spark.range(1)))
-    with scratch_space(spark):
+    with scratch_space(spark), ThreadPoolExecutor() as pool:
+        earlier += files(pool.submit(materialize, spark.range(1)).result())
         inside = files(materialize(spark.range(1)))
+        inside += files(pool.submit(in_this_space(materialize), spark.range(1)).result())
         assert all(path.exists() for path in inside)
     assert not any(path.exists() for path in inside)
     assert all(path.exists() for path in earlier)
