@@ -1,5 +1,6 @@
 """Calendar arithmetic that does not depend on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -31,3 +32,9 @@ def is_real_date(day: ColumnOrName) -> Column:
     """Whether the date lies strictly between the two placeholders."""
     day = column(day)
     return (day > EARLY_PLACEHOLDER) & (day < LATE_PLACEHOLDER)
+
+
+def is_among(day: str, days: Collection[date | None]) -> Column:
+    """Whether the named date is one of ``days``, which may list null. Reaches a file scan."""
+    listed = ", ".join(f"DATE'{each}'" for each in days if each is not None) or "NULL"
+    return F.expr(f"{day} IN ({listed})") | (F.isnull(day) & F.lit(None in days))

@@ -85,6 +85,15 @@ def finite_sum(amount: ColumnOrName) -> Column:
     return F.sum(cents) / 100 + F.sum(amount - cents / 100)
 
 
+def binary_parts(amount: ColumnOrName) -> tuple[Column, Column]:
+    """Whole numbers ``units`` and ``exponent`` with ``amount == units * 2 ** exponent`` exactly.
+
+    The amount must be finite. A double has 53 bits, and the smallest is 2 to the power of -1074.
+    """
+    exponent = F.greatest(F.floor(F.log2(F.abs(amount))) - 54, F.lit(-1074)).cast("int")
+    return (column(amount) / F.pow(F.lit(2), exponent)).cast("long"), exponent
+
+
 def log_amount(amount: ColumnOrName) -> Column:
     """The natural logarithm of a finite, positive amount; null for any other."""
     return F.ln(finite(amount))

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import present
+from tallymill.operators.increments import sieved
 from tallymill.plans.orders import clean_orders, current_orders
 from tallymill.sources.lake import Lake, Published
 from tallymill.sources.schemas import SCHEMAS
-from tallymill.sources.state import VersionedTable
+from tallymill.sources.state import AppendOnlyTable
 from tallymill.sources.tables import Source, open_tables
 
 QUARANTINE_FOLDER = "quarantine/orders_without_id"
@@ -41,12 +42,20 @@ class OrderBook:
 
     The outcome does not depend on how states are split into batches, on their order, or on
     whether a batch comes twice. A stop during a merge leaves the table as it was before.
+
+    A merge stores only the batch's own latest states. Readers pick each order's latest among them,
+    and compaction drops the outdated ones for good.
     """
 
     def __init__(self, lake: Lake, folder: str = "silver/current_customer_orders"):
         self.lake = lake
-        self.table = VersionedTable(
-            lake.spark, lake.path(folder), _STORED_TYPES, order_bucket(), files_per_part=16
+        self.table = AppendOnlyTable(
+            lake.spark,
+            lake.path(folder),
+            _STORED_TYPES,
+            part=order_bucket(),
+            sorted_by="order_id",
+            condense=lambda stored: _as_stored(current_orders(_as_exported(stored))),
         )
 
     def load(self, batch: DataFrame) -> None:
@@ -56,13 +65,14 @@ class OrderBook:
 
     def merge(self, batch: DataFrame, version: int | None = None) -> None:
         """Insert new orders, and update those for which the batch has a later state."""
-        states = batch.select(*STATE_COLUMNS).where(present("order_id"))
-        as_exported = {name: F.col(kept) for name, kept in _EXPORTED.items()}
-        stored = self.table.read_parts_of(states).withColumns(as_exported).select(*STATE_COLUMNS)
-        latest = current_orders(stored.unionByName(states))
-        both_spellings = latest.withColumns({kept: F.col(name) for name, kept in _EXPORTED.items()})
-        cleaned = clean_orders(both_spellings, keep=["updated_at", *_EXPORTED.values()])
-        self.table.commit(cleaned, version)
+        self.table.commit(_as_stored(current_orders(batch.select(*STATE_COLUMNS))), version)
+
+    def known_states(self, batch: DataFrame) -> DataFrame:
+        """The current states, as exported, of the batch's orders and of a few others."""
+        orders = batch.where(present("order_id"))
+        lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
+        nearby = self.table.read_parts_of(orders).where(F.col("order_id").between(lowest, highest))
+        return current_orders(_as_exported(sieved(nearby, orders, ["order_id"])))
 
     def quarantine(self, batch: DataFrame) -> Published:
         """Store the rows without an order id in a folder named after the batch's content.
@@ -76,7 +86,7 @@ class OrderBook:
 
     def read(self) -> DataFrame:
         """One cleaned row per order, with the time of its state last."""
-        return clean_orders(self.table.read(), keep=["updated_at"])
+        return clean_orders(current_orders(_as_exported(self.table.read())), keep=["updated_at"])
 
 
 def merge_customer_orders(
@@ -86,3 +96,13 @@ def merge_customer_orders(
     book = OrderBook(Lake(spark, output))
     book.load(open_tables(spark, source)["customer_orders"])
     return book.read()
+
+
+def _as_exported(stored: DataFrame) -> DataFrame:
+    spellings = {name: F.col(kept) for name, kept in _EXPORTED.items()}
+    return stored.withColumns(spellings).select(*STATE_COLUMNS)
+
+
+def _as_stored(states: DataFrame) -> DataFrame:
+    both_spellings = states.withColumns({kept: F.col(name) for name, kept in _EXPORTED.items()})
+    return clean_orders(both_spellings, keep=["updated_at", *_EXPORTED.values()])

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.columns import stack
-from tallymill.operators.joins import narrowed
+
+# A sieve has one 64-bit word per wanted row, up to 16 MB in all, and sets three bits per key.
+_MAX_SIEVE_WORDS = 1 << 21
+_BITS_PER_KEY = 3
 
 
 def add_totals(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -15,16 +18,34 @@ def add_totals(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> Da
     return stored.unionByName(arrived).groupBy(*keys).agg(*sums)
 
 
+def sieved(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys are among the ``wanted``, and a few others. Nulls equal nulls.
+
+    The rows are tested against a Bloom filter while they are scanned, so the history is neither
+    joined nor shuffled. The filter has a bounded size whatever the batch. It lets about one stray
+    row in a thousand through for two million wanted rows, and one in fifteen for twenty million.
+    """
+    size = max(1, min(wanted.count(), _MAX_SIEVE_WORDS))
+    digest = F.xxhash64(*(F.col(name).cast(stored.schema[name].dataType) for name in keys))
+    word, bits = F.pmod(digest, size), F.lit(0)
+    for number in range(_BITS_PER_KEY):
+        place = F.shiftrightunsigned(digest, 58 - 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    blank = stored.sparkSession.range(size, numPartitions=1).selectExpr("id AS word", "0L AS bits")
+    words = blank.union(wanted.select(word, bits)).groupBy("word").agg(F.expr("bit_or(bits) bits"))
+    sieve = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return stored.where(F.get(sieve, word.cast("int")).bitwiseAND(bits) == bits)
+
+
 def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The different rows of ``arrived`` that ``stored`` lacks. Nulls equal nulls.
 
     This is one aggregation and not an anti join, so a flood of copies of one row shrinks inside
-    each task before it is shuffled. A small arrival also narrows the stored rows down to its
-    likely copies while they are scanned, and the rest of the history is never shuffled.
+    each task before it is shuffled. Of the stored rows, only likely copies take part.
     """
     columns = arrived.columns
-    digest = {"_digest": F.xxhash64(*columns)}
-    likely_copies = narrowed(stored.withColumns(digest), arrived.withColumns(digest), "_digest")
+    likely_copies = sieved(stored, arrived, columns)
     both = stack([arrived, likely_copies.withColumn("_stored", F.lit(True))])
     counted = both.groupBy(*columns).agg(F.count("_stored").alias("_stored"))
     return counted.where("_stored = 0").drop("_stored")

@@ -1,15 +1,20 @@
 """Tables that jobs keep between runs, safe against a stop at any moment.
 
-Each commit writes a new folder ``version=N`` and never touches an earlier one. Readers ignore a
-folder until Spark has marked it complete, so they see a commit entirely or not at all. A stream
-commits under its batch number, which tells it after a restart whether a batch is already in.
+Each commit writes a new folder ``version=N`` and then a small manifest that lists the folders of
+which the table now consists. Readers go by the latest manifest, so they see a commit entirely or
+not at all, and never list the history. A stream commits under its batch number, which tells it
+after a restart whether a batch is already in.
 
 A table can be divided into parts, such as months. A job then reads and writes only the parts that
 its new rows touch, so its cost follows the size of the change and not that of the history.
 """
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Mapping
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +24,28 @@ from tallymill.operators.columns import conform
 from tallymill.sources.delimited import LOSSLESS, read_delimited, write_delimited
 from tallymill.sources.schemas import ddl
 
+# This many folders of one part and generation are compacted into one of the next generation.
+FOLDERS_PER_COMPACTION = 8
+
 _VERSION = "version"
 _PART = "part"
-_FILE = "_file"
 _WHOLE = ""
 
 
+class _Folder(NamedTuple):
+    """What one commit wrote for one part. ``generation`` counts the compactions behind it."""
+
+    version: int
+    part: str
+    generation: int
+
+
 class CommittedTable(ABC):
     """A Parquet table made of numbered commits, for one writer at a time.
 
     ``types`` are the stored columns. ``part`` computes a row's part from them: a number or a short
-    label, never null, with at most some thousands of values. Where parts are large and few,
-    ``files_per_part`` lets that many tasks write each, whatever its size.
+    label, never null, with at most some thousands of values. Files are sorted by ``sorted_by``, so
+    that a filter on that column skips most of their pages.
     """
 
     def __init__(
@@ -39,21 +54,26 @@ class CommittedTable(ABC):
         root: str,
         types: Mapping[str, str],
         part: Column | None = None,
-        files_per_part: int = 1,
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.root = root
         self.types = dict(types)
         self._part = part
-        self._files_per_part = files_per_part
-        self._commits: dict[int, dict[str, str]] = {}
+        self._sorted_by = sorted_by
+        self._known_commits = 0
 
-    def versions(self) -> list[int]:
-        """The numbers of the complete commits, in ascending order."""
-        for label, folder in storage.labelled_folders(self.spark, self.root, _VERSION).items():
-            if int(label) not in self._commits and storage.is_complete(self.spark, folder):
-                self._commits[int(label)] = self._folders_by_part(folder)
-        return sorted(self._commits)
+    def versions(self) -> range:
+        """The numbers of the complete commits. They have no gaps, so bisection finds the last."""
+
+        def is_missing(version: int) -> bool:
+            return not storage.is_file(self.spark, self._manifest_path(version))
+
+        low, step = self._known_commits, 1
+        while not is_missing(low + step - 1):
+            low, step = low + step, 2 * step
+        self._known_commits = bisect_left(range(low + step - 1), True, low, key=is_missing)
+        return range(self._known_commits)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that ``rows`` belong to."""
@@ -63,12 +83,11 @@ class CommittedTable(ABC):
 
     def parts_in(self, version: int) -> set[str]:
         """The parts that a complete commit wrote."""
-        self.versions()
-        return set(self._commits[version])
+        return {folder.part for folder in self._manifest(version) if folder.version == version}
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some parts. A table without commits has none."""
-        wanted = [folder for part, folder in self._live() if parts is None or part in parts]
+        wanted = [self._path(each) for each in self._live() if parts is None or each.part in parts]
         if not wanted:
             nulls = (f"CAST(NULL AS {kind}) `{name}`" for name, kind in self.types.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
@@ -84,44 +103,94 @@ class CommittedTable(ABC):
         Any other number means that the table and its stream's checkpoint no longer belong
         together, and going on would lose or double rows.
         """
-        latest = max(self.versions(), default=-1)
+        latest = len(self.versions()) - 1
         if version == latest:
             return
         if version not in (None, latest + 1):
             raise ValueError(f"{self.root} expects version {latest + 1} next, not {version}")
-        self._write(conform(rows, self.types), storage.child(self.root, f"{_VERSION}={latest + 1}"))
+        self._write(conform(rows, self.types), latest + 1)
+
+    def superseded(self) -> list[str]:
+        """The folders that later commits replaced, for a retention policy to expire."""
+        written = {folder for version in self.versions() for folder in self._manifest(version)}
+        return [self._path(folder) for folder in sorted(written.difference(self._live()))]
 
     @abstractmethod
-    def _live(self) -> Iterable[tuple[str, str]]:
-        """The part and path of each folder that readers see."""
+    def _apply(self, rows: DataFrame, version: int, live: list[_Folder]) -> list[_Folder]:
+        """Store the rows and return the folders that the table consists of afterwards."""
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        folders = self._apply(rows, version, self._live())
+        storage.publish_text(self.spark, self._manifest_path(version), json.dumps(folders))
+
+    def _live(self) -> list[_Folder]:
+        versions = self.versions()
+        return self._manifest(versions[-1]) if versions else []
+
+    def _manifest(self, version: int) -> list[_Folder]:
+        listed = json.loads(storage.read_text(self.spark, self._manifest_path(version)))
+        return [_Folder(*entry) for entry in listed]
 
-    def _written(self) -> list[tuple[str, str]]:
-        """The part and path of each folder of a complete commit, oldest first."""
-        return [entry for version in self.versions() for entry in self._commits[version].items()]
+    def _manifest_path(self, version: int) -> str:
+        return storage.child(self.root, "_manifests", f"{version}.json")
 
-    def _folders_by_part(self, folder: str) -> dict[str, str]:
+    def _path(self, folder: _Folder) -> str:
+        part = [] if folder.part == _WHOLE else [f"{_PART}={folder.part}"]
+        return storage.child(self.root, f"{_VERSION}={folder.version}", *part)
+
+    def _store(self, rows: DataFrame, version: int) -> list[str]:
+        """Write a commit's folder, over whatever a stopped attempt left, and name its parts."""
+        path = self._path(_Folder(version, _WHOLE, 0))
+        self._write_files(rows, path)
         if self._part is None:
-            return {_WHOLE: folder}
-        return storage.labelled_folders(self.spark, folder, _PART)
+            return [_WHOLE]
+        return list(storage.labelled_folders(self.spark, path, _PART))
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(ddl(self.types)).parquet(*folders)
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(ddl(self.types)).parquet(*paths)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write
-        if self._part is not None:
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        parts = [] if self._part is None else [_PART]
+        if parts:
             # Rebalancing gathers each part into few files but still splits a very large one.
-            file = F.pmod(F.xxhash64(*rows.columns), self._files_per_part)
-            placed = rows.withColumns({_PART: self._part, _FILE: file})
-            writer = placed.hint("rebalance", _PART, _FILE).drop(_FILE).write.partitionBy(_PART)
-        writer.options(**storage.WHOLE_FOLDER_OPTIONS).parquet(folder, mode="overwrite")
+            rows = rows.withColumn(_PART, self._part).hint("rebalance", F.col(_PART))
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(*parts, self._sorted_by)
+        writer = rows.write.partitionBy(parts).options(**storage.WHOLE_FOLDER_OPTIONS)
+        writer.parquet(path, mode="overwrite")
+
+
+class VersionedTable(CommittedTable):
+    """A table in which a commit replaces the parts that it has rows for, or all if undivided."""
+
+    def _apply(self, rows: DataFrame, version: int, live: list[_Folder]) -> list[_Folder]:
+        written = {part: _Folder(version, part, 0) for part in self._store(rows, version)}
+        return list(({folder.part: folder for folder in live} | written).values())
 
 
 class AppendOnlyTable(CommittedTable):
-    """A table in which every commit adds rows."""
+    """A table in which every commit adds rows.
 
-    def _live(self) -> Iterable[tuple[str, str]]:
-        return self._written()
+    A commit also takes over the rows of folders that are due for compaction. After n commits a part
+    therefore has some log n folders, and each row has been rewritten about as often. ``condense``
+    may drop outdated rows on that occasion.
+    """
+
+    def __init__(self, *layout, condense: Callable[[DataFrame], DataFrame] | None = None, **named):
+        super().__init__(*layout, **named)
+        self._condense = condense
+
+    def _apply(self, rows: DataFrame, version: int, live: list[_Folder]) -> list[_Folder]:
+        peers = Counter((folder.part, folder.generation) for folder in live)
+        due = {each for each in live if peers[each.part, each.generation] >= FOLDERS_PER_COMPACTION}
+        generations = Counter()
+        for folder in due:
+            generations[folder.part] = max(generations[folder.part], folder.generation + 1)
+        if due:
+            rows = rows.unionByName(self._read(sorted(map(self._path, due))))
+            rows = conform(self._condense(rows), self.types) if self._condense else rows
+        written = [_Folder(version, part, generations[part]) for part in self._store(rows, version)]
+        return [folder for folder in live if folder not in due] + written
 
 
 class AppendOnlyCsvTable(AppendOnlyTable):
@@ -130,20 +199,8 @@ class AppendOnlyCsvTable(AppendOnlyTable):
     def __init__(self, spark: SparkSession, root: str, types: Mapping[str, str]):
         super().__init__(spark, root, types)
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        return read_delimited(self.spark, folders, ddl(self.types), LOSSLESS)
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        write_delimited(rows, folder)
-
-
-class VersionedTable(CommittedTable):
-    """A table in which a commit replaces the parts that it has rows for, or all if undivided."""
-
-    def superseded(self) -> list[str]:
-        """The folders that later commits replaced, for a retention policy to expire."""
-        live = {folder for _, folder in self._live()}
-        return [folder for _, folder in self._written() if folder not in live]
+    def _read(self, paths: list[str]) -> DataFrame:
+        return read_delimited(self.spark, paths, ddl(self.types), LOSSLESS)
 
-    def _live(self) -> Iterable[tuple[str, str]]:
-        return dict(self._written()).items()
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        write_delimited(rows, path)

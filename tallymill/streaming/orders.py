@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.money import finite_sum, or_zero
-from tallymill.jobs.order_book import STATE_COLUMNS, OrderBook, order_bucket
-from tallymill.plans.orders import ORDER_COLUMNS, clean_orders
+from tallymill.functions.money import binary_parts, finite, finite_sum, or_zero
+from tallymill.jobs.order_book import STATE_COLUMNS, OrderBook
+from tallymill.operators.increments import add_totals
+from tallymill.plans.orders import ORDER_COLUMNS, clean_orders, current_orders
+from tallymill.scratch import materialize
 from tallymill.sources.lake import CSV_SUFFIX, Lake
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.state import AppendOnlyCsvTable, AppendOnlyTable, VersionedTable
@@ -18,6 +20,7 @@ _CLEANED_TYPES = {
 }
 _GROUP = {"status": "string", "customer_segment": "string"}
 _TOTALS = {"order_count": "bigint", "total_amount": "double"}
+_SUBTOTAL_TYPES = {**_GROUP, "exponent": "int", "order_count": "bigint", "units": "decimal(38,0)"}
 
 
 def cleaned_order_copies(lake: Lake) -> tuple[AppendOnlyTable, AppendOnlyCsvTable]:
@@ -53,30 +56,36 @@ def stream_order_status_totals(
 ) -> DataFrame:
     """Keep order counts and amounts per status and value tier, counting only current states.
 
-    A batch updates its buckets of the order book, and these buckets are counted afresh. Taking
-    superseded amounts off a running total instead would let floating-point errors build up.
+    A batch looks up the states that its own orders had, takes them off the totals and adds the new
+    ones. Amounts are summed as whole numbers per power of two, so no rounding error builds up.
     """
     tables, lake = open_tables(spark, source), Lake(spark, output)
     book = OrderBook(lake, "state/order_states")
-    by_bucket = VersionedTable(
-        spark,
-        lake.path("state/order_status_subtotals"),
-        {"bucket": "bigint", **_GROUP, **_TOTALS},
-        part=F.col("bucket"),
-    )
+    subtotals = VersionedTable(spark, lake.path("state/order_status_subtotals"), _SUBTOTAL_TYPES)
     gold = VersionedTable(spark, lake.path("gold/order_status_totals"), {**_GROUP, **_TOTALS})
 
     def update(batch: DataFrame, number: int) -> None:
+        # The subtotals go first, since they need the book as it was before the batch.
+        before = materialize(book.known_states(batch))
+        after = current_orders(before.unionByName(batch))
+        changes = _contributions(after, 1).union(_contributions(before, -1))
+        updated = add_totals(subtotals.read(), changes, [*_GROUP, "exponent"])
+        subtotals.commit(updated.where("order_count > 0"), number)
         book.merge(batch, number)
-        changed = book.table.read(book.table.parts_in(number))
-        recounted = changed.groupBy(order_bucket().alias("bucket"), *_GROUP).agg(
-            F.count("*").alias("order_count"),
-            or_zero(finite_sum("order_amount")).alias("total_amount"),
-        )
-        by_bucket.commit(recounted, number)
-        sums = F.sum("order_count"), finite_sum("total_amount")
-        gold.commit(by_bucket.read().groupBy(*_GROUP).agg(*sums).toDF(*gold.types), number)
+        sums = F.sum("order_count"), finite_sum(F.expr("double(units) * pow(2, exponent)"))
+        gold.commit(subtotals.read().groupBy(*_GROUP).agg(*sums).toDF(*gold.types), number)
 
     states = arriving(tables, "customer_orders", STATE_COLUMNS, pace)
     follow(states, update, lake, "order_status_totals", pace)
     return gold.read()
+
+
+def _contributions(states: DataFrame, sign: int) -> DataFrame:
+    """What each state adds to the subtotals, or with a ``sign`` of -1 takes off them."""
+    units, exponent = binary_parts(or_zero(finite("order_amount")))
+    return clean_orders(states).select(
+        *_GROUP,
+        exponent.alias("exponent"),
+        F.lit(sign).alias("order_count"),
+        (units * sign).alias("units"),
+    )

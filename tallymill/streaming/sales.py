@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.dates import month_label
+from tallymill.functions.dates import is_among, month_label
 from tallymill.functions.money import round_half_up
 from tallymill.operators.columns import as_doubles
 from tallymill.operators.increments import add_totals, unseen_rows
@@ -83,14 +83,18 @@ def stream_sales_deduplication(
 ) -> DataFrame:
     """Append each sales line once, however often and however late it is delivered again.
 
-    Copies share their order date, so a batch is compared only with the months that it touches.
+    Copies share their order date, so a batch is compared only with the days that it touches, and of
+    their lines only likely copies are shuffled.
     """
     tables, lake = open_tables(spark, source), Lake(spark, output)
     folder = lake.path("silver/distinct_sales_lines")
-    silver = AppendOnlyTable(spark, folder, _LINE_TYPES, part=month_label("orderdate"))
+    silver = AppendOnlyTable(spark, folder, _LINE_TYPES, month_label("orderdate"), "orderdate")
 
     def append(batch: DataFrame, number: int) -> None:
-        silver.commit(unseen_rows(batch, silver.read_parts_of(batch)), number)
+        # One row per calendar day.
+        months = dict(batch.select("orderdate", month_label("orderdate")).distinct().collect())
+        stored = silver.read(set(months.values())).where(is_among("orderdate", months))
+        silver.commit(unseen_rows(batch, stored), number)
 
     lines = arriving(tables, "fact_sales", list(_LINE_TYPES), pace)
     follow(lines, append, lake, "distinct_sales_lines", pace)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallymill.sources import state
 from tallymill.sources.state import AppendOnlyTable, VersionedTable
 from tests.support import frame, rows_of
 
@@ -37,7 +38,7 @@ def test_a_stopped_commit_is_invisible_and_can_be_made_again(spark, tmp_path, st
         table.commit(failing)
     assert rows_of(table.read()) == [("a", 1)]
     table.commit(stock(("a", 2)))
-    assert (table.versions(), rows_of(table.read())) == ([0, 1], [("a", 2)])
+    assert (list(table.versions()), rows_of(table.read())) == ([0, 1], [("a", 2)])
 
 
 def test_a_replayed_batch_is_appended_once(spark, tmp_path, stock):
@@ -54,3 +55,14 @@ def test_a_batch_out_of_sequence_is_refused(spark, tmp_path, stock, version):
     table.commit(stock())
     with pytest.raises(ValueError, match="expects version 2"):
         table.commit(stock(), version)
+
+
+def test_compaction_keeps_every_row_in_few_folders(spark, tmp_path, stock, monkeypatch):
+    monkeypatch.setattr(state, "FOLDERS_PER_COMPACTION", 2)
+    rows = [("b", 0), *(("a", number) for number in range(1, 10))]
+    for row in rows:
+        table = AppendOnlyTable(spark, str(tmp_path), TYPES, part=F.col("shelf"))
+        table.commit(stock(row))
+    assert rows_of(table.read()) == sorted(rows)
+    live = {Path(file).parent for file in table.read().inputFiles()}
+    assert len(live) <= 4 and len(live) + len(table.superseded()) == len(rows)

@@ -135,3 +135,11 @@ def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, la
             for query in spark.streams.active:
                 query.stop()
     assert rows_of(running.result(), "total_sales") == [(3,)]
+
+
+def test_a_superseded_huge_amount_leaves_no_trace_in_the_status_totals(spark, lake, inbox):
+    for day, amounts in {"2025-01-01": {1: 1e300, 2: 300.1}, "2025-01-02": {1: 5e-324}}.items():
+        rows = [{"order_id": n, "order_amount": amounts[n], "updated_at": day} for n in amounts]
+        arrive(inbox, "customer_orders", rows)
+        totals = orders.stream_order_status_totals(spark, inbox, lake.root)
+    assert rows_of(totals) == [(None, "High Value", 1, 300.1), (None, "Low Value", 1, 5e-324)]
