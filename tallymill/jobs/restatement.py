@@ -1,13 +1,12 @@
 """Monthly sales per territory, with closed months that reopen when late lines arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import present
 from tallymill.functions.dates import month_label, month_start
 from tallymill.functions.money import sum_or_zero
-from tallymill.operators.columns import as_doubles, stack
-from tallymill.operators.ranking import first_per_group
+from tallymill.operators.columns import as_doubles
 from tallymill.scratch import materialize
 from tallymill.sources.lake import Lake
 from tallymill.sources.schemas import TOTAL
@@ -15,6 +14,8 @@ from tallymill.sources.state import VersionedTable
 from tallymill.sources.tables import Source, open_tables
 
 _CELL = {"month_start": "date", "salesterritorykey": "bigint"}
+_LOAD = ["month_start", "loaded_at"]
+_DELIVERY = {"loaded_at": "timestamp_ntz", "file": "string", "content": "decimal(38,0)"}
 _FIGURES = {
     "closed_lines": "bigint",
     "closed_sales": TOTAL,
@@ -28,26 +29,33 @@ def is_late() -> Column:
     return F.col("loaded_at").cast("date") >= F.date_add(F.last_day("orderdate"), 2)
 
 
-def load_totals(lines: DataFrame) -> DataFrame:
-    """What each nightly load adds to each month and territory. Undated lines are left out."""
+def delivery_totals(lines: DataFrame) -> DataFrame:
+    """What each file of each load adds to each month and territory. Undated lines are left out.
+
+    ``content`` is a checksum of all the lines that the file has for the load and month.
+    """
     late, sales = is_late(), F.col("sales")
+    origin = {"file": F.input_file_name(), "content": F.xxhash64(*sorted(lines.columns))}
     return (
         lines.where(present("orderdate"))
-        .groupBy(month_start("orderdate").alias("month_start"), "salesterritorykey", "loaded_at")
+        .withColumns({**origin, "month_start": month_start("orderdate")})
+        .groupBy(*_LOAD, "file", "salesterritorykey")
         .agg(
+            F.sum(F.col("content").cast("decimal(19,0)")).alias("content"),
             F.count_if(~late).alias("closed_lines"),
             sum_or_zero(F.when(~late, sales)).alias("closed_sales"),
             F.count_if(late).alias("late_lines"),
             sum_or_zero(F.when(late, sales)).alias("late_sales"),
         )
+        .withColumn("content", F.sum("content").over(Window.partitionBy(*_LOAD, "file")))
     )
 
 
 class MonthlyBooks:
     """The gold table of lines and sales per month and territory, stored by month.
 
-    Behind it stands a ledger of what each load contributed. A load that is posted again replaces
-    its own entries instead of adding to them, so every posting can safely be repeated.
+    Behind it stands a ledger of what each delivery contributed, so the files of a load can be
+    posted together or one by one, in any order, and again.
     """
 
     def __init__(self, lake: Lake):
@@ -60,20 +68,24 @@ class MonthlyBooks:
         self.ledger = VersionedTable(
             lake.spark,
             lake.path("state/monthly_territory_loads"),
-            {**_CELL, "loaded_at": "timestamp_ntz", **_FIGURES},
+            {**_CELL, **_DELIVERY, **_FIGURES},
+            part=month_label("month_start"),
         )
 
     def post(self, lines: DataFrame) -> None:
         """Book sales lines, rewriting only the months that they belong to.
 
-        The lines of one month that share a ``loaded_at`` must be posted together.
+        A file's lines for one load and month are a delivery, and must be posted together. One that
+        equals a booked delivery line for line is a replay, whatever its file is called. One that
+        differs from an earlier delivery of the same file corrects it. Any other is added.
         """
-        posted = materialize(load_totals(lines))
-        entries = stack([self.ledger.read(), posted.withColumn("is_new", F.lit(True))])
-        self.ledger.commit(first_per_group(entries, [*_CELL, "loaded_at"], [F.desc("is_new")]))
-        touched = month_label("month_start").isin(*self.gold.parts_of(posted))
+        posted = materialize(delivery_totals(lines))
+        months = self.ledger.parts_of(posted)
+        booked = self.ledger.read(months)
+        new = _without(posted, booked, "content")
+        self.ledger.commit(new.unionByName(_without(booked, new.where("file != ''"), "file")))
         totals = (F.sum(figure).alias(figure) for figure in _FIGURES)
-        self.gold.commit(self.ledger.read().where(touched).groupBy(*_CELL).agg(*totals))
+        self.gold.commit(self.ledger.read(months).groupBy(*_CELL).agg(*totals))
 
     def restatements(self) -> DataFrame:
         """The months and territories that late lines changed, before and after."""
@@ -89,3 +101,10 @@ def late_sales_restatement(
     books.post(lines.where(~is_late()))
     books.post(lines.where(is_late()))
     return as_doubles(books.restatements())
+
+
+def _without(entries: DataFrame, others: DataFrame, mark: str) -> DataFrame:
+    """The entries whose load, month and ``mark`` none of the others has."""
+    delivery = F.struct(*_LOAD, mark).alias("delivery")
+    known = others.select(delivery).distinct()
+    return entries.select("*", delivery).join(known, "delivery", "left_anti").drop("delivery")

@@ -2,15 +2,17 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from tallymill.jobs.order_book import QUARANTINE_FOLDER, OrderBook, merge_customer_orders
 from tallymill.jobs.reseller_dimension import dimension_table, merge_export
 from tallymill.jobs.restatement import MonthlyBooks
+from tallymill.operators.increments import sieved
 from tallymill.sources.schemas import SCHEMAS
 from tests.awkward import awkward_tables
-from tests.support import assert_same, defined_result, frame, rows_of
+from tests.support import arrow_table, assert_same, defined_result, frame, plan_of, rows_of
 
 
 def test_orders_merge_alike_in_any_batches_and_when_a_batch_comes_again(spark, lake, awkward):
@@ -79,3 +81,36 @@ def test_late_lines_reopen_only_their_month_and_count_once(spark, lake):
     restated = rows_of(MonthlyBooks(lake).restatements())
     assert restated == [(date(2025, 1, 1), None, 1, 100, 3, 43, 143)]
     assert february_files() == untouched != []
+
+
+@pytest.mark.parametrize("postings", [["a", "b", "a", "ab"], ["b", "a", "c"]], ids="-".join)
+def test_the_files_of_one_load_add_up_and_count_once(spark, lake, tmp_path, postings):
+    """File c is a under another name."""
+    for name, sales in {"a": 100, "b": 7, "c": 100}.items():
+        line = {"orderdate": "2025-01-05", "loaded_at": "2025-03-01T02:00", "sales": sales}
+        pq.write_table(arrow_table(SCHEMAS["fact_sales"], [line]), tmp_path / name)
+    for names in postings:
+        MonthlyBooks(lake).post(spark.read.parquet(*(str(tmp_path / name) for name in names)))
+    assert rows_of(MonthlyBooks(lake).restatements(), "late_lines", "late_sales") == [(2, 107)]
+
+
+def test_a_small_batch_of_orders_reads_and_writes_only_its_own(spark, lake, no_broadcasts):
+    def states(ids, at):
+        rows = [{"order_id": number, "updated_at": at} for number in ids]
+        return frame(spark, rows, **SCHEMAS["customer_orders"])
+
+    book, batch = OrderBook(lake), states([5, 19_000, 20_001], "2025-02-01")
+    book.merge(states(range(20_000), "2025-01-01"))
+    assert {5, 19_000} <= (known := {row.order_id for row in book.known_states(batch).collect()})
+    assert len(known) < 50
+    book.merge(batch)
+    assert spark.read.parquet(f"{book.table.root}/version=1").count() == 3
+    assert [count for _, count in rows_of(book.read().groupBy("updated_at").count())] == [19_998, 3]
+
+
+def test_the_sieve_passes_all_wanted_rows_and_few_others_without_a_join(spark, no_broadcasts):
+    stored = spark.range(200_000).selectExpr("nullif(id, 0) AS key")
+    wanted = spark.range(0, 200_000, 100).selectExpr("int(nullif(id, 0)) AS key")
+    passed = sieved(stored, wanted, ["key"])
+    assert "Join" not in plan_of(passed)
+    assert set(rows_of(wanted)) <= set(found := rows_of(passed)) and len(found) < 2000 + 500
