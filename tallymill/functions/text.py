@@ -29,5 +29,5 @@ def simplified(text: ColumnOrName) -> Column:
 
 
 def words(text: ColumnOrName) -> Column:
-    """The different runs of letters in the text, as an array."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0))
+    """The different runs of letters and runs of digits in the text, as an array."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+|\p{N}+"), 0))

@@ -1,74 +1,70 @@
 """A naive Bayes classifier whose counts stay in DataFrames.
 
-MLlib's version keeps a dense matrix of all features in one process. Here a feature can be a
-customer id or a word with billions of values, and its counts are joined to the rows to be scored.
+MLlib's version keeps a dense matrix of all features and labels in one process. Here either can have
+billions of values: only the pairs seen in training are stored, and joined to the scored cases.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.columns import stack
 from tallymill.operators.joins import lookup
 from tallymill.scratch import materialize
 
-# The model chooses among this many of the most frequent labels. The rest are stray spellings.
-MAX_LABELS = 32
 # Evidence is kept in whole thousandths, so that its sums do not depend on the order of adding.
 _SCALE = 1000
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """The values of the column ``label`` that can be predicted, with their shares in training."""
+    """Every value of the column ``label`` with its number of training rows, and the commonest."""
 
     label: str
-    priors: dict[str, float]
+    priors: DataFrame
+    training_rows: int
+    commonest: str | None
+    commonest_rows: int
 
     @classmethod
     def fit(cls, training: DataFrame, label: str) -> "NaiveBayes":
-        """Find the labels. ``training`` has no null label."""
-        counts = training.groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_LABELS)
-        total = sum(count for _, count in counts)
-        return cls(label, {name: count / total for name, count in counts})
+        """Count the labels. ``training`` has no null label."""
+        priors = materialize(training.groupBy(label).count().toDF("_label", "_label_rows"))
+        rows = F.col("_label_rows")
+        commonest = F.min_by("_label", F.struct(-rows, "_label"))
+        total, name, most = priors.agg(F.sum(rows), commonest, F.max(rows)).first()
+        return cls(label, priors, total or 0, name, most or 1)
 
     def evidence(self, training: DataFrame, feature: str, smoothing: float) -> DataFrame:
-        """For each value of ``feature``, how much it speaks for each label: ``<feature>_evidence``.
+        """For each value of ``feature``, how much it speaks for each label that it was seen with.
 
         That is the log of the label's share among the rows with the value over its overall share.
         The rows are topped up with ``smoothing`` typical ones, so a rare value says little.
         """
-        position = F.array_position(self._labels(), F.col(self.label))
-        numbered = training.withColumn("_label", position)
-        per_label = (
-            f"bigint({_SCALE} * log1p(count_if(_label = {number}) / {smoothing * prior:e}))"
-            for number, prior in enumerate(self.priors.values(), start=1)
-        )
-        evidence = F.expr(f"array({', '.join(per_label)})").cast("array<bigint>")
-        return materialize(numbered.groupBy(feature).agg(evidence.alias(f"{feature}_evidence")))
+        seen = materialize(training.groupBy(feature, F.col(self.label).alias("_label")).count())
+        lift = F.col("count") / (F.col("_label_rows") * smoothing) * self.training_rows
+        weight = (_SCALE * F.log1p(lift)).cast("long")
+        return lookup(seen, self.priors, "_label").withColumn("_weight", weight).drop("count")
 
-    def pooled(self, rows: DataFrame, evidence: DataFrame, key: str) -> DataFrame:
-        """The total evidence per ``key``, for features that a key has many of, such as words."""
-        feature, name = evidence.columns
-        sums = ", ".join(f"sum({name}[{index}])" for index in range(len(self.priors)))
-        total = F.expr(f"array({sums})").cast("array<bigint>")
-        return lookup(rows, evidence, feature, "inner").groupBy(key).agg(total.alias(name))
+    def predict(
+        self, rows: DataFrame, case: str, votes: Iterable[DataFrame], prediction: str
+    ) -> DataFrame:
+        """Add each row's likeliest label. ``votes`` are evidence joined to each different ``case``.
 
-    def decide(self, *evidence: str) -> Column:
-        """The likeliest label given some evidence columns, any of which may be null."""
-        if not self.priors:
-            return F.lit(None).cast("string")
-        scores = (
-            " + ".join(
-                [str(round(_SCALE * math.log(prior)))]
-                + [f"coalesce({name}[{index}], 0)" for name in evidence]
-            )
-            for index, prior in enumerate(self.priors.values())
+        A label without evidence has only its prior, which the commonest label's is at least equal
+        to. Comparing that one with the labels that have evidence therefore covers them all.
+        """
+        label_rows = F.col("_label_rows")
+        prior = F.round(_SCALE * (F.ln(label_rows) - math.log(self.commonest_rows)))
+        ahead = (
+            stack(votes)
+            .groupBy(case, "_label", label_rows)
+            .agg((F.sum("_weight") + prior).alias("_lead"))
+            .where("_lead > 0")
         )
-        totals = F.expr(f"array({', '.join(scores)})")
-        best = F.array_position(totals, F.array_max(totals))
-        return F.element_at(self._labels(), best.cast("int"))
-
-    def _labels(self) -> Column:
-        return F.lit(list(self.priors)).cast("array<string>")
+        best = F.min_by("_label", F.struct(-F.col("_lead"), -label_rows, "_label"))
+        decided = lookup(rows, materialize(ahead.groupBy(case).agg(best.alias(prediction))), case)
+        return decided.withColumn(prediction, F.coalesce(prediction, F.lit(self.commonest)))

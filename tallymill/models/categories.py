@@ -9,7 +9,7 @@ from tallymill.functions.money import log_amount
 from tallymill.functions.text import ascii_lower, trimmed, words
 from tallymill.functions.vocabulary import UNKNOWN_CATEGORY
 from tallymill.models.bayes import NaiveBayes
-from tallymill.operators.joins import lookup, star_join
+from tallymill.operators.joins import lookup
 from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
@@ -38,18 +38,15 @@ def order_category_prediction(
     training = orders.where(is_training)
 
     model = NaiveBayes.fit(training, "category")
-    evidence = (
-        (model.evidence(training, feature, smoothing), feature)
+    # As fields of a struct, missing features match each other.
+    scored = orders.where(~is_training).withColumn("features", F.struct(*ORDER_FEATURES))
+    cases = materialize(scored.select("features").distinct()).select("features", "features.*")
+    votes = (
+        lookup(cases, model.evidence(training, feature, smoothing), feature, "inner")
         for feature, smoothing in ORDER_FEATURES.items()
     )
-    predicted = model.decide(*(f"{feature}_evidence" for feature in ORDER_FEATURES))
-    return star_join(orders.where(~is_training), evidence).select(
-        "order_id",
-        "customer_id",
-        "order_date",
-        "order_amount",
-        "category",
-        predicted.alias("predicted_category"),
+    return model.predict(scored, "features", votes, "predicted_category").select(
+        "order_id", "customer_id", "order_date", "order_amount", "category", "predicted_category"
     )
 
 
@@ -73,8 +70,8 @@ def product_category_prediction(spark: SparkSession, source: Source) -> DataFram
     model = NaiveBayes.fit(training, "category")
     by_word = model.evidence(training.withColumn("word", each_word), "word", WORD_SMOOTHING)
     names = products.select("name").distinct().withColumn("word", each_word)
-    by_name = materialize(model.pooled(names, by_word, "name"))
-    predicted = F.when(F.isnotnull("product"), model.decide("word_evidence"))
-    return lookup(products, by_name, "name").select(
+    votes = [lookup(names, by_word, "word", "inner")]
+    predicted = F.when(F.isnotnull("product"), F.col("likeliest"))
+    return model.predict(products, "name", votes, "likeliest").select(
         "productkey", "product", "category", "is_training", predicted.alias("predicted_category")
     )
