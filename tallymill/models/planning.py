@@ -1,7 +1,7 @@
 """Looking ahead: sales forecasts per territory and target proposals per employee."""
 
 from datetime import date
-from statistics import fmean
+from statistics import fmean, median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tallymill.functions.columns import present
 from tallymill.functions.dates import EARLY_PLACEHOLDER, is_real_date, month_start
 from tallymill.functions.money import mean, or_zero, ratio, round_half_up, sum_or_zero
 from tallymill.functions.text import ascii_lower, trimmed
-from tallymill.models.seasons import SalesCurve, month_offset
+from tallymill.models.seasons import SUBSTANTIAL, SalesCurve, month_offset, typical_month
 from tallymill.operators.columns import as_doubles, stack
 from tallymill.operators.joins import lookup
 from tallymill.plans.employees import monthly_totals
@@ -71,7 +71,8 @@ def sales_target_proposal(
     where their history is short, on the company's curve of growth and seasons. The target adds a
     stretch of up to ten percent that rises with last year's attainment, and is never cut by more
     than half. ``past_target`` is last year's monthly mean. A history starts with the first sale or
-    target. By default ``year`` is the one after the latest sale.
+    target. By default ``year`` follows the last month of substantial sales, or else targets, so a
+    few lines with a wrong date do not move it. Without either there is nothing to propose.
     """
     tables = open_tables(spark, source)
     monthly = materialize(
@@ -81,11 +82,11 @@ def sales_target_proposal(
         ).withColumnRenamed("actual_sales", "sales")
     )
     if year is None:
-        latest = monthly.where("sales != 0").agg(F.max("month_start")).first()[0]
-        year = (latest or date.today()).year + 1
-    curve = SalesCurve.fit(monthly, date(year, 1, 1))
+        last = _last_active_month(monthly, "sales") or _last_active_month(monthly, "target")
+        year = last and last.year + 1
+    curve = SalesCurve.fit(monthly, date(year or EARLY_PLACEHOLDER.year, 1, 1))
 
-    employees = materialize(_track_records(tables, monthly, curve))
+    employees = materialize(_track_records(tables, monthly, curve).where(F.lit(year is not None)))
     own_months = or_zero("history_months")
     level = (or_zero("level") * own_months + F.col("peer_level") * PEER_MONTHS) / (
         own_months + PEER_MONTHS
@@ -107,6 +108,18 @@ def sales_target_proposal(
     )
 
 
+def _last_active_month(monthly: DataFrame, amount: str) -> date | None:
+    """The last month in which a substantial number of employees had a substantial ``amount``."""
+    active = monthly.where(F.col(amount) != 0).groupBy("month_start")
+    months = active.agg(F.count("*"), F.sum(F.abs(amount)).cast("double")).collect()
+    if not months:
+        return None
+    enough_people = SUBSTANTIAL * typical_month([people for _, people, _ in months])
+    totals = {month: total for month, people, total in months if people >= enough_people}
+    enough = SUBSTANTIAL * median(totals.values())
+    return max(month for month, total in totals.items() if total >= enough)
+
+
 def _track_records(tables: Tables, monthly: DataFrame, curve: SalesCurve) -> DataFrame:
     """Everyone on the staff list or with a history: title, level and last year's targets."""
     offset = month_offset(curve.start)

@@ -4,7 +4,7 @@ One territory's or employee's months are too noisy to show a season of their own
 curve fitted to all sales and differ only in their level.
 """
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_number
 
-HISTORY_MONTHS = 60
 HORIZON_MONTHS = 12
 # In a level, a month counts half as much as one that is this many months more recent.
 HALF_LIFE_MONTHS = 12
 # Ridge penalties. A single year cannot tell growth from seasons; these make it read as seasons.
 _GROWTH_PENALTY = 0.3
 _SEASON_PENALTY = 0.05
+# A month with less than this share of a typical one's trade holds only strays, such as wrong dates.
+SUBSTANTIAL = 0.1
+# Keeps steep growth, carried back over decades, within the range of a double.
+_MAX_LOG = 200.0
 
 
 @dataclass(frozen=True)
 class SalesCurve:
-    """Relative sales by month, from five years before ``start`` to a year from it.
+    """Relative sales by month, from the first month of history to a year from ``start``.
 
     Months are given as offsets: 0 is the month of ``start``, -1 the last month of history.
     """
@@ -37,24 +40,27 @@ class SalesCurve:
     def fit(cls, monthly: DataFrame, start: date) -> "SalesCurve":
         """Fit steady growth times a factor per calendar month to the months before ``start``.
 
-        ``monthly`` has ``month_start`` and ``sales``. Spark sums it to at most sixty numbers.
+        ``monthly`` has ``month_start`` and ``sales``. Spark sums it to one number per month, and
+        all of them count, though a month of strays only in proportion to its sales.
         """
-        totals = _history(monthly, start).groupBy("offset").agg(F.sum("sales")).collect()
-        logs = {offset: math.log(total) for offset, total in totals if total and total > 0}
+        totals = dict(_history(monthly, start).groupBy("offset").agg(F.sum("sales")).collect())
+        sold = {offset: float(total) for offset, total in totals.items() if total and total > 0}
         weights = np.zeros(len(_regressors(0)))
-        if logs:
-            design = np.array([_regressors(offset) for offset in logs])
+        if sold:
+            design, sales = np.array([*map(_regressors, sold)]), np.array([*sold.values()])
+            weighted = design.T * np.minimum(1, sales / (SUBSTANTIAL * typical_month(sales)))
             penalty = np.diag([0.0, _GROWTH_PENALTY, *[_SEASON_PENALTY] * 12])
-            weights = np.linalg.solve(design.T @ design + penalty, design.T @ list(logs.values()))
-        offsets = range(-HISTORY_MONTHS, HORIZON_MONTHS)
-        return cls(start, {n: math.exp(weights[1:] @ _regressors(n)[1:]) for n in offsets})
+            weights = np.linalg.solve(weighted @ design + penalty, weighted @ np.log(sales))
+        offsets = range(min(totals, default=-1), HORIZON_MONTHS)
+        logs = np.clip([weights[1:] @ _regressors(n)[1:] for n in offsets], -_MAX_LOG, _MAX_LOG)
+        return cls(start, dict(zip(offsets, np.exp(logs).tolist())))
 
     def levels(self, monthly: DataFrame, key: str) -> DataFrame:
         """Per ``key``, its ``level`` as a multiple of the curve, and its ``history_months``.
 
         Months before a key's first sale do not count against it; later ones without sales do.
         """
-        weights = {n: 0.5 ** (-n / HALF_LIFE_MONTHS) for n in range(-HISTORY_MONTHS, 0)}
+        weights = {n: 0.5 ** (-n / HALF_LIFE_MONTHS) for n in self.values if n < 0}
         exposure_since = {
             first: sum(weights[n] * self.values[n] for n in range(first, 0)) for first in weights
         }
@@ -80,6 +86,12 @@ class SalesCurve:
         )
 
 
+def typical_month(amounts: Sequence[float]) -> float:
+    """The amount of the month that the median unit of trade falls in. Strays hardly move it."""
+    rising = np.sort(amounts)
+    return rising[np.searchsorted(np.cumsum(rising), rising.sum() / 2)]
+
+
 def month_offset(start: date) -> Column:
     """The number of months from that of ``start`` to ``month_start``."""
     return month_number("month_start") - month_number(F.lit(start))
@@ -87,7 +99,7 @@ def month_offset(start: date) -> Column:
 
 def _history(monthly: DataFrame, start: date) -> DataFrame:
     dated = monthly.withColumn("offset", month_offset(start))
-    return dated.where(F.col("offset").between(-HISTORY_MONTHS, -1))
+    return dated.where("offset < 0")
 
 
 def _regressors(offset: int) -> np.ndarray:
