@@ -1,33 +1,36 @@
 """Recommending products to resellers from what similar resellers buy.
 
-A reseller's taste is described by its staples, the products that it reorders most. Resellers with
-a staple in common are similar, and everything that they buy counts as a vote under that staple.
-No reseller is ever compared with another, nor scored against the whole catalogue, so the work
-grows in step with the purchase history.
+Tastes are learned from all purchases by matrix factorisation (Hu, Koren and Volinsky,
+"Collaborative Filtering for Implicit Feedback Datasets", 2008), and resellers of like taste form a
+segment. What its segment and all resellers buy most is then ranked by the reseller's own taste. No
+reseller is ever compared with another, nor scored against the whole catalogue.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import present
 from tallymill.operators.columns import stack
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, star_join
 from tallymill.operators.ordered import running_totals
 from tallymill.operators.ranking import top_per_group
 from tallymill.scratch import materialize
 from tallymill.sources.tables import Source, open_tables
 
-# The size of the model: staples per reseller, and the products that each staple points to.
-STAPLES = 8
-COMPANIONS = 20
-# A single vote is chance. Most pairs have just that, so this also spares most of a shuffle.
-MIN_VOTES = 2
-# Votes are divided by a staple's followers plus this, so that a handful of them say little.
-VOTE_SMOOTHING = 5
+FACTORISATION = {"rank": 32, "alpha": 5.0, "regParam": 1.0, "maxIter": 4, "seed": 1}
+# A smaller segment has little to offer its own members, so it joins the nearest one.
+SMALLEST_SEGMENT = 5
 
 _PAIR = ["resellerkey", "productkey"]
+_PAIRS_PER_BLOCK = 2_000_000
 
 
 def reseller_product_recommendations(
@@ -35,61 +38,84 @@ def reseller_product_recommendations(
 ) -> DataFrame:
     """For each reseller, the ``count`` most promising products that it has not bought yet.
 
-    Where its staples suggest too few, the most widely bought products fill the list, so it is
-    short only if the reseller has bought nearly everything. Those fillers score below zero.
+    A list is short only if the reseller has bought nearly everything.
     """
     purchases = (
         open_tables(spark, source)["fact_sales"]
         .where(present(*_PAIR))
         .where((F.col("quantity") > 0) & (F.col("orderdate") < learned_before))
     )
-    history = materialize(
-        purchases.groupBy(_PAIR).agg(
-            F.count("*").alias("lines"), F.max("orderdate").alias("latest")
-        )
-    )
-    offers = stack([_companion_offers(history), _popular_offers(history, count)])
-    candidates = (
-        offers.groupBy(_PAIR)
-        .agg(F.coalesce(F.sum("affinity"), -F.min("place")).cast("double").alias("score"))
-        .join(history, _PAIR, "left_anti")
-    )
+    history = materialize(purchases.groupBy(_PAIR).agg(F.count("*").alias("lines")))
+    resellers = _ranked(history.groupBy("resellerkey").count(), "resellerkey")
+    products = _ranked(history.groupBy("productkey").count(), "productkey").drop("count")
+
+    offers = lookup(_places(resellers.drop("place"), count), products, "place", "inner")
+    scored = offers.withColumn("score", F.lit(0.0))
+    if not history.isEmpty():
+        tastes, traits = _tastes(history, resellers, products)
+        offers = stack([offers, _segment_offers(history, _segments(tastes), count)])
+        new = materialize(offers.select(_PAIR).distinct().join(history, _PAIR, "left_anti"))
+        fit = " + ".join(f"double(taste[{n}]) * traits[{n}]" for n in range(FACTORISATION["rank"]))
+        known = star_join(new, [(tastes, "resellerkey"), (traits, "productkey")])
+        scored = known.withColumn("score", F.expr(fit))
     best_first = [F.desc("score"), "productkey"]
-    best = top_per_group(candidates, ["resellerkey"], best_first, count, "recommendation_rank")
+    best = top_per_group(scored, ["resellerkey"], best_first, count, "recommendation_rank")
     return best.select("resellerkey", "recommendation_rank", "productkey", "score")
 
 
-def _companion_offers(history: DataFrame) -> DataFrame:
-    """For each staple of each reseller, what its other followers buy, with their ``affinity``."""
-    most_reordered = [F.desc("lines"), F.desc("latest"), "productkey"]
-    staples = materialize(
-        top_per_group(history, ["resellerkey"], most_reordered, STAPLES, "place").selectExpr(
-            "resellerkey", "productkey AS staple"
-        )
-    )
-    votes = lookup(history, staples, "resellerkey", "inner").groupBy("staple", "productkey").count()
-    # Every follower bought the staple itself, so it leads its list with their number.
-    most_voted = [F.desc("count"), F.col("productkey") != F.col("staple"), "productkey"]
-    supported = votes.where(F.col("count") >= MIN_VOTES)
-    leading = top_per_group(supported, ["staple"], most_voted, COMPANIONS + 1, "place")
-    followers = F.max("count").over(Window.partitionBy("staple"))
-    # As decimals, affinities add up to the same score in any order.
-    affinity = (F.col("count") / (followers + VOTE_SMOOTHING)).cast("decimal(8,7)")
-    companions = materialize(leading.select("staple", "productkey", affinity.alias("affinity")))
-    return lookup(staples, companions, "staple", "inner").drop("staple")
-
-
-def _popular_offers(history: DataFrame, count: int) -> DataFrame:
-    """For each reseller, enough of the most widely bought products, with their ``place``.
-
-    A reseller with n products finds at least ``count`` new ones among the first n + ``count``.
+def _ranked(counts: DataFrame, key: str, group: str | None = None) -> DataFrame:
+    """The rows with their ``place``, from 1 for the greatest ``count``."""
+    placed = running_totals(counts, [F.desc("count"), key], {"place": F.lit(1)}, group)
+    return materialize(placed.select(*counts.columns, F.col("running_place").alias("place")))
+
+
+def _places(resellers: DataFrame, wanted: int) -> DataFrame:
+    """Each reseller with every ``place`` of a ranking that it needs to look at.
+
+    One that bought ``count`` products finds ``wanted`` new ones among the first ``count + wanted``.
     """
-    buyers = history.groupBy("productkey").count()
-    ranking = running_totals(buyers, [F.desc("count"), "productkey"], {"place": F.lit(1)})
-    ranking = materialize(ranking.selectExpr("productkey", "running_place AS place"))
-    needs = history.groupBy("resellerkey").agg((F.count("*") + count).alias("needed"))
+    needs = resellers.withColumn("needed", F.col("count") + wanted)
     # Counting in two stages keeps the array small even for a reseller with the whole catalogue.
     places = needs.selectExpr("*", "explode(sequence(1L, needed, 10000L)) AS first").selectExpr(
-        "resellerkey", "explode(sequence(first, least(first + 9999, needed))) AS place"
+        "*", "explode(sequence(first, least(first + 9999, needed))) AS place"
     )
-    return lookup(places, ranking, "place", "inner")
+    return places.drop("count", "needed", "first")
+
+
+def _tastes(
+    history: DataFrame, resellers: DataFrame, products: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The resellers with their ``taste``, and the products with their ``traits``."""
+    users = resellers.withColumnRenamed("place", "user")
+    items = products.withColumnRenamed("place", "item")
+    numbered = star_join(history, [(users, "resellerkey"), (items, "productkey")])
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, history.count() // _PAIRS_PER_BLOCK)
+    als = ALS(implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, **FACTORISATION)
+    model = als.fit(numbered.select("user", "item", F.log1p("lines").alias("rating")))
+    tastes = materialize(users.join(model.userFactors.toDF("user", "taste"), "user").drop("user"))
+    traits = materialize(items.join(model.itemFactors.toDF("item", "traits"), "item").drop("item"))
+    return tastes, traits
+
+
+def _segments(tastes: DataFrame) -> DataFrame:
+    """The resellers with their ``segment``. Segments grow in number as they do in size."""
+    vectors = tastes.withColumn("vector", array_to_vector("taste"))
+    points = Normalizer(inputCol="vector", outputCol="features").transform(vectors)
+    segments = math.ceil(2 * math.sqrt(tastes.count()))
+    kmeans = KMeans(
+        k=segments, predictionCol="segment", initMode="random", maxIter=6, seed=1, solver="row"
+    )
+    model = kmeans.fit(points)
+    centres, sizes = np.array(model.clusterCenters()), np.array(model.summary.clusterSizes)
+    viable = np.flatnonzero(sizes >= min(SMALLEST_SEGMENT, sizes.max()))
+    hosts = (viable[np.linalg.norm(centres[viable] - each, axis=1).argmin()] for each in centres)
+    joined = f"array({', '.join(map(str, hosts))})[segment] AS segment"
+    return materialize(model.transform(points).selectExpr("resellerkey", joined, "count"))
+
+
+def _segment_offers(history: DataFrame, members: DataFrame, wanted: int) -> DataFrame:
+    """For each reseller, enough of the products that most members of its segment buy."""
+    bought = lookup(history, members.drop("count"), "resellerkey")
+    ranking = _ranked(bought.groupBy("segment", "productkey").count(), "productkey", "segment")
+    return lookup(_places(members, wanted), ranking, ["segment", "place"], "inner")

@@ -13,8 +13,10 @@ from tallymill.models.costs import missing_cost_estimates
 from tallymill.models.planning import sales_target_proposal, territory_sales_forecast
 from tallymill.models.recommendations import reseller_product_recommendations
 from tallymill.models.segments import customer_behavior_clusters
+from tallymill.plans.orders import current_orders
+from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.tables import open_tables
-from tests.support import assert_same, duck, rows_of
+from tests.support import assert_same, duck, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -242,3 +244,64 @@ def test_fewer_customers_than_clusters_each_get_their_own(spark, tables, custome
     orders = [(n, n, None, 10 + n, None, None, "2025-12-30") for n in range(customers)]
     clusters = customer_behavior_clusters(spark, tables(customer_orders=orders))
     assert len(set(rows_of(clusters, "cluster_id"))) == customers
+
+
+def test_every_one_of_sixty_categories_can_be_predicted(spark, tables):
+    """Products differ only in their model number."""
+    products = [(key, f"Model {n}", f"Kind {n}") for n in range(60) for key in (1, 2, 5)]
+    orders = [
+        {"customer_id": n, "category": f"Kind {n}", "order_date": day}
+        for n in range(60)
+        for day in ("2024-01-01", "2024-02-01", "2025-02-01")
+    ]
+    source = tables(dim_product=products, customer_orders=orders)
+    for predict in (order_category_prediction, product_category_prediction):
+        pairs = set(rows_of(predict(spark, source), "category", "predicted_category"))
+        assert pairs == {(f"Kind {n}", f"Kind {n}") for n in range(60)}
+
+
+def test_cancellation_risk_ignores_the_status_and_update_time_of_scored_orders(spark, samples):
+    orders = current_orders(open_tables(spark, samples / "sf0.001")["customer_orders"])
+    is_scored = F.col("order_date") >= date(2025, 1, 1)
+    changes = {"status": F.lit("Cancelled"), "updated_at": F.lit(None)}
+    altered = orders.withColumns(
+        {name: F.when(is_scored, value).otherwise(F.col(name)) for name, value in changes.items()}
+    )
+    risks = (order_cancellation_risk(spark, {"customer_orders": x}) for x in (orders, altered))
+    first, second = (table(each).sort_values("order_id") for each in risks)
+    assert second.cancelled.sum() > 2 * first.cancelled.sum()
+    assert list(second.cancel_probability) == pytest.approx(list(first.cancel_probability))
+
+
+def test_sales_from_more_than_five_years_back_move_the_forecast(spark, tables):
+    days = [date(year, month, 1) for year in range(2015, 2020) for month in range(1, 13)]
+    sold = [(key, day) for key in (1, 2) for day in days] + [(2, date(2018, 6, 1))]
+    lines = [{"salesterritorykey": key, "orderdate": day, "sales": 1000} for key, day in sold]
+    forecast = table(territory_sales_forecast(spark, tables(fact_sales=lines)))
+    totals = forecast.groupby("salesterritorykey").forecast_sales.sum()
+    assert 0 < totals[1] < totals[2]
+
+
+def test_lines_with_stray_dates_do_not_move_the_proposed_targets(spark, samples):
+    source = str(samples / "sf0.01")
+    strays = [{"employeekey": 1, "orderdate": f"{n}-03-01", "sales": 10} for n in (1985, 2052)]
+    added = frame(spark, strays, **SCHEMAS["sales_csv"])
+    sales = open_tables(spark, source)["sales_csv"].union(added)
+    plain = table(sales_target_proposal(spark, source))
+    disturbed = table(sales_target_proposal(spark, [{"sales_csv": sales}, source]))
+    assert {month.year for month in disturbed.month_start} == {2026}
+    assert disturbed.proposed_target.sum() == pytest.approx(plain.proposed_target.sum(), rel=0.01)
+
+
+def test_the_least_ordered_product_of_a_reseller_counts_too(spark, tables):
+    """All order products 0 to 7 most. Resellers 100 and 101 differ only in their ninth."""
+    bought = {n: [*range(8), *range(8), *range(20 + n % 2, 26, 2)] for n in range(40)}
+    bought |= {100 + n: [*range(8), *range(8), 20 + n] for n in range(2)}
+    lines = [
+        {"resellerkey": reseller, "productkey": key, "quantity": 1, "orderdate": "2024-06-01"}
+        for reseller, keys in bought.items()
+        for key in keys
+    ]
+    offers = reseller_product_recommendations(spark, tables(fact_sales=lines), count=2)
+    found = rows_of(offers.where("resellerkey >= 100"), "resellerkey", "productkey")
+    assert found == [(100, 22), (100, 24), (101, 23), (101, 25)]
