@@ -30,8 +30,10 @@ LOCAL_COUNTRY_SPELLINGS = {
 # A spelling used once is a slip of any commoner one that is a character away. For each further
 # use, the other has to be used this many times, or the two count as different places.
 USES_PER_REPEAT = 10
-# Names shorter than this are never corrected, since different ones are often a letter apart.
-MIN_CORRECTED_LENGTH = 5
+# Short names of different places are often a letter apart. For each character that a name is
+# shorter than a distinctive one, the commoner spelling needs this many times as many uses.
+DISTINCTIVE_LENGTH = 5
+CAUTION_PER_CHARACTER = 4
 # A gap is filled when more than this share of the other resellers in the place agree.
 AGREEMENT = 2 / 3
 
@@ -101,10 +103,10 @@ def _respelled(
 def _without_slips(spellings: DataFrame) -> DataFrame:
     """The spellings, with each slip's ``choice`` replaced by that of its commonest neighbour."""
     uses, neighbour_uses = -F.col("choice.rarity"), -F.col("neighbour.rarity")
+    missing_characters = F.greatest(DISTINCTIVE_LENGTH - F.length("key"), F.lit(0))
+    evidence = neighbour_uses / F.pow(F.lit(CAUTION_PER_CHARACTER), missing_characters)
     slips = one_edit_neighbours(spellings, ["area"], "key", "choice").where(
-        (neighbour_uses > uses)
-        & (neighbour_uses >= (uses - 1) * USES_PER_REPEAT)
-        & (F.length("key") >= MIN_CORRECTED_LENGTH)
+        (evidence > uses) & (evidence >= (uses - 1) * USES_PER_REPEAT)
     )
     offers = stack([spellings, slips.selectExpr("area", "key", "neighbour AS choice")])
     return offers.groupBy("area", "key").agg(F.min("choice").alias("choice"))

@@ -51,6 +51,7 @@ def test_addresses_are_repaired_only_where_the_neighbours_leave_no_doubt(spark,
         *[("Twinford", "Highmoor", "Norway")] * 2,
         *[("Belmouth", "Ostrava Vale", "Norway")] * 4,
         *[("Aro", "Highmoor", "Norway")] * 3,
+        *[("Paris", "Eastmark", "Norway")] * 100,
     ]
     cases = {
         ("Velmuth", "Ostrava Vale", "Norway"): (*usual, "city_respelled"),
@@ -61,6 +62,7 @@ def test_addresses_are_repaired_only_where_the_neighbours_leave_no_doubt(spark,
         ("Velmoth", "Highmoor", "Norway"): ("Velmoth", "Highmoor", "Norway", ""),
         ("Twinford", None, "Norway"): ("Twinford", None, "Norway", ""),
         ("Ara", "Highmoor", "Norway"): ("Ara", "Highmoor", "Norway", ""),
+        ("Pars", "Eastmark", "Norway"): ("Paris", "Eastmark", "Norway", "city_respelled"),
         ("Lone", None, "Deutschland"): ("Lone", None, "Germany", "country_respelled"),
         (None, None, None): (None, None, None, ""),
     }
