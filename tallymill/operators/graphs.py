@@ -4,8 +4,6 @@ Each pass is stored in scratch space, so plans stay short and a lost executor co
 of the pass under way. No algorithm here has a limit on depth or on passes.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,73 +42,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def shortest_paths(links: DataFrame) -> DataFrame:
+def shortest_paths(links: DataFrame, length: str | None = None) -> DataFrame:
     """``start``, ``end`` and the fewest ``steps`` between any two different, connected nodes.
 
-    ``links`` holds different directed pairs ``(start, end)`` of different nodes. Each pass extends
-    the longest known paths by all known paths, which doubles the reach, so a chain of a thousand
-    links takes ten passes. Where many routes run side by side that would find each path many times
-    over, and the pass extends by single links instead.
+    ``links`` holds different directed pairs ``(start, end)`` of different nodes, each one step long
+    or as the column ``length`` says. Each pass extends the paths of the most links by all known
+    paths, which doubles the reach, so a chain of a thousand links takes ten passes. Where many
+    routes run side by side that would find each path many times over, and the pass extends by
+    single links instead.
     """
-    paths = materialize(links.select("start", "end", F.lit(1).alias("steps")))
+    paths = materialize(links.selectExpr("start", "end", f"{length or 1} AS steps", "1 AS hops"))
     reach = 1
     while True:
-        longest = paths.where(F.col("steps") == reach).selectExpr("start", "end AS via")
+        longest = paths.where(F.col("hops") == reach).selectExpr("start", "end via", "steps before")
         onward = paths.withColumnRenamed("start", "via")
         joined_rows, known_paths = _join_size(longest, onward, "via")
         if not joined_rows:
-            return paths
+            return paths.drop("hops")
         stride = reach if joined_rows <= _MAX_JOIN_GROWTH * known_paths else 1
-        extended = lookup(longest, onward.where(F.col("steps") <= stride), "via", "inner")
-        found = extended.select("start", "end", (F.col("steps") + reach).alias("steps"))
-        merged = stack([paths, found.where("start != end")])
-        paths = materialize(merged.groupBy("start", "end").agg(F.min("steps").alias("steps")))
+        extended = lookup(longest, onward.where(F.col("hops") <= stride), "via", "inner")
+        found = extended.selectExpr("start", "end", "before + steps", f"hops + {reach}")
+        merged = paths.union(found.where("start != end")).groupBy("start", "end")
+        best = merged.agg(F.min(F.struct("steps", "hops")).alias("best"))
+        paths = materialize(best.select("start", "end", "best.*"))
         reach += stride
 
 
-def roll_up(nodes: DataFrame, links: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Add up each node's amounts with those of all nodes that reach it along ``links``.
-
-    ``nodes`` has one row per ``node``; ``links`` lead from a ``start`` among them to any ``end``.
-    A member counts once despite several routes or cycles. The result has ``node``, the sums,
-    ``members``, and ``depth``, the greatest distance of a member.
-
-    Most nodes of a hierarchy are leaves with a single link. They are credited to its end by plain
-    aggregation, and paths are traced only among the others.
-    """
-    links = links.where("start != end").distinct()
-    sums = [sum_or_zero(name).alias(name) for name in (*amounts, "members")]
-    described = stack(
-        [
-            nodes.withColumn("members", F.lit(1)),
-            links.selectExpr("start AS node", "end AS parent"),
-            links.selectExpr("end AS node", "true AS is_parent"),
-        ]
-    )
-    graph = materialize(
-        described.groupBy("node").agg(
-            *sums,
-            F.expr("count(parent) = 1 AND count(is_parent) = 0").alias("is_leaf"),
-            F.min("parent").alias("parent"),
-        )
-    )
-    leaves = graph.where("is_leaf")
-
-    def credit(rows: DataFrame, to: str, depth: Column) -> DataFrame:
-        return rows.select(F.col(to).alias("node"), *amounts, "members", depth.alias("depth"))
-
-    def total(*credits: DataFrame) -> DataFrame:
-        return stack(credits).groupBy("node").agg(*sums, F.max("depth").alias("depth"))
-
-    own = credit(graph.where("NOT is_leaf"), "node", F.lit(0))
-    inner = materialize(total(own, credit(leaves, "parent", F.lit(1))))
-    by_start = inner.withColumnRenamed("node", "start")
-    paths = shortest_paths(lookup(links, by_start.select("start"), "start", "inner"))
-    passed_up = credit(lookup(paths, by_start, "start"), "end", F.col("depth") + F.col("steps"))
-    teams = stack([total(inner, passed_up), credit(leaves, "node", F.lit(0))])
-    return teams.join(graph.where("members = 0"), "node", "left_anti")
-
-
 def _undirected(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return ordered.distinct()

@@ -10,7 +10,7 @@ from tallymill.functions.columns import present
 from tallymill.functions.dates import month_number
 from tallymill.functions.money import percent_of, sum_or_zero
 from tallymill.operators.columns import as_doubles
-from tallymill.operators.graphs import roll_up
+from tallymill.operators.hierarchies import roll_up
 from tallymill.operators.ordered import ranks_descending
 from tallymill.plans.employees import against_target, employee_names, monthly_totals, overall_totals
 from tallymill.scratch import materialize

@@ -3,7 +3,12 @@
 import random
 from itertools import pairwise
 
-from tallymill.operators.graphs import connected_components, roll_up, shortest_paths
+import pyarrow.dataset as ds
+
+from tallymill.operators import hierarchies
+from tallymill.operators.graphs import connected_components, shortest_paths
+from tallymill.operators.hierarchies import roll_up
+from tallymill.scratch import materialize
 from tests.support import frame, in_order, rows_of
 
 
@@ -38,6 +43,35 @@ def test_roll_up_counts_each_member_once_in_a_tangle_of_cycles(spark):
     links = [(draw.randrange(40), draw.randrange(40)) for _ in range(130)]
     links += [(leaf, draw.randrange(leaf)) for leaf in range(40, 85)]
     links += [(84, 0), (85, 85), (86, 999), (3, 999), *links[:5]]
+    assert_rolls_up(spark, amounts, links)
+
+
+def test_roll_up_of_many_small_cycles_with_branches_and_second_parents(spark):
+    draw = random.Random(8)
+    amounts = {node: draw.randint(1, 1000) for node in range(600)}
+    starts = [node for node in amounts for _ in range(draw.choices([0, 1, 2], [1, 30, 2])[0])]
+    links = [(node, node // 15 * 15 + draw.randrange(15)) for node in starts]
+    assert_rolls_up(spark, amounts, links)
+
+
+def test_a_long_chain_and_a_long_cycle_store_one_row_per_node_and_step(spark, monkeypatch):
+    stored, size = [], 250
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(hierarchies, "materialize", recording)
+    links = [*pairwise(range(size)), *pairwise([*range(size, 2 * size), size])]
+    nodes = frame(spark, zip(range(2 * size)), node="int")
+    result = roll_up(nodes, frame(spark, links, start="int", end="int"), [])
+    chain = [(node, node + 1, node) for node in range(size)]
+    assert rows_of(result) == chain + [(node, size, size - 1) for node in range(size, 2 * size)]
+    files = [[file.removeprefix("file://") for file in step.inputFiles()] for step in stored]
+    assert max(ds.dataset(step).count_rows() for step in files) <= 2 * size
+
+
+def assert_rolls_up(spark, amounts, links):
     result = roll_up(
         frame(spark, amounts.items(), node="int", amount="int"),
         frame(spark, [*links, (87, None)], start="int", end="int"),
