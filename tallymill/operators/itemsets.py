@@ -1,5 +1,8 @@
 """Exact counts of items that occur in the same baskets, for baskets of any size.
 
+Items that are too rare to be in any frequent pair are dropped first, and narrow baskets that are
+then alike become one with a weight.
+
 A narrow basket has a bounded number of items, so it adds a bounded number of counts per item, and
 these are summed inside each task before the shuffle. A wide basket, such as a placeholder order
 number with the whole catalogue in it, would add a quadratic number. It is handled by prefix
@@ -35,10 +38,10 @@ _ENDS = ("first", "second")
 
 @dataclass(frozen=True)
 class Baskets:
-    """Stored baskets: narrow ones as sorted arrays, wide ones, if any, as one row per item."""
+    """The stored ``members`` of all baskets, and the number of baskets that hold each item."""
 
-    narrow: DataFrame
-    wide: DataFrame | None
+    members: DataFrame
+    supports: DataFrame
     narrow_width: int
 
     @classmethod
@@ -46,85 +49,118 @@ class Baskets:
         cls, rows: DataFrame, basket: str, item: str, narrow_width: int = NARROW_WIDTH
     ) -> "Baskets":
         """Group rows into baskets. Nulls are left out and an item counts once per basket."""
-        no_prefix = F.array().cast(f"array<{rows.schema[item].dataType.simpleString()}>")
-        members = rows.where(present(basket, item)).select(no_prefix, basket, item)
-        return _gather(members.toDF(*_BASKET, "item"), narrow_width, may_be_wide=True)
+        complete = rows.where(present(basket, item)).select(basket, item)
+        members = materialize(complete.toDF("basket", "item").distinct())
+        supports = materialize(members.groupBy("item").agg(F.count("*").alias("support")))
+        return cls(members, supports, narrow_width)
 
     def count(self) -> int:
         """The number of baskets."""
-        wide = 0 if self.wide is None else self.wide.select(_BASKET).distinct().count()
-        return self.narrow.count() + wide
+        return self.members.select("basket").distinct().count()
 
     def item_support(self) -> DataFrame:
         """``item`` and ``support``, the number of baskets that hold it."""
-        members = [self.narrow.select(F.explode("items").alias("item"))]
-        if self.wide is not None:
-            members.append(self.wide.select("item"))
-        return stack(members).groupBy("item").agg(F.count("*").alias("support"))
+        return self.supports
 
     def frequent_pairs(self, min_support: int) -> DataFrame:
         """``first`` < ``second`` and their ``support``, where it is at least ``min_support``."""
-        frequent, _ = _count_pairs(self, min_support)
+        frequent, _ = _count_pairs(self._pruned(min_support), min_support)
         return frequent.drop("prefix")
 
     def frequent_sets(self, min_support: int) -> DataFrame:
         """Each sorted array of two or more ``items`` whose ``support`` reaches ``min_support``."""
         items = F.concat("prefix", F.array(*_ENDS)).alias("items")
-        return stack(_levels(self, min_support)).select(items, "support")
+        return stack(_levels(self._pruned(min_support), min_support)).select(items, "support")
+
+    def _pruned(self, min_support: int) -> "_Level":
+        frequent = self.supports.where(F.col("support") >= min_support).select("item")
+        no_prefix = F.array().cast(f"array<{frequent.schema['item'].dataType.simpleString()}>")
+        kept = lookup(self.members, frequent, "item", "inner")
+        members = kept.withColumns({"prefix": no_prefix, "weight": F.lit(1)})
+        return _gather(members, self.narrow_width, may_be_wide=True)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """Baskets by prefix: narrow ones as weighted arrays, wide ones, if any, as one row per item."""
+
+    narrow: DataFrame
+    wide: DataFrame | None
+    narrow_width: int
 
 
-def _levels(baskets: Baskets, min_support: int) -> Iterator[DataFrame]:
-    """The frequent sets of two items, then of three, and so on until there are none."""
+def _levels(level: _Level, min_support: int) -> Iterator[DataFrame]:
+    """The frequent sets of two items, then of three, and so on until there are none.
+
+    A set can grow only from a first item that has two frequent pairs, and only by their partners.
+    """
     while True:
-        frequent, meetings = _count_pairs(baskets, min_support)
+        frequent, wide_meetings = _count_pairs(level, min_support)
         yield frequent
-        if frequent.isEmpty():
+        growing = materialize(frequent.groupBy("prefix", "first").count().where("count > 1"))
+        if growing.isEmpty():
             return
-        surviving = lookup(meetings, frequent.select(_PAIR), _PAIR, "inner")
-        members = surviving.select(F.array_append("prefix", F.col("first")), "basket", "second")
-        baskets = _gather(
-            members.toDF(*_BASKET, "item"), baskets.narrow_width, baskets.wide is not None
+        firsts = _firsts(level.narrow).where("place + 2 < size(items)")
+        promising = lookup(firsts, growing.drop("count"), ["prefix", "first"], "inner")
+        meetings = stack([_with_later_items(promising), *wide_meetings])
+        members = lookup(meetings, frequent.select(_PAIR), _PAIR, "inner").selectExpr(
+            "array_append(prefix, first) AS prefix", "basket", "second AS item", "weight"
         )
+        level = _gather(members, level.narrow_width, level.wide is not None)
 
 
-def _gather(members: DataFrame, narrow_width: int, may_be_wide: bool) -> Baskets:
-    """Store ``(prefix, basket, item)`` rows. Only baskets of a checked size become arrays."""
+def _gather(members: DataFrame, narrow_width: int, may_be_wide: bool) -> _Level:
+    """Store ``(prefix, basket, item, weight)`` rows. Only baskets of checked size become arrays."""
     wide = None
     if may_be_wide:
         oversized = materialize(members.groupBy(_BASKET).count().where(f"count > {narrow_width}"))
         if not oversized.isEmpty():
             marked = lookup(members, oversized, _BASKET)
-            wide = materialize(marked.where("count IS NOT NULL").drop("count").distinct())
+            wide = materialize(marked.where("count IS NOT NULL").select(*_BASKET, "item"))
             members = marked.where("count IS NULL")
-    narrow = members.groupBy(_BASKET).agg(F.sort_array(F.collect_set("item")).alias("items"))
-    return Baskets(materialize(narrow), wide, narrow_width)
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    narrow = (
+        members.groupBy(_BASKET)
+        .agg(items, F.max("weight").alias("weight"))
+        .where("size(items) > 1")
+        .groupBy("prefix", "items")
+        .agg(F.min("basket").alias("basket"), F.sum("weight").alias("weight"))
+    )
+    return _Level(materialize(narrow), wide, narrow_width)
 
 
-def _count_pairs(baskets: Baskets, min_support: int) -> tuple[DataFrame, DataFrame]:
-    """The stored table of frequent pairs, and meetings that include all of theirs.
+def _count_pairs(level: _Level, min_support: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The stored table of frequent pairs, and meetings that include all of theirs in wide baskets.
 
-    A meeting is a ``(prefix, basket, first, second)`` row: one pair in one basket.
+    A meeting is a ``(prefix, basket, first, second, weight)`` row: one pair in one basket.
     """
     is_frequent = F.col("support") >= min_support
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    seen = baskets.narrow.select("*", F.posexplode("items").alias("place", "first")).select(
-        *_BASKET, "first", F.explode(later_items).alias("second")
-    )
-    if baskets.wide is None:
-        return materialize(_support(seen).where(is_frequent)), seen
-
-    withheld = _widest_memberships(baskets.wide, min_support - 1)
-    remaining = materialize(baskets.wide.join(withheld, [*_BASKET, "item"], "left_anti"))
-    seen = stack([seen, _tiled_meetings(remaining, baskets.narrow_width)])
-    candidates = _candidates(materialize(_support(seen)), withheld, min_support)
-    confirmed = _confirmed_meetings(candidates, baskets.wide)
+    in_narrow = _with_later_items(_firsts(level.narrow))
+    if level.wide is None:
+        return materialize(_support(in_narrow).where(is_frequent)), []
+
+    withheld = _widest_memberships(level.wide, min_support - 1)
+    remaining = materialize(level.wide.join(withheld, [*_BASKET, "item"], "left_anti"))
+    seen = _tiled_meetings(remaining, level.narrow_width).withColumn("weight", F.lit(1))
+    counted = materialize(_support(stack([in_narrow, seen])))
+    candidates = _candidates(counted, withheld, min_support)
+    confirmed = _confirmed_meetings(candidates, level.wide).withColumn("weight", F.lit(1))
     counts = stack([candidates, _support(confirmed)]).groupBy(_PAIR)
     frequent = counts.agg(F.sum("support").alias("support")).where(is_frequent)
-    return materialize(frequent), stack([seen, confirmed])
+    return materialize(frequent), [seen, confirmed]
+
+
+def _firsts(narrow: DataFrame) -> DataFrame:
+    return narrow.select("*", F.posexplode("items").alias("place", "first"))
+
+
+def _with_later_items(firsts: DataFrame) -> DataFrame:
+    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+    return firsts.select(*_BASKET, "first", F.explode(later_items).alias("second"), "weight")
 
 
 def _support(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(_PAIR).agg(F.count("*").alias("support"))
+    return meetings.groupBy(_PAIR).agg(F.sum("weight").alias("support"))
 
 
 def _widest_memberships(wide: DataFrame, count: int) -> DataFrame:

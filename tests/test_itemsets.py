@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from tallymill.operators import itemsets
 from tallymill.operators.itemsets import Baskets
 from tests.support import frame, in_order, rows_of
 
@@ -54,3 +55,12 @@ def test_a_basket_with_the_whole_catalogue_is_counted_but_not_expanded(spark):
     lines = [("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", 3)]
     rows = everything.union(frame(spark, lines, name="string", key="bigint"))
     assert rows_of(Baskets.of(rows, "name", "key").frequent_pairs(3)) == [(1, 2, 3)]
+
+
+def test_rare_items_and_repeated_baskets_make_no_pair_rows(spark, monkeypatch):
+    paired, support = [], itemsets._support
+    monkeypatch.setattr(itemsets, "_support", lambda rows: paired.append(rows) or support(rows))
+    rows = [(order, key) for order in range(1, 51) for key in (-1, -2, *range(order, 5000, 50))]
+    baskets = Baskets.of(frame(spark, rows, name="string", key="bigint"), "name", "key")
+    assert rows_of(baskets.frequent_pairs(2)) == [(-2, -1, 50)]
+    assert [meetings.count() for meetings in paired] == [1]
