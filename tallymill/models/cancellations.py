@@ -39,7 +39,7 @@ class Histories:
         groups = {}
         for group in HISTORY_SMOOTHING:
             counts = closed.groupBy(group).agg(F.count("*"), F.sum(outcome))
-            groups[group] = counts.toDF(group, f"{group}_orders", f"{group}_cancelled")
+            groups[group] = materialize(counts.toDF(group, f"{group}_orders", f"{group}_cancelled"))
         return cls(rate or 0.0, amount or 0.0, groups)
 
     def with_features(self, orders: DataFrame, are_counted: bool) -> DataFrame:

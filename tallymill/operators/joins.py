@@ -89,8 +89,9 @@ def star_join(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, Keys]]) ->
         # Lots are drawn once, or each shuffle would lump together what the one before had dealt.
         all_keys = sorted({key for _, keys in large + small for key in keys})
         joined = fact.withColumn(_LOT, _lot(fact.select(all_keys)))
-    for table, keys in large:
-        joined = salted_join(joined, table, keys, keys_like=fact, lot=F.col(_LOT))
+        hot = _hot_keys(fact, [_fingerprint(fact, table, keys) for table, keys in large])
+        for (table, keys), hot_left in zip(large, hot):
+            joined = _salted(joined, table, keys, "left", hot_left, F.col(_LOT), HOT_KEY_ROWS)
     for table, keys in small:
         joined = joined.join(F.broadcast(table), keys, "left")
     return joined.drop(_LOT)
@@ -102,26 +103,35 @@ def salted_join(
     on: Keys,
     how: JoinType = "left",
     keys_like: DataFrame | None = None,
-    lot: Column | None = None,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """A shuffle join in which no task receives all rows of a hot key, null included.
-
-    Such rows are dealt out by lot. ``lot`` names one that ``rows`` already carry.
-    """
+    """A shuffle join in which no task receives all rows of a hot key, null included."""
     keys = _listed(on)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = rows if keys_like is None else keys_like
+    (hot,) = _hot_keys(sampled, [_fingerprint(rows, table, keys)], hot_key_rows)
+    return _salted(rows, table, keys, how, hot, _lot(rows), hot_key_rows)
+
+
+def _salted(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: JoinType,
+    hot_left: set[int],
+    lot: Column,
+    hot_key_rows: int,
+) -> DataFrame:
+    """The join once the hot keys of ``rows`` are known. Their rows are dealt out by ``lot``."""
     key = _fingerprint(rows, table, keys)
     table = table.where(present(*keys))
-    hot_left = _hot_keys(rows if keys_like is None else keys_like, key, hot_key_rows, tasks)
-    hot_right = _hot_keys(table, key, hot_key_rows, tasks) - hot_left
+    hot_right = _hot_keys(table, [key], hot_key_rows)[0] - hot_left
     # Without the hint Spark would still broadcast a side whose size it underestimates.
     table = table.hint("merge")
     if not hot_left and not hot_right:
         return rows.join(table, keys, how)
 
-    count = tasks * _SALTS_PER_TASK
-    left_salts = _salts(key, _lot(rows) if lot is None else lot, hot_left, hot_right, count)
+    count = _tasks(rows) * _SALTS_PER_TASK
+    left_salts = _salts(key, lot, hot_left, hot_right, count)
     right_salts = _salts(key, _lot(table), hot_right, hot_left, count)
     right = table.withColumn(_SALT, right_salts).withColumn(_MATCHED, F.lit(True))
     joined = rows.withColumn(_SALT, left_salts).join(right, [*keys, _SALT], how)
@@ -153,20 +163,31 @@ def _fingerprint(rows: DataFrame, table: DataFrame, keys: list[str]) -> Column:
     return F.xxhash64(*parts, *(part.isNull() for part in parts))
 
 
-def _hot_keys(rows: DataFrame, key: Column, hot_key_rows: int, tasks: int) -> set[int]:
-    """The fingerprints of the large keys that hold half of one task's even share or more.
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_keys(
+    rows: DataFrame, keys: list[Column], hot_key_rows: int = HOT_KEY_ROWS
+) -> list[set[int]]:
+    """For each of ``keys``, its large values that hold half of one task's even share or more.
 
-    There can be only two such keys per task. They are estimated from a sample, which affects the
-    balance but never the result.
+    There can be only two such values per task. They are estimated from one sample, which affects
+    the balance but never the result.
     """
+    hot: list[set[int]] = [set() for _ in keys]
     if estimated_bytes(rows) < hot_key_rows * _MIN_ROW_BYTES:
-        return set()
-    fraction = min(1.0, _SIGHTINGS / hot_key_rows)
-    seen = rows.select(key.alias("key")).sample(fraction, seed=0).rollup("key").count()
-    large = seen.where(F.col("count") >= hot_key_rows * fraction)
-    counts = dict(large.orderBy(F.desc("count")).take(2 * tasks + 1))
-    total = counts.pop(None, 0)
-    return {fingerprint for fingerprint, count in counts.items() if 2 * tasks * count >= total}
+        return hot
+    fraction, tasks = min(1.0, _SIGHTINGS / hot_key_rows), _tasks(rows)
+    sample = rows.select(F.array(keys).alias("keys")).sample(fraction, seed=0)
+    each = sample.select(F.posexplode("keys")).select(F.struct("*").alias("key"))
+    large = each.rollup("key").count().where(F.col("count") >= hot_key_rows * fraction)
+    counts = dict(large.orderBy(F.desc("count")).take(2 * tasks * len(keys) + 1))
+    total = counts.pop(None, 0) / len(keys)
+    for (position, fingerprint), count in counts.items():
+        if 2 * tasks * count >= total:
+            hot[position].add(fingerprint)
+    return hot
 
 
 def _salts(key: Column, lot: Column, dealt: set[int], copied: set[int], count: int) -> Column:

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from tallymill.scratch import materialize
+
 # Spark's threshold is meant for compressed files. A table may measure this many times as much in
 # memory, and it has to be estimated at this many times less to be taken on trust.
 _COMPRESSION_ALLOWANCE = 12
@@ -20,16 +22,18 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     The limit follows ``spark.sql.autoBroadcastJoinThreshold``, so with broadcasts switched off
     nothing fits. Spark's estimate is far too high for filtered or aggregated tables and too low
-    for well compressed ones. Any table that is not plainly tiny is therefore weighed by a job,
-    which is cheap next to a needless shuffle of the join's other side.
+    for well compressed ones. Any table that is neither plainly tiny nor plainly huge is therefore
+    weighed by a job, which is cheap next to a needless shuffle of the join's other side.
     """
     session_settings = table.sparkSession._jsparkSession.sessionState().conf()
     threshold = session_settings.autoBroadcastJoinThreshold()
     if threshold <= 0:
         return False
-    if estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= threshold:
+    estimate = estimated_bytes(table)
+    if estimate * _COMPRESSION_ALLOWANCE <= threshold:
         return True
-    return measured_bytes(table) <= min(threshold * _COMPRESSION_ALLOWANCE, _MAX_BROADCAST_BYTES)
+    limit = min(threshold * _COMPRESSION_ALLOWANCE, _MAX_BROADCAST_BYTES)
+    return not (estimate > limit and _is_whole_scan(table)) and measured_bytes(table) <= limit
 
 
 def spread(scanned: DataFrame) -> DataFrame:
@@ -45,6 +49,11 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned
 
 
+def stored_if_large(table: DataFrame) -> DataFrame:
+    """Store a table that size checks will read again, unless computing it anew is cheaper."""
+    return materialize(table) if estimated_bytes(table) > _SCAN_TASK_BYTES else table
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The planner's estimate of the table's size. For files, that is their size on disk."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -57,6 +66,14 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def _is_whole_scan(table: DataFrame) -> bool:
+    """Whether the table has every row of some files, so that their size says how large it is."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and bool(table.inputFiles())
+
+
 def _variable_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType):
         return F.zeroifnull(F.octet_length(field.name))

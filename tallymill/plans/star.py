@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import profit
 from tallymill.operators.joins import narrowed, star_join
 from tallymill.operators.ranking import first_per_group
-from tallymill.operators.sizing import spread
+from tallymill.operators.sizing import spread, stored_if_large
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.tables import Tables, open_tables
 
@@ -115,7 +115,8 @@ def weighted_lines(lines: DataFrame, tables: Tables, attributes: Collection[str]
         copies = dimension.rows(tables).groupBy(dimension.key, *wanted).count()
         if not wanted:
             copies = copies.where("count > 1")
-        counted.append((copies.withColumnRenamed("count", dimension.table), dimension.key))
+        copies = stored_if_large(copies.withColumnRenamed("count", dimension.table))
+        counted.append((copies, dimension.key))
     factors = [F.coalesce(dimension.table, F.lit(1)) for dimension in DIMENSIONS]
     joined = star_join(lines, counted)
     return joined.select(*lines.columns, *attributes, prod(factors).alias(COPIES))
