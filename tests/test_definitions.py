@@ -1,11 +1,14 @@
 """Every command that has a SQL definition returns what that definition returns."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallymill.commands import COMMANDS
 from tallymill.definitions import definition_path
+from tallymill.scratch import scratch_space
 from tests.support import assert_same, defined_result, plan_of, settings
 
 # The awkward tables run as if at full scale, with nothing broadcast or coalesced, and in a time
@@ -19,6 +22,17 @@ AWKWARD_SETTINGS = {
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "CollectLimit")
 
+# The plans of all that the running command has written, intermediate steps included.
+written_plans: ContextVar[list[str]] = ContextVar("written_plans")
+
+
+def recording(write):
+    def recorded(writer, *arguments, **options):
+        written_plans.get().append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    return recorded
+
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def runs(request, spark, samples, awkward, empty):
@@ -31,10 +45,15 @@ def runs(request, spark, samples, awkward, empty):
     ]
 
     def run(name):
-        result = COMMANDS[name](spark, folder)
-        return result.toArrow(), plan_of(result)
+        written_plans.set([])
+        with scratch_space(spark):
+            result = COMMANDS[name](spark, folder)
+            return result.toArrow(), "".join([*written_plans.get(), plan_of(result)])
 
-    with settings(spark, AWKWARD_SETTINGS if folder == awkward else {}):
+    chosen = AWKWARD_SETTINGS if folder == awkward else {}
+    with settings(spark, chosen), pytest.MonkeyPatch.context() as patch:
+        for method in ("parquet", "csv"):
+            patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
         pool = ThreadPoolExecutor(max_workers=5)
         yield folder, {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)

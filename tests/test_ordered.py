@@ -7,7 +7,13 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.ordered import exact_medians, ranks_descending, running_totals, value_runs
+from tallymill.operators.ordered import (
+    exact_medians,
+    ranks_descending,
+    running_totals,
+    value_runs,
+    with_neighbours,
+)
 from tallymill.operators.ranking import top_per_group
 from tests.support import frame, in_order, plan_of, rows_of
 
@@ -77,3 +83,13 @@ def test_top_rows_are_picked_before_the_shuffle(rows, groups):
         (name, value) for name, values in groups.items() for value in sorted(values)[-2:]
     )
     assert "row_number(), 2, Partial" in plan_of(top)
+
+
+@pytest.mark.parametrize("window_rows", [100, 1000], ids=["sliced", "plain"])
+def test_positions_and_neighbours(rows, groups, window_rows):
+    found = with_neighbours(rows, "name", ["time"], "value", SLICES, window_rows)
+    assert rows_of(found, "name", "position", "previous_value", "next_value") == in_order(
+        (name, position, *around)
+        for name, values in groups.items()
+        for position, around in enumerate(zip([None, *values], [*values[1:], None]), start=1)
+    )
