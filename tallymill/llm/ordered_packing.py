@@ -28,7 +28,7 @@ from tallymill.llm.batches import named, text_of
 from tallymill.operators.ordered import running_totals
 from tallymill.scratch import materialize
 
-# The first key of every section is broadcast, 8 MB at most. A larger corpus has longer sections.
+# The borders of the sections are broadcast, 24 MB at most. A larger corpus has longer sections.
 MAX_SECTIONS = 1 << 20
 _SEQUENCE_BITS = 40
 _TASK_BYTES = 128 << 20
@@ -69,8 +69,9 @@ def pack_in_order(
     two. ``pieces`` has for each its ``doc_id``, ``start`` in the document, ``length`` and
     ``offset``. Sequence ids have gaps.
 
-    A null or empty text is just the end id. Rows that share a key are all packed, in the order of
-    their texts, and a row without one is placed by its text's hash. Other columns are ignored.
+    A null or empty text is just the end id. A row without a key is placed by its text's hash. Rows
+    that share one are all packed: in the order of their texts, or, if they fill several sections,
+    dealt among those by text and input partition. Other columns are ignored.
     """
     if length < 1:
         raise ValueError("a sequence must hold at least one id")
@@ -125,30 +126,35 @@ def _in_sections(texts: DataFrame, pool_bytes: int) -> DataFrame:
     """``section``, ``id`` and ``text``, with each section in one partition and in order."""
     placed = texts.withColumn("place", F.coalesce("id", F.xxhash64("text")))
     weight = F.sum(F.octet_length("text") + tokens.DOCUMENT_OVERHEAD_BYTES).alias("bytes")
-    weights = materialize(placed.groupBy("place").agg(weight))
+    weights = materialize(placed.groupBy("place").agg(weight, F.count("*").alias("rows")))
     total = weights.agg(F.sum("bytes")).first()[0] or 0
     section_bytes = pool_bytes * (total // (pool_bytes * MAX_SECTIONS) + 1)
     cores = texts.sparkSession.sparkContext.defaultParallelism
     tasks = min(total // section_bytes + 1, max(2 * cores, math.ceil(total / _TASK_BYTES)))
     return (
-        placed.withColumn("section", _section(weights, section_bytes))
+        placed.withColumn("section", _section(weights, section_bytes, total))
         .repartition(tasks, "section")
-        .sortWithinPartitions("place", "id", "text")
+        .sortWithinPartitions("section", "place", "id", "text")
         .select("section", "id", "text")
     )
 
 
-def _section(weights: DataFrame, section_bytes: int) -> Column:
-    """The number of the section that holds ``place``."""
+def _section(weights: DataFrame, section_bytes: int, total: int) -> Column:
+    """The number of the section that a row belongs to."""
     running = running_totals(weights, ["place"], {"bytes": "bytes"})
-    lasts = running.where(F.col("running_bytes") % section_bytes < F.col("bytes"))
-    borders = np.sort(lasts.select("place").toArrow()["place"].to_numpy())
+    first = F.expr(f"(running_bytes - bytes) DIV {section_bytes}")
+    filled = F.least(F.expr(f"running_bytes DIV {section_bytes}") - first, "rows")
+    closing = running.where(filled > 0).select("place", first, filled).toArrow().sort_by("place")
+    open_end = np.iinfo(np.int64).max, total // section_bytes, 1
+    borders = [np.append(column.to_numpy(), last) for column, last in zip(closing, open_end)]
     shared = weights.sparkSession.sparkContext.broadcast(borders)
 
-    def section(places: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(shared.value, places.to_numpy()))
+    def section(places: pa.Array, lots: pa.Array) -> pa.Array:
+        (lasts, firsts, counts), places = shared.value, places.to_numpy()
+        at = np.searchsorted(lasts, places)
+        return pa.array(firsts[at] + (places == lasts[at]) * (lots.to_numpy() % counts[at]))
 
-    return F.arrow_udf(section, "long")("place")
+    return F.arrow_udf(section, "long")("place", F.hash("text", F.spark_partition_id()))
 
 
 def _sentence_marks(definition: str) -> np.ndarray:

@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, combinations, pairwise
 from pathlib import Path
 
@@ -124,6 +124,14 @@ def test_sequences_spell_the_documents_in_order_however_they_are_partitioned(spa
     assert stream == [each for _, text in in_order(rows) for each in ids_of(tokenizer, text, 0)]
 
 
+def test_the_rows_of_a_hot_key_are_dealt_over_many_sections(spark):
+    rows = [(1, "first"), *((2, f"row {n}") for n in range(2000)), (3, "last")]
+    pieces = unpack_pieces(pack_in_order(documents(spark, rows), pool_bytes=3000))
+    placed = rows_of(pieces, "sequence_id", "offset", "doc_id")
+    assert [doc_id for *_, doc_id in placed] == [doc_id for doc_id, _ in rows]
+    assert max(Counter(sequence >> 40 for sequence, *_ in placed).values()) < 200
+
+
 def test_cuts_fall_between_sentences_and_a_power_of_two_is_not_padded(spark, tokenizer):
     text = "One two three four five six seven. Eight nine ten one two three four five."
     packed = pack_in_order(documents(spark, [(None, text)]), 12, end_id=0)
