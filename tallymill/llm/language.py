@@ -30,6 +30,8 @@ _BLOCK_BYTES = 2048
 _LEAD_IN = bytes(32)
 # The level, and how often each byte is written. Doubling lets matches of two or three letters pay.
 _QUICK, _CLOSE = (5, 1), (16, 2)
+# The search tables of the closer look take forty times the size of their dictionary.
+_CLOSE_DICTIONARY_BYTES = 120_000
 _CLEAR_MARGIN = 0.1
 _SHORT_BYTES = 512
 
@@ -101,7 +103,8 @@ def _classified(
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 
     def classify(portions: Iterator[pa.Array]) -> Iterator[list[tuple]]:
-        quick, close = _Contest(shared.value, *_QUICK), _Contest(shared.value, *_CLOSE)
+        slim = {name: content[:_CLOSE_DICTIONARY_BYTES] for name, content in shared.value.items()}
+        quick, close = _Contest(shared.value, *_QUICK), _Contest(slim, *_CLOSE)
 
         def verdict(letters: bytes) -> tuple:
             language, margin = quick.winner(letters)

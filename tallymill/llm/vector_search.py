@@ -21,6 +21,8 @@ from tallymill.scratch import materialize
 
 # The sums of this many queries stay in the processor's cache while an attribute is added.
 _QUERIES_PER_SUM = 16
+# A longer vector counts as several rows, so that a block takes a bounded amount of memory.
+_ROW_COMPONENTS = 256
 _TILES_PER_TASK = 64
 _MAX_TASKS = 1 << 17
 # Below this squared length, no inner product can overflow 64 bits.
@@ -90,7 +92,9 @@ def top_matches(
 
 def _in_blocks(quantised: DataFrame, block_rows: int) -> GroupedData:
     rows = materialize(quantised.distinct())
-    block = F.pmod(F.xxhash64("id", "values"), rows.count() // block_rows + 1)
+    components = rows.agg(F.sum(F.greatest(F.size("values"), F.lit(_ROW_COMPONENTS)))).first()[0]
+    blocks = (components or 0) // (_ROW_COMPONENTS * block_rows) + 1
+    block = F.pmod(F.xxhash64("id", "values"), blocks)
     return rows.withColumn("block", block).groupBy("block")
 
 
