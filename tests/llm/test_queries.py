@@ -11,6 +11,7 @@ import corpus_pipeline
 from tallymill.definitions import sql_definition
 from tallymill.jobs.job import side_by_side
 from tallymill.llm import queries
+from tallymill.llm.__main__ import main
 from tallymill.llm.chat import format_turns, read_back
 from tallymill.llm.tokens import tokenizer_definition
 from tallymill.scratch import materialize
@@ -29,6 +30,13 @@ def test_query_matches_its_sql(spark, samples, query):
     assert_same(query(spark, folder), connection.sql(sql_definition(query)).to_arrow_table())
 
 
+def test_the_command_line_writes_matrices_and_their_manifest(spark, samples, tmp_path):
+    main(["token_matrix_manifest", "--input", str(samples / "sf0.001"), "--output", str(tmp_path)])
+    folders = "token_matrices", "token_matrix_manifest"
+    matrices, manifest = (pq.read_table(tmp_path / folder) for folder in folders)
+    assert set(rows_of(manifest, "sequence_id")) == set(rows_of(matrices, "sequence_id")) != set()
+
+
 def test_empty_tables_give_empty_results(spark, samples, tmp_path):
     for file in (f"{name}.parquet" for name in TABLES):
         pq.write_table(pq.read_schema(samples / "sf0.001" / file).empty_table(), tmp_path / file)
