@@ -108,6 +108,8 @@ class CommittedTable(ABC):
             return
         if version not in (None, latest + 1):
             raise ValueError(f"{self.root} expects version {latest + 1} next, not {version}")
+        if storage.exists(self.spark, self._path(_Folder(latest + 2, _WHOLE, 0))):
+            raise ValueError(f"{self.root} has commits but lacks their manifests")
         self._write(conform(rows, self.types), latest + 1)
 
     def superseded(self) -> list[str]:

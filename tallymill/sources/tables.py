@@ -122,16 +122,16 @@ class DelimitedTables(Tables):
         return storage.child(self.root, f"{name}.csv")
 
     def layout(self, name: str) -> FileLayout:
-        return self._describe(name, [self.path(name)], self._dialect(name))
+        return self._describe(name, [self.path(name)], self._dialect(name), SCHEMAS[name])
 
     def present_layouts(self, name: str) -> list[FileLayout]:
         if name not in self._surveyed:
             path, dialect = self.path(name), self._dialect(name)
-            groups = like_files(self.spark, path, dialect)
-            self._surveyed[name] = [
+            layouts = (
                 self._describe(name, files, replace(dialect, multiline=spans_lines))
-                for files, spans_lines in groups
-            ]
+                for files, spans_lines in like_files(self.spark, path, dialect)
+            )
+            self._surveyed[name] = [layout for layout in layouts if layout.types]
         return self._surveyed[name]
 
     def misfits(self, name: str, columns: Collection[str]) -> dict[str, str]:
@@ -156,8 +156,13 @@ class DelimitedTables(Tables):
             keep_empty_text=name in _TABLES_WITH_EMPTY_TEXT,
         )
 
-    def _describe(self, name: str, paths: list[str], dialect: Dialect) -> FileLayout:
-        """The layout of files with one header: in its order, since Spark binds by position."""
+    def _describe(
+        self, name: str, paths: list[str], dialect: Dialect, assumed: Collection[str] = ()
+    ) -> FileLayout:
+        """The layout of files with one header: in its order, since Spark binds by position.
+
+        ``assumed`` stands in for the header while there is no file to tell it.
+        """
 
         def read(some: list[str], **options: object) -> DataFrame:
             return self.spark.read.options(**dialect.read_options() | options).csv(some)
@@ -166,7 +171,7 @@ class DelimitedTables(Tables):
         if len(header) == 1 and "\t" in header[0]:
             dialect = replace(dialect, separator="\t")
             header = _columns(lambda: read(paths[:1]))
-        types = {each: declared.get(standard_name(each), "string") for each in header or declared}
+        types = {each: declared.get(standard_name(each), "string") for each in header or assumed}
         if self.infer_types and header:
             types = dict(read(paths, inferSchema=True, nullValue="").dtypes)
         # Where a quoted empty field is not null, Spark's reader would fail on it in a typed column.

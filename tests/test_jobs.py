@@ -74,6 +74,12 @@ def test_an_export_folder_without_files_does_not_empty_the_dataset(spark, lake,
         silver.cleaned_customer_orders(spark, f"csv:{tmp_path}", lake.root)
 
 
+def test_an_export_file_without_a_header_does_not_empty_the_dataset(spark, lake, tmp_path):
+    (tmp_path / "customer_orders.csv").touch()
+    with pytest.raises(InputError, match="customer_orders"):
+        silver.cleaned_customer_orders(spark, f"csv:{tmp_path}", lake.root)
+
+
 def test_a_failed_job_skips_its_dependent_and_spares_the_others(spark, lake, inputs):
     unreadable = F.when(F.col("quantity") < 0, F.raise_error("unreadable")).otherwise(1)
     inputs["fact_sales"] = inputs["fact_sales"].withColumn("quantity", unreadable)

@@ -66,3 +66,9 @@ def test_compaction_keeps_every_row_in_few_folders(spark, tmp_path, stock, monke
     assert rows_of(table.read()) == sorted(rows)
     live = {Path(file).parent for file in table.read().inputFiles()}
     assert len(live) <= 4 and len(live) + len(table.superseded()) == len(rows)
+
+
+def test_commits_without_manifests_are_not_overwritten(spark, tmp_path, stock):
+    (tmp_path / "version=1").mkdir()
+    with pytest.raises(ValueError, match="lacks their manifests"):
+        VersionedTable(spark, str(tmp_path), TYPES).commit(stock())

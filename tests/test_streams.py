@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
+from tallymill.operators import increments
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.state import CommittedTable
 from tallymill.streaming import orders, sales, targets
@@ -143,3 +144,22 @@ def test_a_superseded_huge_amount_leaves_no_trace_in_the_status_totals(spark, la
         arrive(inbox, "customer_orders", rows)
         totals = orders.stream_order_status_totals(spark, inbox, lake.root)
     assert rows_of(totals) == [(None, "High Value", 1, 300.1), (None, "Low Value", 1, 5e-324)]
+
+
+def test_a_small_batch_of_lines_meets_little_of_a_long_history(
+    spark, lake, inbox, monkeypatch, no_broadcasts
+):
+    history = [{"quantity": n, "orderdate": f"2025-03-{10 + n % 3}"} for n in range(30_000)]
+    arrive(inbox, "fact_sales", history)
+    sales.stream_sales_deduplication(spark, inbox, lake.root)
+    shuffled, sieved = [], increments.sieved
+
+    def counting(*arguments):
+        shuffled.append(sieved(*arguments).count())
+        return sieved(*arguments)
+
+    monkeypatch.setattr(increments, "sieved", counting)
+    arrive(inbox, "fact_sales", [*history[:20], {"quantity": -1, "orderdate": "2025-03-10"}])
+    assert sales.stream_sales_deduplication(spark, inbox, lake.root).count() == 30_001
+    assert 20 <= sum(shuffled) < 100
+    assert spark.read.parquet(lake.path("silver/distinct_sales_lines/version=1")).count() == 1
