@@ -86,7 +86,7 @@ def _unfit_values(tables: Tables, table: str, columns: Sequence[str]) -> list[st
         misfits = tables.misfits(table, columns)
     except Py4JJavaError as error:
         reason = str(error.java_exception.getMessage())
-        if not reason.startswith("[FAILED_READ_FILE"):
+        if not reason.startswith(("[FAILED_READ_FILE", "[MALFORMED_RECORD")):
             raise
         return [f"{table} cannot be read: {reason}"]
     types = dict(tables[table].dtypes)

@@ -31,7 +31,7 @@ def catalogued(tables: Tables, names: Iterable[str]) -> Iterator[Tables]:
     source is used as it is, and so are files that one catalog entry cannot describe.
     """
     layouts = {name: tables.present_layouts(name) for name in names}
-    if any(len(found) != 1 for found in layouts.values()):
+    if any(len(found) != 1 or found[0].records is not None for found in layouts.values()):
         yield tables
         return
     spark = tables.spark

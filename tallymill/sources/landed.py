@@ -1,39 +1,18 @@
 """Reading a landing area as numbered lines of text."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import storage
-from tallymill.operators.joins import lookup
-from tallymill.scratch import materialize
-
-_BLOCK = ["file_name", "block_start"]
+from tallymill.sources.lines import numbered_lines
 
 
 def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """``file_name``, ``line_no``, ``feed`` and ``raw_line`` of the files in ``<root>/<feed>/``.
-
-    A large file is read in blocks by many tasks. Each numbers its own lines, and the line counts
-    of the blocks before it turn these numbers into positions in the file, so no text is sorted.
-    """
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    lines = materialize(
-        spark.read.text(storage.child(root, "*", "*"), lineSep="\n").select(
-            F.substring_index(path, "/", -2).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("raw_line"),
-        )
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
-    shifts = (
-        lines.groupBy(_BLOCK)
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*_BLOCK, (lines_so_far - F.col("last_serial")).alias("shift"))
-    )
-    return lookup(lines, shifts, _BLOCK).select(
-        "file_name",
-        (F.col("serial") + F.col("shift")).alias("line_no"),
-        F.substring_index("file_name", "/", 1).alias("feed"),
+    """``file_name``, ``line_no``, ``feed`` and ``raw_line`` of the files in ``<root>/<feed>/``."""
+    file_name = F.substring_index("file", "/", -2)
+    return numbered_lines(spark, storage.child(root, "*", "*")).select(
+        file_name.alias("file_name"),
+        "line_no",
+        F.substring_index(file_name, "/", 1).alias("feed"),
         "raw_line",
     )

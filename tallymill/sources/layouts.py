@@ -10,11 +10,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.operators.sizing import estimated_bytes
 from tallymill.sources.delimited import Dialect
+from tallymill.sources.lines import decoded_path, is_unfinished
 from tallymill.sources.schemas import ddl, standard_name
 
 _EXAMPLE_CHARS = 40
 # A file of this size is work for one task anyway.
 _UNSPLIT_BYTES = 1 << 20
+# Cutting a file into records costs a few passes, so it pays only beyond this many cores' shares.
+_LOPSIDED_SHARES = 3
 
 
 @dataclass(frozen=True)
@@ -22,7 +25,8 @@ class FileLayout:
     """All that a job, a catalog or a stream needs to know to read like files.
 
     The ``strict`` columns are read as text and then cast. Spark's CSV reader drops every comma
-    from a decimal, so it would take ``12,50`` for 1250.
+    from a decimal, so it would take ``12,50`` for 1250. ``records``, if given, are parsed in place
+    of the files that they were cut from.
     """
 
     paths: tuple[str, ...]
@@ -30,6 +34,7 @@ class FileLayout:
     types: Mapping[str, str]
     options: Mapping[str, object] = field(default_factory=dict)
     strict: tuple[str, ...] = ()
+    records: DataFrame | None = None
 
     def load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """The rows in their types. A value that does not fit fails the job that reads it."""
@@ -48,6 +53,10 @@ class FileLayout:
 
     def _as_written(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         schema = ddl({**self.types, **dict.fromkeys(self.strict, "string")})
+        if self.records is not None:
+            options = {name: str(value) for name, value in self.options.items()}
+            # Through a generator, each record is parsed once and in full, whatever is selected.
+            return self.records.select(F.inline(F.array(F.from_csv("record", schema, options))))
         paths = self.paths[0] if len(self.paths) == 1 else list(self.paths)
         return reader.format(self.format).schema(schema).options(**self.options).load(paths)
 
@@ -63,32 +72,35 @@ class FileLayout:
         return F.coalesce(F.col(name).try_cast(kind), refusal)
 
 
-def like_files(spark: SparkSession, path: str, dialect: Dialect) -> list[tuple[list[str], bool]]:
-    """The files at ``path`` in groups of one header, and whether a group's values span lines.
+@dataclass(frozen=True)
+class LikeFiles:
+    """Files with one header. They are ``lopsided`` if one task per file would leave cores idle."""
+
+    paths: list[str]
+    values_span_lines: bool
+    lopsided: bool = False
+
+
+def like_files(spark: SparkSession, path: str, dialect: Dialect) -> list[LikeFiles]:
+    """The files at ``path``, in groups that can be read alike.
 
     All tasks share this pass over the raw lines. A file whose every line is a complete record can
     then be split among many tasks, even if the dialect allows line breaks in values.
     """
     text = spark.read.text(path)
-    worth_splitting = dialect.multiline and estimated_bytes(text) > _UNSPLIT_BYTES
-    if not worth_splitting and len(text.inputFiles()) == 1:
-        return [([path], dialect.multiline)]
+    total_bytes = estimated_bytes(text)
+    if len(text.inputFiles()) == 1 and not (dialect.multiline and total_bytes > _UNSPLIT_BYTES):
+        return [LikeFiles([path], dialect.multiline)]
 
     place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    lines = text.select(F.col("_metadata.file_path").alias("file"), place.alias("at"), "value")
-    unfinished = _is_unfinished(F.col("value"), dialect) if dialect.multiline else F.lit(False)
+    lines = text.select("_metadata.file_path", "_metadata.file_size", place.alias("at"), "value")
     header = F.min_by(F.when(F.isnotnull("at"), F.xxhash64("value")), "at")
-    files = lines.where("value != ''").groupBy("file").agg(header, F.bool_or(unfinished))
+    spans_lines = F.bool_or(F.lit(dialect.multiline) & is_unfinished(F.col("value"), dialect))
+    fair_share = max(_UNSPLIT_BYTES, total_bytes // spark.sparkContext.defaultParallelism)
+    lopsided = spans_lines & (F.col("file_size") > _LOPSIDED_SHARES * fair_share)
+    files = lines.where("value != ''").groupBy("file_path", "file_size")
+    facts = files.agg(decoded_path("file_path"), header, spans_lines, lopsided)
     groups: dict[tuple, list[str]] = {}
-    plain_path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    for file, *kind in sorted(files.withColumn("file", plain_path).collect()):
+    for _, _, file, *kind in sorted(facts.collect()):
         groups.setdefault(tuple(kind), []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
-    return [(paths if len(groups) > 1 else [path], spans) for (_, spans), paths in groups.items()]
-
-
-def _is_unfinished(line: Column, dialect: Dialect) -> Column:
-    """Whether the line may end inside a quoted value. Any doubtful use of quotes counts as that."""
-    stop, escape = re.escape(dialect.separator), re.escape(dialect.escape)
-    inside = '[^"]++|""' if dialect.escape == '"' else f'[^"{escape}]++|{escape}.'
-    value = f'(?>"(?:{inside})*+"|[^"{stop}]*+)'
-    return line.contains('"') & ~line.rlike(rf"(?s)\A{value}(?:{stop}{value})*+\z")
+    return [LikeFiles(own if len(groups) > 1 else [path], *key[1:]) for key, own in groups.items()]

@@ -22,7 +22,8 @@ from tallymill import storage
 from tallymill.operators.columns import stack
 from tallymill.sources.delimited import Dialect
 from tallymill.sources.landed import read_landed_lines
-from tallymill.sources.layouts import FileLayout, like_files
+from tallymill.sources.layouts import FileLayout, LikeFiles, like_files
+from tallymill.sources.lines import whole_records
 from tallymill.sources.schemas import MEASURES, SCHEMAS, standard_name
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
@@ -99,7 +100,7 @@ class DelimitedTables(Tables):
     ``infer_types`` is set. A file whose header has tabs and no ``separator`` is tab-separated.
 
     Tables of names and addresses may have line breaks inside values, and ``multiline`` allows them
-    in the transaction tables too. Only a file that does have one is left to a single task.
+    in the transaction tables too. Many tasks share a large file either way.
     """
 
     def __init__(
@@ -122,15 +123,13 @@ class DelimitedTables(Tables):
         return storage.child(self.root, f"{name}.csv")
 
     def layout(self, name: str) -> FileLayout:
-        return self._describe(name, [self.path(name)], self._dialect(name), SCHEMAS[name])
+        files = LikeFiles([self.path(name)], self._dialect(name).multiline)
+        return self._describe(name, files, SCHEMAS[name])
 
     def present_layouts(self, name: str) -> list[FileLayout]:
         if name not in self._surveyed:
-            path, dialect = self.path(name), self._dialect(name)
-            layouts = (
-                self._describe(name, files, replace(dialect, multiline=spans_lines))
-                for files, spans_lines in like_files(self.spark, path, dialect)
-            )
+            groups = like_files(self.spark, self.path(name), self._dialect(name))
+            layouts = (self._describe(name, files) for files in groups)
             self._surveyed[name] = [layout for layout in layouts if layout.types]
         return self._surveyed[name]
 
@@ -156,13 +155,13 @@ class DelimitedTables(Tables):
             keep_empty_text=name in _TABLES_WITH_EMPTY_TEXT,
         )
 
-    def _describe(
-        self, name: str, paths: list[str], dialect: Dialect, assumed: Collection[str] = ()
-    ) -> FileLayout:
+    def _describe(self, name: str, files: LikeFiles, assumed: Collection[str] = ()) -> FileLayout:
         """The layout of files with one header: in its order, since Spark binds by position.
 
         ``assumed`` stands in for the header while there is no file to tell it.
         """
+        paths = files.paths
+        dialect = replace(self._dialect(name), multiline=files.values_span_lines)
 
         def read(some: list[str], **options: object) -> DataFrame:
             return self.spark.read.options(**dialect.read_options() | options).csv(some)
@@ -178,7 +177,9 @@ class DelimitedTables(Tables):
         checked = declared.keys() if dialect.keep_empty_text else MEASURES
         typed = (each for each, kind in types.items() if kind != "string")
         strict = (each for each in typed if standard_name(each) in checked)
-        return FileLayout(tuple(paths), "csv", types, dialect.read_options(), tuple(strict))
+        records = whole_records(self.spark, paths, dialect) if files.lopsided else None
+        options = dialect.read_options()
+        return FileLayout(tuple(paths), "csv", types, options, tuple(strict), records)
 
 
 class CatalogTables(Tables):

@@ -198,6 +198,15 @@ def test_a_csv_measure_that_is_no_number_is_named_before_any_write(spark, lake,
     assert not folders_of(lake)
 
 
+@pytest.mark.parametrize("records", [1, 4000], ids=["small_file", "file_cut_into_records"])
+def test_a_ragged_record_is_reported_before_any_write(spark, lake, tmp_path, records):
+    header = "salesordernumber,productkey,quantity,unitprice,sales"
+    good = f'"{"x" * 900}\n",1,1,5,5'
+    (tmp_path / "sales_csv.csv").write_text("\n".join([header, *[good] * records, "SO2,1,1,5,5,5"]))
+    with pytest.raises(InputError, match="sales_csv cannot be read"):
+        transformed.sales_summary_by_product(spark, f"csv:{tmp_path}", lake.root)
+
+
 def test_a_failed_run_leaves_the_published_folders_as_they_were(spark, lake, inputs):
     silver.cleaned_customer_orders(spark, inputs, lake.root)
     published = set(Path(lake.root).rglob("*"))

@@ -15,6 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.scratch import in_this_space, materialize, scratch_space, shared_root
+from tallymill.sources import layouts
 from tallymill.sources.catalog import catalogued
 from tallymill.sources.lake import IncompleteDatasetError
 from tallymill.sources.tables import open_tables, split_location
@@ -114,19 +115,25 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
     assert rows_of(targets, "employeekey", "target") == [(1, 100), (2, 5)]
 
 
-def test_a_large_file_is_split_unless_a_value_in_it_spans_lines(spark, tmp_path):
+def test_large_files_are_split_and_line_breaks_survive(spark, tmp_path, monkeypatch):
+    """Only the file with both line breaks and stray quotes is left to one task."""
+    monkeypatch.setattr(layouts, "_LOPSIDED_SHARES", 0)
     folder, filler = tmp_path / "fact_sales.csv", "x" * 300
     folder.mkdir()
-    names = {"plain": f'a, "b" {filler}', "broken": f'a\n"b"\r\n{filler}'}
-    for file, name in names.items():
+    plain, broken = f'a, "b" {filler}', f'a\n"b"\r\n\n{filler}\n'
+    for file, names in {"plain": [plain], "broken": [broken, "b"]}.items():
         with (folder / file).open("w", newline="") as out:
-            records = [("SalesOrderNumber", "Sales"), *[(name, 1)] * 4000]
-            csv.writer(out, lineterminator="\n").writerows(records)
+            csv.writer(out).writerows([("SalesOrderNumber", "Sales"), *product(names * 4000, [1])])
+    (folder / "stray").write_text("Sales,SalesOrderNumber\n" + '1,c 12" pan\n1,"d\ne"\n' * 40_000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
         lines = open_tables(spark, f"csv:{tmp_path}", multiline=True)["fact_sales"]
         by_task = lines.withColumn("task", F.spark_partition_id()).groupBy("salesordernumber")
-        found = rows_of(by_task.agg(F.sum("sales"), F.count_distinct("task") > 3))
-    assert found == [(names["broken"], 4000, False), (names["plain"], 4000, True)]
+        found = rows_of(by_task.agg(F.sum("sales"), F.count_distinct("task") > 1))
+    assert [row[:2] for row in found] == [
+        *((name, 4000) for name in (broken, plain, "b")),
+        *((name, 40_000) for name in ('c 12" pan', "d\ne")),
+    ]
+    assert [row[2] for row in found[1:]] == [True, True, False, False]
 
 
 def test_quotes_may_be_escaped_with_a_backslash(spark, tmp_path):
