@@ -9,9 +9,7 @@ markup says about a block's place. Where the article can be located, its edges c
 neighbours, and it survives even if it is one line or a table.
 """
 
-import re
 import string
-from collections import Counter
 from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass
 from itertools import accumulate
@@ -20,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallymill.llm.batches import annotate
-from tallymill.llm.html_blocks import Block, Element, is_hidden, split_page
+from tallymill.llm.html_blocks import Block, split_page
+from tallymill.llm.page_layout import HEADINGS, containers_of, find_articles, find_furniture
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -33,28 +32,6 @@ STOP_WORDS = frozenset(
     al como con del el las lo los más no para pero por se su sus una y
     """.split()
 )
-# Elements, landmark roles, and words in class names and ids that stand for page furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner comment complementary contentinfo dialog form menu menubar "
-    "navigation search".split()
-)
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disclaimer discussion foot footer gdpr legal login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply respond share sharing side sidebar signup social sponsor sponsored "
-    "subscribe teaser toolbar topbar widget".split()
-)
-# Whole class names and ids that stand for the article.
-_ARTICLE_NAME = re.compile(
-    r"(article|entry|main|post|story)([-_]*(body|content|text))?|content", re.IGNORECASE
-)
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Class names with these beginnings describe what an element has or is about, not what it is.
-_DESCRIBING = ("category-", "has-", "no-", "tag-", "with-")
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
-_LIST_PARTS = frozenset("blockquote dl hgroup li ol table tbody tfoot thead tr ul".split())
 
 GOOD, BAD, LIKELY, OPEN = "good", "bad", "likely", "open"
 
@@ -73,7 +50,7 @@ class BlockRules:
     def label(self, block: Block, in_article: bool = False) -> str:
         """``GOOD`` or ``BAD`` where the block speaks for itself, else ``LIKELY`` or ``OPEN``."""
         if block.link_density > self.max_link_density:
-            is_linked_line = block.links == 1 and block.element.tag in ("p", *_HEADINGS)
+            is_linked_line = block.links == 1 and block.element.tag in ("p", *HEADINGS)
             return OPEN if in_article and is_linked_line else BAD
         if len(block.text) < self.short:
             return OPEN if in_article or "©" not in block.text else BAD
@@ -103,12 +80,9 @@ def extract_main_text(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks, elements = split_page(html)
-    furniture = _furniture(blocks, elements)
+    furniture = find_furniture(blocks, elements)
     labels = [BAD if block.element in furniture else rules.label(block) for block in blocks]
-
-    candidates = [each for each in elements if each not in furniture and each.span]
-    weights = [len(b.text) * (b.element not in furniture) * (1 - b.link_density) for b in blocks]
-    articles = _articles(candidates, blocks, labels, weights)
+    articles = find_articles(blocks, elements, furniture, [x in (GOOD, LIKELY) for x in labels])
     kept = []
     for span in [article.span for article in articles] or [elements[0].span]:
         part, first_pass = blocks[span.start : span.stop], labels[span.start : span.stop]
@@ -131,7 +105,7 @@ def inherit_labels(blocks: list[Block], labels: list[str], edge: str) -> list[st
         likely = (index for index, label in enumerate(labels) if label == LIKELY)
         longest = max(likely, key=lambda index: len(blocks[index].text))
         labels = [*labels[:longest], GOOD, *labels[longest + 1 :]]
-    families = _families(blocks)
+    families = containers_of(blocks)
     good_families = {family for family, label in zip(families, labels) if label == GOOD}
     if edge == GOOD:
         good_families.update(families[:1], families[-1:])
@@ -141,7 +115,7 @@ def inherit_labels(blocks: list[Block], labels: list[str], edge: str) -> list[st
     for block, label, family, before, after in zip(blocks, labels, families, befores, afters):
         if label in (LIKELY, OPEN):
             needed = 1 if label == LIKELY or edge == GOOD else 2
-            heads = block.element.tag in _HEADINGS and after == GOOD
+            heads = block.element.tag in HEADINGS and after == GOOD
             is_good = family in good_families or heads or (before, after).count(GOOD) >= needed
             label = GOOD if is_good else BAD
         final.append(label)
@@ -151,120 +125,3 @@ def inherit_labels(blocks: list[Block], labels: list[str], edge: str) -> list[st
 def _last_decided(labels: Iterable[str], edge: str) -> list[str]:
     carried = accumulate(labels, lambda last, x: x if x in (GOOD, BAD) else last, initial=edge)
     return list(carried)[1:]
-
-
-def _families(blocks: list[Block]) -> list[Element]:
-    """For each block, the container whose running text it is part of."""
-    families, known = [], {}
-    for block in blocks:
-        element, climbed = block.element, []
-        while element not in known and _is_running_text(element):
-            climbed.append(element)
-            element = element.parent
-        family = known.get(element, element)
-        known.update(dict.fromkeys(climbed, family))
-        families.append(family)
-    return families
-
-
-def _is_running_text(element: Element) -> bool:
-    if element.tag in ("td", "th"):
-        return len(element.span) == 1
-    return element.tag in ("p", "pre", "dd", "dt", *_HEADINGS, *_LIST_PARTS)
-
-
-def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The elements that the markup sets apart from the article, with all that they hold."""
-    headlines = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
-    chars = [0, *accumulate(len(block.text) for block in blocks)]
-    found, in_article = set(), set()
-    for element in elements[1:]:
-        if _is_marked_article(element) or element.parent in in_article:
-            in_article.add(element)
-        words = {word.lower() for name in _names(element) for word in _NAME_WORDS.findall(name)}
-        is_header = element not in in_article and "header" in {element.tag, *words}
-        suspect = is_header or element.tag == "form" or not words.isdisjoint(_FURNITURE_NAMES)
-        # A form, or a name such as "sidebar-layout", may also wrap the whole page.
-        has_headline = headlines[element.end] > headlines[element.first]
-        share = (chars[element.end] - chars[element.first]) / max(chars[-1], 1)
-        wraps = element.tag in ("body", "main") or (share > 0.5 and has_headline and not is_header)
-        if (
-            element.parent in found
-            or element.tag in _FURNITURE_TAGS
-            or element.attributes.get("role") in _FURNITURE_ROLES
-            or is_hidden(element.attributes)
-            or (suspect and not wraps)
-        ):
-            found.add(element)
-    return found
-
-
-def _articles(
-    candidates: list[Element], blocks: list[Block], labels: list[str], weights: list[float]
-) -> list[Element]:
-    """The elements that hold the article, by the strongest sign that the page gives."""
-    totals = [0, *accumulate(weights)]
-
-    def share(element: Element) -> float:
-        return (totals[element.end] - totals[element.first]) / max(totals[-1], 1)
-
-    headline = next((each for each in candidates if each.tag == "h1" and share(each)), None)
-    signs = (
-        [each for each in candidates if each.tag == "article"],
-        [each for each in candidates if _is_marked_article(each)],
-        _around_headline(headline, blocks, labels),
-        [each for each in candidates if any(map(_ARTICLE_NAME.fullmatch, _names(each)))],
-        _richest_containers(blocks, labels),
-    )
-    for strength, marked in enumerate(map(_outermost, signs)):
-        headed = [each for each in marked if headline and headline.first in each.span]
-        if headed and strength < 2:
-            return headed
-        if sum(map(share, marked)) >= 0.25:
-            return marked
-    return []
-
-
-def _around_headline(
-    headline: Element | None, blocks: list[Block], labels: list[str]
-) -> list[Element]:
-    """The smallest element below the body with the headline and the first text after it."""
-    following = range(headline.end, len(blocks)) if headline else ()
-    text = next((index for index in following if blocks[index].element.tag == "p"), None)
-    text = text or next((index for index in following if labels[index] in (GOOD, LIKELY)), None)
-    if text is None:
-        return []
-    while text not in headline.span:
-        headline = headline.parent
-    return [] if len(headline.span) == len(blocks) else [headline]
-
-
-def _richest_containers(blocks: list[Block], labels: list[str]) -> list[Element]:
-    """The container with the most prose, unless that is the page, and others of its kind."""
-    prose = Counter()
-    for block, family, label in zip(blocks, _families(blocks), labels):
-        prose[family] += len(block.text) * (label in (GOOD, LIKELY))
-    richest = max(+prose, key=prose.get, default=None)
-    if richest is None or len(richest.span) in (1, len(blocks)):
-        return []
-    kind = richest.tag, richest.attributes.get("class")
-    alike = (each for each in +prose if (each.tag, each.attributes.get("class")) == kind)
-    return sorted(alike, key=lambda each: (each.first, -each.end))
-
-
-def _outermost(elements: list[Element]) -> list[Element]:
-    outer = []
-    for element in elements:
-        if not outer or element.first >= outer[-1].end:
-            outer.append(element)
-    return outer
-
-
-def _is_marked_article(element: Element) -> bool:
-    marks = element.attributes.get("role"), element.attributes.get("itemprop")
-    return not {"article", "main", "articleBody"}.isdisjoint({element.tag, *marks})
-
-
-def _names(element: Element) -> list[str]:
-    given = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}"
-    return [name for name in given.split() if not name.startswith(_DESCRIBING)]

@@ -25,6 +25,7 @@ FIRST, SECOND, OTHER = paragraph("bridge"), paragraph("harbour"), paragraph("off
 BODY = f"<h1>Town news</h1><p>{FIRST}</p><p>Not so.</p><p>{SECOND}</p><p>The end.</p>"
 ARTICLE = f"Town news {FIRST} Not so. {SECOND} The end."
 MENU = "<ul><li><a href=/>Home</a><li><a href=/a>About the town</a></ul>"
+POST = f"<div><a href=/bo>Bo</a> on Monday<p>{OTHER}</p></div>"
 
 LAYOUTS = {
     "elements": f"<header><h1>Site</h1>{OTHER}</header><nav>{MENU}</nav><main><article>{BODY}"
@@ -37,6 +38,7 @@ LAYOUTS = {
     f"<div class=c><div class=d><b>Bo</b><p>{OTHER}</p></div></div>",
     "sections": f"{MENU}<div class=s><h2><a href=/>Town news</a></h2><p>{FIRST}<p>Not so.</div>"
     f"<div class=t>{OTHER}</div><div class=s><p>{SECOND}<p><a href=/e>The end</a>.</div>",
+    "signed_posts": f"<main>{BODY}<div><h3>Your views</h3>{POST}{POST}</div></main>",
     "layout_table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Imprint | Terms</table>",
     "wrapping_form": f"<form><div class=sidebar-layout>{MENU}<div>{BODY}</div></div></form>",
     "article_header": f"<article><header><h1>Town news</h1></header>{BODY[18:]}"
