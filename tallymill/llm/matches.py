@@ -12,10 +12,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def located(text: Column, pattern: str, group: int = 0) -> Column:
-    """``(start, end, value)`` of ``group`` in each leftmost non-overlapping match.
+    """``start`` and ``end`` of each leftmost non-overlapping match, and the ``value`` of ``group``.
 
-    The group must close the pattern, which must not match the empty string. Spark tells only the
-    first match's position, so positions are summed from the lengths of matches and of their gaps.
+    The pattern must not match the empty string. Spark tells only the first match's position, so
+    positions are summed from the lengths of matches and of their gaps.
     """
 
     def lengths(strings: Column) -> Column:
@@ -25,11 +25,15 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
         start = end - F.length(value)
         return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
+    def narrowed(found: Column, value: Column) -> Column:
+        return found.withField("value", value)
+
     def place(wholes: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(wholes))
         steps = F.zip_with(lengths(gaps), lengths(wholes), lambda gap, whole: gap + whole)
-        values = F.regexp_extract_all(text, F.lit(pattern), group) if group else wholes
-        spans = F.zip_with(values, let(steps, running_sums), span)
+        spans = F.zip_with(wholes, let(steps, running_sums), span)
+        if group:
+            spans = F.zip_with(spans, F.regexp_extract_all(text, F.lit(pattern), group), narrowed)
         return F.when(F.size(wholes) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), place)

@@ -102,11 +102,14 @@ def corpus_samples(docs: DataFrame, text: str = "text", sample_rows: int = 4000)
 def find_secrets(
     docs: DataFrame, model: RandomnessModel, text: str = "text", min_score: float = 10.0
 ) -> DataFrame:
-    """Add ``spans`` of ``(kind, start, end, score)``, by start and then in the order of ``SHAPES``.
+    """Add ``spans`` of ``(kind, start, end, secret_start, score)``, by start and then by shape.
 
-    A token of 20 or more characters that scores at least ``min_score`` is of kind ``random``,
-    which comes last, unless a known shape has exactly that span. A null or empty text has no spans.
-    Every row is scanned whole and on its own, and an existing column ``spans`` is replaced.
+    The span of an assignment opens with its name; the secret itself, which the score is for, runs
+    from ``secret_start`` to the end. A token of 20 or more characters that scores at least
+    ``min_score`` is of kind ``random``, which comes last, unless it is the secret of a known shape.
+
+    A null or empty text has no spans. Every row is scanned whole and on its own, repeated ones
+    too, and an existing column ``spans`` is replaced.
     """
 
     def scored(found: Column, kind: str) -> Column:
@@ -118,6 +121,7 @@ def find_secrets(
                 F.lit(rank).alias("rank"),
                 F.lit(kind).alias("kind"),
                 each["end"].alias("end"),
+                (each["end"] - F.length(each["value"])).alias("secret_start"),
                 model.score(each["value"]).alias("score"),
             ),
         )
@@ -125,7 +129,7 @@ def find_secrets(
     def of_shape(whole: Column, kind: str) -> Column:
         pattern, group, least = SHAPES[kind]
         found = located(whole, pattern, group)
-        return scored(F.filter(found, lambda each: each["end"] - each["start"] >= least), kind)
+        return scored(F.filter(found, lambda each: F.length(each["value"]) >= least), kind)
 
     def candidates(whole: Column) -> Column:
         tokens = scored(located(whole, _TOKEN), RANDOM)
@@ -140,11 +144,14 @@ def _reported(spans: Column) -> Column:
 
     def is_new(span: Column, index: Column) -> Column:
         before = F.array(*(F.get(spans, index - back - 1) for back in range(len(SHAPES))))
-        same = F.exists(before, lambda x: (x["start"] == span["start"]) & (x["end"] == span["end"]))
+        same = F.exists(
+            before, lambda x: (x["secret_start"] == span["start"]) & (x["end"] == span["end"])
+        )
         return (span["kind"] != RANDOM) | ~same.eqNullSafe(True)
 
     def published(span: Column) -> Column:
-        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "score")))
+        names = "kind", "start", "end", "secret_start", "score"
+        return F.struct(*(span[name].alias(name) for name in names))
 
     return F.transform(F.filter(spans, is_new), published)
 

@@ -29,7 +29,7 @@ def model(spark, samples):
 
 def plain_report(doc_id, text):
     spans = sorted(
-        (found.start(group), rank, kind, found.end(group))
+        (found.start(), rank, kind, found.end())
         for rank, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -74,7 +74,8 @@ def test_spans_are_ordered_scored_and_made_without_python_or_a_shuffle(spark, mo
     found = find_secrets(documents(spark, [(1, text)], "spans"), model)
     assert not re.search("Python|Arrow|Exchange", plan_of(found))
     spans = found.first().spans
-    assert [span[:3] for span in spans] == [("random", 0, 24), ("assign", 31, 63), ("hex", 31, 63)]
+    expected = [("random", 0, 24, 0), ("assign", 25, 63, 31), ("hex", 31, 63, 31)]
+    assert [span[:4] for span in spans] == expected
     assert min(span.score for span in spans) > 10
 
 
