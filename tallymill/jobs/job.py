@@ -72,6 +72,8 @@ def _problems(tables: Tables, table: str, columns: Sequence[str]) -> list[str]:
         types = {field.name: field.dataType for field in tables[table].schema}
     except AnalysisException as error:
         return [f"{table} cannot be read: {error.getMessage()}"]
+    except KeyError:
+        return [f"no input is given for {table}"]
     missing = [f"{table} has no column {name}" for name in columns if name not in types]
     not_numeric = [
         f"{table}.{name} must be numeric but is {kind.simpleString()}"

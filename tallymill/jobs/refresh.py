@@ -5,13 +5,13 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.gold import SUMMARIZE_SALES
 from tallymill.jobs.job import Job, check_inputs, side_by_side
 from tallymill.jobs.silver import CLEAN_ORDERS, ENRICH_SALES
 from tallymill.jobs.transformed import GROUP_RESELLERS, RATE_EMPLOYEES, SUMMARIZE_PRODUCTS
+from tallymill.operators.columns import literal_rows
 from tallymill.sources.lake import Lake, Published
 from tallymill.sources.tables import Source, Tables, open_tables
 
@@ -72,8 +72,11 @@ def refresh_all_datasets(
     """Run all six jobs, or the named one, and report the records that each folder then holds."""
     names = JOB_NAMES if job is None else [job]
     results = run_jobs(open_tables(spark, source), Lake(spark, output), names)
-    receipts = [_receipt(folder) for result in results for folder in result.outputs]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*receipts)))
+    outputs = (published for result in results for published in result.outputs)
+    receipts = ((each.folder, each.dataset, each.format, each.row_count) for each in outputs)
+    return literal_rows(
+        spark, receipts, folder="string", dataset="string", format="string", row_count="bigint"
+    )
 
 
 def _run_chain(chain: Sequence[Job], tables: Tables, lake: Lake) -> list[JobResult]:
@@ -90,12 +93,3 @@ def _run_chain(chain: Sequence[Job], tables: Tables, lake: Lake) -> list[JobResu
             log.error("job %s failed: %s", job.name, error)
             results.append(JobResult(job.name, "failed", error=error))
     return results
-
-
-def _receipt(published: Published) -> Column:
-    return F.struct(
-        F.lit(published.folder).alias("folder"),
-        F.lit(published.dataset).alias("dataset"),
-        F.lit(published.format).alias("format"),
-        F.lit(published.row_count).cast("long").alias("row_count"),
-    )

@@ -1,9 +1,10 @@
 """Operators on a DataFrame's columns and on lists of like DataFrames."""
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -22,3 +23,11 @@ def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], **types: str) -> DataFrame:
+    """A few rows of text and numbers. Unlike ``createDataFrame``, this starts no Python worker."""
+    fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
+    listed = F.lit(json.dumps([dict(zip(types, row)) for row in rows]))
+    parsed = F.from_json(listed, f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -4,9 +4,11 @@ Spark's defaults escape quotes with a backslash and trim values on writing. The
 every value survive a round trip and let other tools read the files.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.storage import WHOLE_FOLDER_OPTIONS
@@ -44,6 +46,20 @@ class Dialect:
             "columnPruning": False,
         }
 
+    def write_options(self) -> dict[str, str]:
+        """Writer options. Empty text is quoted to tell it from null, and nothing is trimmed."""
+        return {
+            "sep": self.separator,
+            "escape": self.escape,
+            "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false",
+            "timestampNTZFormat": _MICROSECOND_TIMESTAMP,
+        }
+
+    def record(self, columns: Sequence[str]) -> Column:
+        """A row's text as a file of this dialect holds it, without the line end."""
+        return F.to_csv(F.struct(*columns), self.write_options())
+
 
 PLAIN = Dialect()
 LOSSLESS = Dialect(multiline=True, keep_empty_text=True)
@@ -60,14 +76,7 @@ def read_delimited(
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
+def write_delimited(rows: DataFrame, path: str, separator: str = ",", escape: str = '"') -> None:
     """Replace the folder ``path`` with part files that each have a header."""
-    rows.write.options(timestampNTZFormat=_MICROSECOND_TIMESTAMP, **WHOLE_FOLDER_OPTIONS).csv(
-        path,
-        mode="overwrite",
-        header=True,
-        sep=separator,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    options = Dialect(separator, escape=escape).write_options() | WHOLE_FOLDER_OPTIONS
+    rows.write.options(**options).csv(path, mode="overwrite", header=True)

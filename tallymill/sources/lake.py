@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ class Published:
     schema: StructType
     row_count: int
 
+    @property
+    def layer(self) -> str:
+        """The layer that the dataset lies in, such as ``silver``."""
+        return self.folder.partition("/")[0]
+
     @property
     def dataset(self) -> str:
         """The dataset's name, without layer or format suffix."""
@@ -40,7 +45,7 @@ class Published:
         """The rows as stored."""
         spark, path = self.lake.spark, self.lake.path(self.folder)
         if self.format == "csv":
-            return read_delimited(spark, path, self.schema, LOSSLESS)
+            return read_delimited(spark, path, self.schema, self.lake.dialect)
         return spark.read.schema(self.schema).parquet(path)
 
 
@@ -52,10 +57,13 @@ class Lake:
 
     Rows that replace a complete dataset are first computed into scratch space. A job that fails on
     its input or in its logic therefore leaves the dataset as it was.
+
+    In CSV files, ``escape`` stands before a quote inside a value: another quote or a backslash.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, escape: str = '"'):
         self.spark = spark
+        self.dialect = replace(LOSSLESS, escape=escape)
         self.root = scratch_folder(spark, "output") if root is None else str(root)
 
     def path(self, folder: str) -> str:
@@ -98,7 +106,7 @@ class Lake:
 
     def _write_csv(self, rows: DataFrame, folder: str) -> Published:
         counted, tally = _counted(rows)
-        write_delimited(counted, self.path(folder))
+        write_delimited(counted, self.path(folder), escape=self.dialect.escape)
         return self._receipt(folder, "csv", rows.schema, tally)
 
     def _receipt(self, folder: str, kind: str, schema: StructType, tally: Observation) -> Published:

@@ -6,7 +6,9 @@ Every job, report and model takes a ``source`` and asks it for tables by name:
 * ``csv:/data/in`` and ``tsv:/data/in`` hold ``<name>.csv`` files or folders;
 * ``catalog:sales`` is a database of the session's catalog;
 * ``landed:/data/in`` holds raw files in one folder per feed, read as the table ``landed_lines``;
-* a :class:`Tables` object allows further options, and a dict supplies DataFrames directly;
+* a dict gives each table by itself: as a DataFrame, or at a location of its own such as
+  ``csv:/data/in/orders.csv`` or ``catalog:sales.targets``;
+* a :class:`Tables` object allows further options;
 * a list of sources takes each table from the first that has it.
 """
 
@@ -34,6 +36,8 @@ _SINGLE_LINE_TABLES = frozenset({"fact_sales", "sales_csv", "customer_orders", "
 # Order cleaning fills a missing category but leaves an empty one, so the two must stay apart.
 _TABLES_WITH_EMPTY_TEXT = frozenset({"customer_orders"})
 
+Root = str | Mapping[str, str]
+
 
 class Tables(ABC):
     """Input tables by name, with column names in lower case and underscores for hyphens."""
@@ -60,6 +64,10 @@ class Tables(ABC):
         """For each of the columns that holds text not of its type, an example."""
         return {}
 
+    def kind_of(self, name: str) -> str:
+        """Where a table comes from: ``files``, the ``catalog`` or the caller's ``dataframe``."""
+        return "files"
+
     @abstractmethod
     def __contains__(self, name: str) -> bool:
         """Whether the source has a table of this name."""
@@ -69,59 +77,71 @@ class Tables(ABC):
         """The table with its columns named as stored."""
 
 
-class ParquetTables(Tables):
-    """A folder with one Parquet file or folder per table."""
+class StoredTables(Tables):
+    """Tables that go by their own names within ``root``, or lie where it maps each name."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: Root):
         super().__init__(spark)
         self.root = root
 
+    def path(self, name: str) -> str:
+        """The file, folder or qualified name that holds a table."""
+        return self.root[name] if isinstance(self.root, Mapping) else self._within_root(name)
+
+    def __contains__(self, name: str) -> bool:
+        return name in self.root if isinstance(self.root, Mapping) else self._exists(name)
+
+    def _exists(self, name: str) -> bool:
+        return storage.exists(self.spark, self.path(name))
+
+    @abstractmethod
+    def _within_root(self, name: str) -> str:
+        """The path of a table that has no location of its own."""
+
+
+class ParquetTables(StoredTables):
+    """A folder with one Parquet file or folder per table."""
+
     def layout(self, name: str) -> FileLayout:
         # Declaring a column that the files lack would read as nulls instead of failing.
         declared = SCHEMAS[name]
         stored = _columns(lambda: self[name]) or declared
         types = {column: kind for column, kind in declared.items() if column in stored}
-        return FileLayout((self._path(name),), "parquet", types)
-
-    def __contains__(self, name: str) -> bool:
-        return storage.exists(self.spark, self._path(name))
+        return FileLayout((self.path(name),), "parquet", types)
 
     def _open(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(name))
+        return self.spark.read.parquet(self.path(name))
 
-    def _path(self, name: str) -> str:
+    def _within_root(self, name: str) -> str:
         return storage.child(self.root, f"{name}.parquet")
 
 
-class DelimitedTables(Tables):
+class DelimitedTables(StoredTables):
     """A folder with one delimited file or folder per table.
 
     Columns bind by the names in each file's own header and take their declared types, unless
     ``infer_types`` is set. A file whose header has tabs and no ``separator`` is tab-separated.
 
     Tables of names and addresses may have line breaks inside values, and ``multiline`` allows them
-    in the transaction tables too. Many tasks share a large file either way.
+    in the transaction tables too. Many tasks share a large file either way. A quoted empty field
+    is empty text in the web orders, and with ``keep_empty_text`` everywhere; otherwise it is null.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        root: str,
+        root: Root,
         separator: str = ",",
         infer_types: bool = False,
         multiline: bool = False,
         escape: str = '"',
+        keep_empty_text: bool = False,
     ):
-        super().__init__(spark)
-        self.root = root
+        super().__init__(spark, root)
         self.infer_types = infer_types
-        self.dialect = Dialect(separator, multiline, escape=escape)
+        self.dialect = Dialect(separator, multiline, keep_empty_text, escape)
         self._surveyed: dict[str, list[FileLayout]] = {}
 
-    def path(self, name: str) -> str:
-        """The file or folder that holds a table. Tab-separated exports are named ``.csv`` too."""
-        return storage.child(self.root, f"{name}.csv")
-
     def layout(self, name: str) -> FileLayout:
         files = LikeFiles([self.path(name)], self._dialect(name).multiline)
         return self._describe(name, files, SCHEMAS[name])
@@ -137,8 +157,9 @@ class DelimitedTables(Tables):
         found = (layout.misfits(self.spark, columns) for layout in self.present_layouts(name))
         return {column: example for each in found for column, example in each.items()}
 
-    def __contains__(self, name: str) -> bool:
-        return storage.exists(self.spark, self.path(name))
+    def _within_root(self, name: str) -> str:
+        """Tab-separated exports are named ``.csv`` too."""
+        return storage.child(self.root, f"{name}.csv")
 
     def _open(self, name: str) -> DataFrame:
         parts = [with_standard_names(x.load(self.spark.read)) for x in self.present_layouts(name)]
@@ -152,7 +173,7 @@ class DelimitedTables(Tables):
         return replace(
             self.dialect,
             multiline=self.dialect.multiline or name not in _SINGLE_LINE_TABLES,
-            keep_empty_text=name in _TABLES_WITH_EMPTY_TEXT,
+            keep_empty_text=self.dialect.keep_empty_text or name in _TABLES_WITH_EMPTY_TEXT,
         )
 
     def _describe(self, name: str, files: LikeFiles, assumed: Collection[str] = ()) -> FileLayout:
@@ -182,18 +203,20 @@ class DelimitedTables(Tables):
         return FileLayout(tuple(paths), "csv", types, options, tuple(strict), records)
 
 
-class CatalogTables(Tables):
-    """The tables of one database in the session's catalog."""
+class CatalogTables(StoredTables):
+    """The tables of the database ``root`` in the session's catalog."""
 
-    def __init__(self, spark: SparkSession, database: str):
-        super().__init__(spark)
-        self.database = database
+    def kind_of(self, name: str) -> str:
+        return "catalog"
 
-    def __contains__(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+    def _exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.path(name))
+
+    def _within_root(self, name: str) -> str:
+        return f"{self.root}.{name}"
 
     def _open(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{name}")
+        return self.spark.table(self.path(name))
 
 
 class LandingArea(Tables):
@@ -219,6 +242,9 @@ class GivenTables(Tables):
         super().__init__(spark)
         self.frames = frames
 
+    def kind_of(self, name: str) -> str:
+        return "dataframe"
+
     def __contains__(self, name: str) -> bool:
         return name in self.frames
 
@@ -242,6 +268,9 @@ class CombinedTables(Tables):
     def misfits(self, name: str, columns: Collection[str]) -> dict[str, str]:
         return self._holder(name).misfits(name, columns)
 
+    def kind_of(self, name: str) -> str:
+        return self._holder(name).kind_of(name)
+
     def __contains__(self, name: str) -> bool:
         return any(name in source for source in self.sources)
 
@@ -253,7 +282,7 @@ class CombinedTables(Tables):
         return next((source for source in earlier if name in source), last)
 
 
-Source = str | os.PathLike | Tables | Mapping[str, DataFrame] | list
+Source = str | os.PathLike | Tables | Mapping[str, DataFrame | str | os.PathLike] | list
 
 
 def open_tables(
@@ -262,23 +291,31 @@ def open_tables(
     infer_types: bool = False,
     multiline: bool = False,
     escape: str = '"',
+    keep_empty_text: bool = False,
 ) -> Tables:
     """The tables that ``source`` describes. The options apply to delimited files."""
+    options = infer_types, multiline, escape, keep_empty_text
+
+    def stored(location: str | os.PathLike, name: str | None = None) -> Tables:
+        kind, place = split_location(location)
+        root = place if name is None else {name: place}
+        if kind == "catalog":
+            return CatalogTables(spark, root)
+        if kind == "landed":
+            return LandingArea(spark, place)
+        if kind in SEPARATORS:
+            return DelimitedTables(spark, root, SEPARATORS[kind], *options)
+        return ParquetTables(spark, root)
+
     if isinstance(source, Tables):
         return source
     if isinstance(source, Mapping):
-        return GivenTables(spark, source)
+        frames = {name: each for name, each in source.items() if isinstance(each, DataFrame)}
+        located = [stored(each, name) for name, each in source.items() if name not in frames]
+        return CombinedTables(spark, [*located, GivenTables(spark, frames)])
     if isinstance(source, list):
-        opened = [open_tables(spark, each, infer_types, multiline, escape) for each in source]
-        return CombinedTables(spark, opened)
-    kind, place = split_location(source)
-    if kind == "catalog":
-        return CatalogTables(spark, place)
-    if kind == "landed":
-        return LandingArea(spark, place)
-    if kind in SEPARATORS:
-        return DelimitedTables(spark, place, SEPARATORS[kind], infer_types, multiline, escape)
-    return ParquetTables(spark, place)
+        return CombinedTables(spark, [open_tables(spark, each, *options) for each in source])
+    return stored(source)
 
 
 def split_location(location: str | os.PathLike) -> tuple[str, str]:

@@ -234,5 +234,5 @@ def test_one_run_reads_some_tables_from_files_and_others_from_the_catalog(spark,
     (tmp_path / "targets_csv.csv").write_text("employeekey,target\n1,80\n")
     stored = open_tables(spark, tables(sales_csv=[{"employeekey": 1, "sales": 100}]))
     with catalogued(stored, ["sales_csv", "salesperson_csv"]) as registered:
-        sources = [f"csv:{tmp_path}", f"catalog:{registered.database}"]
+        sources = [f"csv:{tmp_path}", f"catalog:{registered.root}"]
         assert rows_of(transformed.employee_performance(spark, sources), "variance") == [(20,)]

@@ -147,9 +147,9 @@ def test_files_are_registered_in_the_catalog_and_survive_its_cleanup(spark, tmp_
     file.write_text("EmployeeKey,Target\n1,100\n")
     relative = open_tables(spark, f"csv:{os.path.relpath(tmp_path)}")
     with catalogued(relative, ["targets_csv"]) as registered:
-        by_name = open_tables(spark, f"catalog:{registered.database}")
+        by_name = open_tables(spark, f"catalog:{registered.root}")
         assert rows_of(by_name["targets_csv"]) == [(1, 100)]
-    assert not spark.catalog.databaseExists(registered.database)
+    assert not spark.catalog.databaseExists(registered.root)
     assert file.exists()
 
 
@@ -169,7 +169,7 @@ def test_sql_runs_over_csv_parquet_and_catalog_inputs(spark, tmp_path, tables):
             {
                 "n": f"csv:{tmp_path}/names.csv",
                 "s": f"{folder}/sales_csv.parquet",
-                "t": f"catalog:{registered.database}.targets_csv",
+                "t": f"catalog:{registered.root}.targets_csv",
             },
         )
         assert rows_of(result) == [("Ana", 60, "{kept}")]
