@@ -25,7 +25,13 @@ def month_number(day: ColumnOrName) -> Column:
 
 def month_label(day: ColumnOrName) -> Column:
     """The date's month as a folder name such as ``2025-03``; ``undated`` for null."""
-    return F.coalesce(F.substring(column(day).cast("string"), 1, 7), F.lit("undated"))
+    spelled = column(day).cast("date").cast("string")
+    return F.coalesce(F.left(spelled, F.length(spelled) - len("-31")), F.lit("undated"))
+
+
+def load_date() -> Column:
+    """The date on which a sales line's nightly file arrived."""
+    return F.col("loaded_at").cast("date")
 
 
 def is_real_date(day: ColumnOrName) -> Column:

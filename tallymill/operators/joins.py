@@ -88,7 +88,7 @@ def star_join(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, Keys]]) ->
     if large:
         # Lots are drawn once, or each shuffle would lump together what the one before had dealt.
         all_keys = sorted({key for _, keys in large + small for key in keys})
-        joined = fact.withColumn(_LOT, _lot(fact.select(all_keys)))
+        joined = fact.withColumn(_LOT, row_lot(fact.select(all_keys)))
         hot = _hot_keys(fact, [_fingerprint(fact, table, keys) for table, keys in large])
         for (table, keys), hot_left in zip(large, hot):
             joined = _salted(joined, table, keys, "left", hot_left, F.col(_LOT), HOT_KEY_ROWS)
@@ -109,7 +109,7 @@ def salted_join(
     keys = _listed(on)
     sampled = rows if keys_like is None else keys_like
     (hot,) = _hot_keys(sampled, [_fingerprint(rows, table, keys)], hot_key_rows)
-    return _salted(rows, table, keys, how, hot, _lot(rows), hot_key_rows)
+    return _salted(rows, table, keys, how, hot, row_lot(rows), hot_key_rows)
 
 
 def _salted(
@@ -130,9 +130,9 @@ def _salted(
     if not hot_left and not hot_right:
         return rows.join(table, keys, how)
 
-    count = _tasks(rows) * _SALTS_PER_TASK
+    count = shuffle_tasks(rows) * _SALTS_PER_TASK
     left_salts = _salts(key, lot, hot_left, hot_right, count)
-    right_salts = _salts(key, _lot(table), hot_right, hot_left, count)
+    right_salts = _salts(key, row_lot(table), hot_right, hot_left, count)
     right = table.withColumn(_SALT, right_salts).withColumn(_MATCHED, F.lit(True))
     joined = rows.withColumn(_SALT, left_salts).join(right, [*keys, _SALT], how)
     if hot_right:
@@ -145,7 +145,7 @@ def _listed(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else on
 
 
-def _lot(rows: DataFrame) -> Column:
+def row_lot(rows: DataFrame) -> Column:
     """A number that scatters rows by their content, and identical ones by their input partition.
 
     Unlike a random number, it comes out the same when a task is run again after the loss of an
@@ -163,7 +163,7 @@ def _fingerprint(rows: DataFrame, table: DataFrame, keys: list[str]) -> Column:
     return F.xxhash64(*parts, *(part.isNull() for part in parts))
 
 
-def _tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -178,7 +178,7 @@ def _hot_keys(
     hot: list[set[int]] = [set() for _ in keys]
     if estimated_bytes(rows) < hot_key_rows * _MIN_ROW_BYTES:
         return hot
-    fraction, tasks = min(1.0, _SIGHTINGS / hot_key_rows), _tasks(rows)
+    fraction, tasks = min(1.0, _SIGHTINGS / hot_key_rows), shuffle_tasks(rows)
     sample = rows.select(F.array(keys).alias("keys")).sample(fraction, seed=0)
     each = sample.select(F.posexplode("keys")).select(F.struct("*").alias("key"))
     large = each.rollup("key").count().where(F.col("count") >= hot_key_rows * fraction)

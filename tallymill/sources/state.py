@@ -10,6 +10,7 @@ its new rows touch, so its cost follows the size of the change and not that of t
 """
 
 import json
+import math
 from abc import ABC, abstractmethod
 from bisect import bisect_left
 from collections import Counter
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import storage
-from tallymill.operators.columns import conform
+from tallymill.operators.columns import conform, literal_rows
+from tallymill.operators.joins import row_lot, shuffle_tasks
 from tallymill.sources.delimited import LOSSLESS, read_delimited, write_delimited
 from tallymill.sources.schemas import ddl
 
@@ -32,6 +34,10 @@ _PART = "part"
 _WHOLE = ""
 
 
+class ControlTotalsError(RuntimeError):
+    """Rows that should be the same differ in their number, their sums or their checksum."""
+
+
 class _Folder(NamedTuple):
     """What one commit wrote for one part. ``generation`` counts the compactions behind it."""
 
@@ -122,7 +128,9 @@ class CommittedTable(ABC):
         """Store the rows and return the folders that the table consists of afterwards."""
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        folders = self._apply(rows, version, self._live())
+        self._publish(self._apply(rows, version, self._live()), version)
+
+    def _publish(self, folders: list[_Folder], version: int) -> None:
         storage.publish_text(self.spark, self._manifest_path(version), json.dumps(folders))
 
     def _live(self) -> list[_Folder]:
@@ -206,3 +214,103 @@ class AppendOnlyCsvTable(AppendOnlyTable):
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
         write_delimited(rows, path)
+
+
+class ArchiveTable(CommittedTable):
+    """A table that keeps rows as they arrived until it is compacted into its parts.
+
+    A commit adds one folder for each label of ``arrival``, such as the night of a load. No file
+    has more than ``file_rows`` rows, and no folder more than twice the files that this calls for.
+    Control totals are the number of rows, a checksum, and the sums of the exact ``measures``.
+    """
+
+    def __init__(
+        self, *layout, part: Column, arrival: Column, measures: Collection[str], file_rows: int
+    ):
+        if file_rows < 1:
+            raise ValueError("a file must be allowed at least one row")
+        super().__init__(*layout, part=part.cast("string"))
+        self._arrival = arrival.cast("string")
+        self._measures = measures
+        self._file_rows = file_rows
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        if parts is None:
+            return super().read()
+        waiting = {folder.part for folder in self._live() if not folder.generation}
+        return super().read({*parts, *waiting}).where(self._part.isin(*parts))
+
+    def catch_up(self, rows: DataFrame) -> None:
+        """Commit the arrivals that the table lacks. One that it has with other rows is refused."""
+        rows = conform(rows, self.types)
+        if not self.versions():
+            return self.commit(rows)
+        offered, stored = (self._totals(each, self._arrival) for each in (rows, self.read()))
+        known = offered.keys() & stored.keys()
+        _require_equal(offered, stored, known, "differ from the stored ones")
+        if len(known) < len(offered):
+            self.commit(rows.where(self._arrival.isin(*offered.keys() - known)))
+
+    def compact(self) -> None:
+        """Rewrite the new arrivals, with the parts that they touch or whose files do not fit.
+
+        The old files are retired only if the new ones show the same control totals in every part.
+        """
+        live, version = self._live(), len(self.versions())
+        waiting = [folder for folder in live if not folder.generation]
+        settled = [folder for folder in live if folder.generation]
+        due = self._ill_fitting(settled) if settled else set()
+        if waiting and settled:
+            due |= self.parts_of(self._rows_in(waiting))
+        retired = waiting + [folder for folder in settled if folder.part in due]
+        if not retired:
+            return
+        rows = self._rows_in(retired)
+        before = self._totals(rows, self._part)
+        counts = {part: count for part, (count, *_) in before.items()}
+        written = self._store_by(self._part, rows, counts, version, generation=1)
+        after = self._totals(self._rows_in(written), self._part)
+        _require_equal(before, after, before | after, "changed while they were rewritten")
+        self._publish([folder for folder in settled if folder.part not in due] + written, version)
+
+    def _apply(self, rows: DataFrame, version: int, live: list[_Folder]) -> list[_Folder]:
+        counts = dict(rows.groupBy(self._arrival).count().collect())
+        return live + self._store_by(self._arrival, rows, counts, version, generation=0)
+
+    def _rows_in(self, folders: list[_Folder]) -> DataFrame:
+        return self._read([self._path(folder) for folder in folders])
+
+    def _totals(self, rows: DataFrame, label: Column) -> dict[str, list]:
+        checksum = F.xxhash64(*self.types).cast("decimal(19,0)")
+        totals = rows.groupBy(label).agg(F.count("*"), *map(F.sum, [checksum, *self._measures]))
+        return {name: figures for name, *figures in totals.collect()}
+
+    def _ill_fitting(self, folders: list[_Folder]) -> set[str]:
+        """The parts that were written under another limit, so that their files break this one."""
+        files = self._rows_in(folders).groupBy(self._part.alias(_PART), "_metadata.file_path")
+        too_large = F.max("count") > self._file_rows
+        too_many = F.count("*") > 2 * F.ceil(F.sum("count") / self._file_rows)
+        verdicts = files.count().groupBy(_PART).agg(too_large | too_many)
+        return {part for part, is_due in verdicts.collect() if is_due}
+
+    def _store_by(
+        self, label: Column, rows: DataFrame, counts: dict[str, int], version: int, generation: int
+    ) -> list[_Folder]:
+        """Write one folder per label, dealing its rows into as many shares as it needs files.
+
+        However unevenly the lots fall, only the last file of each share is less than full.
+        """
+        needed = ((name, math.ceil(count / self._file_rows)) for name, count in counts.items())
+        shares = F.broadcast(literal_rows(self.spark, needed, part="string", _shares="int"))
+        dealt = rows.withColumns({_PART: label, "_lot": row_lot(rows)}).join(shares, _PART)
+        dealt = dealt.repartition(shuffle_tasks(rows), _PART, F.pmod("_lot", "_shares"))
+        options = {**storage.WHOLE_FOLDER_OPTIONS, "maxRecordsPerFile": self._file_rows}
+        writer = dealt.drop("_lot", "_shares").write.partitionBy(_PART).options(**options)
+        writer.parquet(self._path(_Folder(version, _WHOLE, 0)), mode="overwrite")
+        return [_Folder(version, name, generation) for name in sorted(counts)]
+
+
+def _require_equal(first: Mapping, second: Mapping, labels: Collection[str], fault: str) -> None:
+    unequal = sorted(label for label in labels if first.get(label) != second.get(label))
+    if unequal:
+        raise ControlTotalsError(f"the rows of {', '.join(unequal)} {fault}")
