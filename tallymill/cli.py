@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Sequence
 from datetime import date
 from typing import get_args
@@ -11,12 +12,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.commands import COMMANDS, Command
+from tallymill.jobs.conversion import convert_to_parquet
 from tallymill.jobs.job import InputError
 from tallymill.jobs.layered import run_layers
 from tallymill.jobs.refresh import JOB_NAMES, RefreshError, run_jobs
 from tallymill.scratch import scratch_space
 from tallymill.session import start_session
 from tallymill.sources.lake import IncompleteDatasetError, Lake
+from tallymill.sources.state import ControlTotalsError
 from tallymill.sources.tables import Tables, open_tables
 from tallymill.sources.views import open_input, run_sql
 from tallymill.streaming.arrivals import Pace
@@ -36,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_space(spark):
             arguments.action(spark, arguments)
-    except (InputError, IncompleteDatasetError, RefreshError) as error:
+    except (InputError, IncompleteDatasetError, RefreshError, ControlTotalsError) as error:
         log.error("%s", error)
         return 1
     except AnalysisException as error:
@@ -61,6 +64,14 @@ def build_parser() -> argparse.ArgumentParser:
     _add_input(run)
     run.add_argument("--output", required=True, help="the root of the published layers")
     run.add_argument("--job", action="append", choices=JOB_NAMES, help="may be repeated")
+    _add_escape(run, "--output-escape", "written")
+
+    convert = add("convert", "Copy CSV exports to Parquet without changing a value.", _convert)
+    convert.add_argument(
+        "--table", action="append", required=True, type=_named, metavar="NAME=PATH"
+    )
+    convert.add_argument("--output", required=True, help="the folder of the Parquet tables")
+    _add_escape(convert, "--escape", "read")
 
     layers = add("layers", "Publish silver and gold from a folder of raw CSV files.", _layers)
     layers.add_argument("--raw", required=True, help="the folder with <table>.csv files")
@@ -83,17 +94,24 @@ def _add_input(parser: argparse.ArgumentParser) -> None:
         "--input",
         required=True,
         action="append",
-        help="a Parquet FOLDER, csv:FOLDER, tsv:FOLDER, landed:FOLDER or catalog:DATABASE; "
-        "if repeated, each table comes from the first that has it",
+        help="a Parquet FOLDER, csv:FOLDER, tsv:FOLDER, landed:FOLDER or catalog:DATABASE, or "
+        "one table as NAME=LOCATION; if repeated, each table comes from the first that has it",
     )
     parser.add_argument("--infer-types", action="store_true", help="infer the types of CSV input")
     parser.add_argument("--multiline", action="store_true", help="any CSV value may span lines")
-    parser.add_argument("--escape", default='"', help="what precedes a quote inside a CSV value")
+    parser.add_argument("--keep-empty-text", action="store_true", help='read "" as text, not null')
+    _add_escape(parser, "--escape", "read")
+
+
+def _add_escape(parser: argparse.ArgumentParser, option: str, files: str) -> None:
+    meaning = f"what precedes a quote inside a value, in the CSV files that are {files}"
+    parser.add_argument(option, choices=('"', "\\"), default='"', help=meaning)
 
 
 def _add_result_output(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="store the result below OUTPUT/reports/, or else show it")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    _add_escape(parser, "--output-escape", "written")
 
 
 def _add_command_options(parser: argparse.ArgumentParser, command: Command) -> None:
@@ -130,12 +148,18 @@ def _named(text: str) -> tuple[str, str]:
 
 
 def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
+    source = [dict([_named(x)]) if re.match(r"\w+=", x) else x for x in arguments.input]
     options = arguments.infer_types, arguments.multiline, arguments.escape
-    return open_tables(spark, arguments.input, *options)
+    return open_tables(spark, source, *options, arguments.keep_empty_text)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    run_jobs(_tables(spark, arguments), Lake(spark, arguments.output), arguments.job or JOB_NAMES)
+    lake = Lake(spark, arguments.output, arguments.output_escape)
+    run_jobs(_tables(spark, arguments), lake, arguments.job or JOB_NAMES)
+
+
+def _convert(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    convert_to_parquet(Lake(spark, arguments.output), dict(arguments.table), arguments.escape)
 
 
 def _layers(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -164,6 +188,6 @@ def _deliver(result: DataFrame, name: str, arguments: argparse.Namespace) -> Non
     if arguments.output is None:
         result.show(truncate=40)
         return
-    lake = Lake(result.sparkSession, arguments.output)
+    lake = Lake(result.sparkSession, arguments.output, arguments.output_escape)
     write = lake.write_csv if arguments.format == "csv" else lake.write_parquet
     write(result, f"reports/{name}")
