@@ -1,9 +1,14 @@
-"""How long sales lines take to arrive."""
+"""How sales lines arrive: how late, and whether each night's load looks like the others."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import is_real_date, month_start
+from tallymill.functions.columns import present
+from tallymill.functions.dates import is_real_date, load_date, month_start
+from tallymill.functions.labels import first_match
+from tallymill.functions.money import sum_or_zero
+from tallymill.operators.columns import stack
+from tallymill.plans.star import FACT_COLUMNS
 from tallymill.sources.tables import Source, open_tables
 
 WAITING_DAYS = (1, 7, 30, 90)
@@ -15,7 +20,7 @@ def sales_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
     It tells how long a month's figures keep moving, and so when the month can safely be closed.
     """
     lines = open_tables(spark, source)["fact_sales"].where(is_real_date("orderdate"))
-    lag = F.datediff(F.col("loaded_at").cast("date"), "orderdate")
+    lag = F.datediff(load_date(), "orderdate")
     shares = (
         (F.count_if(lag <= days) / F.count("*")).alias(f"share_within_{days}d")
         for days in WAITING_DAYS
@@ -23,3 +28,49 @@ def sales_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
     return lines.groupBy(month_start("orderdate").alias("month_start")).agg(
         F.count("*").alias("line_count"), *shares, F.max(lag).alias("longest_lag_days")
     )
+
+
+def nightly_load_monitor(
+    spark: SparkSession, source: Source, weeks: int = 8, factor: float = 2
+) -> DataFrame:
+    """Flag each date whose sales load is missing, or ``factor`` times smaller or larger than usual.
+
+    The usual size is the median of the same weekday over the ``weeks`` before. ``resent_lines``
+    counts the lines that an earlier date had already delivered. Every date from the first load to
+    the last has a row, and later loads never change it.
+    """
+    lines = open_tables(spark, source)["fact_sales"].where(present("loaded_at"))
+    loads = _load_sizes(lines.select(*FACT_COLUMNS, load_date().alias("load_date")))
+    same_weekday = Window.partitionBy(F.dayofweek("load_date")).orderBy("load_date")
+    median = F.percentile("line_count", 0.5).over(same_weekday.rowsBetween(-weeks, -1))
+    size, usual = F.col("line_count"), F.col("usual_lines")
+    findings = [
+        (size == 0, "missing"),
+        (usual.isNull() | (usual == 0), "no_baseline"),
+        (size * factor < usual, "low"),
+        (size > usual * factor, "high"),
+    ]
+    compared = loads.withColumn("usual_lines", median)
+    return compared.withColumn("load_status", first_match(findings, "ok"))
+
+
+def _load_sizes(lines: DataFrame) -> DataFrame:
+    """``line_count`` and ``resent_lines`` per calendar date.
+
+    What is not new is resent, and a line is new on its first date. Two aggregations find that
+    without a join, so a flood of copies shrinks inside each task.
+    """
+    copies = lines.groupBy(*FACT_COLUMNS, "load_date").count()
+    debuts = copies.groupBy(*FACT_COLUMNS).agg(F.min(F.struct("load_date", "count")).alias("first"))
+    span = lines.agg(F.sequence(F.min("load_date"), F.max("load_date")).alias("dates"))
+    entries = stack(
+        [
+            span.selectExpr("explode(dates) AS load_date"),
+            lines.selectExpr("load_date", "1 AS lines"),
+            debuts.selectExpr("first.load_date", "first.count AS new_lines"),
+        ]
+    )
+    size = sum_or_zero("lines")
+    return entries.groupBy("load_date").agg(
+        size.alias("line_count"), (size - sum_or_zero("new_lines")).alias("resent_lines")
+    )

@@ -102,6 +102,12 @@ def unambiguous(dimension: Dimension, tables: Tables) -> DataFrame:
     return first_per_group(tables[dimension.table], [dimension.key], order)
 
 
+def least_known(dimension: Dimension, tables: Tables, name: str) -> DataFrame:
+    """Each of the dimension's keys, as the fact numbers them, with its least non-null ``name``."""
+    keyed = tables[dimension.table].groupBy(dimension.fact_key().alias(dimension.key))
+    return stored_if_large(keyed.agg(F.min(name).alias(name)))
+
+
 def weighted_lines(lines: DataFrame, tables: Tables, attributes: Collection[str]) -> DataFrame:
     """Sales lines with only the named attributes, and how many enriched rows each stands for.
 

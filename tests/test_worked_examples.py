@@ -1,9 +1,15 @@
 """Reports and audits on a few made-up rows, with results worked out by hand."""
 
+import math
 from datetime import date
 
+import pytest
+
 from tallymill.audits.keys import territory_offset_audit
 from tallymill.audits.landed_files import csv_schema_inference, landed_file_audit
+from tallymill.audits.timeliness import nightly_load_monitor
+from tallymill.jobs.channels import all_channel_sales
+from tallymill.models.elasticity import category_price_elasticity
 from tallymill.plans.feeds import ORDERS_FEED
 from tallymill.reports.attainment import target_miss_streaks
 from tallymill.reports.bridges import price_volume_bridge, reseller_revenue_bridge
@@ -111,3 +117,55 @@ def test_both_bridges_lead_from_one_years_sales_to_the_next(spark, tables):
     source = tables(fact_sales=lines)
     assert rows_of(price_volume_bridge(spark, source)) == [(2025, 147, 20 - 10, 30, 20 - 7, 200)]
     assert rows_of(reseller_revenue_bridge(spark, source)) == [(2025, 147, 20, 50, -10, -7, 200)]
+
+
+def test_both_channels_count_each_sale_once_under_common_names(spark, tables, lake):
+    order = {"country": "US", "order_date": "2025-03-09", "updated_at": "2025-03-09T10:00"}
+    later = {**order, "updated_at": "2025-03-10T10:00"}
+    source = tables(
+        fact_sales=[{"orderdate": "2025-03-31", "salesterritorykey": 1, "sales": 100}] * 2,
+        dim_region=[(0, "West", "USA"), (0, "West", None), (0, "Far West", "Uruguay")],
+        customer_orders=[
+            {**order, "order_id": 1, "order_amount": 5},
+            {**later, "order_id": 1, "order_amount": 7},
+            {**order, "order_id": 2, "order_amount": 30, "status": "Shipped"},
+            {**later, "order_id": 2, "order_amount": 30, "status": "Returned"},
+            {**order, "order_id": 3, "order_amount": "nan", "status": "cancelled"},
+            {**order, "order_amount": 900},
+        ],
+    )
+    for _ in range(2):
+        totals = rows_of(all_channel_sales(spark, source, lake.root))
+        assert totals == [(date(2025, 3, 1), "United States", "Unknown", 2, 2, 200, 7, 207)]
+    assert spark.read.csv(lake.path("gold/all_channel_sales_csv"), header=True).count() == 1
+
+
+def test_a_load_is_compared_with_the_same_weekday_before_it(spark, tables):
+    mondays = {6: range(4), 13: [0, 0, *range(4, 10)], 20: range(10, 23), 27: [3, 30, 30]}
+    lines = [
+        {"quantity": number, "loaded_at": f"2025-01-{day:02}T02:00"}
+        for day, numbers in mondays.items()
+        for number in numbers
+    ]
+    report = rows_of(nightly_load_monitor(spark, tables(fact_sales=lines)))
+    assert len(report) == 22 and report[8] == (date(2025, 1, 14), 0, 0, 0, "missing")
+    assert [row[1:] for row in report[::7]] == [
+        (4, 0, None, "no_baseline"),
+        (8, 2, 4, "ok"),
+        (13, 0, 6, "high"),
+        (3, 1, 8, "low"),
+    ]
+
+
+def test_elasticity_comes_from_price_changes_within_a_product(spark, tables):
+    halving = [(1, 10, 8), (1, 20, 4), (1, 40, 2), (1, 900, 50), (2, 500, 60), (2, 1000, 30)]
+    others = [(3, 5, 1), (3, 5, 9), (4, 1, 1), (4, 2, 4), (5, 1, 1), (5, 1, 4), (5, 2, 2)]
+    sold = [dict(zip(("productkey", "unitprice", "quantity"), row)) for row in halving + others]
+    names = [(1, "", "Pans"), (1, "", "Pots"), (2, "", "Pans"), (4, "", "Rugs"), (5, "", "Toys")]
+    source = tables(sales_csv=sold, dim_product=names)
+    assert rows_of(category_price_elasticity(spark, source)) == [
+        (None, 2, 1, None, None),
+        ("Pans", 5, 2, pytest.approx(-1), pytest.approx(0, abs=1e-6)),
+        ("Rugs", 2, 1, pytest.approx(2), None),
+        ("Toys", 3, 1, pytest.approx(0, abs=1e-9), pytest.approx(math.sqrt(3))),
+    ]
