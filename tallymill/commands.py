@@ -8,9 +8,13 @@ from tallymill.audits import keys, landed_files, prices, profile, reconciliation
 from tallymill.extracts import columns, lookups, totals, transfers
 from tallymill.jobs import (
     adhoc,
+    backfill,
+    channels,
+    compaction,
     gold,
     landing,
     layered,
+    lineage,
     order_book,
     quarantine,
     refresh,
@@ -20,7 +24,15 @@ from tallymill.jobs import (
     status_history,
     transformed,
 )
-from tallymill.models import cancellations, categories, costs, planning, recommendations, segments
+from tallymill.models import (
+    cancellations,
+    categories,
+    costs,
+    elasticity,
+    planning,
+    recommendations,
+    segments,
+)
 from tallymill.reports import (
     attainment,
     baskets,
@@ -30,6 +42,7 @@ from tallymill.reports import (
     places,
     products,
     resellers,
+    returns,
     sales,
 )
 from tallymill.streaming import orders as order_streams
@@ -50,6 +63,8 @@ SECTIONS: dict[str, tuple[Command, ...]] = {
         transformed.employee_performance,
         layered.raw_to_gold_summaries,
         refresh.refresh_all_datasets,
+        lineage.refresh_with_lineage,
+        channels.all_channel_sales,
     ),
     "loading": (
         landing.landed_orders_to_silver,
@@ -63,6 +78,8 @@ SECTIONS: dict[str, tuple[Command, ...]] = {
         reseller_dimension.reseller_dimension_merge,
         status_history.order_status_history,
         restatement.late_sales_restatement,
+        backfill.late_dimension_backfill,
+        compaction.sales_table_compaction,
     ),
     "streams": (
         sales_streams.update_product_summary,
@@ -81,6 +98,7 @@ SECTIONS: dict[str, tuple[Command, ...]] = {
         landed_files.csv_schema_inference,
         prices.unit_price_outliers,
         timeliness.sales_arrival_lag,
+        timeliness.nightly_load_monitor,
         profile.input_column_profile,
         profile.country_vocabulary_audit,
         reconciliation.layer_reconciliation,
@@ -112,6 +130,7 @@ SECTIONS: dict[str, tuple[Command, ...]] = {
         resellers.sales_by_reseller_group,
         resellers.reseller_trailing_sales,
         resellers.reseller_duplicate_clusters,
+        returns.sales_return_matching,
         sales.sales_summary_cube,
         sales.monthly_sales_growth,
         sales.sales_order_totals,
@@ -124,6 +143,7 @@ SECTIONS: dict[str, tuple[Command, ...]] = {
         categories.order_category_prediction,
         categories.product_category_prediction,
         costs.missing_cost_estimates,
+        elasticity.category_price_elasticity,
         planning.territory_sales_forecast,
         planning.sales_target_proposal,
         recommendations.reseller_product_recommendations,
