@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -14,6 +14,19 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def free_name(wanted: str, *frames: DataFrame) -> str:
+    """``wanted``, lengthened until none of the frames has a column of that name in any case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this filter reaches a file scan."""
     return reduce(and_, map(F.isnotnull, names))

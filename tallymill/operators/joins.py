@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType
 
-from tallymill.functions.columns import present
+from tallymill.functions.columns import free_name, named, present
 from tallymill.operators.sizing import estimated_bytes, fits_broadcast
 
 # A key with fewer rows than this is no burden to one task.
@@ -31,10 +31,6 @@ _MIN_ROW_BYTES = 4
 _SALTS_PER_TASK = 4
 _STABLE_TYPES = (IntegralType, DecimalType, StringType, DateType)
 
-_LOT = "_lot"
-_SALT = "_salt"
-_MATCHED = "_matched"
-
 Keys = str | list[str]
 JoinType = Literal["left", "inner"]
 
@@ -84,17 +80,17 @@ def star_join(fact: DataFrame, dimensions: Iterable[tuple[DataFrame, Keys]]) ->
     small, large = [], []
     for table, on in dimensions:
         (small if fits_broadcast(table) else large).append((table, _listed(on)))
-    joined = fact
+    joined, lot = fact, free_name("_lot", fact, *(table for table, _ in large + small))
     if large:
         # Lots are drawn once, or each shuffle would lump together what the one before had dealt.
         all_keys = sorted({key for _, keys in large + small for key in keys})
-        joined = fact.withColumn(_LOT, row_lot(fact.select(all_keys)))
+        joined = fact.withColumn(lot, row_lot(fact.select(all_keys)))
         hot = _hot_keys(fact, [_fingerprint(fact, table, keys) for table, keys in large])
         for (table, keys), hot_left in zip(large, hot):
-            joined = _salted(joined, table, keys, "left", hot_left, F.col(_LOT), HOT_KEY_ROWS)
+            joined = _salted(joined, table, keys, "left", hot_left, F.col(lot), HOT_KEY_ROWS)
     for table, keys in small:
         joined = joined.join(F.broadcast(table), keys, "left")
-    return joined.drop(_LOT)
+    return joined.drop(lot)
 
 
 def salted_join(
@@ -133,12 +129,13 @@ def _salted(
     count = shuffle_tasks(rows) * _SALTS_PER_TASK
     left_salts = _salts(key, lot, hot_left, hot_right, count)
     right_salts = _salts(key, row_lot(table), hot_right, hot_left, count)
-    right = table.withColumn(_SALT, right_salts).withColumn(_MATCHED, F.lit(True))
-    joined = rows.withColumn(_SALT, left_salts).join(right, [*keys, _SALT], how)
+    salt, matched = free_name("_salt", rows, table), free_name("_matched", rows, table)
+    right = table.withColumn(salt, right_salts).withColumn(matched, F.lit(True))
+    joined = rows.withColumn(salt, left_salts).join(right, [*keys, salt], how)
     if hot_right:
         # These keys are known to have partners, so a copy that met none is not an unmatched row.
-        joined = joined.where(F.col(_MATCHED).isNotNull() | ~key.isin(*hot_right))
-    return joined.drop(_SALT, _MATCHED)
+        joined = joined.where(F.col(matched).isNotNull() | ~key.isin(*hot_right))
+    return joined.drop(salt, matched)
 
 
 def _listed(on: Keys) -> list[str]:
@@ -153,7 +150,7 @@ def row_lot(rows: DataFrame) -> Column:
     another order.
     """
     stable = (field.name for field in rows.schema if isinstance(field.dataType, _STABLE_TYPES))
-    return F.hash(F.spark_partition_id(), *stable)
+    return F.hash(F.spark_partition_id(), *map(named, stable))
 
 
 def _fingerprint(rows: DataFrame, table: DataFrame, keys: list[str]) -> Column:

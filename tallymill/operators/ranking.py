@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName
+from tallymill.functions.columns import ColumnOrName, free_name
 
 
 def top_per_group(
@@ -24,4 +24,5 @@ def first_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """The first row of each group."""
-    return top_per_group(rows, group, order, 1, "_position").drop("_position")
+    position = free_name("_position", rows)
+    return top_per_group(rows, group, order, 1, position).drop(position)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from tallymill.functions.columns import named
 from tallymill.scratch import materialize
 
 # Spark's threshold is meant for compressed files. A table may measure this many times as much in
@@ -76,7 +77,7 @@ def _is_whole_scan(table: DataFrame) -> bool:
 
 def _variable_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType):
-        return F.zeroifnull(F.octet_length(field.name))
+        return F.zeroifnull(F.octet_length(named(field.name)))
     if isinstance(field.dataType, ArrayType | MapType | StructType):
-        return F.zeroifnull(F.octet_length(F.to_json(field.name))) * (_FIELD_BYTES // 2)
+        return F.zeroifnull(F.octet_length(F.to_json(named(field.name)))) * (_FIELD_BYTES // 2)
     return F.lit(0)

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup, narrowed, salted_join
+from tallymill.operators.joins import lookup, narrowed, salted_join, star_join
+from tallymill.operators.ranking import first_per_group
 from tallymill.operators.sizing import fits_broadcast, measured_bytes, spread
 from tests.support import assert_same, frame, plan_of, rows_of, settings
 
@@ -36,6 +37,15 @@ def test_salting_keeps_the_result(spark, how):
     assert_same(salted, rows.join(table, "key", how).toArrow())
 
 
+def test_columns_with_dots_or_working_names_pass_through(spark, no_broadcasts):
+    extras = dict.fromkeys(["a.b", "c`d", "_SALT", "_salt_", "_matched", "_lot", "_position"], "x")
+    rows = keyed(spark, 30_000, "7", "a").withColumns(dict.fromkeys(extras, F.lit("x")))
+    joined = star_join(rows, [(keyed(spark, 10, "id", "b"), "key")])
+    assert "_salt__" in plan_of(joined) and measured_bytes(rows)
+    [first] = first_per_group(joined, ["key"], ["a"]).collect()
+    assert first.asDict() == {"key": 7, "a": 0, "b": 7, **extras}
+
+
 @pytest.mark.parametrize("hot", ["7", "NULL"])
 def test_identical_rows_of_a_hot_key_are_spread(spark, no_broadcasts, hot):
     rows = keyed(spark, 400_000, f"if(id % 4 > 0, {hot}, id)", "a").drop("a")
