@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import annotate, named, text_of, unused_name
+from tallymill.functions.columns import named
+from tallymill.llm.batches import annotate, text_of, unused_name
 from tallymill.llm.words import NON_ALPHANUMERIC, Words, window_hashes
 from tallymill.operators.ordered import running_totals
 from tallymill.scratch import materialize

@@ -15,7 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import annotate, named, text_of, unused_name
+from tallymill.functions.columns import named
+from tallymill.llm.batches import annotate, text_of, unused_name
 
 Dictionaries = Mapping[str, bytes]
 

@@ -17,7 +17,8 @@ Every step is stored in scratch space, and joins on buckets or their first membe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import named, text_of, unused_name
+from tallymill.functions.columns import named
+from tallymill.llm.batches import text_of, unused_name
 from tallymill.llm.components import smallest_reachable
 from tallymill.llm.shingles import Likeness
 from tallymill.operators.joins import lookup
@@ -67,7 +68,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The kept documents with all their columns, and of rows that share a key only one."""
+    """The documents that :func:`near_duplicate_groups` keeps, with all their columns.
+
+    Of rows that share a key only one stays. It is chosen by hashes of the text and then of the
+    whole row, so it is the same in every run.
+    """
     joined_on, stays = unused_name(), unused_name()
     groups = near_duplicate_groups(docs, likeness, key, text).toDF("id", "size", "group", "kept")
     counted = groups.where("id IS NOT NULL").groupBy("id", "kept").count()
@@ -76,7 +81,8 @@ def drop_near_duplicates(
     judged = lookup(keyed, exceptions.toDF(joined_on, stays), joined_on)
     result = judged.where(F.isnull(stays))
     if not exceptions.where("kept").isEmpty():
-        order = [F.xxhash64(text_of(text)), F.xxhash64(F.to_json(F.struct("*")))]
+        whole_row = F.to_json(F.struct(*map(named, docs.columns)))
+        order = [F.xxhash64(text_of(text)), F.xxhash64(whole_row)]
         result = result.union(first_per_group(judged.where(F.col(stays)), [joined_on], order))
     return result.drop(joined_on, stays)
 

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import annotate, named, unused_name
+from tallymill.functions.columns import named
+from tallymill.llm.batches import annotate, unused_name
 
 Span = tuple[str, int, int]
 Extent = tuple[int, int] | None

@@ -104,6 +104,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(drop_near_duplicates(docs)) == [(*row, *["extra"] * 3) for row in stay]
 
 
+def test_every_run_keeps_the_same_row_of_a_hot_key(spark, no_broadcasts):
+    columns = "7L doc_id", "'one text' text", "id source", "'x' `a.b`", "'y' _salt", "'z' _position"
+    docs = spark.range(12_000, numPartitions=3).selectExpr(*columns)
+    [first], [second] = (rows_of(drop_near_duplicates(each)) for each in (docs, docs.coalesce(2)))
+    assert first == second and first[3:] == ("x", "y", "z")
+
+
 @pytest.mark.parametrize("task_links", [5, 1000], ids=["contracted", "in_one_task"])
 def test_components_are_named_after_their_smallest_id(spark, task_links):
     links = table(spark, [*pairwise([7, 3, 9, 1, 8]), (20, 21), (21, 20)], "a long, b long")
