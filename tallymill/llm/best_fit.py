@@ -94,13 +94,12 @@ def pack_best_fit(
     end_id = tokens.end_of_text(definition) if end_id is None else end_id
     greatest = max(*Tokenizer.from_str(definition).get_vocab().values(), end_id, length - 1)
     id_bytes = 2 if greatest < 1 << 16 else 4
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    encoder = tokens.lasting_encoder(docs.sparkSession, definition, end_id, f"<u{id_bytes}")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokens.Encoder(shared.value, end_id, f"<u{id_bytes}")
         rows = ((a.as_py(), b.as_py()) for batch in batches for a, b in zip(*batch.columns))
         for pool in tokens.pools(rows, pool_bytes):
-            yield _packed(encoder.encode(pool), length, end_id)
+            yield _packed(encoder().encode(pool), length, end_id)
 
     texts = docs.select(named(key).cast("long"), text_of(text).cast("binary")).toDF("id", "text")
     return texts.mapInArrow(pack, _FIELDS).select(

@@ -124,17 +124,21 @@ def cheapest_cuts(places: list[int], penalties: list[int], length: int) -> list[
 
 
 def _in_sections(texts: DataFrame, pool_bytes: int) -> DataFrame:
-    """``section``, ``id`` and ``text``, with each section in one partition and in order."""
+    """``section``, ``id`` and ``text`` in order, with an even run of sections in each partition.
+
+    Hashing so few sections per task would give some tasks several times their share.
+    """
     placed = texts.withColumn("place", F.coalesce("id", F.xxhash64("text")))
     weight = F.sum(F.octet_length("text") + tokens.DOCUMENT_OVERHEAD_BYTES).alias("bytes")
     weights = materialize(placed.groupBy("place").agg(weight, F.count("*").alias("rows")))
     total = weights.agg(F.sum("bytes")).first()[0] or 0
     section_bytes = pool_bytes * (total // (pool_bytes * MAX_SECTIONS) + 1)
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = min(total // section_bytes + 1, max(2 * cores, math.ceil(total / _TASK_BYTES)))
+    sections = total // section_bytes + 1
+    tasks = min(sections, max(2 * cores, math.ceil(total / _TASK_BYTES)))
     return (
         placed.withColumn("section", _section(weights, section_bytes, total))
-        .repartition(tasks, "section")
+        .repartitionById(tasks, F.expr(f"int(section * {tasks} DIV {sections})"))
         .sortWithinPartitions("section", "place", "id", "text")
         .select("section", "id", "text")
     )

@@ -2,14 +2,14 @@
 
 import os
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -21,6 +21,8 @@ POOL_BYTES = 2 << 20
 DOCUMENT_OVERHEAD_BYTES = 32
 _MEMORY_BYTES = 48 << 20
 _ENTRY_BYTES = 120
+# A full memory that lacks this share of a pool's words was filled from another kind of text.
+_STALE_SHARE = 0.75
 _WORDS_PER_CALL = 200
 
 PIECES = "array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
@@ -116,6 +118,8 @@ class Encoder:
         words, indices = distinct_parts(data, cuts)
         coded = list(map(self._known.get, words))
         unknown = [number for number, ids in enumerate(coded) if ids is None]
+        if self._memory >= _MEMORY_BYTES and len(unknown) > _STALE_SHARE * len(words):
+            self._known, self._memory = {}, 0
         for start in range(0, len(unknown), _WORDS_PER_CALL):
             numbers = unknown[start : start + _WORDS_PER_CALL]
             for number, ids in zip(numbers, self._learn([words[number] for number in numbers])):
@@ -142,6 +146,22 @@ class Encoder:
         return np.array(encoding.ids, self._dtype)
 
 
+def lasting_encoder(
+    spark: SparkSession, definition: str, end_id: int, dtype: str
+) -> Callable[[], Encoder]:
+    """Gives a task the encoder of its Python worker, which remembers words from task to task."""
+    # A worker loads its own copy of a broadcast once, so the list is private to it.
+    shared = spark.sparkContext.broadcast((definition, []))
+
+    def encoder() -> Encoder:
+        content, made = shared.value
+        if not made:
+            made.append(Encoder(content, end_id, dtype))
+        return made[0]
+
+    return encoder
+
+
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where texts meet, a space follows a visible character, or a stop or comma an ASCII letter."""
     # Visible for certain: ASCII from "!" to "~", and two-byte characters from U+00C0 on.

@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tallymill.llm import tokens
 from tallymill.llm.best_fit import as_matrix, best_fit_decreasing, pack_best_fit, write_matrices
 from tallymill.llm.ordered_packing import cheapest_cuts, pack_in_order
 from tallymill.llm.queries import ordered_packing_manifest, token_matrix_manifest
@@ -57,6 +58,15 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, encoder, texts):
     assert found == [ids_of(tokenizer, text, 0) for text in texts]
 
 
+def test_a_full_memory_makes_way_for_another_kind_of_text(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 1)
+    encoder, remembered = Encoder(tokenizer_definition(), 0, "<u4"), []
+    for text in ("one two", "one two three", "eins zwei"):
+        assert encoder.encode([(1, text.encode())]).ids.tolist() == ids_of(tokenizer, text, 0)
+        remembered.append(b"".join(encoder._known))
+    assert remembered == [b"one two", b"one two", b"eins zwei"]
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     definition = tokenizer_definition(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     stream = Encoder(definition, 7, "<u2").encode([(1, b"Two  Words.")])
@@ -132,6 +142,14 @@ def test_the_rows_of_a_hot_key_are_dealt_over_many_sections(spark):
     assert max(Counter(sequence >> 40 for sequence, *_ in placed).values()) < 200
 
 
+def test_tasks_get_even_runs_of_consecutive_sections(spark):
+    packed = pack_in_order(documents(spark, [(n, "row") for n in range(9000)]), pool_bytes=3000)
+    placed = rows_of(packed.selectExpr("sequence_id >> 40", "spark_partition_id()"))
+    tasks = list(dict(placed).values())
+    shares = Counter(tasks).values()
+    assert tasks == sorted(tasks) and len(shares) > 1 and max(shares) - min(shares) <= 1
+
+
 def test_cuts_fall_between_sentences_and_a_power_of_two_is_not_padded(spark, tokenizer):
     text = "One two three four five six seven. Eight nine ten one two three four five."
     packed = pack_in_order(documents(spark, [(None, text)]), 12, end_id=0)
