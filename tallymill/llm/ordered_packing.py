@@ -134,7 +134,7 @@ def _in_sections(texts: DataFrame, pool_bytes: int) -> DataFrame:
     total = weights.agg(F.sum("bytes")).first()[0] or 0
     section_bytes = pool_bytes * (total // (pool_bytes * MAX_SECTIONS) + 1)
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    sections = total // section_bytes + 1
+    sections = max(total - 1, 0) // section_bytes + 1
     tasks = min(sections, max(2 * cores, math.ceil(total / _TASK_BYTES)))
     return (
         placed.withColumn("section", _section(weights, section_bytes, total))
