@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tallymill.functions.columns import named
 from tallymill.llm import tokens
-from tallymill.llm.batches import flat_bytes, named, text_of
+from tallymill.llm.batches import flat_bytes, text_of
 
 _FIELDS = f"input_ids binary, position_ids binary, cu_seqlens array<int>, pieces {tokens.PIECES}"
 
