@@ -1,4 +1,8 @@
-"""Documents as sets of word shingles: sketching them and comparing given pairs."""
+"""Documents as sets of word shingles: sketching them and comparing given pairs.
+
+Task functions capture plain values only. A :class:`Likeness` would bring its plan-building methods
+along, and with them imports that executors may lack.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,29 +46,29 @@ class Likeness:
 
     def is_enough(self, shared: Column | int, total: Column | int) -> Column | bool:
         """Whether two sets whose sizes add up to ``total`` are alike, in exact arithmetic."""
-        above, below = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-        return shared * below >= (total - shared) * above
+        return _is_enough(shared, total, self.threshold)
 
     def sketched(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by its set's ``size``, 128-bit ``digest`` and ``registers``."""
-        count = self.bands * self.band_registers
+        count, width = self.bands * self.band_registers, self.shingle_words
 
         def summary(shingles: np.ndarray) -> tuple:
             registers = setsketch.sketch(shingles, count)
             return len(shingles), xxhash.xxh3_128_digest(shingles), registers.tobytes()
 
         def describe(portions: Iterator[pa.Array]) -> Iterator[list[tuple]]:
-            return ([summary(each) for each in self._hashed(portion)] for portion in portions)
+            return ([summary(each) for each in _hashed(portion, width)] for portion in portions)
 
         fields = "size long, digest binary, registers binary"
         return annotate(texts, "text", fields, describe).drop("text")
 
     def shingled(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by the hashes of its ``shingles``."""
+        width = self.shingle_words
 
         def describe(portions: Iterator[pa.Array]) -> Iterator[list[tuple]]:
             for portion in portions:
-                yield [(each.view(np.int64),) for each in self._hashed(portion)]
+                yield [(each.view(np.int64),) for each in _hashed(portion, width)]
 
         return annotate(texts, "text", "shingles array<long>", describe).drop("text")
 
@@ -87,23 +91,31 @@ class Likeness:
 
     def confirms(self, text_a: str, text_b: str) -> Column:
         """Whether two texts are alike, judged on their full sets of actual words."""
+        width, threshold = self.shingle_words, self.threshold
 
         def alike(a: pa.Scalar, b: pa.Scalar) -> bool:
-            first, second = self._spelled(a.as_py()), self._spelled(b.as_py())
-            return self.is_enough(len(first & second), len(first) + len(second))
+            first, second = _spelled(a.as_py(), width), _spelled(b.as_py(), width)
+            return _is_enough(len(first & second), len(first) + len(second), threshold)
 
         def confirmed(a: pa.Array, b: pa.Array) -> pa.Array:
             return pa.array(map(alike, a, b), pa.bool_())
 
         return F.arrow_udf(confirmed, "boolean").asNondeterministic()(text_a, text_b)
 
-    def _hashed(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        words = Words(texts, WHITE_SPACE)
-        for start, end in pairwise(words.bounds.tolist()):
-            width = min(self.shingle_words, max(end - start, 1))
-            hashes = np.sort(window_hashes(words.hashes[start:end], width))
-            yield np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
-    def _spelled(self, text: str) -> set[tuple]:
-        words = text.encode().lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
+def _is_enough(shared: Column | int, total: Column | int, threshold: float) -> Column | bool:
+    above, below = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
+    return shared * below >= (total - shared) * above
+
+
+def _hashed(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+    words = Words(texts, WHITE_SPACE)
+    for start, end in pairwise(words.bounds.tolist()):
+        width = min(shingle_words, max(end - start, 1))
+        hashes = np.sort(window_hashes(words.hashes[start:end], width))
+        yield np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+
+
+def _spelled(text: str, shingle_words: int) -> set[tuple]:
+    words = text.encode().lower().split()
+    return set(zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
