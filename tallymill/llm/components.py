@@ -11,28 +11,50 @@ from tallymill.operators.graphs import connected_components
 from tallymill.operators.joins import lookup
 from tallymill.scratch import materialize
 
-# This many links take one task about a second and 100 MB.
-TASK_LINKS = 500_000
+# Uniting this many links takes about a second and 100 MB.
+RUN_LINKS = 500_000
 
 
-def smallest_reachable(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """``id`` and ``component`` for both ends of the stored ``links (a, b)``.
+def smallest_reachable(links: DataFrame, run_links: int = RUN_LINKS) -> DataFrame:
+    """``id`` and ``component`` for both ends of ``links (a, b)``.
 
-    Graphs of more than ``task_links`` links are contracted across the cluster.
+    Each task first unites the links that it already holds, about ``run_links`` at a time, and names
+    every tree after its smallest id. Only the bridges between trees that share a document are then
+    contracted across the cluster, so little of a large group of copies enters that step.
     """
-    if links.count() <= task_links:
-        return materialize(links.repartition(1).mapInArrow(_union_find, "id long, component long"))
-    groups = connected_components(links)
-    names = materialize(groups.groupBy("component").agg(F.min("node").alias("smallest")))
-    renamed = lookup(groups, names, "component")
-    return materialize(renamed.selectExpr("node AS id", "smallest AS component"))
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if not ends:
-        return
-    ids, numbered = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
+
+    def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_trees, _runs(batches, run_links))
+
+    trees = materialize(links.mapInArrow(united, "id long, root long"))
+    homes = materialize(trees.groupBy("id").agg(F.min("root").alias("component")))
+    bridges = lookup(trees, homes, "id").where("root != component")
+    bridges = materialize(bridges.selectExpr("root AS a", "component AS b").distinct())
+    if bridges.isEmpty():
+        return homes
+
+    forests = connected_components(bridges).toDF("component", "forest")
+    names = materialize(forests.groupBy("forest").agg(F.min("component").alias("smallest")))
+    renamed = lookup(homes, materialize(lookup(forests, names, "forest")), "component")
+    return materialize(renamed.select("id", F.coalesce("smallest", "component").alias("component")))
+
+
+def _runs(batches: Iterator[pa.RecordBatch], run_links: int) -> Iterator[np.ndarray]:
+    """The links of consecutive batches, up to and including the one that reaches ``run_links``."""
+    run, size = [], 0
+    for batch in batches:
+        run.append(np.column_stack([batch["a"], batch["b"]]))
+        size += batch.num_rows
+        if size >= run_links:
+            yield np.concatenate(run)
+            run, size = [], 0
+    if size:
+        yield np.concatenate(run)
+
+
+def _trees(links: np.ndarray) -> pa.RecordBatch:
+    """Each id among the links, with the smallest one that they connect it to (union-find)."""
+    ids, numbered = np.unique(links.ravel(), return_inverse=True)
     parents = list(range(len(ids)))
 
     def root(node: int) -> int:
@@ -44,4 +66,4 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for a, b in zip(numbered[0::2].tolist(), numbered[1::2].tolist()):
         a, b = root(a), root(b)
         parents[max(a, b)] = min(a, b)
-    yield pa.record_batch({"id": ids, "component": ids[list(map(root, range(len(ids))))]})
+    return pa.record_batch({"id": ids, "root": ids[list(map(root, range(len(ids))))]})

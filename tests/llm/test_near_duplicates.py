@@ -6,12 +6,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from tallymill.llm import near_duplicates, setsketch
+from tallymill.llm import components, near_duplicates, setsketch
 from tallymill.llm.components import smallest_reachable
 from tallymill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tallymill.llm.shingles import Likeness
 from tests.llm.support import documents, prose, table
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def all_pairs_groups(texts, width):
@@ -111,8 +111,25 @@ def test_every_run_keeps_the_same_row_of_a_hot_key(spark, no_broadcasts):
     assert first == second and first[3:] == ("x", "y", "z")
 
 
-@pytest.mark.parametrize("task_links", [5, 1000], ids=["contracted", "in_one_task"])
-def test_components_are_named_after_their_smallest_id(spark, task_links):
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_components_are_named_after_their_smallest_id(spark, tasks):
     links = table(spark, [*pairwise([7, 3, 9, 1, 8]), (20, 21), (21, 20)], "a long, b long")
     expected = [(1, 1), (3, 1), (7, 1), (8, 1), (9, 1), (20, 20), (21, 20)]
-    assert rows_of(smallest_reachable(links, task_links)) == expected
+    assert rows_of(smallest_reachable(links.repartition(tasks))) == expected
+
+
+def test_only_the_bridges_between_runs_are_contracted_across_the_cluster(spark, monkeypatch):
+    bridged, contract = [], components.connected_components
+
+    def counting(bridges):
+        bridged.append(bridges.count())
+        return contract(bridges)
+
+    monkeypatch.setattr(components, "connected_components", counting)
+    numbers = spark.range(1, 8001, numPartitions=2)
+    links = numbers.selectExpr("id AS a", "if(id <= 4000, 0, id + 1) AS b")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
+        groups = smallest_reachable(links, run_links=1000).groupBy("component").count()
+    assert rows_of(groups) == [(0, 4001), (4001, 4001)]
+    # The four runs of the hub all have the root 0, and those of the chain meet three times.
+    assert bridged == [3]
