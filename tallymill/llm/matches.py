@@ -1,5 +1,6 @@
-"""The positions of a pattern's matches, from built-in functions alone and without a shuffle."""
+"""Locating and replacing parts of a text, with built-in functions alone and without a shuffle."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -31,7 +32,7 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
     def place(wholes: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(wholes))
         steps = F.zip_with(lengths(gaps), lengths(wholes), lambda gap, whole: gap + whole)
-        spans = F.zip_with(wholes, let(steps, running_sums), span)
+        spans = F.zip_with(wholes, running(steps, operator.add), span)
         if group:
             spans = F.zip_with(spans, F.regexp_extract_all(text, F.lit(pattern), group), narrowed)
         return F.when(F.size(wholes) > 0, spans).otherwise(F.array())
@@ -39,17 +40,47 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), place)
 
 
-def running_sums(numbers: Column) -> Column:
-    """The prefix sums of a non-empty array.
+def blanked(text: Column, spans: Column, placeholder: str) -> Column:
+    """The text with ``placeholder`` for each of its ``spans (start, end)``; null if there are none.
 
-    Appending copies an array, so summing one element at a time would take quadratic time. Here the
-    array is added to itself shifted by 1, 2, 4 and so on.
+    Spans may come in any order, and those that overlap share one placeholder.
     """
-    size = F.size(numbers)
-    levels = F.sequence(F.lit(0), F.floor(F.log2(size)).cast("int"))
 
-    def add_shifted(sums: Column, level: Column) -> Column:
+    def rewritten(ordered: Column, covered: Column, characters: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        def up_to(span: Column, index: Column) -> Column:
+            free = F.coalesce(F.get(covered, index - 1), F.lit(0))
+            replaced = F.concat(between(free, span["start"]), F.lit(placeholder))
+            return F.when(span["start"] >= free, replaced)
+
+        rest = between(F.element_at(covered, -1), F.size(characters))
+        return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
+
+    def from_ordered(ordered: Column) -> Column:
+        # Spark finds a substring by counting from the text's start, but slices an array at once.
+        covered, characters = running(ordered["end"], F.greatest), F.split(text, "")
+        whole = let(covered, lambda ends: let(characters, lambda x: rewritten(ordered, ends, x)))
+        return F.when(F.size(ordered) > 0, whole)
+
+    return let(F.sort_array(spans), from_ordered)
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima of a non-empty array of numbers from 0 up.
+
+    Appending copies an array, so taking one element at a time would take quadratic time. Here the
+    array is combined with itself shifted by 1, 2, 4 and so on.
+    """
+
+    def with_shifted(partial: Column, level: Column) -> Column:
         zeros = F.array_repeat(F.lit(0), F.pow(F.lit(2), level).cast("int"))
-        return F.zip_with(sums, F.slice(F.concat(zeros, sums), 1, size), lambda a, b: a + b)
+        shifted = F.slice(F.concat(zeros, partial), 1, F.size(partial))
+        return F.zip_with(partial, shifted, lambda a, b: combine(a, b))
+
+    def scanned(given: Column) -> Column:
+        levels = F.sequence(F.lit(0), F.floor(F.log2(F.size(given))).cast("int"))
+        return F.aggregate(levels, given, with_shifted)
 
-    return F.aggregate(levels, numbers, add_shifted)
+    return let(numbers, scanned)

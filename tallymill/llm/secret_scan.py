@@ -1,4 +1,4 @@
-"""Finding credentials with character Markov models, using built-in functions only.
+"""Finding and masking credentials with character Markov models, using built-in functions only.
 
 One model knows how characters follow each other in random strings, the other how they do in
 ordinary identifiers. A long token is reported if the first explains it much better. Secrets of a
@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import named
 from tallymill.llm.batches import text_of
-from tallymill.llm.matches import let, located
+from tallymill.llm.matches import blanked, let, located
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 # For each known shape: its pattern, the group that is the secret, and that group's least length.
@@ -26,6 +27,8 @@ SHAPES = {
     "hex": ("[0-9a-f]{16,}", 0, 16),
 }
 RANDOM = "random"
+MIN_SCORE = 10.0
+PLACEHOLDER = "[SECRET]"
 _TOKEN = "[A-Za-z0-9+/_-]{20,}"
 
 # The models' states are the printable characters of ASCII, and one for everything else.
@@ -100,7 +103,7 @@ def corpus_samples(docs: DataFrame, text: str = "text", sample_rows: int = 4000)
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, text: str = "text", min_score: float = 10.0
+    docs: DataFrame, model: RandomnessModel, text: str = "text", min_score: float = MIN_SCORE
 ) -> DataFrame:
     """Add ``spans`` of ``(kind, start, end, secret_start, score)``, by start and then by shape.
 
@@ -111,7 +114,26 @@ def find_secrets(
     A null or empty text has no spans. Every row is scanned whole and on its own, repeated ones
     too, and an existing column ``spans`` is replaced.
     """
+    return docs.withColumn("spans", _spans(text_of(text), model, min_score))
 
+
+def mask_secrets(
+    docs: DataFrame, model: RandomnessModel, text: str = "text", min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The same rows and columns, with ``[SECRET]`` for each secret that :func:`find_secrets` finds.
+
+    An assignment keeps its name, and overlapping secrets share one placeholder. A text without
+    secrets stays as it is, even if null.
+    """
+    secrets = F.transform(
+        _spans(text_of(text), model, min_score),
+        lambda span: F.struct(span["secret_start"].alias("start"), span["end"].alias("end")),
+    )
+    masked = blanked(text_of(text), secrets, PLACEHOLDER)
+    return docs.withColumn(text, F.coalesce(masked, named(text)))
+
+
+def _spans(text: Column, model: RandomnessModel, min_score: float) -> Column:
     def scored(found: Column, kind: str) -> Column:
         rank = [*SHAPES, RANDOM].index(kind)
         return F.transform(
@@ -136,7 +158,7 @@ def find_secrets(
         random = F.filter(tokens, lambda each: each["score"] >= min_score)
         return F.sort_array(F.concat(*(of_shape(whole, kind) for kind in SHAPES), random))
 
-    return docs.withColumn("spans", let(let(text_of(text), candidates), _reported))
+    return let(let(text, candidates), _reported)
 
 
 def _reported(spans: Column) -> Column:

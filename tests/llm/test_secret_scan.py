@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm.queries import secret_report
-from tallymill.llm.secret_scan import corpus_samples, find_secrets, train_model
+from tallymill.llm.secret_scan import corpus_samples, find_secrets, mask_secrets, train_model
 from tallymill.sources.tables import open_tables
 from tests.llm.support import documents, table
 from tests.support import in_order, plan_of, rows_of
@@ -79,6 +79,21 @@ def test_spans_are_ordered_scored_and_made_without_python_or_a_shuffle(spark, mo
     assert min(span.score for span in spans) > 10
 
 
+def test_masking_keeps_names_joins_overlaps_and_leaves_clean_texts(spark, model):
+    key = "9f86d081884c7d65"
+    cases = {
+        None: None,
+        "": "",
+        "a token of thanks": "a token of thanks",
+        key: "[SECRET]",
+        f'é token = "x.{key}.{key}.y" 😀 {key}!': 'é token = "[SECRET]" 😀 [SECRET]!',
+        f"😀{key}" * 20_000: "😀[SECRET]" * 20_000,
+    }
+    masked = mask_secrets(documents(spark, enumerate(cases), "spans"), model)
+    assert not re.search("Python|Arrow|Exchange", plan_of(masked))
+    assert rows_of(masked) == [(n, text, "extra") for n, text in enumerate(cases.values())]
+
+
 def test_training_takes_given_samples_with_odd_rows(spark):
     rows = [("abababab", False), ("a1a1a1a1", True), (None, True), ("", False), ("é😀", None)] * 5
     trained = train_model(table(spark, rows, "value string, is_random boolean"))
