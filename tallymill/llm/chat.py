@@ -1,33 +1,28 @@
-"""Formatting conversations for training, and reading them back.
+"""Formatting conversations for training, and parsing them again.
 
 A template declares a finite-state machine whose state is the role that spoke last. Each turn is one
 step of it: the step is checked against the roles that may come before, and it emits the role's
 markers and the escaped text as segments, each flagged as to whether it counts towards the loss.
 """
 
-import hashlib
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import groupby, product
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallymill.llm.batches import text_of
+from tallymill.llm.chat_digests import READING, digest_conversations
 from tallymill.operators.ordered import with_neighbours
 
 # The state before the first turn.
 START = None
 _ESCAPE = "\\"
-_ROWS_PER_BATCH = 1_000
-_READ_BACK = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-    "formatted_chars long, in_order boolean"
-)
 
 
 @dataclass(frozen=True)
@@ -139,23 +134,19 @@ def read_back(formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -
     """Parse formatted turns again and digest each conversation, to prove that nothing was lost.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every parsed turn. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped segments under the loss. A digest has to be computed in
-    order, so a conversation streams through one task, a turn at a time.
+    and ``loss_sha256`` cover the unescaped segments under the loss. Turns are parsed where they
+    lie, so all tasks share that work on a very long conversation.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_READ_BACK))
+    schema = StructType.fromDDL(READING)
+    arrow_type = to_arrow_type(schema)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser, done = _Parser(template), []
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        for conv_id, own in groupby(rows, key=lambda row: row["conv_id"]):
-            done.append(dict(zip(schema.names, (conv_id, *_digest(own, parser)))))
-            if len(done) == _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(done, schema)
-                done = []
-        yield pa.RecordBatch.from_pylist(done, schema)
+    def parsed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parser = _Parser(template)
+        for rows in batches:
+            yield pa.array([parser.reading(segments.as_py()) for segments in rows], arrow_type)
 
-    in_sequence = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return in_sequence.select("conv_id", "segments", "in_order").mapInArrow(digest, _READ_BACK)
+    readings = formatted.withColumn("reading", F.arrow_udf(parsed, schema)("segments"))
+    return digest_conversations(readings.select("conv_id", "position", "in_order", "reading.*"))
 
 
 class _Parser:
@@ -167,6 +158,13 @@ class _Parser:
     def plain(self, escaped: str) -> str:
         return self._template.unescape(escaped) if _ESCAPE in escaped else escaped
 
+    def reading(self, segments: list[dict]) -> tuple:
+        """The fields of ``READING`` for one row's segments."""
+        formatted = "".join(segment["text"] for segment in segments)
+        turns = [f"{role}\n{text}\n" for role, text in self.turns(formatted)]
+        learned = "".join(self.plain(segment["text"]) for segment in segments if segment["loss"])
+        return "".join(turns), learned, len(turns), len(learned), len(formatted)
+
     def turns(self, formatted: str) -> Iterator[tuple[str, str]]:
         before, *parts = self._marker.split(formatted)
         marked = zip(parts[0::2], parts[1::2])
@@ -194,20 +192,3 @@ class _Parser:
 
 def _segments(*parts: tuple[Column, bool]) -> Column:
     return F.array(*(F.struct(t.alias("text"), F.lit(loss).alias("loss")) for t, loss in parts))
-
-
-def _digest(rows: Iterable[dict], parser: _Parser) -> tuple:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    in_order = True
-    for row in rows:
-        formatted = "".join(segment["text"] for segment in row["segments"])
-        for role, text in parser.turns(formatted):
-            turns.update(f"{role}\n{text}\n".encode())
-            n_turns += 1
-        learned = "".join(parser.plain(each["text"]) for each in row["segments"] if each["loss"])
-        loss.update(learned.encode())
-        loss_chars += len(learned)
-        formatted_chars += len(formatted)
-        in_order &= row["in_order"]
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, in_order

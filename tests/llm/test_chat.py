@@ -7,8 +7,9 @@ from collections import defaultdict
 import pytest
 
 from tallymill.llm.chat import INSTRUCTION_TEMPLATE, START, Role, Template, format_turns, read_back
+from tallymill.scratch import materialize
 from tests.llm.support import table
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, settings
 
 FIELDS = "conv_id long, turn long, role string, text string"
 
@@ -71,6 +72,18 @@ def test_a_conversation_too_long_for_one_window(spark):
     assert rows_of(found) == [(1, *digests(said), True)]
 
 
+def test_turns_are_parsed_before_the_shuffle_and_digested_across_batches(spark):
+    said = {n: [("user", "é" * n), ("assistant", "x" * (n % 2))] * n for n in range(1, 9)}
+    rows = [(n, number, *turn) for n, turns in said.items() for number, turn in enumerate(turns)]
+    found = read_back(format_turns(table(spark, rows, FIELDS))).drop("formatted_chars")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        assert rows_of(found) == [(n, *digests(turns), True) for n, turns in said.items()]
+
+    stored = materialize(format_turns(table(spark, rows, FIELDS)))
+    after_shuffle, before_shuffle = plan_of(read_back(stored)).split("Exchange", 1)
+    assert "ArrowEvalPython" in before_shuffle and "ArrowEvalPython" not in after_shuffle
+
+
 def test_another_template_can_put_the_end_marker_under_the_loss(spark):
     bot = Role("<|bot|>", "<|end|>", (START,), True, loss_on_text=True, loss_on_closing=True)
     turn = format_turns(table(spark, [(1, 0, "bot", "a<|end|>")], FIELDS), Template({"bot": bot}))
