@@ -15,6 +15,7 @@ QUERIES = (
     queries.contamination_report,
     queries.personal_data_report,
     queries.secret_report,
+    queries.formatted_turns,
     queries.nearest_vectors,
     queries.ordered_packing_manifest,
     queries.token_matrix_manifest,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.best_fit import pack_best_fit, write_matrices
+from tallymill.llm.chat import format_turns
 from tallymill.llm.decontamination import find_contamination
 from tallymill.llm.language import identify_language, learn_dictionaries
 from tallymill.llm.main_text import extract_main_text
@@ -70,6 +71,11 @@ def page_texts(spark: SparkSession, source: Source) -> DataFrame:
     return extract_main_text(pages).select("page_id", "url", "text", length)
 
 
+def formatted_turns(spark: SparkSession, source: Source) -> DataFrame:
+    """Each turn of each conversation as segments with loss flags, and whether it is in order."""
+    return format_turns(open_tables(spark, source)["conversations"])
+
+
 def token_matrix_manifest(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:

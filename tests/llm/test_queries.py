@@ -12,7 +12,7 @@ from tallymill.definitions import sql_definition
 from tallymill.jobs.job import side_by_side
 from tallymill.llm import queries
 from tallymill.llm.__main__ import main
-from tallymill.llm.chat import format_turns, read_back
+from tallymill.llm.chat import read_back
 from tallymill.llm.tokens import tokenizer_definition
 from tallymill.scratch import materialize
 from tallymill.sources.tables import open_tables
@@ -37,6 +37,14 @@ def test_the_command_line_writes_matrices_and_their_manifest(spark, samples, tmp
     assert set(rows_of(manifest, "sequence_id")) == set(rows_of(matrices, "sequence_id")) != set()
 
 
+def test_the_command_line_writes_every_turn_as_segments(spark, samples, tmp_path):
+    main(["formatted_turns", "--input", str(samples / "sf0.001"), "--output", str(tmp_path)])
+    given = pq.read_table(samples / "sf0.001" / "conversations.parquet")
+    written = pq.read_table(tmp_path / "formatted_turns")
+    assert written.column_names == ["conv_id", "position", "segments", "in_order"]
+    assert rows_of(written, "conv_id") == rows_of(given, "conv_id")
+
+
 def test_empty_tables_give_empty_results(spark, samples, tmp_path):
     for file in (f"{name}.parquet" for name in TABLES):
         pq.write_table(pq.read_schema(samples / "sf0.001" / file).empty_table(), tmp_path / file)
@@ -48,7 +56,7 @@ def test_empty_tables_give_empty_results(spark, samples, tmp_path):
         queries.page_texts,
         queries.token_matrix_manifest,
         queries.ordered_packing_manifest,
-        lambda spark, source: read_back(format_turns(open_tables(spark, source)["conversations"])),
+        lambda spark, source: read_back(queries.formatted_turns(spark, source)),
         corpus_pipeline.run,
     ]
     results = side_by_side(spark, lambda query: rows_of(query(spark, str(tmp_path))), everything)
