@@ -10,20 +10,26 @@ from tallymill.jobs.silver import ENRICH_SALES, STAR_INPUTS
 from tallymill.operators.columns import as_doubles, stack
 from tallymill.operators.sizing import spread
 from tallymill.plans.summaries import SUMMARY_GROUPS
-from tallymill.sources.delimited import write_delimited
+from tallymill.sources.delimited import read_delimited, write_delimited
 from tallymill.sources.lake import Lake, Published
 from tallymill.sources.tables import DelimitedTables, Source, Tables, open_tables
 
 
-def export_raw_files(tables: Tables, raw_root: str) -> None:
-    """Lay the columns that the star uses down below ``raw_root`` as CSV files with headers."""
+def export_raw_files(tables: Tables, raw_root: str) -> Tables:
+    """Lay the columns that the star uses down below ``raw_root`` as CSV files with headers.
+
+    Returns the tables as read from those files. They were checked before writing and have a file
+    per task, so they need neither a pass to find their layout nor one to check their values.
+    """
     check_inputs(tables, STAR_INPUTS)
-    raw = DelimitedTables(tables.spark, raw_root)
+    spark, raw = tables.spark, DelimitedTables(tables.spark, raw_root, multiline=True)
 
-    def export(name: str) -> None:
-        write_delimited(spread(tables[name].select(*STAR_INPUTS[name])), raw.path(name))
+    def export(name: str) -> DataFrame:
+        rows = spread(tables[name].select(*STAR_INPUTS[name]))
+        write_delimited(rows, raw.path(name))
+        return read_delimited(spark, raw.path(name), rows.schema, raw.dialect)
 
-    side_by_side(tables.spark, export, STAR_INPUTS)
+    return open_tables(spark, dict(zip(STAR_INPUTS, side_by_side(spark, export, STAR_INPUTS))))
 
 
 def run_layers(spark: SparkSession, raw_root: str, output_root: str) -> DataFrame:
@@ -31,10 +37,7 @@ def run_layers(spark: SparkSession, raw_root: str, output_root: str) -> DataFram
 
     Returns the three summaries as stored in gold, one below the other.
     """
-    raw = DelimitedTables(spark, raw_root, multiline=True)
-    _, gold = run_jobs(raw, Lake(spark, output_root), [ENRICH_SALES.name, SUMMARIZE_SALES.name])
-    stored = (folder for folder in gold.outputs if folder.format == "parquet")
-    return as_doubles(stack(map(_in_common_columns, stored)))
+    return _publish(DelimitedTables(spark, raw_root, multiline=True), Lake(spark, output_root))
 
 
 def raw_to_gold_summaries(
@@ -42,8 +45,13 @@ def raw_to_gold_summaries(
 ) -> DataFrame:
     """Export the star to a raw CSV layer, then build silver and gold from those files."""
     lake = Lake(spark, output)
-    export_raw_files(open_tables(spark, source), lake.path("raw"))
-    return run_layers(spark, lake.path("raw"), lake.root)
+    return _publish(export_raw_files(open_tables(spark, source), lake.path("raw")), lake)
+
+
+def _publish(raw: Tables, lake: Lake) -> DataFrame:
+    _, gold = run_jobs(raw, lake, [ENRICH_SALES.name, SUMMARIZE_SALES.name])
+    stored = (folder for folder in gold.outputs if folder.format == "parquet")
+    return as_doubles(stack(map(_in_common_columns, stored)))
 
 
 def _in_common_columns(summary: Published) -> DataFrame:
