@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallymill.operators import portions
 from tallymill.scratch import scratch_space
 from tallymill.session import start_session
 from tallymill.sources.lake import Lake
@@ -73,3 +74,10 @@ def no_broadcasts(spark) -> Iterator[None]:
     """Makes every table count as too large to broadcast, as at full scale."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def task_rows(monkeypatch) -> int:
+    """Lowers the rows per task, so that a small table needs several tasks, as at full scale."""
+    monkeypatch.setattr(portions, "ROWS_PER_TASK", 300)
+    return portions.ROWS_PER_TASK

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.definitions import sql_definition
 from tallymill.sources.schemas import MONEY, SCHEMAS
@@ -124,6 +125,17 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that one task of the last stage yields."""
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def largest_file(stored: DataFrame) -> int:
+    """The most rows that one task wrote of a table in scratch space."""
+    paths = (uri.removeprefix("file://") for uri in stored.inputFiles())
+    return max(pq.read_metadata(path).num_rows for path in paths)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}

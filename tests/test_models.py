@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.models import recommendations
 from tallymill.models.cancellations import order_cancellation_risk
 from tallymill.models.categories import order_category_prediction, product_category_prediction
 from tallymill.models.costs import missing_cost_estimates
@@ -16,7 +17,7 @@ from tallymill.models.segments import customer_behavior_clusters
 from tallymill.plans.orders import current_orders
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.tables import open_tables
-from tests.support import assert_same, duck, frame, rows_of
+from tests.support import assert_same, duck, frame, largest_file, largest_task, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -305,3 +306,31 @@ def test_the_least_ordered_product_of_a_reseller_counts_too(spark, tables):
     offers = reseller_product_recommendations(spark, tables(fact_sales=lines), count=2)
     found = rows_of(offers.where("resellerkey >= 100"), "resellerkey", "productkey")
     assert found == [(100, 22), (100, 24), (101, 23), (101, 25)]
+
+
+def test_offers_are_sifted_and_ranked_in_small_tasks(spark, tables, task_rows, monkeypatch):
+    seen = {"materialize": [], "top_per_group": []}
+
+    def watch(name):
+        step = getattr(recommendations, name)
+
+        def watched(rows, *options):
+            result = step(rows, *options)
+            seen[name].append((rows, result))
+            return result
+
+        monkeypatch.setattr(recommendations, name, watched)
+
+    for name in seen:
+        watch(name)
+    bought = {(n, (n * 7 + step * step) % 90) for n in range(200) for step in range(6)}
+    lines = [
+        {"resellerkey": reseller, "productkey": key, "quantity": 1, "orderdate": "2024-06-01"}
+        for reseller, key in bought
+    ]
+    offers = reseller_product_recommendations(spark, tables(fact_sales=lines))
+    assert len(set(rows_of(offers, "resellerkey", "productkey")) - bought) == 2000
+
+    pairs = [x for _, x in seen["materialize"] if {"resellerkey", "productkey"} <= set(x.columns)]
+    [(scored, _)] = seen["top_per_group"]
+    assert max(largest_task(scored), *map(largest_file, pairs)) < 2 * task_rows
