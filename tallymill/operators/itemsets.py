@@ -4,7 +4,7 @@ Items that are too rare to be in any frequent pair are dropped first, and narrow
 then alike become one with a weight.
 
 A narrow basket has a bounded number of items, so it adds a bounded number of counts per item, and
-these are summed inside each task before the shuffle. A wide basket, such as a placeholder order
+these are made and summed in tasks of a bounded size. A wide basket, such as a placeholder order
 number with the whole catalogue in it, would add a quadratic number. It is handled by prefix
 filtering instead (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data
 cleaning", 2006):
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import present
 from tallymill.operators.columns import stack
 from tallymill.operators.joins import lookup, star_join
+from tallymill.operators.portions import aggregated, portioned
 from tallymill.operators.ranking import top_per_group
 from tallymill.scratch import materialize
 
@@ -50,7 +51,7 @@ class Baskets:
     ) -> "Baskets":
         """Group rows into baskets. Nulls are left out and an item counts once per basket."""
         complete = rows.where(present(basket, item)).select(basket, item)
-        members = materialize(complete.toDF("basket", "item").distinct())
+        members = materialize(aggregated(complete.toDF("basket", "item"), ["basket", "item"]))
         supports = materialize(members.groupBy("item").agg(F.count("*").alias("support")))
         return cls(members, supports, narrow_width)
 
@@ -75,9 +76,10 @@ class Baskets:
     def _pruned(self, min_support: int) -> "_Level":
         frequent = self.supports.where(F.col("support") >= min_support).select("item")
         no_prefix = F.array().cast(f"array<{frequent.schema['item'].dataType.simpleString()}>")
-        kept = lookup(self.members, frequent, "item", "inner")
+        row_count = self.members.count()
+        kept = lookup(self.members, frequent, "item", "inner", row_count=row_count)
         members = kept.withColumns({"prefix": no_prefix, "weight": F.lit(1)})
-        return _gather(members, self.narrow_width, may_be_wide=True)
+        return _gather(members, row_count, self.narrow_width, may_be_wide=True)
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,7 @@ class _Level:
     """Baskets by prefix: narrow ones as weighted arrays, wide ones, if any, as one row per item."""
 
     narrow: DataFrame
+    narrow_pairs: int
     wide: DataFrame | None
     narrow_width: int
 
@@ -101,32 +104,40 @@ def _levels(level: _Level, min_support: int) -> Iterator[DataFrame]:
         if growing.isEmpty():
             return
         firsts = _firsts(level.narrow).where("place + 2 < size(items)")
-        promising = lookup(firsts, growing.drop("count"), ["prefix", "first"], "inner")
+        promising = lookup(
+            firsts, growing, ["prefix", "first"], "inner", row_count=level.narrow_pairs
+        )
         meetings = stack([_with_later_items(promising), *wide_meetings])
-        members = lookup(meetings, frequent.select(_PAIR), _PAIR, "inner").selectExpr(
+        members = lookup(
+            meetings, frequent.select(_PAIR), _PAIR, "inner", row_count=level.narrow_pairs
+        ).selectExpr(
             "array_append(prefix, first) AS prefix", "basket", "second AS item", "weight"
         )
-        level = _gather(members, level.narrow_width, level.wide is not None)
+        (at_most,) = frequent.agg(F.sum("support")).first()
+        level = _gather(members, at_most, level.narrow_width, level.wide is not None)
 
 
-def _gather(members: DataFrame, narrow_width: int, may_be_wide: bool) -> _Level:
+def _gather(members: DataFrame, row_count: int, narrow_width: int, may_be_wide: bool) -> _Level:
     """Store ``(prefix, basket, item, weight)`` rows. Only baskets of checked size become arrays."""
     wide = None
     if may_be_wide:
-        oversized = materialize(members.groupBy(_BASKET).count().where(f"count > {narrow_width}"))
+        widths = aggregated(members, _BASKET, F.count("*").alias("count"))
+        oversized = materialize(widths.where(f"count > {narrow_width}"))
         if not oversized.isEmpty():
             marked = lookup(members, oversized, _BASKET)
             wide = materialize(marked.where("count IS NOT NULL").select(*_BASKET, "item"))
             members = marked.where("count IS NULL")
     items = F.sort_array(F.collect_list("item")).alias("items")
-    narrow = (
-        members.groupBy(_BASKET)
+    narrow = materialize(
+        portioned(members, _BASKET, row_count)
+        .groupBy(_BASKET)
         .agg(items, F.max("weight").alias("weight"))
         .where("size(items) > 1")
         .groupBy("prefix", "items")
         .agg(F.min("basket").alias("basket"), F.sum("weight").alias("weight"))
     )
-    return _Level(materialize(narrow), wide, narrow_width)
+    pairs = narrow.selectExpr("sum(size(items) * (size(items) - 1L) DIV 2)").first()[0] or 0
+    return _Level(portioned(narrow, _BASKET, pairs), pairs, wide, narrow_width)
 
 
 def _count_pairs(level: _Level, min_support: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -145,8 +156,8 @@ def _count_pairs(level: _Level, min_support: int) -> tuple[DataFrame, list[DataF
     counted = materialize(_support(stack([in_narrow, seen])))
     candidates = _candidates(counted, withheld, min_support)
     confirmed = _confirmed_meetings(candidates, level.wide).withColumn("weight", F.lit(1))
-    counts = stack([candidates, _support(confirmed)]).groupBy(_PAIR)
-    frequent = counts.agg(F.sum("support").alias("support")).where(is_frequent)
+    counts = stack([candidates.select(*_PAIR, F.col("support").alias("weight")), confirmed])
+    frequent = _support(counts).where(is_frequent)
     return materialize(frequent), [seen, confirmed]
 
 
@@ -160,7 +171,7 @@ def _with_later_items(firsts: DataFrame) -> DataFrame:
 
 
 def _support(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(_PAIR).agg(F.sum("weight").alias("support"))
+    return aggregated(meetings, _PAIR, F.sum("weight").alias("support"))
 
 
 def _widest_memberships(wide: DataFrame, count: int) -> DataFrame:
@@ -187,7 +198,8 @@ def _candidates(pairs: DataFrame, withheld: DataFrame, min_support: int) -> Data
     lists = withheld.groupBy("prefix", "item").agg(F.collect_list("basket"))
     sides = ((lists.toDF("prefix", end, f"{end}_withheld"), ["prefix", end]) for end in _ENDS)
     unchecked = F.array_union(*(F.coalesce(f"{end}_withheld", F.array()) for end in _ENDS))
-    listed = star_join(pairs, sides).select(*_PAIR, "support", unchecked.alias("unchecked"))
+    joined = star_join(pairs, sides, pairs.count())
+    listed = joined.select(*_PAIR, "support", unchecked.alias("unchecked"))
     return materialize(listed.where(F.col("support") + F.size("unchecked") >= min_support))
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from tallymill.operators import itemsets
 from tallymill.operators.itemsets import Baskets
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, largest_file, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +64,18 @@ def test_rare_items_and_repeated_baskets_make_no_pair_rows(spark, monkeypatch):
     baskets = Baskets.of(frame(spark, rows, name="string", key="bigint"), "name", "key")
     assert rows_of(baskets.frequent_pairs(2)) == [(-2, -1, 50)]
     assert [meetings.count() for meetings in paired] == [1]
+
+
+def scattered_baskets(spark):
+    draw = random.Random(5)
+    contents = [sorted(draw.sample(range(500), 4)) for _ in range(400)]
+    rows = [(order, key) for order, items in enumerate(contents) for key in items]
+    return contents, Baskets.of(frame(spark, rows, name="string", key="bigint"), "name", "key")
+
+
+def test_sets_of_every_size_are_counted_in_small_tasks(spark, task_rows, no_broadcasts):
+    contents, baskets = scattered_baskets(spark)
+    found = (entry for size in (2, 3, 4) for entry in supports(contents, size, 1))
+    sets = baskets.frequent_sets(1)
+    assert rows_of(sets) == in_order((list(items), count) for items, count in found)
+    assert max(largest_file(baskets.members), largest_file(sets)) < 1.5 * task_rows
