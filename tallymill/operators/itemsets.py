@@ -57,7 +57,7 @@ class Baskets:
 
     def count(self) -> int:
         """The number of baskets."""
-        return self.members.select("basket").distinct().count()
+        return aggregated(self.members, ["basket"]).count()
 
     def item_support(self) -> DataFrame:
         """``item`` and ``support``, the number of baskets that hold it."""

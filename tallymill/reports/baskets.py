@@ -18,7 +18,7 @@ def product_pair_affinity(spark: SparkSession, source: Source, min_orders: int =
     pairs = orders.frequent_pairs(min_orders).toDF("product_a", "product_b", "pair_orders")
     support = materialize(orders.item_support())
     sides = ((support.toDF(f"product_{end}", f"orders_{end}"), f"product_{end}") for end in "ab")
-    return star_join(pairs, sides).selectExpr(
+    return star_join(pairs, sides, pairs.count()).selectExpr(
         "product_a",
         "product_b",
         "pair_orders",

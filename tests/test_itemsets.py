@@ -79,3 +79,12 @@ def test_sets_of_every_size_are_counted_in_small_tasks(spark, task_rows, no_broa
     sets = baskets.frequent_sets(1)
     assert rows_of(sets) == in_order((list(items), count) for items, count in found)
     assert max(largest_file(baskets.members), largest_file(sets)) < 1.5 * task_rows
+
+
+@pytest.mark.parametrize("narrow_width", [3, 256], ids=["wide", "narrow"])
+def test_pairs_are_counted_in_small_tasks(spark, task_rows, narrow_width):
+    contents, baskets = scattered_baskets(spark)
+    pairs = Baskets(baskets.members, baskets.supports, narrow_width).frequent_pairs(1)
+    assert rows_of(pairs) == in_order((*pair, count) for pair, count in supports(contents, 2, 1))
+    assert largest_file(pairs) < 1.5 * task_rows
+    assert baskets.count() == len(contents)
