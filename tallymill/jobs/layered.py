@@ -18,8 +18,8 @@ from tallymill.sources.tables import DelimitedTables, Source, Tables, open_table
 def export_raw_files(tables: Tables, raw_root: str) -> Tables:
     """Lay the columns that the star uses down below ``raw_root`` as CSV files with headers.
 
-    Returns the tables as read from those files. They were checked before writing and have a file
-    per task, so they need neither a pass to find their layout nor one to check their values.
+    Returns the tables as read from those files. They were checked before writing and no file is too
+    large for one task, so they need no pass to find their layout or to check their values.
     """
     check_inputs(tables, STAR_INPUTS)
     spark, raw = tables.spark, DelimitedTables(tables.spark, raw_root, multiline=True)

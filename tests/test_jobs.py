@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.audits.reconciliation import layer_reconciliation
-from tallymill.jobs import gold, landing, quarantine, silver, transformed
+from tallymill.jobs import gold, landing, layered, quarantine, silver, transformed
 from tallymill.jobs.job import InputError
 from tallymill.jobs.refresh import RefreshError, refresh_all_datasets, run_jobs
 from tallymill.operators.columns import as_doubles
@@ -20,7 +20,7 @@ from tallymill.sources.delimited import write_delimited
 from tallymill.sources.lake import IncompleteDatasetError
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.tables import open_tables
-from tests.support import assert_same, defined_result, landed_file, rows_of, settings
+from tests.support import assert_same, defined_result, landed_file, largest_task, rows_of, settings
 
 
 def folders_of(lake):
@@ -236,3 +236,13 @@ def test_one_run_reads_some_tables_from_files_and_others_from_the_catalog(spark,
     with catalogued(stored, ["sales_csv", "salesperson_csv"]) as registered:
         sources = [f"csv:{tmp_path}", f"catalog:{registered.root}"]
         assert rows_of(transformed.employee_performance(spark, sources), "variance") == [(20,)]
+
+
+def test_a_raw_export_written_by_one_task_is_read_by_several(spark, inputs, tmp_path):
+    line = inputs["fact_sales"].where("length(salesordernumber) < 20").limit(1)
+    lines = spark.range(600_000).crossJoin(F.broadcast(line)).coalesce(1)
+    tables = open_tables(spark, inputs | {"fact_sales": lines})
+    exported = layered.export_raw_files(tables, str(tmp_path))["fact_sales"]
+    assert exported.count() == 600_000
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert largest_task(exported) == 250_000
