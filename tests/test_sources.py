@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallymill.scratch import in_this_space, materialize, scratch_space, shared_root
 from tallymill.sources import layouts
 from tallymill.sources.catalog import catalogued
+from tallymill.sources.delimited import write_delimited
 from tallymill.sources.lake import IncompleteDatasetError
 from tallymill.sources.tables import open_tables, split_location
 from tallymill.sources.views import run_sql
@@ -220,3 +221,15 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_root(shared) == "hdfs://cluster/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(on_cluster({}))
+
+
+def test_compressed_files_are_smaller_and_keep_every_value(spark, tmp_path):
+    pairs = list(product(ODD_TEXTS + LINE_BREAKS, repeat=2)) * 50
+    rows, sizes = frame(spark, pairs, a="string", b="string"), {}
+    for compressed in (False, True):
+        folder = tmp_path / f"{compressed}.csv"
+        write_delimited(rows, str(folder), compressed=compressed)
+        sizes[compressed] = sum(part.stat().st_size for part in folder.glob("part-*"))
+        files = open_tables(spark, {"texts": f"csv:{folder}"}, multiline=True, keep_empty_text=True)
+        assert rows_of(files["texts"]) == in_order(pairs)
+    assert sizes[True] < sizes[False] / 3
