@@ -5,7 +5,8 @@ numbers, and so does the matched part of each return. Cutting at the ends of all
 pieces that each lie in one purchase and one return, so the two are never joined.
 
 Lines are first summed per day. The calendar therefore bounds what a window holds of one reseller
-and product, however many lines they have.
+and product, however many lines they have. Both the sums and the windows get more tasks as the lines
+grow in number.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import present
 from tallymill.functions.dates import is_real_date
 from tallymill.functions.money import ratio, sum_or_zero
+from tallymill.operators.portions import aggregated, portioned
 from tallymill.sources.tables import Source, open_tables
 
 _ACCOUNT = ("resellerkey", "productkey")
@@ -26,7 +28,8 @@ def sales_return_matching(spark: SparkSession, source: Source) -> DataFrame:
     ``purchase_date``, and no later purchase covers them. The refund is shared out by units. Lines
     without a reseller, a product, a real date or a quantity take no part.
     """
-    pieces = _pieces(_stretches(_daily_trade(open_tables(spark, source)["fact_sales"])))
+    lines = open_tables(spark, source)["fact_sales"]
+    pieces = _pieces(_stretches(portioned(_daily_trade(lines), _ACCOUNT, lines.count())))
     refund = F.col("refund.sales").cast("double") * ratio("units", "refund.units")
     return pieces.where("refund IS NOT NULL AND units > 0").select(
         *_ACCOUNT,
@@ -41,7 +44,9 @@ def _daily_trade(lines: DataFrame) -> DataFrame:
     """The units ``bought`` and ``returned`` per account and day, and the returns' ``sales``."""
     units = F.col("quantity").cast("long")
     usable = lines.where(present(*_ACCOUNT) & is_real_date("orderdate") & (units != 0))
-    return usable.groupBy(*_ACCOUNT, "orderdate").agg(
+    return aggregated(
+        usable,
+        [*_ACCOUNT, "orderdate"],
         sum_or_zero(F.when(units > 0, units)).alias("bought"),
         sum_or_zero(F.when(units < 0, -units)).alias("returned"),
         sum_or_zero(F.when(units < 0, F.col("sales"))).alias("sales"),

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict, deque
 from datetime import date
 
 from tallymill.reports.returns import sales_return_matching
-from tests.support import in_order, plan_of, rows_of
+from tests.support import assert_same, defined_result, in_order, largest_task, plan_of, rows_of
 
 
 def lines_of(trades):
@@ -41,3 +41,13 @@ def test_matches_equal_those_of_a_queue_and_need_no_join(spark, tables):
     assert "Join" not in plan_of(result) and plan_of(result).count("Exchange") == 2
     expected = in_order((*key, units) for key, units in matched.items())
     assert rows_of(result.drop("returned_sales")) == expected
+
+
+def test_many_accounts_are_matched_in_small_tasks(spark, tables, task_rows):
+    days = [("2025-01-01", 2, 20), ("2025-01-02", -1, -10)]
+    trades = [(n // 40, n % 40, *day) for n in range(1500) for day in days]
+    trades += [(0, 0, "2025-01-03", -1, -10)] * 600
+    source = tables(fact_sales=lines_of(trades))
+    result = sales_return_matching(spark, source)
+    assert largest_task(result) < task_rows
+    assert_same(result, defined_result(sales_return_matching, source))
